@@ -1,0 +1,253 @@
+"""Keeping the model in step with the players: moving its centroids, or replacing it."""
+
+from dataclasses import dataclass
+from datetime import date
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playstrata.functions.numeric import stable_random
+from playstrata.functions.times import received_date, week_start
+from playstrata.model import SegmentationModel
+from playstrata.operators import drift, features, profiles, scoring, training
+from playstrata.operators.log import has_user, typed_feed, with_records
+from playstrata.operators.training import DEFAULT_SETTINGS, TrainingSettings
+from playstrata.schema import RECORD_SCHEMA, point_columns
+from playstrata.sources.files import child
+from playstrata.sources.landing import LandingTable
+from playstrata.sources.models import load_model, save_model
+from playstrata.sources.tables import Data, Tables
+from playstrata.sources.versions import KeyedTable, VersionedFolder
+from playstrata.sources.workspace import collect_small, materialize, output_folder, small_table
+from playstrata.streaming.pace import CATCH_UP, Pace
+
+CENTROID_SCHEMA = "week_start date, raw_cluster int, centroid array<double>, weight bigint"
+CHECK_SCHEMA = """
+    check_no int, week_start date, records bigint, players bigint,
+    mean_shift double, new_title_share double, retrained boolean,
+    serving_score double, challenger_score double, promoted boolean
+"""
+
+
+class WeightedCentroid(NamedTuple):
+    centroid: list[float]
+    weight: int
+
+
+@dataclass(frozen=True)
+class DriftPolicy:
+    """When to retrain, and when a retrained model is good enough to serve.
+
+    Players have drifted if some feature's mean has moved by more than ``max_mean_shift``
+    deviations, or more than ``max_new_title_share`` of today's top titles are new. A challenger
+    must explain ``min_gain`` more of the held-out players' variance than the serving model.
+    """
+
+    max_mean_shift: float = 0.25
+    max_new_title_share: float = 0.2
+    holdout_share: float = 0.2
+    min_gain: float = 0.005
+
+
+DEFAULT_POLICY = DriftPolicy()
+
+
+class Check(NamedTuple):
+    """One row of the drift job's decision log."""
+
+    check_no: int
+    week_start: date
+    records: int
+    players: int
+    mean_shift: float
+    new_title_share: float
+    retrained: bool = False
+    serving_score: float | None = None
+    challenger_score: float | None = None
+    promoted: bool = False
+
+
+def stream_adapt_centroids(
+    spark: SparkSession, data: Data, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Let the saved centroids follow the valid requests, one week of arrivals at a time.
+
+    A centroid starts with the weight of its players in the log. Each week's points go to the
+    centroids as they stood when the week began, which then move to their new weighted means.
+    Every week's result is kept in ``centroids``; the saved model is not changed.
+    """
+    tables = Tables(spark, data)
+    model = tables.model
+    checked = profiles.validate_requests(tables.request_stream(pace.files_per_batch))
+    valid = profiles.profile_features(checked.where("is_valid"), model.top_games)
+    points = scoring.with_points(valid, model).select(
+        "request_id", received_date().alias("received_date"), *model.point_columns
+    )
+
+    output = output_folder(spark, output, "stream_adapt_centroids")
+    seen = LandingTable(
+        spark, child(output, "points"), points.schema.toDDL(), "request_id", "received_date"
+    )
+    weekly = KeyedTable(
+        spark, child(output, "centroids"), CENTROID_SCHEMA, ["week_start", "raw_cluster"]
+    )
+
+    def save(week: date | None, state: list[WeightedCentroid]) -> None:
+        rows = [(week, cluster, *centroid) for cluster, centroid in enumerate(state)]
+        weekly.upsert(small_table(spark, rows, CENTROID_SCHEMA).coalesce(1))
+
+    def state_before(week: date) -> list[WeightedCentroid]:
+        earlier = weekly.read().where(F.col("week_start").isNull() | (F.col("week_start") < week))
+        latest = earlier.orderBy(F.desc("week_start"), "raw_cluster").take(len(model.centroids))
+        return [WeightedCentroid(row.centroid, row.weight) for row in latest]
+
+    def adapt_batch(deliveries: DataFrame, batch: int) -> None:
+        oldest = seen.insert(deliveries, batch).rows.agg(F.min("received_date")).first()[0]
+        if oldest is None:
+            return
+        # A week is always worked out from all its points, so it may arrive in any number of parts.
+        state = state_before(week_start(oldest))
+        for week, days in groupby(seen.days(), week_start):
+            if week >= week_start(oldest):
+                state = _absorb(state, seen.read(days))
+                save(week, state)
+
+    if not weekly.exists():
+        labelled = scoring.label_players(tables.log, model)
+        sizes = dict(labelled.groupBy("raw_cluster").count().collect())
+        save(None, [WeightedCentroid(c, sizes.get(i, 0)) for i, c in enumerate(model.centroids)])
+    pace.run(points.writeStream.foreachBatch(adapt_batch), output)
+
+    rows = [
+        (cluster, component, coordinate, weight)
+        for cluster, (centroid, weight) in enumerate(state_before(date.max))
+        for component, coordinate in enumerate(centroid)
+    ]
+    return small_table(spark, rows, "raw_cluster int, component int, coordinate double, weight bigint")
+
+
+def retrain_on_drift(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    policy: DriftPolicy = DEFAULT_POLICY,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Watch the feed, retrain when the players have drifted, and serve the new model if it is better.
+
+    The players are checked as of each week in which new records arrived. On drift, a challenger
+    is trained from scratch without a held-out share of the players, and both models are scored on
+    that share. ``serving`` always holds the model to score with, starting with the given one;
+    ``challengers`` keeps every trained model. Returns the decision log, kept in ``checks``.
+    """
+    tables = Tables(spark, data)
+    output = output_folder(spark, output, "retrain_on_drift")
+    watch = _DriftWatch(tables, output, policy, settings)
+    watch.publish()
+    records = typed_feed(tables.feed_stream(pace.files_per_batch))
+    pace.run(records.writeStream.foreachBatch(watch.take_batch), output)
+    return watch.checks.read()
+
+
+class _DriftWatch:
+    """The state of ``retrain_on_drift``. A check counts once its row is in the decision log."""
+
+    def __init__(self, tables: Tables, output: str, policy: DriftPolicy, settings: TrainingSettings):
+        self.spark = tables.spark
+        self.tables = tables
+        self.output = output
+        self.policy = policy
+        self.settings = settings
+        self.records = LandingTable(
+            self.spark, child(output, "records"), RECORD_SCHEMA, "record_id", "received_date"
+        )
+        self.checks = KeyedTable(self.spark, child(output, "checks"), CHECK_SCHEMA, ["check_no"])
+        done = sorted(map(Check._make, collect_small(self.checks.read(), "the decision log")))
+        self.last_check = done[-1] if done else None
+        self.serving = self._latest_model([check for check in done if check.promoted])
+        # Drift is measured from the last model trained, even if it lost. Otherwise the same
+        # drift would set off the same futile training after every batch.
+        self.baseline = self._latest_model([check for check in done if check.retrained])
+
+    def publish(self) -> None:
+        """Make ``serving`` agree with the decision log."""
+        path = child(self.output, "serving")
+        is_published = bool(VersionedFolder(self.spark, path).versions())
+        if not is_published or load_model(self.spark, path) != self.serving:
+            save_model(self.spark, self.serving, path)
+
+    def take_batch(self, deliveries: DataFrame, batch: int) -> None:
+        self.records.insert(deliveries, batch)
+        daily = dict(self.records.read().groupBy("received_date").count().collect())
+        for week in sorted(set(map(week_start, daily))):
+            days = [day for day in daily if week_start(day) <= week]
+            records, last = sum(map(daily.get, days)), self.last_check
+            if last is None or (week >= last.week_start and records > last.records):
+                self._check(week, records, with_records(self.tables.log, self.records.read(days)))
+
+    def _check(self, week: date, records: int, log: DataFrame) -> None:
+        titles = features.titles_by_rank(features.top_games(log, self.settings.n_top_games))
+        players, mean_shift = drift.largest_mean_shift(
+            features.player_features(log, self.baseline.top_games), self.baseline
+        )
+        new_title_share = len(set(titles) - set(self.baseline.top_games)) / max(len(titles), 1)
+        number = self.last_check.check_no + 1 if self.last_check else 1
+        check = Check(number, week, records, players, mean_shift, new_title_share)
+        if (
+            mean_shift > self.policy.max_mean_shift
+            or new_title_share > self.policy.max_new_title_share
+        ):
+            check = self._challenge(check, log, titles)
+        self.checks.upsert(small_table(self.spark, [check], CHECK_SCHEMA).coalesce(1))
+        self.last_check = check
+        if check.promoted:
+            self.serving = self.baseline
+            self.publish()
+
+    def _challenge(self, check: Check, log: DataFrame, titles: list[str]) -> Check:
+        held_out = has_user() & (stable_random("holdout", "user_id") < self.policy.holdout_share)
+        trainees = materialize(features.player_features(log.where(~held_out), titles))
+        challenger = training.fit_features(trainees, titles, self.settings).model
+        save_model(self.spark, challenger, self._challenger_path(check))
+        self.baseline = challenger
+
+        rivals = {"serving": self.serving, "challenger": challenger}
+        serving_score, challenger_score = drift.variance_explained(
+            scoring.label_with_each(log.where(held_out), rivals),
+            [f"{name}_persona_id" for name in rivals],
+            challenger.feature_columns,
+        )
+        return check._replace(
+            retrained=True,
+            serving_score=serving_score,
+            challenger_score=challenger_score,
+            promoted=challenger_score >= serving_score + self.policy.min_gain,
+        )
+
+    def _latest_model(self, checks: list[Check]) -> SegmentationModel:
+        if not checks:
+            return self.tables.model
+        return load_model(self.spark, self._challenger_path(checks[-1]))
+
+    def _challenger_path(self, check: Check) -> str:
+        return child(self.output, "challengers", f"check-{check.check_no}")
+
+
+def _absorb(state: list[WeightedCentroid], points: DataFrame) -> list[WeightedCentroid]:
+    """Move each centroid to the weighted mean of itself and the points nearest to it."""
+    centroids = [centroid for centroid, _ in state]
+    gains = (
+        scoring.with_nearest(points, scoring.squared_distances(centroids))
+        .groupBy("raw_cluster")
+        .agg(F.count("*"), F.array(*map(F.sum, point_columns(len(centroids[0])))))
+    )
+    moved = list(state)
+    for cluster, count, sums in gains.collect():
+        centroid, weight = state[cluster]
+        mean = (weight * np.array(centroid) + sums) / (weight + count)
+        moved[cluster] = WeightedCentroid(mean.tolist(), weight + count)
+    return moved
