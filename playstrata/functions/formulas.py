@@ -8,11 +8,12 @@ from collections.abc import Iterable, Sequence
 
 # Below this exponent, ``pow(...) - 1`` loses digits to cancellation and ``expm1`` takes over.
 SMALL_EXPONENT = 1e-3
+LONGEST_CHAIN = 32
 
 
 def number(value: float) -> str:
     """A double literal that reads back bit for bit."""
-    return f"({float(value)!r}D)"
+    return f"{float(value)!r}D"
 
 
 def array(items: Iterable[str]) -> str:
@@ -20,19 +21,25 @@ def array(items: Iterable[str]) -> str:
 
 
 def total(terms: Sequence[str]) -> str:
-    """The sum of the terms, nested pairwise to keep the expression tree shallow."""
-    if len(terms) == 1:
-        return terms[0]
+    """The sum of the terms. A long one is halved, which keeps the expression tree shallow."""
+    if len(terms) <= LONGEST_CHAIN:
+        return " + ".join(terms)
     middle = len(terms) // 2
-    return f"({total(terms[:middle])} + {total(terms[middle:])})"
+    return f"({total(terms[:middle])}) + ({total(terms[middle:])})"
 
 
 def dot(weights: Iterable[float], columns: Sequence[str]) -> str:
     return total([f"{number(w)} * {column}" for w, column in zip(weights, columns, strict=True)])
 
 
-def squared_distance(left: Iterable[str], right: Iterable[str]) -> str:
-    return total([f"pow({a} - ({b}), 2D)" for a, b in zip(left, right, strict=True)])
+def squared_distance(columns: Iterable[str], target: Iterable[str]) -> str:
+    pairs = zip(columns, target, strict=True)
+    return total([f"pow({value} - {column}, 2D)" for column, value in pairs])
+
+
+def finite_or_zero(column: str) -> str:
+    """A double column with 0 for null, NaN and infinity."""
+    return f"coalesce(if(abs({column}) < double('Infinity'), {column}, NULL), 0D)"
 
 
 def position_of_minimum(column: str) -> str:
@@ -42,18 +49,19 @@ def position_of_minimum(column: str) -> str:
 
 def yeo_johnson(column: str, power: float) -> str:
     """The Yeo-Johnson transform (Yeo and Johnson, Biometrika 87(4), 2000)."""
-    rising = _box_cox_of_successor(column, power)
-    falling = _box_cox_of_successor(f"(-{column})", 2 - power)
-    return f"if({column} >= 0D, {rising}, -{falling})"
+    above = _power_curve(column, power, sign=1)
+    below = _power_curve(f"-{column}", 2 - power, sign=-1)
+    return f"if({column} >= 0D, {above}, {below})"
 
 
 def z_score(column: str, power: float, mean: float, scale: float) -> str:
     return f"({yeo_johnson(column, power)} - {number(mean)}) * {number(1 / scale)}"
 
 
-def _box_cox_of_successor(value: str, power: float) -> str:
+def _power_curve(value: str, power: float, sign: int) -> str:
+    """``sign * ((1 + value)**power - 1) / power``, or its limit at power 0."""
     if power == 0:
-        return f"log1p({value})"
+        return f"log1p({value}) * {number(sign)}"
     if abs(power) < SMALL_EXPONENT:
-        return f"(expm1({number(power)} * log1p({value})) / {number(power)})"
-    return f"((pow(1D + {value}, {number(power)}) - 1D) * {number(1 / power)})"
+        return f"expm1({number(power)} * log1p({value})) / {number(sign * power)}"
+    return f"(pow(1D + {value}, {number(power)}) - 1D) * {number(sign / power)}"

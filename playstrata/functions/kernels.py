@@ -5,7 +5,7 @@ expressions cannot do efficiently. Spark partitions the input and merges what th
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,32 +62,6 @@ def co_moments(batches: Batches) -> Batches:
         )
 
 
-def draw_anchors(batches: Batches, known: Mapping[int, np.ndarray], count: int) -> Batches:
-    """The partition's entries in a weighted draw of ``count`` points per group.
-
-    A point's chance follows its weight, times its squared distance to the group's ``known``
-    anchors if there are any. The lowest tickets win (Efraimidis and Spirakis, 2006).
-    """
-    leaders = {}
-    for group, weights, values in _weighted_groups(batches):
-        luck, points = values[:, 0], values[:, 1:]
-        if group in known:
-            closest = known[group][nearest_centre(points, known[group])]
-            weights = weights * np.square(points - closest).sum(axis=1)
-        eligible = weights > 0
-        entries = np.column_stack([-np.log(luck[eligible]) / weights[eligible], points[eligible]])
-        entries = np.vstack([leaders.get(group, entries[:0]), entries])
-        leaders[group] = entries[entries[:, 0].argsort()[:count]]
-    for group, entries in leaders.items():
-        yield pa.record_batch(
-            {
-                "group": np.full(len(entries), group),
-                "ticket": entries[:, 0],
-                "point": _lists(entries[:, 1:]),
-            }
-        )
-
-
 def assignment_sums(batches: Batches, runs: Sequence[tuple]) -> Batches:
     """One assignment step of several k-means runs, each ``(group, centroids, earlier centroids)``.
 
@@ -182,7 +156,7 @@ def _pair_counts(left: pa.ChunkedArray, right: pa.ChunkedArray, width: int) -> n
 
 
 def _weighted_groups(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split batches of ``group, weight, numbers...`` into ``(group, weights, numbers)``."""
+    """Split batches of ``group, weight, coordinates...`` into ``(group, weights, points)``."""
     for batch in batches:
         groups, values = batch.column(0).to_numpy(), _matrix(batch.columns[1:])
         for group in np.unique(groups):

@@ -9,31 +9,22 @@ from pyspark.sql import functions as F
 NUMERAL = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < math.inf, number)
-
-
-def finite_or_zero(number: Column) -> Column:
-    """The number as a double, with 0 for null, NaN and infinity."""
-    return F.coalesce(finite(number.cast("double")), F.lit(0.0))
-
-
 def numeral(text: Column) -> Column:
     """The value of a finite decimal numeral in ASCII digits, or null for any other text."""
-    return F.when(text.rlike(NUMERAL), finite(text.try_cast("double")))
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMERAL) & (F.abs(value) < math.inf), value)
 
 
 def whole_number(text: Column, value: Column) -> Column:
     """A numeral as a bigint if it is whole, at least 0 and fits 64 bits; otherwise null.
 
-    ``value`` is ``numeral(text)``. The digits are read again as a decimal, because a double
-    cannot tell neighbouring integers apart above 2**53.
+    ``value`` is ``numeral(text)``. From 2**52 on, a double has no room for a fraction and soon
+    none for odd numbers, so there the digits are read again as a decimal.
     """
     exact = text.try_cast("decimal(38,19)")
-    return F.when(value == 0, F.lit(0).cast("bigint")).when(
-        value.between(1, 2.0**63), F.when(exact % 1 == 0, exact.try_cast("bigint"))
-    )
+    return F.when(
+        (value >= 0) & (value < 2.0**52), F.when(value == F.rint(value), value.try_cast("bigint"))
+    ).when(value.between(0, 2.0**63), F.when(exact % 1 == 0, exact.try_cast("bigint")))
 
 
 def round_half_even(number: Column, decimals: int) -> Column:

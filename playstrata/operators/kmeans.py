@@ -3,14 +3,17 @@
 Fitting 20 starts one after another costs hundreds of passes. Here they share all of theirs:
 
 1. Equal points are merged into one weighted row.
-2. As in k-means|| (Bahmani et al., VLDB 2012), two weighted draws pick a bounded set of anchors,
+2. As in k-means|| (Bahmani et al., VLDB 2012), a weighted draw picks a bounded set of anchors,
    and one pass replaces each anchor by the mean and weight of all points nearest to it.
 3. Every start is seeded by k-means++ on those anchors.
-4. Lloyd's iteration runs on all points, each pass advancing every run that has not settled.
+4. Lloyd's iteration runs on all points. Each pass advances every run that has not settled and
+   could still win if it kept its present rate of progress for all remaining iterations.
 
 Runs may differ in seed, in cluster count and in the group of points they work on.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,10 +24,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.functions import kernels
+from playstrata.functions import formulas, kernels
 from playstrata.functions.numeric import stable_random
 from playstrata.operators.ranking import top_rows_per_group
-from playstrata.sources.workspace import cached
+from playstrata.sources.workspace import cached, materialize
 
 DEFAULT_CLUSTERS = 4
 DEFAULT_STARTS = 20
@@ -34,11 +37,16 @@ MAX_ITERATIONS = 300
 ANCHORS_PER_DRAW = 384
 WHOLE_TABLE = 0
 
+# The sums of up to this many partitions are added up directly; more are merged by a shuffle first.
+MAX_UNMERGED_PARTITIONS = 16
+
 # A run has settled when a pass moves at most this share of the points, and no centroid's squared
 # step exceeds this share of the within-cluster variance per coordinate.
 MOVED_TOLERANCE = 1e-3
 STEP_TOLERANCE = 1e-4
 
+SUMS_SCHEMA = "run bigint, cluster bigint, sums array<double>"
+
 
 class Goal(NamedTuple):
     """One clustering to find: the best of ``starts`` runs on the points of ``group``."""
@@ -75,7 +83,7 @@ class Clustering:
     def is_settled(self) -> bool:
         points = self.sizes.sum()
         variance = self.cost / (points * self.centroids.shape[1])
-        return (
+        return not self.moved or (
             self.moved <= MOVED_TOLERANCE * points
             and self.squared_steps.max() <= STEP_TOLERANCE * variance
         )
@@ -84,8 +92,9 @@ class Clustering:
 class PointCloud:
     """Distinct points with their weights, cached on the executors. See ``point_cloud``."""
 
-    def __init__(self, weighted: DataFrame, columns: Sequence[str], seed: int):
+    def __init__(self, weighted: DataFrame, partitions: int, columns: Sequence[str], seed: int):
         self._weighted = weighted
+        self._partitions = partitions
         self._columns = list(columns)
         self._seed = seed
 
@@ -101,78 +110,81 @@ class PointCloud:
 
     def cluster(self, goals: Sequence[Goal]) -> list[Clustering]:
         """For each goal, the cheapest of its runs that leaves no cluster empty."""
-        runs = [(index, start) for index, goal in enumerate(goals) for start in self._starts(goal)]
-        outcomes = self._iterate([(goals[i].group, start) for i, start in runs], exact=False)
-        best = []
-        for index, goal in enumerate(goals):
-            whole = [o for (i, _), o in zip(runs, outcomes) if i == index and o.sizes.all()]
-            if not whole:
-                raise ValueError(f"no start filled all {goal.n_clusters} clusters")
-            best.append(min(whole, key=lambda outcome: outcome.cost))
-        return best
+        starts = [(goal, centroids) for goal in goals for centroids in self._starts(goal)]
+        runs = self._assign([(goal.group, centroids, None) for goal, centroids in starts])
+        gains = [math.inf] * len(runs)
+
+        def leader(goal: Goal) -> Clustering:
+            rivals = [run for (other, _), run in zip(starts, runs) if other == goal]
+            return min(rivals, key=lambda run: (not run.sizes.all(), run.cost))
+
+        for remaining in range(MAX_ITERATIONS, 0, -1):
+            to_beat = {goal: leader(goal).cost for goal in goals}
+            racing = [
+                i
+                for i, ((goal, _), run) in enumerate(zip(starts, runs))
+                if not run.is_settled and run.cost - remaining * gains[i] <= to_beat[goal]
+            ]
+            if not racing:
+                break
+            for i, run in zip(racing, self._step([runs[i] for i in racing])):
+                runs[i], gains[i] = run, max(runs[i].cost - run.cost, 0.0)
+
+        winners = [leader(goal) for goal in goals]
+        if not all(winner.sizes.all() for winner in winners):
+            raise ValueError("every start left a cluster empty")
+        return winners
 
     def refine(self, centroids: Sequence[Sequence[float]]) -> Clustering:
         """Run Lloyd's iteration from given centroids until no point changes its cluster."""
-        return self._iterate([(WHOLE_TABLE, np.array(centroids, dtype=float))], exact=True)[0]
-
-    def _iterate(self, starts: Sequence[tuple[int, np.ndarray]], exact: bool) -> list[Clustering]:
-        outcomes = self._assign([(group, centroids, None) for group, centroids in starts])
+        [run] = self._assign([(WHOLE_TABLE, np.array(centroids, dtype=float), None)])
         for _ in range(MAX_ITERATIONS):
-            moving = {
-                run: (outcome.group, outcome.member_means, outcome.centroids)
-                for run, outcome in enumerate(outcomes)
-                if outcome.moved and (exact or not outcome.is_settled)
-            }
-            if not moving:
+            if not run.moved:
                 break
-            for run, outcome in zip(moving, self._assign(list(moving.values()))):
-                outcomes[run] = outcome
-        return outcomes
+            [run] = self._step([run])
+        return run
+
+    def _step(self, runs: Sequence[Clustering]) -> list[Clustering]:
+        return self._assign([(run.group, run.member_means, run.centroids) for run in runs])
 
     def _assign(self, runs: Sequence[tuple]) -> list[Clustering]:
         """One pass over all points, for runs of ``(group, centroids, earlier centroids)``."""
         if not runs:
             return []
         width = 3 + len(self._columns)
-        merged = (
-            self._weighted.mapInArrow(
-                partial(kernels.assignment_sums, runs=runs),
-                "run bigint, cluster bigint, sums array<double>",
-            )
-            .groupBy("run", "cluster")
-            .agg(F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(width))})"))
-        )
+        parts = self._weighted.mapInArrow(partial(kernels.assignment_sums, runs=runs), SUMS_SCHEMA)
+        if self._partitions > MAX_UNMERGED_PARTITIONS:
+            added = formulas.array(f"sum(sums[{i}])" for i in range(width))
+            parts = parts.groupBy("run", "cluster").agg(F.expr(added))
         totals = [np.zeros((len(centroids), width)) for _, centroids, _ in runs]
-        for run, cluster, sums in merged.collect():
-            totals[run][cluster] = sums
+        for run, cluster, sums in parts.collect():
+            totals[run][cluster] += sums
         return [_outcome(group, centroids, t) for (group, centroids, _), t in zip(runs, totals)]
 
     @cached_property
     def _anchors(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per group, up to ``2 * ANCHORS_PER_DRAW`` points with weights that stand for all of it.
-
-        The first draw follows the mass of the data and the second its outliers.
-        """
-        common = self._draw({})
-        remote = self._draw(common)
-        cells = self._assign(
-            [(g, np.vstack([points, *remote.get(g, [])]), None) for g, points in common.items()]
-        )
+        """Per group, up to ``2 * ANCHORS_PER_DRAW`` points with weights that stand for all of it."""
+        drawn = defaultdict(set)
+        for group, *point in self._draw().collect():
+            drawn[group].add(tuple(point))
+        cells = self._assign([(g, np.array(sorted(points)), None) for g, points in drawn.items()])
         return {c.group: (c.member_means[c.sizes > 0], c.sizes[c.sizes > 0]) for c in cells}
 
-    def _draw(self, known: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    def _draw(self) -> DataFrame:
+        """Two draws per group: one follows the mass of the points, the other their outliers.
+
+        In a draw, the points with the lowest tickets win (Efraimidis and Spirakis, 2006).
+        """
+        remoteness = formulas.total([f"{column} * {column}" for column in self._columns])
         # Hashing single-precision coordinates hides last-bit noise from the order of summation.
-        coarse = [F.col(column).cast("float") for column in self._columns]
-        luck = stable_random(f"anchors-{self._seed}-{len(known)}", *coarse)
-        entries = self._weighted.select("group", "weight", luck.alias("luck"), *self._columns)
-        tickets = entries.mapInArrow(
-            partial(kernels.draw_anchors, known=known, count=ANCHORS_PER_DRAW),
-            "group bigint, ticket double, point array<double>",
-        )
-        drawn = {}
-        for row in sorted(top_rows_per_group(tickets, ["group"], ["ticket"], ANCHORS_PER_DRAW).collect()):
-            drawn.setdefault(row.group, []).append(row.point)
-        return {group: np.array(points) for group, points in drawn.items()}
+        coarse = F.array(*self._columns).cast("array<float>")
+        luck = stable_random(f"anchors {self._seed}", "draw", coarse)
+        tickets = self._weighted.selectExpr(
+            "*", f"posexplode(array(weight, weight * ({remoteness}))) AS (draw, odds)"
+        ).withColumn("ticket", F.try_divide(-F.log(luck), "odds"))
+        order = [F.asc_nulls_last("ticket")]
+        winners = top_rows_per_group(tickets, ["group", "draw"], order, ANCHORS_PER_DRAW)
+        return winners.select("group", *self._columns)
 
     def _starts(self, goal: Goal) -> list[np.ndarray]:
         """The goal's starting centroids. Starts that coincide are run only once."""
@@ -192,13 +204,14 @@ def point_cloud(
 ) -> Iterator[PointCloud]:
     """Prepare ``columns`` of ``points`` for clustering, separately per integer ``group`` if given."""
     key = F.col(group) if group else F.lit(WHOLE_TABLE)
-    weighted = (
+    weighted = materialize(
         points.groupBy(key.cast("bigint").alias("group"), *columns)
         .agg(F.count("*").alias("weight"))
         .select("group", "weight", *columns)
     )
+    partitions = weighted.rdd.getNumPartitions()
     with cached(weighted):
-        yield PointCloud(weighted, columns, seed)
+        yield PointCloud(weighted, partitions, columns, seed)
 
 
 def _outcome(group: int, centroids: np.ndarray, totals: np.ndarray) -> Clustering:

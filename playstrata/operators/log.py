@@ -7,6 +7,7 @@ title stay in it: a play without a user still counts for its title, and the othe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstrata.functions.formulas import finite_or_zero
 from playstrata.functions.numeric import numeral
 from playstrata.functions.times import log_date, received_date
 from playstrata.schema import LOG_COLUMNS, PLAY, PURCHASE, RAW_LOG_COLUMNS
@@ -49,7 +50,9 @@ def name_columns(raw: DataFrame) -> DataFrame:
 
 
 def typed_log(raw: DataFrame) -> DataFrame:
-    """A raw five-column log as a typed log. No row is dropped."""
+    """A raw five-column log as a typed log. No row is dropped, and a typed log passes through."""
+    if set(LOG_COLUMNS) <= set(raw.columns) and ("hours", "double") in raw.dtypes:
+        return raw.select(*LOG_COLUMNS).withColumn("hours", F.expr(finite_or_zero("hours")))
     return name_columns(raw).select(
         "user_id", "game_name", "behavior", hours(F.col("value")).alias("hours")
     )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from playstrata.functions import formulas
 from playstrata.operators.ranking import running_totals
 
+FIGURES = ("median", "mean", "total", "largest")
+
 
 def stack_columns(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column: ``keys``, the column's ``position`` and its ``value``."""
@@ -32,7 +34,7 @@ def median_value(weight: str) -> Column:
 
 
 def summarize(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group: ``rows``, and the ``median``, ``total`` and ``largest`` of a non-null column."""
+    """Per group: ``rows``, and the ``FIGURES`` of a column without nulls."""
     counts = frame.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
     return (
         running_totals(counts, keys, ["value"], ["copies"])
@@ -43,21 +45,22 @@ def summarize(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
             F.sum(F.col("value") * F.col("copies")).alias("total"),
             F.max("value").alias("largest"),
         )
+        .withColumn("mean", F.col("total") / F.col("rows"))
     )
 
 
 def summarize_columns(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``summarize`` for several columns in one pass.
 
-    Per group: ``rows``, and under each column's name a struct of ``median``, ``mean``, ``total``
-    and ``largest``.
+    Per group: ``rows``, and under each column's name a struct of its ``FIGURES``.
     """
     stacked = summarize(stack_columns(frame, keys, columns), [*keys, "position"], "value")
-    figures = "struct(median, total / rows AS mean, total, largest)"
+
+    def figures(position: int) -> Column:
+        picked = [f"max(if(position = {position}, {name}, NULL)) AS {name}" for name in FIGURES]
+        return F.expr(f"struct({', '.join(picked)})")
+
     return stacked.groupBy(*keys).agg(
         F.max("rows").alias("rows"),
-        *[
-            F.expr(f"max(if(position = {position}, {figures}, NULL))").alias(column)
-            for position, column in enumerate(columns)
-        ],
+        *[figures(position).alias(column) for position, column in enumerate(columns)],
     )

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.functions.numeric import finite_or_zero, numeral, whole_number
+from playstrata.functions import formulas
+from playstrata.functions.numeric import numeral, whole_number
 from playstrata.model import SegmentationModel
 from playstrata.operators import scoring
 from playstrata.schema import COUNT_MEASURES, MEASURES, TITLE_HOURS, title_columns
 
+ENTRIES_TYPE = "array<struct<game_name string, hours double>>"
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,27 +29,32 @@ STRING_POSING_AS_OBJECT = r'(:\s*+")(?=\{|\\u007[bB])'
 
 
 def profile_features(profiles: DataFrame, titles: Sequence[str]) -> DataFrame:
-    """Replace the measures and the list of hours by feature columns for ``titles``.
+    """Replace the measures and the hours by title with feature columns for ``titles``.
 
-    A title takes the hours of its last entry. Whatever is absent, null or not finite becomes 0.
+    The hours are a map or a list of ``(game_name, hours)``, in which a title's last entry counts.
+    Whatever is absent, null or not finite becomes 0, whole columns included.
     """
-    others = [name for name in profiles.columns if name not in (*MEASURES, TITLE_HOURS)]
-    last_first = profiles.withColumns(
-        {
-            "_titles": F.reverse(F.col(TITLE_HOURS)["game_name"]),
-            "_hours": F.reverse(F.col(TITLE_HOURS)["hours"]),
-        }
-    )
-    columns = title_columns(len(titles))
-    looked_up = last_first.withColumns(
+    kinds = dict(profiles.dtypes)
+    entries = TITLE_HOURS if TITLE_HOURS in kinds else "NULL"
+    if kinds.get(TITLE_HOURS, "").startswith("map"):
+        entries = f"map_entries({entries})"
+    last_first = profiles.withColumn("_entries", F.reverse(F.expr(entries).cast(ENTRIES_TYPE)))
+    parted = last_first.withColumns(
         {
-            column: F.get("_hours", (F.array_position("_titles", title) - 1).cast("int"))
-            for column, title in zip(columns, titles)
+            "_titles": F.col("_entries.game_name"),
+            "_hours": F.col("_entries.hours"),
+            "_wanted": F.lit(list(titles)),
         }
     )
-    return looked_up.select(
-        *others, *[finite_or_zero(F.col(name)).alias(name) for name in (*MEASURES, *columns)]
-    )
+
+    values = {name: name if name in kinds else "NULL" for name in MEASURES} | {
+        column: f"get(_hours, int(array_position(_titles, _wanted[{position}])) - 1)"
+        for position, column in enumerate(title_columns(len(titles)))
+    }
+    others = [f"`{name}`" for name in profiles.columns if name not in (*MEASURES, TITLE_HOURS)]
+    return parted.selectExpr(
+        *others, *[f"double({value}) AS {name}" for name, value in values.items()]
+    ).selectExpr(*others, *[f"{formulas.finite_or_zero(name)} AS {name}" for name in values])
 
 
 def label_profiles(profiles: DataFrame, model: SegmentationModel) -> DataFrame:
@@ -64,7 +72,11 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     names = (*MEASURES, TITLE_HOURS)
     members = _with_members(requests)
-    texts = members.withColumns({f"_{name}": _last_value(name) for name in names})
+    title_hours = F.when(F.array_contains("_names", TITLE_HOURS), _last_value(TITLE_HOURS))
+    texts = members.withColumns(
+        {f"_{name}": _last_value(name) for name in MEASURES}
+        | {f"_{TITLE_HOURS}": title_hours.otherwise("{}")}
+    )
 
     measures = texts.withColumns({name: numeral(F.col(f"_{name}")) for name in MEASURES})
     measures = measures.withColumns(
@@ -73,9 +85,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     typed = _with_title_hours(measures)
 
     is_sound = {name: F.col(name) >= 0 for name in MEASURES}
-    is_sound[TITLE_HOURS] = ~F.array_contains("_names", TITLE_HOURS) | F.forall(
-        TITLE_HOURS, lambda entry: entry["hours"].isNotNull()
-    )
+    is_sound[TITLE_HOURS] = F.forall(TITLE_HOURS, lambda entry: entry["hours"].isNotNull())
     faults = F.concat_ws(",", *[F.when(~is_sound[name].eqNullSafe(True), name) for name in names])
     errors = F.when(F.col("_names").isNull(), "body").otherwise(faults)
 
@@ -100,12 +110,14 @@ def label_requests(requests: DataFrame, model: SegmentationModel) -> DataFrame:
 def _with_members(requests: DataFrame) -> DataFrame:
     """Add the body's member ``_names`` and ``_values`` as text, last first; null if malformed."""
     # Read as text, a nested object and a string that holds JSON look alike; a mark parts them.
-    body = F.regexp_replace("body", STRING_POSING_AS_OBJECT, "$1#")
+    body = F.col("body")
+    may_pose = body.contains('"{') | body.contains('"\\u007')
+    body = F.when(may_pose, F.regexp_replace(body, STRING_POSING_AS_OBJECT, "$1#")).otherwise(body)
     # The parser stops after the first value and ignores the rest. So the body is parsed between
-    # two seals that it cannot contain, and anything but a single value displaces one of them.
+    # two seals made from its own hash, and anything but a single value displaces one of them.
     seal = F.concat(F.lit('{"seal":"'), "_digest", F.lit('"}'))
     envelope = F.concat(F.lit('{"parts":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
-    parsed = requests.withColumn("_digest", F.md5("body")).withColumn(
+    parsed = requests.withColumn("_digest", F.xxhash64("body").cast("string")).withColumn(
         "_parsed", F.explode(F.array(F.from_json(envelope, ENVELOPE_SCHEMA, STRICT_JSON)))
     )
     intact = F.expr(

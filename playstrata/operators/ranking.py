@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playstrata.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# A slice of a sorted table has at most 2**12 rows.
+SLICE_BITS = 12
+
 
 def top_rows(frame: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows by ``order``, with ``rank`` from 1. Each task passes on only ``k``."""
@@ -29,35 +32,35 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_through`` (summed up to and including the row) and ``<amount>_total``.
 
-    A window over ``keys`` would put each group in one task. Instead the rows are range-partitioned
-    into slices of even size; a row's running total is the one inside its slice plus the sum of the
-    group's earlier slices. ``keys`` must not be null, and ``order`` must leave no ties in a group.
+    A window over ``keys`` would put each group in one task. Instead the rows are sorted across the
+    cluster and cut into short slices; a row's running total is the one inside its slice plus the
+    sum of the group's earlier slices. ``keys`` must not be null, and ``order`` must leave no ties.
     """
-    # Slice bounds come from a sample, so they are frozen before two branches rely on them.
-    sliced = materialize(
-        frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    slice_keys = [*keys, "_slice"]
-    group = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*slice_keys)
-        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
-        .select(
+    # The sort's bounds come from a sample, so its result is frozen before two branches rely on it.
+    slice_id = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    sliced = materialize(frame.orderBy(*keys, *order).withColumn("_slice", slice_id))
+    if sliced.rdd.getNumPartitions() > 1:
+        slice_keys = [*keys, "_slice"]
+        in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+        slices = Window.partitionBy(*keys).orderBy("_slice")
+        sums = sliced.groupBy(*slice_keys).agg(*[F.sum(a).alias(a) for a in amounts])
+        offsets = sums.select(
             *slice_keys,
-            *[F.zeroifnull(F.sum(a).over(earlier)).alias(f"_{a}_offset") for a in amounts],
-            *[F.sum(a).over(whole).alias(f"{a}_total") for a in amounts],
+            *[(_sum_so_far(a, slices) - F.col(a)).alias(f"_{a}_offset") for a in amounts],
+            *[_sum_of_all(a, slices).alias(f"{a}_total") for a in amounts],
         )
-    )
-    so_far = (
-        Window.partitionBy(*slice_keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return sliced.join(offsets.hint("shuffle_hash"), slice_keys).select(
+        placed = sliced.join(offsets.hint("shuffle_hash"), slice_keys)
+    else:
+        # Spark measured the rows as few enough for one partition, so they need no more shuffling.
+        in_slice = Window.partitionBy(*keys).orderBy(*order)
+        placed = sliced.coalesce(1).select(
+            "*",
+            *[F.lit(0).alias(f"_{a}_offset") for a in amounts],
+            *[_sum_of_all(a, in_slice).alias(f"{a}_total") for a in amounts],
+        )
+    return placed.select(
         *frame.columns,
-        *[(F.col(f"_{a}_offset") + F.sum(a).over(so_far)).alias(f"{a}_through") for a in amounts],
+        *[(F.col(f"_{a}_offset") + _sum_so_far(a, in_slice)).alias(f"{a}_through") for a in amounts],
         *[f"{amount}_total" for amount in amounts],
     )
 
@@ -76,3 +79,12 @@ def report_total(column: Column | str) -> Column:
 def report_rank(order: Order) -> Column:
     """The rank, from 1, within a finished report of a few rows."""
     return F.row_number().over(Window.orderBy(*order))
+
+
+def _sum_so_far(amount: str, window: WindowSpec) -> Column:
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _sum_of_all(amount: str, window: WindowSpec) -> Column:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(amount).over(whole)

@@ -4,10 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that only take effect when a session starts.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A training run generates more than the default 100 classes, and streams can reuse them too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 TUNING = {
     # The JVM never compiles a method above 8000 bytes. A wide projection fused into one such
     # method runs four times slower than the same code split into small ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most jobs open with the same stages. Unnumbered, these share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Aggregates here have many keys, which overflow the small first-level hash map at once.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Logs compress about tenfold, so even a few megabytes are worth spreading over all cores.
     # Neither floor matters once the input fills every core.
     "spark.sql.files.openCostInBytes": "256k",
@@ -27,12 +41,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("playstrata")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("playstrata").config(map=STARTUP | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate())

@@ -5,7 +5,7 @@ store for ever. Instead, the landed table itself remembers the ids. Copies of a
 date, so a batch is checked only against the ids in the date folders it touches.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -24,14 +24,27 @@ class Landed(NamedTuple):
 
 
 class LandingTable:
-    """An append-only Parquet table with one folder per date and one row per key."""
+    """An append-only Parquet table with one folder per date and one row per key.
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, key: str, day: str):
+    ``prepare`` turns deliveries into rows of the table. It sees each key once only, and sees the
+    keys spread evenly over tasks however few files they arrived in.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        key: str,
+        day: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda deliveries: deliveries,
+    ):
         self.spark = spark
         self.path = path
         self.ddl = ddl
         self.key = key
         self.day = day
+        self.prepare = prepare
 
     def days(self) -> list[date]:
         """The dates that have rows, oldest first."""
@@ -44,7 +57,7 @@ class LandingTable:
         return self._stored(self.days() if days is None else days).drop("batch")
 
     def insert(self, deliveries: DataFrame, batch: int) -> Landed:
-        """Append the rows whose key is new, marked with the number of their ``batch``.
+        """Prepare and append the rows whose key is new, marked with the number of their ``batch``.
 
         Repeating a call after a failure appends only what is still missing, and returns all rows
         of the batch, including those that the failed attempt had landed.
@@ -54,7 +67,7 @@ class LandingTable:
             # Narrowing the stored ids to the batch's lets a small batch be broadcast, so that the
             # stored ones are scanned but not shuffled.
             known = self._stored(days).select(self.key).join(distinct, self.key, "left_semi")
-            fresh = distinct.join(known, self.key, "left_anti")
+            fresh = self.prepare(distinct.join(known, self.key, "left_anti"))
             marked = fresh.withColumn("batch", F.lit(batch).cast("bigint"))
             marked.hint("rebalance", self.day).write.parquet(self.path, "append", self.day)
         return Landed(self._stored(days).where(F.col("batch") == batch).drop("batch"), days)

@@ -11,8 +11,8 @@ from playstrata.sources import files
 
 CSV_SCHEMA = "user_id string, game_name string, behavior string, value string, extra string"
 
-# A doubled quote stands for a quote, and a backslash is an ordinary character.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+# A doubled quote stands for a quote. No other character is special, not even a backslash or NUL.
+CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark's parser closes an open quote by itself, so the shape of a line is checked beforehand.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
@@ -27,10 +27,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.holds_parquet(spark, path):
         return good_rows(parse_lines(read_lines(spark, path)))
-    table = spark.read.parquet(path)
-    if set(LOG_COLUMNS) <= set(table.columns) and dict(table.dtypes)["hours"] == "double":
-        return table.select(*LOG_COLUMNS)
-    return typed_log(table)
+    return typed_log(spark.read.parquet(path))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +37,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if files.holds_parquet(spark, path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
+    # Spark reports names percent-encoded, but with a plus sign left as it is.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path).select(file_name, "value").toDF("file_name", "line_text")
 
 
 def parse_lines(lines: DataFrame, na_values: Sequence[str] = ()) -> DataFrame:

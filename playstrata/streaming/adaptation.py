@@ -81,16 +81,8 @@ def stream_adapt_centroids(
     """
     tables = Tables(spark, data)
     model = tables.model
-    checked = profiles.validate_requests(tables.request_stream(pace.files_per_batch))
-    valid = profiles.profile_features(checked.where("is_valid"), model.top_games)
-    points = scoring.with_points(valid, model).select(
-        "request_id", received_date().alias("received_date"), *model.point_columns
-    )
-
     output = output_folder(spark, output, "stream_adapt_centroids")
-    seen = LandingTable(
-        spark, child(output, "points"), points.schema.toDDL(), "request_id", "received_date"
-    )
+    seen = _request_points(spark, child(output, "points"), model)
     weekly = KeyedTable(
         spark, child(output, "centroids"), CENTROID_SCHEMA, ["week_start", "raw_cluster"]
     )
@@ -119,7 +111,8 @@ def stream_adapt_centroids(
         labelled = scoring.label_players(tables.log, model)
         sizes = dict(labelled.groupBy("raw_cluster").count().collect())
         save(None, [WeightedCentroid(c, sizes.get(i, 0)) for i, c in enumerate(model.centroids)])
-    pace.run(points.writeStream.foreachBatch(adapt_batch), output)
+    stream = tables.request_stream(pace.files_per_batch).withColumn("received_date", received_date())
+    pace.run(stream.writeStream.foreachBatch(adapt_batch), output)
 
     rows = [
         (cluster, component, coordinate, weight)
@@ -237,6 +230,19 @@ class _DriftWatch:
         return child(self.output, "challengers", f"check-{check.check_no}")
 
 
+def _request_points(spark: SparkSession, path: str, model: SegmentationModel) -> LandingTable:
+    """A table that keeps the point of each valid request."""
+
+    def to_points(requests: DataFrame) -> DataFrame:
+        valid = profiles.validate_requests(requests).where("is_valid")
+        points = scoring.with_points(profiles.profile_features(valid, model.top_games), model)
+        return points.select("request_id", "received_date", *model.point_columns)
+
+    coordinates = ", ".join(f"{column} double" for column in model.point_columns)
+    ddl = f"request_id bigint, received_date date, {coordinates}"
+    return LandingTable(spark, path, ddl, "request_id", "received_date", to_points)
+
+
 def _absorb(state: list[WeightedCentroid], points: DataFrame) -> list[WeightedCentroid]:
     """Move each centroid to the weighted mean of itself and the points nearest to it."""
     centroids = [centroid for centroid, _ in state]

@@ -17,6 +17,12 @@ from playstrata.streaming.pace import CATCH_UP, Pace
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+ANSWER_SCHEMA = """
+    request_id bigint, model_name string, is_valid boolean, assigned_cluster int, received_date date
+"""
+OUTCOME_SCHEMA = """
+    request_id bigint, request_date date, request_hour int, outcome int, is_late boolean
+"""
 TRAFFIC_KEYS = ["request_date", "request_hour", "outcome"]
 TRAFFIC_SCHEMA = """
     request_date date, request_hour int, outcome int, requests bigint, late_requests bigint
@@ -56,18 +62,21 @@ def answer_requests_once(
     """
     tables = Tables(spark, data)
     model = tables.model
-    answers = label_requests(tables.request_stream(pace.files_per_batch), model).select(
-        "request_id",
-        F.lit(tables.inputs.model_name).alias("model_name"),
-        "is_valid",
-        F.col("persona_id").alias("assigned_cluster"),
-        received_date().alias("received_date"),
-    )
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return label_requests(requests, model).select(
+            "request_id",
+            F.lit(tables.inputs.model_name).alias("model_name"),
+            "is_valid",
+            F.col("persona_id").alias("assigned_cluster"),
+            "received_date",
+        )
+
     output = output_folder(spark, output, "answer_requests_once")
-    table = LandingTable(
-        spark, child(output, "answers"), answers.schema.toDDL(), "request_id", "received_date"
-    )
-    pace.run(answers.writeStream.foreachBatch(table.insert), output)
+    path = child(output, "answers")
+    table = LandingTable(spark, path, ANSWER_SCHEMA, "request_id", "received_date", answer)
+    stream = tables.request_stream(pace.files_per_batch).withColumn("received_date", received_date())
+    pace.run(stream.writeStream.foreachBatch(table.insert), output)
     return table.read().drop("received_date")
 
 
@@ -109,17 +118,19 @@ def stream_request_traffic(
     """
     tables = Tables(spark, data)
     model = tables.model
-    outcomes = label_requests(tables.request_stream(pace.files_per_batch), model).select(
-        "request_id",
-        request_time().cast("date").alias("request_date"),
-        F.hour(request_time()).alias("request_hour"),
-        F.coalesce("persona_id", F.lit(NO_PERSONA)).alias("outcome"),
-        F.expr(f"received_at > sent_at + {LATE_AFTER}").alias("is_late"),
-    )
+
+    def outcomes(requests: DataFrame) -> DataFrame:
+        return label_requests(requests, model).select(
+            "request_id",
+            "request_date",
+            F.hour(request_time()).alias("request_hour"),
+            F.coalesce("persona_id", F.lit(NO_PERSONA)).alias("outcome"),
+            F.expr(f"received_at > sent_at + {LATE_AFTER}").alias("is_late"),
+        )
+
     output = output_folder(spark, output, "stream_request_traffic")
-    seen = LandingTable(
-        spark, child(output, "requests"), outcomes.schema.toDDL(), "request_id", "request_date"
-    )
+    path = child(output, "requests")
+    seen = LandingTable(spark, path, OUTCOME_SCHEMA, "request_id", "request_date", outcomes)
     traffic = KeyedTable(spark, child(output, "traffic"), TRAFFIC_SCHEMA, TRAFFIC_KEYS)
 
     def count_batch(deliveries: DataFrame, batch: int) -> None:
@@ -129,5 +140,7 @@ def stream_request_traffic(
         )
         traffic.add(counts, batch, within=F.col("request_date").isin(days))
 
-    pace.run(outcomes.writeStream.foreachBatch(count_batch), output)
+    stream = tables.request_stream(pace.files_per_batch)
+    dated = stream.withColumn("request_date", request_time().cast("date"))
+    pace.run(dated.writeStream.foreachBatch(count_batch), output)
     return traffic.read()

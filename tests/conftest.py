@@ -8,6 +8,7 @@ import pytest
 
 from playstrata import build_session
 from tests import edge_data
+from tests.brute_force import Truth
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +19,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -68,3 +68,14 @@ def as_if_large(settings):
         }
     ):
         yield
+
+
+@pytest.fixture(scope="session", params=["awkward_data", "sample_data"])
+def truth(request) -> Truth:
+    """Each data folder in turn, with its players worked out by brute force."""
+    return Truth(request.getfixturevalue(request.param))
+
+
+@pytest.fixture(scope="session")
+def awkward(awkward_data) -> Truth:
+    return Truth(awkward_data)
