@@ -29,7 +29,7 @@ from playstrata.plans import (
 )
 from playstrata.session import build_session
 from playstrata.sources.tables import STANDARD_NAMES, Inputs
-from playstrata.streaming import adaptation, feed, requests
+from playstrata.streaming import centroids, feed, requests, retraining
 
 JOB_MODULES = (
     logs,
@@ -46,7 +46,8 @@ JOB_MODULES = (
     estimates,
     requests,
     feed,
-    adaptation,
+    centroids,
+    retraining,
 )
 
 Job = Callable[..., DataFrame]

@@ -55,7 +55,8 @@ def yeo_johnson(column: str, power: float) -> str:
 
 
 def z_score(column: str, power: float, mean: float, scale: float) -> str:
-    return f"({yeo_johnson(column, power)} - {number(mean)}) * {number(1 / scale)}"
+    # Features are never null. Telling Spark so drops a null check from every term built on this.
+    return f"coalesce(({yeo_johnson(column, power)} - {number(mean)}) * {number(1 / scale)}, 0D)"
 
 
 def _power_curve(value: str, power: float, sign: int) -> str:

@@ -1,7 +1,7 @@
-"""NumPy kernels for ``mapInArrow`` and ``applyInArrow``.
+"""NumPy kernels for Arrow UDFs, ``mapInArrow`` and ``applyInArrow``.
 
-Each reduces one partition, or one group of bounded size, with dense matrix arithmetic that SQL
-expressions cannot do efficiently. Spark partitions the input and merges what the kernels emit.
+Each handles one batch, partition or group of bounded size, with the matrix arithmetic that Spark
+SQL lacks. Spark partitions the input and merges what the kernels emit.
 """
 
 import sys
@@ -36,6 +36,19 @@ def sums_by_label(labels: np.ndarray, rows: np.ndarray, n_labels: int) -> np.nda
     return (labels == np.arange(n_labels)[:, None]).astype(float) @ rows
 
 
+def matrix_times(matrix: np.ndarray, vectors: pa.ListArray) -> pa.ListArray:
+    """The product of the matrix with each vector.
+
+    Terms are added one by one, not by BLAS, whose order of addition can vary with a row's place
+    in the batch. Equal vectors therefore give products that are equal to the last bit.
+    """
+    entries = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(-1, matrix.shape[1]).T)
+    products = np.zeros((len(matrix), len(vectors)))
+    for weights, entry in zip(matrix.T, entries):
+        products += weights[:, None] * entry
+    return _lists(products.T)
+
+
 def co_moments(batches: Batches) -> Batches:
     """For each pair of columns: the partition's row count, both means and the centred product."""
     origin, count, sums, products = None, 0, 0.0, 0.0
@@ -133,8 +146,8 @@ def count_tile(tile: pa.Table, width: int, k: int, min_shared: int) -> pa.Table:
         floor = 1
         if shards == 1:
             floor = np.maximum(np.sort(view, axis=1)[:, [-min(k, width)]], max(min_shared, 1))
-        rows, columns = np.nonzero(view >= floor)
-        parts.append([row_block * width + rows, column_block * width + columns, view[rows, columns]])
+        i, j = np.nonzero(view >= floor)
+        parts.append([row_block * width + i, column_block * width + j, view[i, j]])
     return pa.table(list(np.hstack(parts)), names=["title_id", "other_id", "shared_players"])
 
 

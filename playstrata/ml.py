@@ -59,7 +59,8 @@ class PlayerSegmentationModel(Model, MLReadable, MLWritable):
     def predict(self, stored: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE) -> DataFrame:
         """Pre-aggregated profiles as feature rows with their persona and marketing action."""
         labelled = profiles.label_profiles(stored, self.fitted)
-        return labelled.select("*", *scoring.prediction(catalogue)).drop("raw_cluster", "persona_id")
+        answered = labelled.select("*", *scoring.prediction(catalogue))
+        return answered.drop("raw_cluster", "persona_id")
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)

@@ -1,7 +1,9 @@
 """How well a model describes the players it is applied to."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from playstrata.model import SegmentationModel
 from playstrata.operators import pca, scoring
 from playstrata.operators.medians import stack_columns
 from playstrata.operators.ranking import report_total, top_rows_per_group
-from playstrata.sources.workspace import materialize, small_table
+from playstrata.sources.workspace import small_table
 
 ATYPICAL_PER_PERSONA = 100
 
@@ -55,14 +57,13 @@ def correlations(features: DataFrame, model: SegmentationModel) -> DataFrame:
     return small_table(features.sparkSession, rows, CORRELATION_SCHEMA)
 
 
-def silhouettes(features: DataFrame, model: SegmentationModel) -> DataFrame:
+def silhouettes(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each persona's exact mean silhouette under squared Euclidean distance, and its misfits.
 
     A point's mean squared distance to a group is its squared distance to the group's mean plus
-    the group's variance, so two linear passes replace the comparison of all pairs.
+    the group's variance, so two linear passes replace the comparison of all pairs. ``points`` holds
+    ``persona_id`` and the coordinate ``columns``, and should be materialized.
     """
-    columns = model.point_columns
-    points = materialize(scoring.with_points(features, model).select("persona_id", *columns))
     groups = (
         stack_columns(points, ["persona_id"], columns)
         .groupBy("persona_id", "position")
@@ -77,7 +78,7 @@ def silhouettes(features: DataFrame, model: SegmentationModel) -> DataFrame:
     )
     if len(groups) < 2:
         alone = [(group.persona_id, group.players, 0.0, 0) for group in groups]
-        return small_table(features.sparkSession, alone, SILHOUETTE_SCHEMA)
+        return small_table(points.sparkSession, alone, SILHOUETTE_SCHEMA)
 
     mean_distances = [F.col("distances")[i] + group.variance for i, group in enumerate(groups)]
     silhouette = F.lit(0.0)
@@ -86,7 +87,8 @@ def silhouettes(features: DataFrame, model: SegmentationModel) -> DataFrame:
             own = mean_distances[i] * (group.players / (group.players - 1))
             other = F.array_min(F.array(*mean_distances[:i], *mean_distances[i + 1 :]))
             value = F.zeroifnull(F.try_divide(other - own, F.greatest(own, other)))
-            silhouette = F.when(F.col("persona_id") == group.persona_id, value).otherwise(silhouette)
+            is_member = F.col("persona_id") == group.persona_id
+            silhouette = F.when(is_member, value).otherwise(silhouette)
     return (
         points.withColumn("distances", scoring.squared_distances([g.centre for g in groups]))
         .withColumn("silhouette", silhouette)
@@ -107,12 +109,19 @@ def worst_fits(
     ``misfit`` adds a player's squared distance from their centroid to the ``residual``: the part
     of their z-scores that the components cannot express.
     """
-    rebuilt = [formulas.dot(weights, model.point_columns) for weights in zip(*model.components)]
-    measured = scoring.with_points(features, model).select(
-        "persona_id",
-        "user_id",
-        F.get(scoring.squared_distances(model.centroids), "raw_cluster").alias("squared_distance"),
-        F.expr(formulas.squared_distance(model.z_columns, rebuilt)).alias("residual"),
+    components = np.array(model.components)
+    left_over = np.eye(components.shape[1]) - components.T @ components
+    squares = [f"pow(get(lost, {position}), 2D)" for position in range(len(left_over))]
+    distances = scoring.squared_distances(model.centroids)
+    measured = (
+        scoring.with_points(features, model)
+        .withColumn("lost", scoring.matrix_product(left_over, model.z_columns))
+        .select(
+            "persona_id",
+            "user_id",
+            F.get(distances, "raw_cluster").alias("squared_distance"),
+            F.expr(formulas.total(squares)).alias("residual"),
+        )
     )
     scored = measured.withColumn("misfit", F.col("squared_distance") + F.col("residual"))
     return top_rows_per_group(scored, ["persona_id"], [F.desc("misfit"), "user_id"], k).select(

@@ -1,4 +1,7 @@
-"""Refitting parts of the model under other settings, to see how much the personas depend on them."""
+"""Refitting parts of the model under other settings, to see how much the personas depend on them.
+
+``points`` is a materialized table of ``user_id``, ``persona_id`` and the coordinate ``columns``.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,8 +13,13 @@ from playstrata import schema
 from playstrata.functions import formulas
 from playstrata.model import SegmentationModel
 from playstrata.operators import kmeans, naming, pca, power, scoring, training
-from playstrata.operators.features import game_totals, player_features, titles_by_rank, top_games
-from playstrata.operators.ranking import top_rows
+from playstrata.operators.features import (
+    game_totals,
+    player_features,
+    rank_titles,
+    titles_by_rank,
+    top_games,
+)
 from playstrata.personas import CASUAL
 from playstrata.sources.workspace import materialize, small_table
 
@@ -32,10 +40,10 @@ SWEEP_SCHEMA = """
 
 
 def compare_cluster_counts(
-    features: DataFrame, model: SegmentationModel, counts: Sequence[int] = CLUSTER_COUNTS
+    points: DataFrame, columns: Sequence[str], counts: Sequence[int] = CLUSTER_COUNTS
 ) -> DataFrame:
-    """Cost and Calinski-Harabasz ``separation`` of k-means for each cluster count that is possible."""
-    with kmeans.point_cloud(scoring.with_points(features, model), model.point_columns) as cloud:
+    """Cost and Calinski-Harabasz ``separation`` of k-means for each possible cluster count."""
+    with kmeans.point_cloud(points, columns) as cloud:
         possible = [count for count in counts if cloud.supports(count)]
         outcomes = cloud.cluster([kmeans.Goal(count) for count in possible])
     rows = []
@@ -44,7 +52,7 @@ def compare_cluster_counts(
         divisor = cost * (count - 1)
         separation = (scatter - cost) * (players - count) / divisor if divisor else None
         rows.append((count, players, scatter, cost, int(outcome.sizes.min()), separation))
-    return small_table(features.sparkSession, rows, CLUSTER_COUNT_SCHEMA)
+    return small_table(points.sparkSession, rows, CLUSTER_COUNT_SCHEMA)
 
 
 def sweep_settings(
@@ -59,8 +67,7 @@ def sweep_settings(
     """
     totals = materialize(game_totals(log))
     all_hours = totals.agg(F.sum("total_hours")).first()[0]
-    leaders = top_rows(totals, [F.desc("total_hours"), "game_name"], max(vocabulary_sizes))
-    leaders = sorted(leaders.collect(), key=lambda title: title.rank)
+    leaders = sorted(rank_titles(totals, max(vocabulary_sizes)).collect())
 
     columns = schema.feature_columns(len(leaders))
     features = materialize(player_features(log, [title.game_name for title in leaders]))
@@ -74,7 +81,8 @@ def sweep_settings(
         coverage = 100 * covered / all_hours if all_hours else None
         for target in variance_percents:
             kept = pca.principal_components(correlation[:width, :width], target / 100)
-            rows.append((size, target, width, coverage, len(kept.loadings), kept.explained_variance))
+            model_size = (len(kept.loadings), kept.explained_variance)
+            rows.append((size, target, width, coverage, *model_size))
     return small_table(log.sparkSession, rows, SWEEP_SCHEMA)
 
 
@@ -82,18 +90,15 @@ def compare_seeds(
     features: DataFrame, model: SegmentationModel, seeds: Sequence[int] = SEEDS
 ) -> DataFrame:
     """Each player's persona after reclustering from one start per seed, and how many runs agree."""
-    points = materialize(
-        scoring.with_points(features, model).select(
-            "user_id", "persona_id", *naming.PROFILE_COLUMNS, *model.point_columns
-        )
-    )
+    kept = ["user_id", "persona_id", *naming.PROFILE_COLUMNS]
+    points = materialize(scoring.with_points(features, model).select(*kept, *model.point_columns))
     n_clusters = len(model.centroids)
     with kmeans.point_cloud(points, model.point_columns) as cloud:
         runs = cloud.cluster([kmeans.Goal(n_clusters, starts=1, seed=seed) for seed in seeds])
 
-    distances = {f"_run_{i}": scoring.squared_distances(r.centroids) for i, r in enumerate(runs)}
-    clusters = formulas.array(map(formulas.position_of_minimum, distances))
-    assigned = points.withColumns(distances).withColumn("clusters", F.expr(clusters))
+    scores = {f"_run_{i}": scoring.centroid_scores(run.centroids) for i, run in enumerate(runs)}
+    clusters = formulas.array(map(formulas.position_of_minimum, scores))
+    assigned = materialize(points.withColumns(scores).selectExpr(*kept, f"{clusters} AS clusters"))
     per_run = assigned.select("*", F.posexplode("clusters").alias("run", "raw_cluster"))
     profiles = naming.cluster_profiles(per_run, ["run"]).collect()
 
@@ -146,17 +151,13 @@ def compare_scalings(
 
 
 def split_personas(
-    features: DataFrame, model: SegmentationModel, n_subsegments: int = SUBSEGMENTS
+    points: DataFrame, columns: Sequence[str], n_subsegments: int = SUBSEGMENTS
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster each persona's players on their own. Returns the players and the subsegments.
 
     Subsegments are numbered from 0 within a persona, largest first, ties by lowest user id. A
     persona with too few distinct points gets fewer of them.
     """
-    columns = model.point_columns
-    points = materialize(
-        scoring.with_points(features, model).select("user_id", "persona_id", *columns)
-    )
     with kmeans.point_cloud(points, columns, group="persona_id") as cloud:
         counts = range(1, n_subsegments + 1)
         outcomes = cloud.cluster(
@@ -185,7 +186,8 @@ def split_personas(
         )
         .withColumn("subsegment", F.row_number().over(by_size) - 1)
     )
-    to_centroid = formulas.squared_distance(columns, [f"centroid[{i}]" for i in range(len(columns))])
+    centroid = [f"centroid[{position}]" for position in range(len(columns))]
+    to_centroid = formulas.squared_distance(columns, centroid)
     members = assigned.join(F.broadcast(subsegments), ["persona_id", "cell"]).select(
         "user_id", "persona_id", "subsegment", F.expr(to_centroid).alias("squared_distance")
     )

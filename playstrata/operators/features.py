@@ -7,7 +7,7 @@ by user, so a very busy account never fills a task and the join needs no further
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.titles import title_position
@@ -27,12 +27,17 @@ def game_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def top_games(log: DataFrame, n_top_games: int = DEFAULT_TOP_GAMES) -> DataFrame:
-    """The titles with the most play hours, ranked from 1. Ties go to the title that sorts first."""
-    ranked = top_rows(game_totals(log), [F.desc("total_hours"), "game_name"], n_top_games)
+def rank_titles(totals: DataFrame, n_top_games: int) -> DataFrame:
+    """The rows of ``game_totals`` with most hours, ranked from 1. Ties go to the first title."""
+    ranked = top_rows(totals, [F.desc("total_hours"), "game_name"], n_top_games)
     return ranked.select("rank", "game_name", "total_hours")
 
 
+def top_games(log: DataFrame, n_top_games: int = DEFAULT_TOP_GAMES) -> DataFrame:
+    """The log's most played titles: the vocabulary that a model is trained with."""
+    return rank_titles(game_totals(log), n_top_games)
+
+
 def titles_by_rank(ranked: DataFrame) -> list[str]:
     """The result of ``top_games`` as the title list that feature rows are laid out by."""
     return [title for _, title in sorted(ranked.select("rank", "game_name").collect())]
@@ -73,28 +78,31 @@ def merge_rules(n_titles: int) -> dict[str, str]:
     return {"max_play_hours": "max(max_play_hours)"} | {name: f"sum({name})" for name in added}
 
 
-def features_from_totals(
-    totals: DataFrame, n_titles: int, keys: Sequence[str] = ("user_id",)
-) -> DataFrame:
-    """Feature rows from play and purchase totals. Users who have not played give none."""
-    purchased = "coalesce(games_purchased, 0L)"
-    return totals.where("unique_games_played > 0").selectExpr(
+def feature_rows(totals: DataFrame, n_titles: int, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """``keys`` and the feature columns, from play and purchase totals that may be null."""
+    plays, purchased = "coalesce(unique_games_played, 0L)", "coalesce(games_purchased, 0L)"
+    return totals.selectExpr(
         *keys,
         "coalesce(total_play_hours, 0D) AS total_play_hours",
-        "total_play_hours / unique_games_played AS average_play_hours",
-        "coalesce(max_play_hours, 0D) AS max_play_hours",
-        "unique_games_played",
+        "total_play_hours / greatest(unique_games_played, 1L) AS average_play_hours",
+        "max_play_hours",
+        f"{plays} AS unique_games_played",
         f"{purchased} AS games_purchased",
-        f"unique_games_played / greatest({purchased}, 1L) AS play_to_purchase_ratio",
+        f"{plays} / greatest({purchased}, 1L) AS play_to_purchase_ratio",
         *[f"coalesce({column}, 0D) AS {column}" for column in title_columns(n_titles)],
     )
 
 
+def has_played() -> Column:
+    """Whether a feature row is a player's, and not that of a user who only purchased."""
+    return F.col("unique_games_played") > 0
+
+
 def player_features(log: DataFrame, titles: Sequence[str] = ()) -> DataFrame:
     """One row per player: ``user_id``, the six measures and the hours in each of ``titles``."""
     purchases = purchase_totals(purchased_titles(log))
     totals = play_totals(log, titles).join(purchases.hint("merge"), "user_id", "left")
-    return features_from_totals(totals, len(titles))
+    return feature_rows(totals, len(titles))
 
 
 def title_pivot(log: DataFrame, titles: Sequence[str]) -> DataFrame:

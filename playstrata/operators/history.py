@@ -38,7 +38,8 @@ def persona_spells(log: DataFrame, records: DataFrame, model: SegmentationModel)
         *keys,
         *[f"{rule} {to_date} AS {name}" for name, rule in features.merge_rules(n_titles).items()],
     )
-    labelled = scoring.label(features.features_from_totals(totals, n_titles, keys), model)
+    players = features.feature_rows(totals, n_titles, keys).where(features.has_played())
+    labelled = scoring.label(players, model)
 
     timeline = Window.partitionBy("user_id").orderBy("log_date")
     return (

@@ -163,7 +163,7 @@ class PointCloud:
 
     @cached_property
     def _anchors(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per group, up to ``2 * ANCHORS_PER_DRAW`` points with weights that stand for all of it."""
+        """Per group, up to ``2 * ANCHORS_PER_DRAW`` weighted points that stand for all of it."""
         drawn = defaultdict(set)
         for group, *point in self._draw().collect():
             drawn[group].add(tuple(point))
@@ -202,7 +202,7 @@ class PointCloud:
 def point_cloud(
     points: DataFrame, columns: Sequence[str], group: str | None = None, seed: int = DEFAULT_SEED
 ) -> Iterator[PointCloud]:
-    """Prepare ``columns`` of ``points`` for clustering, separately per integer ``group`` if given."""
+    """Prepare ``columns`` of ``points`` for clustering, per integer ``group`` if one is named."""
     key = F.col(group) if group else F.lit(WHOLE_TABLE)
     weighted = materialize(
         points.groupBy(key.cast("bigint").alias("group"), *columns)
@@ -218,7 +218,9 @@ def _outcome(group: int, centroids: np.ndarray, totals: np.ndarray) -> Clusterin
     sizes, costs, moved = totals[:, :3].T
     # A centroid without members stays where it is.
     means = np.divide(totals[:, 3:], sizes[:, None], out=centroids.copy(), where=sizes[:, None] > 0)
-    return Clustering(group, centroids, sizes.astype(int), means, float(costs.sum()), int(moved.sum()))
+    return Clustering(
+        group, centroids, sizes.astype(int), means, float(costs.sum()), int(moved.sum())
+    )
 
 
 def _seed_centroids(

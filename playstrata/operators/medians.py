@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playstrata.functions import formulas
 from playstrata.operators.ranking import running_totals
+from playstrata.sources.workspace import materialize
 
 FIGURES = ("median", "mean", "total", "largest")
 
@@ -54,7 +55,9 @@ def summarize_columns(frame: DataFrame, keys: Sequence[str], columns: Sequence[s
 
     Per group: ``rows``, and under each column's name a struct of its ``FIGURES``.
     """
-    stacked = summarize(stack_columns(frame, keys, columns), [*keys, "position"], "value")
+    # The values become shuffle keys. A retried task must not sum them anew to a different last bit.
+    fixed = materialize(frame.select(*keys, *columns))
+    stacked = summarize(stack_columns(fixed, keys, columns), [*keys, "position"], "value")
 
     def figures(position: int) -> Column:
         picked = [f"max(if(position = {position}, {name}, NULL)) AS {name}" for name in FIGURES]

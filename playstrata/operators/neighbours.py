@@ -62,8 +62,9 @@ def nearest_neighbours(
             pivots.select("cell", "point", F.xxhash64("point").alias("target")),
         )
         if level:
-            routes = top_rows_per_group(routes, ["seed", "point"], ["distance", "target"], probed_cells)
-        placed = materialize(routes.select("members", "point", "seed", F.col("target").alias("cell")))
+            nearest_first = ["distance", "target"]
+            routes = top_rows_per_group(routes, ["seed", "point"], nearest_first, probed_cells)
+        placed = materialize(routes.selectExpr("members", "point", "seed", "target AS cell"))
 
     matches = _search_cells(
         placed.where(~is_site).select("seed", "cell", "point", F.lit(k).alias("wanted")),

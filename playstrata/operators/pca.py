@@ -69,9 +69,9 @@ def moments(values: DataFrame) -> Moments:
     for i, j, rows, mean, value in cells.collect():
         means[i] = mean
         covariance[i, j] = covariance[j, i] = value
-    overflowing = [name for name, v in zip(values.columns, np.diag(covariance)) if not np.isfinite(v)]
-    if overflowing:
-        raise ValueError(f"the variance of {', '.join(overflowing)} is not finite")
+    for name, variance in zip(values.columns, np.diag(covariance)):
+        if not np.isfinite(variance):
+            raise ValueError(f"the variance of {name} is not finite")
     return Moments(rows, means, covariance)
 
 

@@ -38,7 +38,10 @@ class PowerFit(NamedTuple):
 
 
 def fit_lambdas(features: DataFrame, columns: Sequence[str]) -> list[PowerFit]:
-    """The best lambda of each column, without bounds. A constant column gets lambda 1."""
+    """The best lambda of each column, without bounds. A constant column gets lambda 1.
+
+    ``features`` should be materialized.
+    """
     histogram = (
         stack_columns(features, [], columns)
         .groupBy("position", "value")

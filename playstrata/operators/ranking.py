@@ -58,11 +58,9 @@ def running_totals(
             *[F.lit(0).alias(f"_{a}_offset") for a in amounts],
             *[_sum_of_all(a, in_slice).alias(f"{a}_total") for a in amounts],
         )
-    return placed.select(
-        *frame.columns,
-        *[(F.col(f"_{a}_offset") + _sum_so_far(a, in_slice)).alias(f"{a}_through") for a in amounts],
-        *[f"{amount}_total" for amount in amounts],
-    )
+    through = {f"{a}_through": F.col(f"_{a}_offset") + _sum_so_far(a, in_slice) for a in amounts}
+    totals = [f"{amount}_total" for amount in amounts]
+    return placed.withColumns(through).select(*frame.columns, *through, *totals)
 
 
 def with_global_rank(frame: DataFrame, order: Order, name: str = "rank") -> DataFrame:

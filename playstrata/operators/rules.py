@@ -44,9 +44,10 @@ def learn_rules(players: DataFrame, max_conditions: int = MAX_CONDITIONS) -> Dat
     rules = [[]] if players.isEmpty() else list(_leaves(_grow_tree(players, max_conditions)))
     met = [reduce(and_, map(Condition.holds, rule), F.lit(True)) for rule in rules]
     texts = F.lit([" and ".join(map(str, rule)) for rule in rules])
+    leaf = F.array_position(F.array(*met), True).cast("int")
     commonest = F.struct("count", -F.col("persona_id"))
     return (
-        players.groupBy(F.array_position(F.array(*met), True).cast("int").alias("leaf"), "persona_id")
+        players.groupBy(leaf.alias("leaf"), "persona_id")
         .count()
         .groupBy("leaf")
         .agg(

@@ -1,17 +1,19 @@
 """Applying a model to feature rows.
 
-Scoring is a projection with the model's numbers as literals. Nothing is shuffled, broadcast or
-sent to Python, so the same code scores a table and a stream.
+Labelling is a projection with the model's numbers as literals. Nothing is shuffled, broadcast or
+sent to Python, and the same code labels a table and a stream. Only work on the points themselves
+multiplies by the whole component matrix.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata import schema
-from playstrata.functions import formulas
+from playstrata.functions import formulas, kernels
 from playstrata.model import SegmentationModel
 from playstrata.operators.features import player_features
 from playstrata.operators.joins import attach
@@ -30,11 +32,37 @@ def scale_features(
     return _add_columns(features, schema.z_columns(len(lambdas)), scores)
 
 
+def matrix_product(matrix: Matrix, columns: Sequence[str]) -> Column:
+    """An array of the dot products of the matrix's rows with ``columns``.
+
+    Spark SQL has no matrix product, and an unrolled one outgrows what the JVM will compile.
+    """
+    weights = np.array(matrix, dtype=float)
+
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return kernels.matrix_times(weights, vectors)
+
+    return multiply(F.expr(formulas.array(columns)))
+
+
 def project(z_scores: DataFrame, components: Matrix) -> DataFrame:
     """Add ``pc_00``, ``pc_01``, ...: each component's dot product with the z-scores."""
-    inputs = schema.z_columns(len(components[0]))
-    coordinates = (formulas.dot(component, inputs) for component in components)
-    return _add_columns(z_scores, schema.point_columns(len(components)), coordinates)
+    point = matrix_product(components, schema.z_columns(len(components[0])))
+    names = schema.point_columns(len(components))
+    coordinates = (f"coalesce(get(_point, {position}), 0D)" for position in range(len(names)))
+    return _add_columns(z_scores.withColumn("_point", point), names, coordinates).drop("_point")
+
+
+def coordinate_rows(features: DataFrame, model: SegmentationModel) -> DataFrame:
+    """Each feature row once per ``component``, with its ``coordinate`` along it."""
+    loadings = formulas.array(formulas.array(map(formulas.number, c)) for c in model.components)
+    terms = [f"get(_loadings, {position}) * {z}" for position, z in enumerate(model.z_columns)]
+    return (
+        with_z_scores(features, model)
+        .selectExpr("*", f"posexplode({loadings}) AS (component, _loadings)")
+        .selectExpr(*features.columns, "component", f"{formulas.total(terms)} AS coordinate")
+    )
 
 
 def with_z_scores(features: DataFrame, model: SegmentationModel) -> DataFrame:
@@ -83,7 +111,10 @@ def label_plays(
 
 
 def attach_player(
-    rows: DataFrame, players: DataFrame, columns: Sequence[str] = ("persona_id",), how: str = "inner"
+    rows: DataFrame,
+    players: DataFrame,
+    columns: Sequence[str] = ("persona_id",),
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows that derive from plays to their player, however many belong to one account."""
     lookup = players.select("user_id", *columns, F.col("unique_games_played").alias("_plays"))
@@ -101,6 +132,12 @@ def squared_distances(centroids: Matrix) -> Column:
     )
 
 
+def centroid_scores(centroids: Matrix) -> Column:
+    """``squared_distances`` less the point's own squared length, which is enough to rank them."""
+    forms = [[*(-2 * centroid), centroid @ centroid] for centroid in np.array(centroids)]
+    return matrix_product(forms, [*schema.point_columns(len(centroids[0])), formulas.number(1)])
+
+
 def with_nearest(points: DataFrame, distances: Column) -> DataFrame:
     """Add the nearest centroid and the runner-up, given the array of squared distances to all.
 

@@ -47,8 +47,9 @@ def played_together(
     """
     entries = materialize(played_titles(log))
     audiences = entries.groupBy("game_name").agg(F.count("*").alias("audience"))
+    eligible = audiences.where(F.col("audience") >= min_shared)
     # Ids follow title order, so that ties can be broken on them.
-    numbered = with_global_rank(audiences.where(F.col("audience") >= min_shared), ["game_name"], "id")
+    numbered = with_global_rank(eligible, ["game_name"], "id")
     block = F.expr(f"id DIV {TITLES_PER_BLOCK}")
     shards = F.ceil(F.sum("audience").over(Window.partitionBy(block)) / ENTRIES_PER_SHARD)
     titles = materialize(numbered.withColumns({"block": block, "shards": shards}))

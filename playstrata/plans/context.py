@@ -29,10 +29,15 @@ class Context(Tables):
 
     @cached_property
     def stored_players(self) -> DataFrame:
-        """Every player's measures and persona, computed once for plans that read them repeatedly."""
+        """Every player's measures and persona, computed once for plans that reread them."""
         return materialize(self.players.select("user_id", *MEASURES, "persona_id"))
 
     @cached_property
     def points(self) -> DataFrame:
         """``players`` with their z-scores and their point in component space."""
         return scoring.with_points(self.features, self.model)
+
+    @cached_property
+    def stored_points(self) -> DataFrame:
+        """Every player's persona and point, computed once for plans that reread them."""
+        return materialize(self.points.select("user_id", "persona_id", *self.model.point_columns))

@@ -17,7 +17,7 @@ def choose_cluster_count(
 ) -> DataFrame:
     """Cluster the players into different numbers of groups, to see which number fits them."""
     job = Context(spark, data)
-    return experiments.compare_cluster_counts(job.features, job.model, counts)
+    return experiments.compare_cluster_counts(job.stored_points, job.model.point_columns, counts)
 
 
 def sweep_vocabulary_and_variance(
@@ -41,7 +41,7 @@ def seed_stability(
 def compare_scalings(
     spark: SparkSession, data: Data, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Train with and without the skew correction, to see whether outliers take over the clusters."""
+    """Train with and without the skew correction, to see whether outliers claim clusters."""
     return experiments.compare_scalings(Context(spark, data).log, settings)
 
 
@@ -51,8 +51,9 @@ def persona_subsegments(
     output: str | None = None,
     n_subsegments: int = experiments.SUBSEGMENTS,
 ) -> DataFrame:
-    """Split every persona into finer groups for more specific campaigns, and write ``centroids``."""
+    """Split every persona into finer groups for targeted campaigns, and write ``centroids``."""
     job = Context(spark, data)
-    members, centroids = experiments.split_personas(job.features, job.model, n_subsegments)
+    columns = job.model.point_columns
+    members, centroids = experiments.split_personas(job.stored_points, columns, n_subsegments)
     write_table(centroids, child(output_folder(spark, output, "persona_subsegments"), "centroids"))
     return members

@@ -25,7 +25,7 @@ CENTROID_SCHEMA = "raw_cluster int, component int, coordinate double, players bi
 def power_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Learn the skew correction: every feature's maximum-likelihood Yeo-Johnson lambda."""
     job = Context(spark, data)
-    fits = power.fit_lambdas(job.features, job.model.feature_columns)
+    fits = power.fit_lambdas(materialize(job.features), job.model.feature_columns)
     return small_table(spark, [(index, *fit) for index, fit in enumerate(fits)], LAMBDA_SCHEMA)
 
 
@@ -69,8 +69,8 @@ def pca_fit(
 def pca_project(spark: SparkSession, data: Data) -> DataFrame:
     """Project every player onto the saved model's principal components."""
     job = Context(spark, data)
-    coordinates = F.posexplode(F.array(*job.model.point_columns)).alias("component", "coordinate")
-    return job.points.select("user_id", coordinates)
+    coordinates = scoring.coordinate_rows(job.features, job.model)
+    return coordinates.select("user_id", "component", "coordinate")
 
 
 def kmeans_fit(
@@ -86,7 +86,7 @@ def kmeans_fit(
     Writes ``centroids``, with their cost. Returns every player's cluster and squared distance.
     """
     job = Context(spark, data)
-    points = materialize(job.points.select("user_id", *job.model.point_columns))
+    points = job.stored_points
     with kmeans.point_cloud(points, job.model.point_columns, seed=seed) as cloud:
         [best] = cloud.cluster([kmeans.Goal(n_clusters, starts, seed)])
     centroids = _centroid_table(spark, best).withColumn("cost", F.lit(best.cost)).coalesce(1)
@@ -110,7 +110,7 @@ def kmeans_refine(spark: SparkSession, data: Data, output: str | None = None) ->
     Saves the refreshed model at ``output`` and returns its centroids.
     """
     job = Context(spark, data)
-    with kmeans.point_cloud(job.points, job.model.point_columns) as cloud:
+    with kmeans.point_cloud(job.stored_points, job.model.point_columns) as cloud:
         refined = cloud.refine(job.model.centroids)
     refreshed = replace(job.model, centroids=refined.centroids.tolist())
     save_model(spark, refreshed, output_folder(spark, output, "kmeans_refine"))

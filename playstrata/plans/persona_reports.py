@@ -65,5 +65,5 @@ def persona_title_lift(
 def persona_rules(
     spark: SparkSession, data: Data, max_conditions: int = rules.MAX_CONDITIONS
 ) -> DataFrame:
-    """Explain the model through a few threshold rules on the measures, with how often each holds."""
+    """Explain the model by a few threshold rules on the measures, with how often each holds."""
     return rules.learn_rules(Context(spark, data).stored_players, max_conditions)

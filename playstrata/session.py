@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # Settings that only take effect when a session starts.
 STARTUP = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A training run generates more than the default 100 classes, and streams can reuse them too.
@@ -26,6 +27,8 @@ TUNING = {
     # Neither floor matters once the input fills every core.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Cached aggregates are often tiny, and should not keep a cluster's thousands of partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -1,8 +1,9 @@
 """A stored feature table that takes in new records without reading the log again.
 
-It keeps three things: every user's running totals, the titles each user has purchased (so that a
-repeated purchase is not counted), and the merged records (so that a repeated delivery is not).
-A merge writes only the users it changes, and publishes totals and purchases together.
+Beside the features it keeps the titles each user has purchased, so that a repeated purchase is
+not counted, and the merged records, so that a repeated delivery is not. Users who have only
+purchased are stored too, and show from their first play on. A merge writes only the users it
+changes, and publishes their features and purchases together.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from playstrata.operators import features
 from playstrata.operators.log import purchased_titles, typed_feed
-from playstrata.schema import RECORD_SCHEMA, title_columns
-from playstrata.sources import files
+from playstrata.schema import COUNT_MEASURES, RECORD_SCHEMA, feature_columns
+from playstrata.sources.files import child
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.versions import VersionedFolder, newest_per_key, with_version
 from playstrata.sources.workspace import small_table, write_table
@@ -29,17 +30,10 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str, titles: Sequence[str]):
         self.spark = spark
         self.titles = list(titles)
-        self._state = VersionedFolder(spark, files.child(path, "state"))
-        self._layout = VersionedFolder(spark, files.child(path, "titles"))
+        self._state = VersionedFolder(spark, child(path, "state"))
+        self._layout = VersionedFolder(spark, child(path, "titles"))
         self._records = LandingTable(
-            spark, files.child(path, "records"), RECORD_SCHEMA, "record_id", "received_date"
-        )
-        self._totals_schema = ", ".join(
-            [
-                "user_id bigint, total_play_hours double, max_play_hours double",
-                "unique_games_played bigint, games_purchased bigint",
-                *[f"{column} double" for column in title_columns(len(titles))],
-            ]
+            spark, child(path, "records"), RECORD_SCHEMA, "record_id", "received_date"
         )
 
     def exists(self) -> bool:
@@ -58,13 +52,11 @@ class FeatureStore:
             layout = small_table(self.spark, enumerate(self.titles, 1), TITLE_SCHEMA)
             layout.coalesce(1).write.parquet(path)
         with self._state.commit(0, is_full=True) as path:
-            purchases = write_table(
-                with_version(purchased_titles(log), 0), files.child(path, "purchases")
-            )
-            totals = features.play_totals(log, self.titles).join(
-                features.purchase_totals(purchases), "user_id", "full"
-            )
-            with_version(totals, 0).write.parquet(files.child(path, "totals"))
+            owned = write_table(with_version(purchased_titles(log), 0), child(path, "purchases"))
+            plays = features.play_totals(log, self.titles)
+            totals = plays.join(features.purchase_totals(owned), "user_id", "full")
+            rows = features.feature_rows(totals, len(self.titles))
+            with_version(rows, 0).write.parquet(child(path, "features"))
 
     def merge(self, deliveries: DataFrame, version: int | None = None) -> None:
         """Take in a batch of feed rows, completely or not at all.
@@ -82,41 +74,42 @@ class FeatureStore:
         owned = self._state.read(PURCHASE_SCHEMA, "purchases")
         bought = purchased_titles(fresh)
         repeated = owned.join(bought, PURCHASE_KEYS, "left_semi")
-        purchases = with_version(bought.join(repeated, PURCHASE_KEYS, "left_anti"), version)
+        added = with_version(bought.join(repeated, PURCHASE_KEYS, "left_anti"), version)
 
         compact = self._state.needs_full_version()
         with self._state.commit(version, is_full=compact) as path:
-            purchases = write_table(
-                owned.unionByName(purchases) if compact else purchases,
-                files.child(path, "purchases"),
-            )
-            added = purchases.where(F.col("version") == version)
-            totals = with_version(self._updated_totals(fresh, added), version)
+            purchases = owned.unionByName(added) if compact else added
+            written = write_table(purchases, child(path, "purchases"))
+            rows = self._updated_rows(fresh, written.where(F.col("version") == version))
+            rows = with_version(rows, version)
             if compact:
-                totals = newest_per_key(self._stored_totals().unionByName(totals), ["user_id"])
-            totals.write.parquet(files.child(path, "totals"))
+                rows = newest_per_key(self._stored_rows().unionByName(rows), ["user_id"])
+            rows.write.parquet(child(path, "features"))
 
     def read(self) -> DataFrame:
         """The current features of every player."""
-        current = newest_per_key(self._stored_totals(), ["user_id"])
-        return features.features_from_totals(current, len(self.titles))
+        current = newest_per_key(self._stored_rows(), ["user_id"])
+        return current.where(features.has_played()).drop("version")
 
     def changed_in(self, version: int) -> DataFrame:
         """The features of the players whom the latest version, given by its number, changed."""
-        changed = self._stored_totals().where(F.col("version") == version)
-        return features.features_from_totals(changed, len(self.titles))
-
-    def _stored_totals(self) -> DataFrame:
-        return self._state.read(self._totals_schema, "totals")
-
-    def _updated_totals(self, fresh: DataFrame, added_purchases: DataFrame) -> DataFrame:
-        affected = self._stored_totals().join(
-            fresh.select("user_id").distinct(), "user_id", "left_semi"
-        )
+        changed = self._stored_rows().where(F.col("version") == version)
+        return changed.where(features.has_played()).drop("version")
+
+    def _stored_rows(self) -> DataFrame:
+        columns = [
+            f"{name} {'bigint' if name in COUNT_MEASURES else 'double'}"
+            for name in feature_columns(len(self.titles))
+        ]
+        return self._state.read(", ".join(["user_id bigint", *columns]), "features")
+
+    def _updated_rows(self, fresh: DataFrame, added_purchases: DataFrame) -> DataFrame:
+        users = fresh.select("user_id").distinct()
         parts = (
-            newest_per_key(affected, ["user_id"])
+            newest_per_key(self._stored_rows().join(users, "user_id", "left_semi"), ["user_id"])
             .unionByName(features.play_totals(fresh, self.titles), allowMissingColumns=True)
             .unionByName(features.purchase_totals(added_purchases), allowMissingColumns=True)
         )
         rules = features.merge_rules(len(self.titles))
-        return parts.groupBy("user_id").agg(*[F.expr(f"{r} AS {name}") for name, r in rules.items()])
+        totals = parts.groupBy("user_id").agg(*[F.expr(r).alias(name) for name, r in rules.items()])
+        return features.feature_rows(totals, len(self.titles))

@@ -4,8 +4,13 @@ They go through Hadoop's client, so they work on any store the cluster can reach
 deletes or renames.
 """
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+PARQUET_MAGIC = b"PAR1"
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``."""
@@ -37,7 +42,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the first data file at a file, folder or glob path is Parquet, going by its name.
+    """Whether the first data file at a file, folder or glob path is Parquet.
 
     Raises ``FileNotFoundError`` if nothing is at the path.
     """
@@ -45,12 +50,22 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     matches = store.globStatus(location)
     if not matches:
         raise FileNotFoundError(f"no input at {path}")
-    found = store.listFiles(matches[0].getPath(), True)
-    while found.hasNext():
-        name = found.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name.endswith(".parquet")
-    return False
+    first = next(_data_files(store, matches), None)
+    if first is None:
+        return False
+    with closing(store.open(first)) as content:
+        return content.readNBytes(len(PARQUET_MAGIC)) == PARQUET_MAGIC
+
+
+def _data_files(store, statuses) -> Iterator:
+    """The files that Spark would read, depth first, leaving out empty ones."""
+    for status in statuses:
+        if status.getPath().getName().startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from _data_files(store, store.listStatus(status.getPath()))
+        elif status.getLen():
+            yield status.getPath()
 
 
 def _resolve(spark: SparkSession, path: str):

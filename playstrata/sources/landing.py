@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from playstrata.sources import files
 from playstrata.sources.workspace import cached, read_parquet
 
+# By default a job's commit also sweeps in the finished tasks of an earlier job that was killed,
+# whose rows the retry could not see and has written again. This way each task publishes its own.
+COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class Landed(NamedTuple):
     """The rows that a batch delivered for the first time, and the dates that it touched."""
@@ -69,7 +73,8 @@ class LandingTable:
             known = self._stored(days).select(self.key).join(distinct, self.key, "left_semi")
             fresh = self.prepare(distinct.join(known, self.key, "left_anti"))
             marked = fresh.withColumn("batch", F.lit(batch).cast("bigint"))
-            marked.hint("rebalance", self.day).write.parquet(self.path, "append", self.day)
+            writer = marked.hint("rebalance", self.day).write.options(**COMMIT_PER_TASK)
+            writer.parquet(self.path, mode="append", partitionBy=self.day)
         return Landed(self._stored(days).where(F.col("batch") == batch).drop("batch"), days)
 
     def _stored(self, days: Iterable[date]) -> DataFrame:

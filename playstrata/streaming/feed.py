@@ -16,7 +16,7 @@ from playstrata.sources.versions import KeyedTable
 from playstrata.sources.workspace import output_folder
 from playstrata.streaming.pace import CATCH_UP, Pace
 
-DAILY_TOTAL_SCHEMA = "log_date date, game_name string, total_hours double, plays bigint"
+TOTAL_SCHEMA = "log_date date, game_name string, total_hours double, plays bigint"
 RANKING_SCHEMA = """
     log_date date, rank int, game_name string, total_hours double, plays bigint, in_model boolean
 """
@@ -54,7 +54,7 @@ def stream_daily_top_games(
 
     output = output_folder(spark, output, "stream_daily_top_games")
     seen = LandingTable(spark, child(output, "plays"), RECORD_SCHEMA, "record_id", "log_date")
-    totals = KeyedTable(spark, child(output, "totals"), DAILY_TOTAL_SCHEMA, ["log_date", "game_name"])
+    totals = KeyedTable(spark, child(output, "totals"), TOTAL_SCHEMA, ["log_date", "game_name"])
     ranking = KeyedTable(spark, child(output, "ranking"), RANKING_SCHEMA, ["log_date", "rank"])
 
     def rank_batch(deliveries: DataFrame, batch: int) -> None:
@@ -99,7 +99,8 @@ def stream_player_personas(
         changed = store.changed_in(version)
         known = personas.read(matching=changed.select("user_id"))
         first_labels = known.select("user_id", "first_persona_id")
-        personas.upsert(scoring.label(changed, model).join(first_labels, "user_id", "left"), version)
+        relabelled = scoring.label(changed, model).join(first_labels, "user_id", "left")
+        personas.upsert(relabelled, version)
 
     feed = tables.feed_stream(pace.files_per_batch)
     pace.run(feed.writeStream.foreachBatch(relabel_batch), output)

@@ -47,7 +47,8 @@ def score_request_stream(
     )
     output = output_folder(spark, output, "score_request_stream")
     path = child(output, "answers")
-    pace.run(answers.writeStream.format("json").partitionBy("is_valid").option("path", path), output)
+    sink = answers.writeStream.format("json").partitionBy("is_valid").option("path", path)
+    pace.run(sink, output)
     written = spark.read.schema(answers.schema).json(path)
     return written.select("request_id", "is_valid", *PREDICTION_COLUMNS)
 
@@ -75,8 +76,9 @@ def answer_requests_once(
     output = output_folder(spark, output, "answer_requests_once")
     path = child(output, "answers")
     table = LandingTable(spark, path, ANSWER_SCHEMA, "request_id", "received_date", answer)
-    stream = tables.request_stream(pace.files_per_batch).withColumn("received_date", received_date())
-    pace.run(stream.writeStream.foreachBatch(table.insert), output)
+    stream = tables.request_stream(pace.files_per_batch)
+    dated = stream.withColumn("received_date", received_date())
+    pace.run(dated.writeStream.foreachBatch(table.insert), output)
     return table.read().drop("received_date")
 
 

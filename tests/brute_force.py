@@ -204,7 +204,7 @@ def check_body(body: str | None) -> tuple[str, list | None, dict | None]:
             faults.append(name)
         measures.append(value)
     sent = members.get(TITLE_HOURS, {})
-    hours = {title: number(text) for title, text in sent.items()} if isinstance(sent, dict) else None
+    hours = {key: number(text) for key, text in sent.items()} if isinstance(sent, dict) else None
     if hours is None or None in hours.values():
         faults.append(TITLE_HOURS)
     return (",".join(faults), None, None) if faults else ("", measures, hours)

@@ -1,7 +1,6 @@
 """Fixtures shared by all tests."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,6 +8,7 @@ import pytest
 from playstrata import build_session
 from tests import edge_data
 from tests.brute_force import Truth
+from tests.helpers import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Some tests lose executors far more often than a real cluster does.
+            "spark.stage.maxConsecutiveAttempts": "50",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -41,32 +43,8 @@ def awkward_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def settings(spark):
-    """A context manager that changes session settings for a block."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_if_large(settings):
-    """Plan as for a large input: nothing fits a broadcast, and shuffles keep all partitions."""
-    with settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    ):
+def as_if_large(spark):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -115,7 +115,7 @@ def odd_bodies() -> list[str | None]:
         plain.replace('"', "'"),
         plain.replace("total_play", "Total_Play"),
         plain.replace("total_play", "\\u0074otal_play"),
-        *[plain.replace("45.0", text) for text in ("NaN", "Infinity", "045", "+4", "1e400", "-0.0")],
+        *[plain.replace("45.0", odd) for odd in ("NaN", "Infinity", "045", "+4", "1e400", "-0.0")],
         *[body(max_play_hours=value) for value in (None, True, -1, "NaN", "3d", " 2.5 ", [1], {})],
         *[body(games_purchased=value) for value in (3.0, "3", "3e2", 3.5, -1, 2**63 - 1, 2**63)],
         body(total_play_hours=-1, unique_games_played=0.5, game_specific_hours=None),

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,24 @@ TABLE_FIELDS = {
     "franchises": {"franchise": TEXT, "title_pattern": TEXT},
 }
 
+# Plans as for a large input: nothing fits a broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> str:
     """Write rows with the columns of an input table as one Parquet file."""
@@ -61,7 +80,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def make_log(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    return small_table(spark, rows, "user_id bigint, game_name string, behavior string, hours double")
+    ddl = "user_id bigint, game_name string, behavior string, hours double"
+    return small_table(spark, rows, ddl)
 
 
 def run_sql(folder: str, query: str) -> pa.Table:
@@ -75,9 +95,9 @@ def run_sql(folder: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
-def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order, with a small tolerance on doubles."""
-    actual = frame.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_rows(actual), _rows(expected))

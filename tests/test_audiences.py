@@ -13,7 +13,6 @@ from playstrata.personas import DEFAULT_CATALOGUE
 from playstrata.plans import audiences
 from playstrata.plans.titles import titles_played_together
 from playstrata.sources.workspace import small_table
-from tests import brute_force
 from tests.helpers import assert_same_table, by_user, run_sql
 
 AXES = ["a", "b", "c", "d", "e", "f"]
@@ -72,7 +71,8 @@ def test_lookalikes_among_many_players_are_nearly_exact(spark, as_if_large, monk
     rows = np.array(sorted(found.collect())).reshape(len(origins), 5, 5)
     distances = np.array([np.linalg.norm(places - origin, axis=1) for origin in origins])
 
-    assert rows[:, :, 4] == pytest.approx(np.take_along_axis(distances, rows[:, :, 2].astype(int), 1))
+    chosen = rows[:, :, 2].astype(int)
+    assert rows[:, :, 4] == pytest.approx(np.take_along_axis(distances, chosen, axis=1))
     assert (rows[:400, :, 2] == np.arange(5)).all()
     assert (rows[400:, :, 4] <= 1.1 * np.sort(distances)[400:, :5]).mean() >= 0.97
 

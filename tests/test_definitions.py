@@ -1,33 +1,42 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playstrata.cli import jobs
 from playstrata.definitions import defined_jobs, definition
 from tests import edge_data
-from tests.helpers import assert_same_table, physical_plan, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_table, changed_settings, physical_plan, run_sql
 
-GROWING_TABLES = ("activity_log", "log_lines", "activity_feed", "profile_requests", "player_profiles")
+GROWING = ("activity_log", "log_lines", "activity_feed", "profile_requests", "player_profiles")
+SETTINGS = {"awkward_data": AS_IF_LARGE, "sample_data": {}, "empty_data": {}}
 
 
 @pytest.fixture(scope="module")
 def empty_data(tmp_path_factory):
-    return edge_data.write_all(tmp_path_factory.mktemp("empty"), **dict.fromkeys(GROWING_TABLES, []))
+    return edge_data.write_all(tmp_path_factory.mktemp("empty"), **dict.fromkeys(GROWING, []))
 
 
-@pytest.mark.parametrize("job", defined_jobs())
-def test_on_awkward_rows_with_large_scale_plans(spark, awkward_data, as_if_large, job):
-    result = jobs()[job](spark, awkward_data)
-    assert_same_table(result, run_sql(awkward_data, definition(job)))
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A data folder and every job's outcome on it. Small jobs mostly plan, so they run together."""
+    folder = request.getfixturevalue(request.param)
 
+    def run(job: str):
+        result = jobs()[job](spark, folder)
+        return result.toArrow(), physical_plan(result)
 
-@pytest.mark.parametrize("job", defined_jobs())
-def test_on_realistic_rows(spark, sample_data, job):
-    assert_same_table(jobs()[job](spark, sample_data), run_sql(sample_data, definition(job)))
+    with changed_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return folder, {job: pool.submit(run, job) for job in defined_jobs()}
 
 
-@pytest.mark.parametrize("job", [job for job in defined_jobs() if job != "persona_map"])
-def test_on_empty_tables(spark, empty_data, job):
-    assert_same_table(jobs()[job](spark, empty_data), run_sql(empty_data, definition(job)))
+@pytest.mark.parametrize("job", defined_jobs())
+def test_job_matches_its_definition(runs, empty_data, job):
+    folder, outcomes = runs
+    if (job, folder) == ("persona_map", empty_data):
+        assert "4 personas need as many clusters" in str(outcomes[job].exception())
+        return
+    table, plan = outcomes[job].result()
+    assert_same_table(table, run_sql(folder, definition(job)))
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))

@@ -12,7 +12,8 @@ from tests.helpers import run_sql
 
 
 def exact_rows(folder: str, query: str) -> list[tuple]:
-    return sorted(tuple(row.values()) for row in run_sql(folder, with_shared_terms(query)).to_pylist())
+    rows = run_sql(folder, with_shared_terms(query)).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 def about(count: int):

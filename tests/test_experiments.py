@@ -50,7 +50,8 @@ def test_sweep_equals_separate_fits(spark, truth):
 def test_seed_stability(spark, truth):
     rows = by_user(experiments.seed_stability(spark, truth.folder))
     assert sorted(rows.seed.unique()) == [42, 43, 44, 45, 46]
-    assert (rows.agreeing_runs == rows.groupby(["user_id", "persona_id"]).seed.transform("size")).all()
+    agreeing = rows.groupby(["user_id", "persona_id"]).seed.transform("size")
+    assert (rows.agreeing_runs == agreeing).all()
     for _, run in rows.groupby("seed"):
         personas = run.persona_id.to_numpy()
         assert brute_force.personas(truth.features, personas) == {0: 0, 1: 1, 2: 2, 3: 3}
@@ -79,11 +80,13 @@ def test_persona_subsegments(spark, truth, tmp_path):
         order = [(-len(group), group.user_id.min()) for _, group in members.groupby("subsegment")]
         assert order == sorted(order) and members.subsegment.max() == len(order) - 1
 
-    centroids = {row[:2]: row.centroid for row in spark.read.parquet(f"{tmp_path}/centroids").collect()}
+    written = spark.read.parquet(f"{tmp_path}/centroids").collect()
+    centroids = {(row.persona_id, row.subsegment): row.centroid for row in written}
     own = np.array([centroids[key] for key in zip(rows.persona_id, rows.subsegment)])
     means = pd.DataFrame(truth.points).groupby([rows.persona_id, rows.subsegment]).transform("mean")
     assert own == pytest.approx(means.to_numpy())
-    assert rows.squared_distance.to_numpy() == pytest.approx(np.square(truth.points - own).sum(axis=1))
+    distances = np.square(truth.points - own).sum(axis=1)
+    assert rows.squared_distance.to_numpy() == pytest.approx(distances)
 
 
 def test_a_persona_with_two_distinct_points_gets_two_subsegments(spark, two_kinds_of_player):

@@ -14,7 +14,7 @@ from playstrata.plans.features import user_features
 from playstrata.plans.logs import ingest_log_csv, read_log_csv
 from playstrata.sources.logs import read_log
 from playstrata.sources.workspace import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, write_rows
 
 SMALL_LOG = '''\
 1,Alpha,purchase,1.0,0
@@ -88,7 +88,8 @@ def test_franchise_figures(spark, csv_path):
     summary, name = franchises.fan_summary(engaged), DEFAULT_CATALOGUE[SPECIALIST].name
 
     assert franchises.reach(engaged).collect() == [(2, 50.0)]
-    assert franchises.fan_hours(summary, DEFAULT_CATALOGUE).collect() == [(2, name, 165, 165, 300, 2)]
+    hours = franchises.fan_hours(summary, DEFAULT_CATALOGUE)
+    assert hours.collect() == [(2, name, 165, 165, 300, 2)]
     assert franchises.fan_editions(summary, DEFAULT_CATALOGUE).collect() == [(2, name, 1.5, 1.5, 2)]
     assert franchises.cohort_share(engaged).collect() == [(2, 2, 2, 330, 75, 100 * 330 / 405)]
     others = franchises.cohort_other_titles(log, players, "Saga", min_plays=2)
@@ -131,7 +132,15 @@ def test_missing_value_words_stay_text_unless_listed(spark, tmp_path):
     (tmp_path / "log.csv").write_text("1,None,play,1,0\n2,NA,play,1,0\n")
     inputs = Inputs(csv=tmp_path / "log.csv")
     assert {row.game_name for row in read_log_csv(spark, inputs).collect()} == {"None", "NA"}
-    assert {row.game_name for row in read_log_csv(spark, inputs, ["NA"]).collect()} == {"None", None}
+    lenient = read_log_csv(spark, inputs, na_values=["NA"])
+    assert {row.game_name for row in lenient.collect()} == {"None", None}
+
+
+def test_parquet_is_recognised_by_content(spark, tmp_path):
+    (tmp_path / "_notes").mkdir()
+    (tmp_path / "_notes" / "0").write_text("not data")
+    write_rows(tmp_path / "part-0", "activity_log", [(1, "Alpha", "play", "2", "0")])
+    assert read_log(spark, str(tmp_path)).collect() == [(1, "Alpha", "play", 2.0)]
 
 
 def test_missing_input_is_an_error(spark, tmp_path):

@@ -8,7 +8,7 @@ from playstrata.operators import kmeans, naming, pca, power
 from playstrata.plans import model_steps
 from playstrata.sources.workspace import small_table
 from tests import brute_force
-from tests.helpers import by_user
+from tests.helpers import by_user, changed_settings
 
 
 def frame_of(spark, matrix):
@@ -89,7 +89,8 @@ def test_pca_fit_job(spark, truth):
     rows = np.array(sorted(model_steps.pca_fit(spark, truth.folder).collect())).reshape(-1, 26, 5)
     axes, shares = brute_force.principal_axes(brute_force.z_scores(truth.features, truth.model))
     loadings = rows[:, :, 2]
-    assert rows[:, 0, 3] == pytest.approx(shares) and rows[:, 0, 4] == pytest.approx(shares.cumsum())
+    assert rows[:, 0, 3] == pytest.approx(shares)
+    assert rows[:, 0, 4] == pytest.approx(shares.cumsum())
     assert np.abs(loadings @ axes.T) == pytest.approx(np.eye(len(axes)), abs=1e-7)
     assert (loadings.max(axis=1) >= -loadings.min(axis=1)).all()
 
@@ -120,15 +121,13 @@ def test_refining_breaks_ties_low_and_leaves_an_empty_cluster_in_place(spark):
     assert refined.sizes.tolist() == [3, 1, 0]
 
 
-def test_clustering_finds_a_few_outliers_however_the_rows_are_partitioned(
-    spark, as_if_large, settings
-):
+def test_clustering_finds_a_few_outliers_however_the_rows_are_partitioned(spark, as_if_large):
     random = np.random.default_rng(2)
     crowd = random.normal(size=(9000, 3)) + 6 * random.integers(2, size=(9000, 1))
     matrix = np.vstack([crowd, np.zeros((4500, 3)), [[900, 0, 0], [0, -700, 0]]])
     outcomes = []
     for partitions in ("3", str(kmeans.MAX_UNMERGED_PARTITIONS + 1)):
-        with settings({"spark.sql.shuffle.partitions": partitions}):
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             with kmeans.point_cloud(frame_of(spark, matrix), ["x0", "x1", "x2"]) as cloud:
                 outcomes += cloud.cluster([kmeans.Goal()])
     assert sorted(outcomes[0].sizes)[:2] == [1, 1]

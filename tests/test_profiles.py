@@ -47,18 +47,20 @@ def test_a_body_cannot_break_out_of_its_envelope(spark):
 
 
 def test_a_profile_gets_the_persona_of_the_player_it_describes(spark, awkward):
+    titles = awkward.model.top_games
     rows = [
-        (user, *row[:6], [{"game_name": t, "hours": h} for t, h in zip(awkward.model.top_games, row[6:])])
+        (user, *row[:6], [{"game_name": t, "hours": h} for t, h in zip(titles, row[6:])])
         for user, row in zip(awkward.users, awkward.features.tolist())
     ]
     measures = ", ".join(f"{name} double" for name in MEASURES)
-    stored = small_table(spark, rows, f"id bigint, {measures}, {TITLE_HOURS} {profiles.ENTRIES_TYPE}")
+    ddl = f"id bigint, {measures}, {TITLE_HOURS} {profiles.ENTRIES_TYPE}"
+    stored = small_table(spark, rows, ddl)
     labelled = profiles.label_profiles(stored, awkward.model).select("id", "persona_id")
     assert_same_rows(labelled.collect(), zip(awkward.users, awkward.personas.tolist()))
 
 
 def test_hours_may_be_a_map_and_columns_may_be_missing(spark):
-    mapped = spark.sql(f"SELECT 7 AS id, 2 AS games_purchased, map('b', 3, 'z', 9) AS {TITLE_HOURS}")
+    mapped = spark.sql(f"SELECT 7 id, 2 games_purchased, map('b', 3, 'z', 9) {TITLE_HOURS}")
     assert profiles.profile_features(mapped, ["a", "b"]).collect() == [(7, 0, 0, 0, 0, 2, 0, 0, 3)]
     bare = mapped.select("id")
     assert profiles.profile_features(bare, ["a", "b"]).collect() == [(7, 0, 0, 0, 0, 0, 0, 0, 0)]

@@ -12,7 +12,7 @@ from playstrata.functions.numeric import doubling_band, round_half_even
 from playstrata.operators import joins, medians, ranking
 from playstrata.plans.context import Context
 from playstrata.sources.workspace import small_table
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, changed_settings, physical_plan
 
 
 def largest_task_share(frame) -> float:
@@ -34,9 +34,9 @@ def test_a_join_spreads_copies_of_a_hot_key_and_of_null(spark, as_if_large, how)
     assert largest_task_share(joined) < 0.3
 
 
-def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark, settings):
+def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark):
     rows = spark.range(100)
-    with settings({"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
         for width, is_shuffled in ((10, False), (1000, True)):
             lookup = rows.select("id", F.lit("x" * width).alias("text"), F.lit(1).alias("n"))
             plan = physical_plan(joins.attach(rows, lookup, "id", "n"))
@@ -70,8 +70,8 @@ def test_medians_are_exact(spark, as_if_large, groups):
     assert_same_rows(summary.select("key", "rows", "median").collect(), expected)
 
 
-def test_labelling_prunes_the_scan_and_shuffles_only_aggregates(spark, sample_data, settings):
-    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+def test_labelling_prunes_the_scan_and_shuffles_only_aggregates(spark, sample_data):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(Context(spark, sample_data).players)
     assert "EqualTo(behavior,play)" in plan and "EqualTo(behavior,purchase)" in plan
     assert "extra" not in plan and "Python" not in plan and "Broadcast" not in plan

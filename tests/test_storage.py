@@ -57,6 +57,15 @@ def test_landing_completes_a_batch_that_was_written_in_part(spark, tmp_path):
     assert all(f"day={tuesday}" in path for path in table.read([tuesday]).inputFiles())
 
 
+def test_landing_ignores_task_output_that_a_killed_application_left_behind(spark, tmp_path):
+    ddl, monday = "id int, day date", date(2026, 3, 2)
+    abandoned = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000" / f"day={monday}"
+    spark.sql("SELECT 1 AS id, 0L AS batch").write.parquet(str(abandoned))
+    table = LandingTable(spark, str(tmp_path), ddl, "id", "day")
+    table.insert(small_table(spark, [(1, monday)], ddl), 0)
+    assert table.read().collect() == [(1, monday)]
+
+
 def test_the_feature_store_survives_repeats_and_a_merge_that_dies(
     spark, awkward, tmp_path, monkeypatch
 ):

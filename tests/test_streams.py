@@ -15,10 +15,11 @@ from playstrata import Inputs, UnusableModelError, load_model
 from playstrata.cli import jobs
 from playstrata.definitions import definition
 from playstrata.functions.times import week_start
+from playstrata.schema import PREDICTION_COLUMNS
 from playstrata.sources import files
-from playstrata.streaming import adaptation, feed, requests
-from playstrata.streaming.adaptation import DriftPolicy
+from playstrata.streaming import centroids, feed, requests
 from playstrata.streaming.pace import Pace
+from playstrata.streaming.retraining import DriftPolicy, retrain_on_drift
 from tests import brute_force, edge_data
 from tests.helpers import assert_same_table, run_sql, write_rows
 
@@ -70,7 +71,7 @@ def crash_after_batch(patch) -> None:
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_shuffled_deliveries_with_stops_and_crashes(spark, awkward_data, tmp_path, monkeypatch, name):
+def test_any_order_with_stops_and_crashes(spark, awkward_data, tmp_path, monkeypatch, name):
     job, inbox = jobs()[name], Inbox(tmp_path, awkward_data, SOURCES[name])
     inbox.deliver(inbox.rows[0::3])
     job(spark, inbox.inputs, inbox.output)
@@ -109,7 +110,7 @@ def test_answers_are_json_lines_and_rejections_keep_their_errors(spark, awkward_
         json.loads(next(inbox.output.glob(f"answers/is_valid={kind}/*.json")).read_text())
         for kind in ("true", "false")
     )
-    assert list(answer) == ["request_id", "assigned_cluster", "assigned_persona", "marketing_action_item"]
+    assert list(answer) == ["request_id", *PREDICTION_COLUMNS]
     assert rejection == {"request_id": 1, "errors": "games_purchased", "body": bodies[1]}
 
 
@@ -140,20 +141,20 @@ def adapted_centroids(truth) -> np.ndarray:
             row = measures + [hours.get(title, 0.0) for title in model.top_games]
             arrivals.append((week_start(received_at.date()), row))
 
-    centroids = np.array(model.centroids)
-    weights = np.bincount(brute_force.nearest(truth.points, centroids), minlength=4)
+    centres = np.array(model.centroids)
+    weights = np.bincount(brute_force.nearest(truth.points, centres), minlength=4)
     for _, week in groupby(sorted(arrivals), key=lambda arrival: arrival[0]):
         points = brute_force.model_points(np.array([row for _, row in week], dtype=float), model)
-        labels = brute_force.nearest(points, centroids)
+        labels = brute_force.nearest(points, centres)
         for cluster in np.unique(labels):
-            total = weights[cluster] * centroids[cluster] + points[labels == cluster].sum(axis=0)
+            total = weights[cluster] * centres[cluster] + points[labels == cluster].sum(axis=0)
             weights[cluster] += (labels == cluster).sum()
-            centroids[cluster] = total / weights[cluster]
-    return np.array([(*at, value, weights[at[0]]) for at, value in np.ndenumerate(centroids)])
+            centres[cluster] = total / weights[cluster]
+    return np.array([(*at, value, weights[at[0]]) for at, value in np.ndenumerate(centres)])
 
 
 def test_centroids_follow_the_requests(spark, sample_data):
-    rows = sorted(adaptation.stream_adapt_centroids(spark, sample_data).collect())
+    rows = sorted(centroids.stream_adapt_centroids(spark, sample_data).collect())
     assert np.array(rows) == pytest.approx(adapted_centroids(brute_force.Truth(sample_data)))
 
 
@@ -162,9 +163,9 @@ def test_centroids_ignore_how_weeks_are_cut_and_replayed(spark, awkward, tmp_pat
     inbox.deliver(inbox.rows[0::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
         crash_after_batch(patch)
-        adaptation.stream_adapt_centroids(spark, inbox.inputs, inbox.output)
+        centroids.stream_adapt_centroids(spark, inbox.inputs, inbox.output)
     inbox.deliver(inbox.rows[1::2])
-    rows = sorted(adaptation.stream_adapt_centroids(spark, inbox.inputs, inbox.output).collect())
+    rows = sorted(centroids.stream_adapt_centroids(spark, inbox.inputs, inbox.output).collect())
     assert np.array(rows) == pytest.approx(adapted_centroids(awkward))
 
 
@@ -182,21 +183,21 @@ def drifting_feed(inbox: Inbox) -> None:
 def test_drift_leads_to_one_retraining_and_a_better_model_in_service(spark, awkward, tmp_path):
     inbox = Inbox(tmp_path, awkward.folder, "activity_feed")
     drifting_feed(inbox)
-    checks = sorted(adaptation.retrain_on_drift(spark, inbox.inputs, inbox.output).collect())
+    checks = sorted(retrain_on_drift(spark, inbox.inputs, inbox.output).collect())
 
     assert [(c.retrained, c.promoted) for c in checks] == [(0, 0), (1, 1), (0, 0)]
     assert checks[1].challenger_score > checks[1].serving_score
     assert "Hit 2.0" in load_model(spark, inbox.output / "serving").top_games
 
     drifting_feed(inbox)
-    assert sorted(adaptation.retrain_on_drift(spark, inbox.inputs, inbox.output).collect()) == checks
+    assert sorted(retrain_on_drift(spark, inbox.inputs, inbox.output).collect()) == checks
 
 
 def test_a_challenger_that_is_not_better_enough_stays_out_of_service(spark, awkward, tmp_path):
     inbox = Inbox(tmp_path, awkward.folder, "activity_feed")
     drifting_feed(inbox)
     strict = DriftPolicy(min_gain=1.0)
-    checks = sorted(adaptation.retrain_on_drift(spark, inbox.inputs, inbox.output, strict).collect())
+    checks = sorted(retrain_on_drift(spark, inbox.inputs, inbox.output, strict).collect())
 
     assert [(c.retrained, c.promoted) for c in checks] == [(0, 0), (1, 0), (0, 0)]
     assert load_model(spark, inbox.output / "serving") == awkward.model

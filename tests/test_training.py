@@ -94,7 +94,8 @@ def test_fit_summary_and_persona_sizes(spark, awkward):
     best_cost, _ = brute_force.best_kmeans(brute_force.fitted_points(matrix), 4)
 
     summary = training.fit_summary(spark, awkward.folder).first()
-    assert summary[:5] == pytest.approx((len(awkward.log), len(matrix), 26, len(shares), sum(shares)))
+    assert summary[:4] == (len(awkward.log), len(matrix), 26, len(shares))
+    assert summary.explained_variance == pytest.approx(shares.sum())
     assert summary.cost == pytest.approx(best_cost, rel=0.02)
     assert sorted(summary.cluster_personas.split(",")) == ["0", "1", "2", "3"]
     sizes = training.fit_segmentation(spark, awkward.folder).collect()
@@ -114,7 +115,7 @@ def test_retraining_keeps_the_titles_and_counts_each_record_once(spark, awkward,
 
 @pytest.mark.parametrize("distinct_players", [0, 1, 3])
 def test_too_few_distinct_players_is_an_error(spark, distinct_players):
-    rows = [(10 * i + copy, "A", "play", 1.0 + i) for i in range(distinct_players) for copy in (0, 1)]
+    rows = [(10 * i + j, "A", "play", 1.0 + i) for i in range(distinct_players) for j in (0, 1)]
     with pytest.raises(ValueError, match="distinct points|nothing to train on"):
         fit_log(make_log(spark, rows))
 
