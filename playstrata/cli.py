@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, standard in STANDARD_NAMES.items():
         paths.add_argument(_flag(name), metavar="PATH", help=f"default: FOLDER/{standard}")
     paths.add_argument("--model-name", default=Inputs.model_name, help="row of a model registry")
+    paths.add_argument("--players", metavar="PATH", help="labelled players written by score_log")
     run = shared.add_argument_group("run")
     run.add_argument("--master", help="Spark master; leave it out under spark-submit")
     run.add_argument("--save", metavar="PATH", help="write the returned table as new Parquet")

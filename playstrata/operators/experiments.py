@@ -4,8 +4,9 @@
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def sweep_settings(
 
     columns = schema.feature_columns(len(leaders))
     features = materialize(player_features(log, [title.game_name for title in leaders]))
-    lambdas = [fit.power_lambda for fit in power.fit_lambdas(features, columns)]
+    lambdas = [fit.usable_lambda for fit in power.fit_lambdas(features, columns)]
     correlation = pca.moments(power.transformed(features, columns, lambdas)).correlation
 
     rows = []
@@ -130,24 +131,29 @@ def compare_scalings(
     """Each player's persona when training with the skew correction (``power``) and without."""
     titles = titles_by_rank(top_games(log, settings.n_top_games))
     features = materialize(player_features(log, titles))
-    results = []
-    for scaling in ("power", "plain"):
+
+    def personas_under(scaling: str) -> DataFrame:
         fit = training.fit_features(features, titles, settings, correct_skew=scaling == "power")
         personas = fit.model.cluster_personas
         persona_sizes = [
             sum(size for size, other in zip(fit.cluster_sizes, personas) if other == persona)
             for persona in personas
         ]
-        results.append(
-            fit.labelled_players().select(
-                F.lit(scaling).alias("scaling"),
-                "user_id",
-                F.lit(len(fit.model.components)).alias("n_components"),
-                "persona_id",
-                F.get(F.lit(persona_sizes), "raw_cluster").cast("bigint").alias("persona_players"),
-            )
+        return fit.labelled_players().select(
+            F.lit(scaling).alias("scaling"),
+            "user_id",
+            F.lit(len(fit.model.components)).alias("n_components"),
+            "persona_id",
+            F.get(F.lit(persona_sizes), "raw_cluster").cast("bigint").alias("persona_players"),
+        )
+
+    # A fit leaves the cluster idle between its passes, which the other one can fill.
+    with ThreadPoolExecutor() as pool:
+        corrected, plain = (
+            pool.submit(inheritable_thread_target(log.sparkSession)(personas_under), scaling)
+            for scaling in ("power", "plain")
         )
-    return reduce(DataFrame.unionByName, results)
+    return corrected.result().unionByName(plain.result())
 
 
 def split_personas(
@@ -188,6 +194,7 @@ def split_personas(
     )
     centroid = [f"centroid[{position}]" for position in range(len(columns))]
     to_centroid = formulas.squared_distance(columns, centroid)
+    # The broadcast has at most ``n_subsegments`` rows per persona.
     members = assigned.join(F.broadcast(subsegments), ["persona_id", "cell"]).select(
         "user_id", "persona_id", "subsegment", F.expr(to_centroid).alias("squared_distance")
     )

@@ -37,8 +37,8 @@ MAX_ITERATIONS = 300
 ANCHORS_PER_DRAW = 384
 WHOLE_TABLE = 0
 
-# The sums of up to this many partitions are added up directly; more are merged by a shuffle first.
-MAX_UNMERGED_PARTITIONS = 16
+# Up to this many partial sums are collected as they are; more are merged by a shuffle first.
+MAX_UNMERGED_SUMS = 1024
 
 # A run has settled when a pass moves at most this share of the points, and no centroid's squared
 # step exceeds this share of the within-cluster variance per coordinate.
@@ -153,10 +153,10 @@ class PointCloud:
             return []
         width = 3 + len(self._columns)
         parts = self._weighted.mapInArrow(partial(kernels.assignment_sums, runs=runs), SUMS_SCHEMA)
-        if self._partitions > MAX_UNMERGED_PARTITIONS:
+        totals = [np.zeros((len(centroids), width)) for _, centroids, _ in runs]
+        if self._partitions * sum(map(len, totals)) > MAX_UNMERGED_SUMS:
             added = formulas.array(f"sum(sums[{i}])" for i in range(width))
             parts = parts.groupBy("run", "cluster").agg(F.expr(added))
-        totals = [np.zeros((len(centroids), width)) for _, centroids, _ in runs]
         for run, cluster, sums in parts.collect():
             totals[run][cluster] += sums
         return [_outcome(group, centroids, t) for (group, centroids, _), t in zip(runs, totals)]

@@ -27,14 +27,24 @@ CANDIDATES_PER_PASS = 33
 POLYNOMIAL_TOLERANCE = 1e-10
 NARROWEST_RANGE = 1e-6
 
+# Outside this range of ``rate * s``, the transform's values all look alike or overflow if squared.
+SMALLEST_EXPONENT = -28
+LARGEST_EXPONENT = 320
+
 CANDIDATE_SCHEMA = """
     position int, slot int, rate_up double, rate_down double, origin double, damping double
 """
 
 
 class PowerFit(NamedTuple):
+    """A feature's best lambda, and the nearest one whose transformed values doubles can hold.
+
+    The two differ only for a feature that is the same non-zero number for nearly all players.
+    """
+
     power_lambda: float
     log_likelihood: float | None
+    usable_lambda: float
 
 
 def fit_lambdas(features: DataFrame, columns: Sequence[str]) -> list[PowerFit]:
@@ -48,7 +58,7 @@ def fit_lambdas(features: DataFrame, columns: Sequence[str]) -> list[PowerFit]:
         .agg(F.count("*").alias("copies"))
         .selectExpr("position", "copies", "signum(value) * log1p(abs(value)) AS s")
     )
-    fits = [PowerFit(1.0, None)] * len(columns)
+    fits = [PowerFit(1.0, None, 1.0)] * len(columns)
     with cached(histogram):
         searches = {}
         for extent in _extents(histogram):
@@ -146,7 +156,13 @@ class _Search:
         )
 
     def _result(self, node: float, height: float) -> PowerFit:
-        return PowerFit(self._candidate(node).power, float(height) * self.extent.rows)
+        best, low, high = self._candidate(node).power, self.extent.low, self.extent.high
+        floor, ceiling = -math.inf, math.inf
+        if low:
+            floor = SMALLEST_EXPONENT / low if low > 0 else 2 + LARGEST_EXPONENT / low
+        if high:
+            ceiling = LARGEST_EXPONENT / high if high > 0 else 2 + SMALLEST_EXPONENT / high
+        return PowerFit(best, float(height) * self.extent.rows, min(max(best, floor), ceiling))
 
     def _candidate(self, node: float) -> _Candidate:
         power = 1 + math.sinh(node) / self.spread
@@ -183,6 +199,7 @@ def _candidate_variances(
         for position, search in searches.items()
         for slot, c in enumerate(search.candidates())
     ]
+    # The broadcast has one row per feature and candidate.
     grid = small_table(histogram.sparkSession, candidates, CANDIDATE_SCHEMA)
     measured = (
         histogram.join(F.broadcast(grid), "position")

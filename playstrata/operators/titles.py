@@ -8,7 +8,7 @@ from playstrata.functions import kernels
 from playstrata.operators.joins import attach
 from playstrata.operators.log import has_user, libraries, played_titles
 from playstrata.operators.ranking import top_rows_per_group, with_global_rank
-from playstrata.sources.workspace import materialize
+from playstrata.sources.workspace import materialize, stage
 
 TOP_PARTNERS = 10
 MIN_SHARED_PLAYERS = 3
@@ -45,7 +45,7 @@ def played_together(
     player's pairs of titles would turn one large library into millions of rows, so the product is
     computed tile by tile instead, and only sums over many players leave a task.
     """
-    entries = materialize(played_titles(log))
+    entries = stage(played_titles(log))
     audiences = entries.groupBy("game_name").agg(F.count("*").alias("audience"))
     eligible = audiences.where(F.col("audience") >= min_shared)
     # Ids follow title order, so that ties can be broken on them.

@@ -78,7 +78,7 @@ def fit_features(
         raise ValueError("there is nothing to train on: the log has no play with a title")
     columns = schema.feature_columns(len(titles))
     if correct_skew:
-        lambdas = [fit.power_lambda for fit in power.fit_lambdas(features, columns)]
+        lambdas = [fit.usable_lambda for fit in power.fit_lambdas(features, columns)]
     else:
         lambdas = [1.0] * len(columns)
 

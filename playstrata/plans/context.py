@@ -24,7 +24,9 @@ class Context(Tables):
 
     @cached_property
     def players(self) -> DataFrame:
-        """``features`` with ``raw_cluster`` and ``persona_id``, for plans that read them once."""
+        """The labelled players: an earlier run's if the inputs name them, or else the log's."""
+        if self.inputs.players:
+            return self.spark.read.parquet(self.inputs.path("players")).drop("persona")
         return scoring.label(self.features, self.model)
 
     @cached_property
@@ -34,7 +36,7 @@ class Context(Tables):
 
     @cached_property
     def points(self) -> DataFrame:
-        """``players`` with their z-scores and their point in component space."""
+        """``features`` with labels, z-scores and the point in component space."""
         return scoring.with_points(self.features, self.model)
 
     @cached_property

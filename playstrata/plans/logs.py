@@ -18,18 +18,21 @@ def ingest_log_csv(
 ) -> DataFrame:
     """Load headerless CSV exports into a typed log table, setting unreadable lines aside.
 
-    Writes ``log``, with one folder each for plays, purchases and other rows, and ``quarantine``,
-    with the file name and text of every bad line. Empty lines are skipped. Returns the log.
+    Writes ``lines/table=log``, with one folder each for plays, purchases and other rows, and
+    ``lines/table=quarantine``, with the file name and text of every bad line. Both come from one
+    pass over the files. Empty lines are skipped. Returns the log.
     """
-    parsed = parse_lines(Tables(spark, data).csv_lines, na_values)
-    output = output_folder(spark, output, "ingest_log_csv")
-    good = parsed.where("is_good").select(
-        "file_name", *LOG_COLUMNS, log.row_class().alias("row_class")
+    is_good = F.col("is_good")
+    lines = parse_lines(Tables(spark, data).csv_lines, na_values).select(
+        F.when(is_good, "log").otherwise("quarantine").alias("table"),
+        F.when(is_good, log.row_class()).otherwise("unreadable").alias("row_class"),
+        "file_name",
+        *[F.when(is_good, F.col(name)).alias(name) for name in LOG_COLUMNS],
+        F.when(~is_good, F.col("line_text")).alias("line_text"),
     )
-    typed = write_table(good, child(output, "log"), partition_by=["row_class"])
-    bad = parsed.where(~F.col("is_good")).select("file_name", "line_text")
-    write_table(bad, child(output, "quarantine"))
-    return typed.drop("row_class")
+    path = child(output_folder(spark, output, "ingest_log_csv"), "lines")
+    written = write_table(lines, path, partition_by=["table", "row_class"])
+    return written.where(F.col("table") == "log").select("file_name", *LOG_COLUMNS)
 
 
 def read_log_csv(spark: SparkSession, data: Data, na_values: Sequence[str] = ()) -> DataFrame:

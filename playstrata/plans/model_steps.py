@@ -26,7 +26,8 @@ def power_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Learn the skew correction: every feature's maximum-likelihood Yeo-Johnson lambda."""
     job = Context(spark, data)
     fits = power.fit_lambdas(materialize(job.features), job.model.feature_columns)
-    return small_table(spark, [(index, *fit) for index, fit in enumerate(fits)], LAMBDA_SCHEMA)
+    rows = [(index, fit.power_lambda, fit.log_likelihood) for index, fit in enumerate(fits)]
+    return small_table(spark, rows, LAMBDA_SCHEMA)
 
 
 def standardize_fit(spark: SparkSession, data: Data) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.operators import persona_reports, rules, scoring
-from playstrata.operators.persona_reports import MIN_PLAYERS, MIN_PLAYS, TOP_TITLES
+from playstrata.operators.persona_reports import FIGURE_KEYS, MIN_PLAYERS, MIN_PLAYS, TOP_TITLES
 from playstrata.plans.context import Context
 from playstrata.sources.files import child
 from playstrata.sources.tables import Data
@@ -24,7 +24,8 @@ def persona_report(
     job = Context(spark, data)
     report = persona_reports.full_report(job.log, job.stored_players, job.catalogue, top, min_plays)
     output = output_folder(spark, output, "persona_report")
-    return write_table(report, child(output, "report"), partition_by=["section"])
+    written = write_table(report, child(output, "report"), partition_by=["section"])
+    return written.coalesce(1).orderBy(FIGURE_KEYS)
 
 
 def persona_sizes(spark: SparkSession, data: Data) -> DataFrame:

@@ -16,10 +16,11 @@ from playstrata.sources.workspace import materialize, output_folder, write_table
 def score_log(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Label every player in the log. Nothing is learned from it.
 
-    Writes ``players`` with all their features, and returns their measures and persona.
+    Writes ``players`` with all their features, which reports can then start from, and returns
+    their measures and persona.
     """
     job = Context(spark, data)
-    named = job.players.select("*", scoring.persona_name(job.catalogue))
+    named = scoring.label(job.features, job.model).select("*", scoring.persona_name(job.catalogue))
     written = write_table(named, child(output_folder(spark, output, "score_log"), "players"))
     return written.select("user_id", *MEASURES, "persona_id", "persona")
 

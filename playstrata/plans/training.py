@@ -12,7 +12,7 @@ from playstrata.sources import models
 from playstrata.sources.files import child
 from playstrata.sources.logs import good_rows, parse_lines
 from playstrata.sources.tables import Data, Tables
-from playstrata.sources.workspace import collect_small, materialize, output_folder, small_table
+from playstrata.sources.workspace import collect_small, output_folder, small_table, stage
 
 SUMMARY_SCHEMA = """
     log_rows bigint, players bigint, n_features int, n_components int,
@@ -30,7 +30,7 @@ def train_from_csv(
 
     Unreadable lines are left out. A missing input is an error, and nothing is saved.
     """
-    log = materialize(good_rows(parse_lines(Tables(spark, data).csv_lines)))
+    log = stage(good_rows(parse_lines(Tables(spark, data).csv_lines)))
     fit = training.fit_log(log, settings)
     models.save_model(spark, fit.model, output_folder(spark, output, "train_from_csv"))
     return _summary(log, fit)

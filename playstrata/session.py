@@ -29,12 +29,25 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Cached aggregates are often tiny, and should not keep a cluster's thousands of partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streaming state has a row per user, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``TUNING`` wherever the session has no value of its own. Results are unaffected."""
-    for key, value in TUNING.items():
+    wanted = dict(TUNING)
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in wanted.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -71,6 +71,8 @@ class FeatureStore:
             return
 
         fresh = self._records.insert(typed_feed(deliveries), version).rows
+        if fresh.isEmpty():
+            return
         owned = self._state.read(PURCHASE_SCHEMA, "purchases")
         bought = purchased_titles(fresh)
         repeated = owned.join(bought, PURCHASE_KEYS, "left_semi")

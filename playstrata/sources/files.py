@@ -60,10 +60,10 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 def _data_files(store, statuses) -> Iterator:
     """The files that Spark would read, depth first, leaving out empty ones."""
     for status in statuses:
-        if status.getPath().getName().startswith(("_", ".")):
-            continue
         if status.isDirectory():
-            yield from _data_files(store, store.listStatus(status.getPath()))
+            inside = store.listStatus(status.getPath())
+            visible = (s for s in inside if not s.getPath().getName().startswith(("_", ".")))
+            yield from _data_files(store, visible)
         elif status.getLen():
             yield status.getPath()
 

@@ -32,6 +32,8 @@ class Inputs:
     """Input paths. One that is left out is looked for in ``folder`` under its standard name.
 
     ``model`` is a saved model or a registry table, in which case ``model_name`` picks the row.
+    ``players`` is a table written by ``score_log``. Reports that are given one start from it
+    instead of labelling the log again; it has no standard name.
     """
 
     folder: str | None = None
@@ -44,6 +46,7 @@ class Inputs:
     previous_model: str | None = None
     personas: str | None = None
     franchises: str | None = None
+    players: str | None = None
     model_name: str = models.CURRENT
 
     def path(self, name: str) -> str:

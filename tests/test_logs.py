@@ -106,11 +106,12 @@ def test_ingest_accounts_for_every_line(spark, tmp_path):
     log = ingest_log_csv(spark, Inputs(csv=tmp_path / "in"), tmp_path / "out")
 
     assert dict(log.groupBy("file_name").count().collect()) == {"a.csv": 21, "b 1+.csv": 1}
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    lines = tmp_path / "out" / "lines"
+    quarantine = spark.read.parquet(f"{lines}/table=quarantine").select("file_name", "line_text")
     assert_same_rows(quarantine.collect(), [("b 1+.csv", line) for line in bad])
-    plays = spark.read.parquet(str(tmp_path / "out" / "log" / "row_class=play"))
+    plays = spark.read.parquet(f"{lines}/table=log/row_class=play")
     assert plays.groupBy("behavior").count().collect() == [("play", 12)]
-    ingested = read_log(spark, str(tmp_path / "out" / "log"))
+    ingested = read_log(spark, f"{lines}/table=log")
     assert_same_rows(ingested.collect(), read_log(spark, str(tmp_path / "in")).collect())
 
 

@@ -43,7 +43,7 @@ def test_lambdas_of_extreme_columns(spark):
     fits = power.fit_lambdas(frame, frame.columns)
 
     assert fits[1].power_lambda < -5000 and fits[2].power_lambda > 500
-    assert fits[-1] == (1.0, None)
+    assert fits[-1] == (1.0, None, 1.0)
     for x, fit in zip(matrix.T[:-1], fits):
         assert fit.power_lambda == pytest.approx(brute_force.best_lambda(x), rel=1e-6, abs=1e-7)
         assert fit.log_likelihood == pytest.approx(brute_force.log_likelihood(x, fit.power_lambda))
@@ -51,6 +51,16 @@ def test_lambdas_of_extreme_columns(spark):
     assert [fit.power_lambda for fit in doubled] == pytest.approx([f.power_lambda for f in fits])
 
 
+def test_a_nearly_constant_feature_gets_a_lambda_that_keeps_its_values_apart(spark):
+    usual, rare = np.array([1.0, 1.0, -1.0, -1.0]), np.array([0.5, 2.0, -0.5, -2.0])
+    frame = frame_of(spark, np.vstack([rare, *[usual] * 1999]))
+    fits = power.fit_lambdas(frame, frame.columns)
+    assert all(abs(fit.power_lambda) > 1000 for fit in fits)
+
+    values = power.transformed(frame, frame.columns, [fit.usable_lambda for fit in fits])
+    assert np.abs(pca.moments(values).correlation) == pytest.approx(np.ones((4, 4)), abs=0.01)
+
+
 def test_a_feature_that_is_not_finite_is_refused(spark):
     with pytest.raises(ValueError, match="not finite"):
         power.fit_lambdas(frame_of(spark, np.array([[1.0], [np.inf]])), ["x0"])
@@ -126,7 +136,7 @@ def test_clustering_finds_a_few_outliers_however_the_rows_are_partitioned(spark,
     crowd = random.normal(size=(9000, 3)) + 6 * random.integers(2, size=(9000, 1))
     matrix = np.vstack([crowd, np.zeros((4500, 3)), [[900, 0, 0], [0, -700, 0]]])
     outcomes = []
-    for partitions in ("3", str(kmeans.MAX_UNMERGED_PARTITIONS + 1)):
+    for partitions in ("1", "17"):
         with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             with kmeans.point_cloud(frame_of(spark, matrix), ["x0", "x1", "x2"]) as cloud:
                 outcomes += cloud.cluster([kmeans.Goal()])

@@ -8,12 +8,13 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from playstrata import Inputs, UnusableModelError, load_model, save_model
 from playstrata.cli import build_parser, jobs, main
+from playstrata.definitions import definition
 from playstrata.ml import PlayerSegmentation
 from playstrata.operators.training import TrainingSettings, fit_log
 from playstrata.personas import DEFAULT_CATALOGUE
 from playstrata.plans import scoring, training
 from tests import brute_force
-from tests.helpers import by_user, make_log
+from tests.helpers import assert_same_table, by_user, make_log, run_sql
 
 
 def planted_log() -> list[tuple]:
@@ -88,6 +89,14 @@ def test_train_segmentation(spark, truth, tmp_path):
     assert rescored.persona_id.tolist() == players.persona_id.tolist()
 
 
+def test_reports_can_start_from_scored_players_without_a_model(spark, awkward_data, tmp_path):
+    scoring.score_log(spark, awkward_data, tmp_path)
+    inputs = Inputs(awkward_data, players=tmp_path / "players", model=tmp_path / "absent")
+    for report in ("persona_report", "franchise_report"):
+        expected = run_sql(awkward_data, definition(report))
+        assert_same_table(jobs()[report](spark, inputs), expected)
+
+
 def test_fit_summary_and_persona_sizes(spark, awkward):
     _, matrix = brute_force.features(awkward.log, brute_force.top_titles(awkward.log, 20))
     _, shares = brute_force.principal_axes(brute_force.standardised(matrix))
