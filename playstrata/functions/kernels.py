@@ -19,6 +19,9 @@ Batches = Iterator[pa.RecordBatch]
 # The most cells that one temporary matrix holds.
 CHUNK_CELLS = 1 << 22
 
+# A squared distance below this share of the point's squared length cannot be told from 0.
+CANCELLATION_NOISE = 1e-14
+
 
 def distance_scores(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances from points (rows) to centres (columns), less each point's own norm."""
@@ -91,7 +94,8 @@ def assignment_sums(batches: Batches, runs: Sequence[tuple]) -> Batches:
             scores = distance_scores(points, centroids)
             labels = scores.argmin(axis=1)
             moved = True if earlier is None else labels != nearest_centre(points, earlier)
-            amounts[:, 1] = weights * np.maximum(norms + scores[np.arange(len(points)), labels], 0)
+            gaps = norms + scores[np.arange(len(points)), labels]
+            amounts[:, 1] = weights * np.where(gaps > CANCELLATION_NOISE * norms, gaps, 0)
             amounts[:, 2] = weights * moved
             totals[run] = totals.get(run, 0.0) + sums_by_label(labels, amounts, len(centroids))
     if totals:

@@ -1,32 +1,17 @@
-"""Pre-aggregated player profiles: checking them as JSON, and laying them out as feature rows.
-
-Stored profiles are read leniently, with 0 for whatever is missing. Profiles sent as JSON must be
-complete and well-formed. Both paths use built-in functions only and shuffle nothing.
-"""
+"""Pre-aggregated player profiles from other systems, read leniently as feature rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions import formulas
-from playstrata.functions.numeric import numeral, whole_number
 from playstrata.model import SegmentationModel
 from playstrata.operators import scoring
-from playstrata.schema import COUNT_MEASURES, MEASURES, TITLE_HOURS, title_columns
+from playstrata.schema import MEASURES, TITLE_HOURS, title_columns
 
 ENTRIES_TYPE = "array<struct<game_name string, hours double>>"
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-ENVELOPE_SCHEMA = "parts array<map<string, string>>, unreadable string"
-
-# The start of a string value whose text begins with a brace.
-STRING_POSING_AS_OBJECT = r'(:\s*+")(?=\{|\\u007[bB])'
-
 
 def profile_features(profiles: DataFrame, titles: Sequence[str]) -> DataFrame:
     """Replace the measures and the hours by title with feature columns for ``titles``.
@@ -60,101 +45,3 @@ def profile_features(profiles: DataFrame, titles: Sequence[str]) -> DataFrame:
 def label_profiles(profiles: DataFrame, model: SegmentationModel) -> DataFrame:
     """Stored profiles as feature rows with ``raw_cluster`` and ``persona_id``."""
     return scoring.label(profile_features(profiles, model.top_games), model)
-
-
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Check the JSON in ``body`` and add ``is_valid``, ``errors`` and the typed profile.
-
-    ``errors`` is ``body`` unless the text is exactly one strict JSON object. Otherwise it lists
-    the faulty members: a measure must be a number of at least 0 (or a string holding one), the
-    counts must be whole, and the hours by title, if present, must be an object of numbers. Of
-    repeated names the last counts. The profile columns are null unless the request is valid.
-    """
-    names = (*MEASURES, TITLE_HOURS)
-    members = _with_members(requests)
-    title_hours = F.when(F.array_contains("_names", TITLE_HOURS), _last_value(TITLE_HOURS))
-    texts = members.withColumns(
-        {f"_{name}": _last_value(name) for name in MEASURES}
-        | {f"_{TITLE_HOURS}": title_hours.otherwise("{}")}
-    )
-
-    measures = texts.withColumns({name: numeral(F.col(f"_{name}")) for name in MEASURES})
-    measures = measures.withColumns(
-        {name: whole_number(F.col(f"_{name}"), F.col(name)) for name in COUNT_MEASURES}
-    )
-    typed = _with_title_hours(measures)
-
-    is_sound = {name: F.col(name) >= 0 for name in MEASURES}
-    is_sound[TITLE_HOURS] = F.forall(TITLE_HOURS, lambda entry: entry["hours"].isNotNull())
-    faults = F.concat_ws(",", *[F.when(~is_sound[name].eqNullSafe(True), name) for name in names])
-    errors = F.when(F.col("_names").isNull(), "body").otherwise(faults)
-
-    # Filters cannot be pushed through a generator, so one on validity does not repeat the checks.
-    checked = typed.withColumn("errors", F.explode(F.array(errors)))
-    is_valid = F.col("errors") == ""
-    return checked.select(
-        *requests.columns,
-        is_valid.alias("is_valid"),
-        "errors",
-        *[F.when(is_valid, F.col(name)).alias(name) for name in names],
-    )
-
-
-def label_requests(requests: DataFrame, model: SegmentationModel) -> DataFrame:
-    """Add ``is_valid``, ``errors`` and ``persona_id``, which is null for an invalid request."""
-    labelled = label_profiles(validate_requests(requests), model)
-    persona_id = F.when(F.col("is_valid"), F.col("persona_id"))
-    return labelled.select(*requests.columns, "is_valid", "errors", persona_id.alias("persona_id"))
-
-
-def _with_members(requests: DataFrame) -> DataFrame:
-    """Add the body's member ``_names`` and ``_values`` as text, last first; null if malformed."""
-    # Read as text, a nested object and a string that holds JSON look alike; a mark parts them.
-    body = F.col("body")
-    may_pose = body.contains('"{') | body.contains('"\\u007')
-    body = F.when(may_pose, F.regexp_replace(body, STRING_POSING_AS_OBJECT, "$1#")).otherwise(body)
-    # The parser stops after the first value and ignores the rest. So the body is parsed between
-    # two seals made from its own hash, and anything but a single value displaces one of them.
-    seal = F.concat(F.lit('{"seal":"'), "_digest", F.lit('"}'))
-    envelope = F.concat(F.lit('{"parts":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
-    parsed = requests.withColumn("_digest", F.xxhash64("body").cast("string")).withColumn(
-        "_parsed", F.explode(F.array(F.from_json(envelope, ENVELOPE_SCHEMA, STRICT_JSON)))
-    )
-    intact = F.expr(
-        "_parsed.unreadable IS NULL AND size(_parsed.parts) = 3"
-        " AND get(_parsed.parts, 0)['seal'] = _digest AND get(_parsed.parts, 2)['seal'] = _digest"
-    )
-    body_object = F.when(intact, F.get("_parsed.parts", 1))
-    return parsed.withColumns(
-        {
-            "_names": F.reverse(F.map_keys(body_object)),
-            "_values": F.reverse(F.map_values(body_object)),
-        }
-    )
-
-
-def _last_value(name: str) -> Column:
-    return F.get("_values", (F.array_position("_names", name) - 1).cast("int"))
-
-
-def _with_title_hours(texts: DataFrame) -> DataFrame:
-    """Add the hours by title, one entry per title; null unless they were sent as an object."""
-    text = F.col(f"_{TITLE_HOURS}")
-    sent = F.when(text.startswith("{"), F.from_json(text, "map<string, string>"))
-    numbered = F.transform(
-        F.map_entries(sent),
-        lambda entry, place: F.struct(
-            entry["key"].alias("title"), place.alias("place"), entry["value"].alias("text")
-        ),
-    )
-    last_of_title = F.filter(
-        "_entries",
-        lambda entry, place: ~entry["title"].eqNullSafe(F.get("_entries", place + 1)["title"]),
-    )
-    typed = F.transform(
-        last_of_title,
-        lambda entry: F.struct(
-            entry["title"].alias("game_name"), numeral(entry["text"]).alias("hours")
-        ),
-    )
-    return texts.withColumn("_entries", F.sort_array(numbered)).withColumn(TITLE_HOURS, typed)

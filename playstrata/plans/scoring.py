@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playstrata.operators import history, profiles, scoring
 from playstrata.operators.log import feed_records
+from playstrata.operators.requests import validate_requests
 from playstrata.personas import SPECIALIST
 from playstrata.plans.context import Context
 from playstrata.schema import MEASURES, TITLE_HOURS
@@ -67,7 +68,7 @@ def validate_profiles(spark: SparkSession, data: Data, output: str | None = None
     """
     requests = Context(spark, data).requests.select("request_id", "user_id", "body").distinct()
     rejected_body = F.when(~F.col("is_valid"), F.col("body"))
-    checked = materialize(profiles.validate_requests(requests).withColumn("body", rejected_body))
+    checked = materialize(validate_requests(requests).withColumn("body", rejected_body))
 
     output = output_folder(spark, output, "validate_profiles")
     valid = checked.where("is_valid").select(

@@ -68,6 +68,7 @@ class LandingTable:
         """
         with cached(deliveries.distinct()) as distinct:
             days = sorted(day for (day,) in distinct.select(self.day).distinct().collect())
+            attempted = self._note_attempt(batch, days)
             # Narrowing the stored ids to the batch's lets a small batch be broadcast, so that the
             # stored ones are scanned but not shuffled.
             known = self._stored(days).select(self.key).join(distinct, self.key, "left_semi")
@@ -75,7 +76,23 @@ class LandingTable:
             marked = fresh.withColumn("batch", F.lit(batch).cast("bigint"))
             writer = marked.hint("rebalance", self.day).write.options(**COMMIT_PER_TASK)
             writer.parquet(self.path, mode="append", partitionBy=self.day)
-        return Landed(self._stored(days).where(F.col("batch") == batch).drop("batch"), days)
+        rows = self._stored(attempted).where(F.col("batch") == batch)
+        return Landed(rows.drop("batch"), attempted)
+
+    def _note_attempt(self, batch: int, days: list[date]) -> list[date]:
+        """Record the span of dates that a batch is about to write to; return all it ever tried.
+
+        A failed attempt may have landed other rows under the same number, on other dates.
+        """
+        notes = files.child(self.path, "_attempts", str(batch))
+        spans = files.list_names(self.spark, notes)
+        tried = set(days)
+        for span in spans:
+            first, last = map(date.fromisoformat, span.split("_"))
+            tried.update(day for day in self.days() if first <= day <= last)
+        if days and (span := f"{days[0]}_{days[-1]}") not in spans:
+            files.create_marker(self.spark, files.child(notes, span))
+        return sorted(tried)
 
     def _stored(self, days: Iterable[date]) -> DataFrame:
         present = sorted(set(days) & set(self.days()))

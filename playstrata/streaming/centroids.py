@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playstrata.functions.times import received_date, week_start
 from playstrata.model import SegmentationModel
 from playstrata.operators import profiles, scoring
+from playstrata.operators.requests import validate_requests
 from playstrata.sources.files import child
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.tables import Data, Tables
@@ -100,7 +101,7 @@ class _CentroidTracker:
         return [WeightedCentroid(row.centroid, row.weight) for row in latest]
 
     def _to_points(self, requests: DataFrame) -> DataFrame:
-        valid = profiles.validate_requests(requests).where("is_valid")
+        valid = validate_requests(requests).where("is_valid")
         features = profiles.profile_features(valid, self.model.top_games)
         points = scoring.with_points(features, self.model)
         return points.select("request_id", "received_date", *self.model.point_columns)

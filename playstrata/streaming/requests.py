@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playstrata.functions.times import received_date, request_time
 from playstrata.operators import scoring
-from playstrata.operators.profiles import label_requests
+from playstrata.operators.requests import label_requests
 from playstrata.personas import NO_PERSONA
 from playstrata.schema import PREDICTION_COLUMNS
 from playstrata.sources.files import child

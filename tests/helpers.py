@@ -9,9 +9,12 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.schema import MEASURES
+from playstrata.sources import files
+from playstrata.sources.versions import COMMITS
 from playstrata.sources.workspace import small_table
 
 INT, TEXT, REAL, TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us")
@@ -64,6 +67,18 @@ def changed_settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def crash_before_commit(patch: pytest.MonkeyPatch) -> None:
+    """Make every writer die when it has written a version and is about to publish it."""
+    create_marker = files.create_marker
+
+    def die_on_commit(spark: SparkSession, path: str) -> None:
+        if COMMITS in path:
+            raise OSError("the writer died")
+        create_marker(spark, path)
+
+    patch.setattr(files, "create_marker", die_on_commit)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> str:
     """Write rows with the columns of an input table as one Parquet file."""
     fields = TABLE_FIELDS[table]
@@ -90,8 +105,8 @@ def run_sql(folder: str, query: str) -> pa.Table:
         for table in TABLE_FIELDS:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table)
+                source = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(source)).create_view(table)
         return database.sql(query).to_arrow_table()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from playstrata import Inputs
 from playstrata.operators import profiles
+from playstrata.operators.requests import label_requests, validate_requests
 from playstrata.plans.scoring import score_profiles, validate_profiles
 from playstrata.schema import MEASURES, TITLE_HOURS
 from playstrata.sources.tables import Tables
@@ -31,7 +32,7 @@ def mangled_bodies(count: int) -> list[str]:
 def test_validation_agrees_with_a_strict_json_parser(spark):
     bodies = edge_data.odd_bodies() + mangled_bodies(6000)
     requests = small_table(spark, zip(bodies), "body string").repartition(8)
-    for row in profiles.validate_requests(requests).collect():
+    for row in validate_requests(requests).collect():
         errors, measures, hours = brute_force.check_body(row.body)
         assert (row.errors, row.is_valid) == (errors, not errors), row.body
         assert [row[name] for name in MEASURES] == (measures or [None] * 6), row.body
@@ -42,10 +43,23 @@ def test_a_body_cannot_break_out_of_its_envelope(spark):
     # Made-up attempts to smuggle a second value past the check.
     plain = edge_data.body()
     attempts = [plain + ',{"seal":"0"}]}', '{}],"parts":[{},' + plain, plain + '],"other":[1']
-    checked = profiles.validate_requests(small_table(spark, zip(attempts), "body string"))
+    checked = validate_requests(small_table(spark, zip(attempts), "body string"))
     assert checked.select("errors").collect() == [("body",)] * 3
 
 
+def test_hostile_bodies_get_a_verdict_and_fail_no_task(spark):
+    # Made-up bodies that aim at the parser's limits.
+    verdicts = {
+        edge_data.body({"\ud800": 1}, note="\udc00"): "",
+        edge_data.body({f"title {i}": i for i in range(50_000)}): "",
+        edge_data.body(games_purchased="1e999999999"): "games_purchased",
+        edge_data.body(max_play_hours="9" * 100_000): "max_play_hours",
+        '{"a":' * 100_000: "body",
+    }
+    checked = validate_requests(small_table(spark, zip(verdicts), "body string"))
+    assert [row.errors for row in checked.select("errors").collect()] == list(verdicts.values())
+
+
 def test_a_profile_gets_the_persona_of_the_player_it_describes(spark, awkward):
     titles = awkward.model.top_games
     rows = [
@@ -73,7 +87,7 @@ def test_validated_profiles_can_be_scored_in_bulk(spark, awkward, tmp_path):
     assert all(brute_force.check_body(row.body)[0] == row.errors for row in quarantine.collect())
 
     scored = score_profiles(spark, Inputs(awkward.folder, profiles=tmp_path / "profiles"))
-    direct = profiles.label_requests(Tables(spark, awkward.folder).requests, awkward.model)
+    direct = label_requests(Tables(spark, awkward.folder).requests, awkward.model)
     assert_same_rows(
         scored.select("profile_id", "assigned_cluster").collect(),
         direct.where("is_valid").select("request_id", "persona_id").distinct().collect(),
@@ -81,7 +95,7 @@ def test_validated_profiles_can_be_scored_in_bulk(spark, awkward, tmp_path):
 
 
 def test_scoring_requests_needs_no_shuffle_no_python_and_one_parse(spark, awkward):
-    labelled = profiles.label_requests(Tables(spark, awkward.folder).requests, awkward.model)
+    labelled = label_requests(Tables(spark, awkward.folder).requests, awkward.model)
     plan = physical_plan(labelled.where("is_valid"))
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
     assert plan.count("from_json(StructField(parts") == 1

@@ -9,21 +9,17 @@ from pyspark.sql import functions as F
 
 from playstrata.definitions import definition
 from playstrata.plans.scoring import score_profiles
-from playstrata.sources import files, versions, workspace
+from playstrata.sources import versions, workspace
 from playstrata.sources.feature_store import FeatureStore
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.tables import Tables
 from playstrata.sources.versions import KeyedTable
 from playstrata.sources.workspace import small_table
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, crash_before_commit, run_sql
 
 COUNTS = "key string, n bigint"
 
 
-def die(*_):
-    raise OSError("the writer died")
-
-
 def test_upserts_replace_rows_skip_replays_and_get_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 3)
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
@@ -39,7 +35,7 @@ def test_an_upsert_that_dies_is_invisible(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
     table.upsert(small_table(spark, [("a", 1)], COUNTS))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "create_marker", die)
+        crash_before_commit(patch)
         table.upsert(small_table(spark, [("a", 2), ("b", 2)], COUNTS))
     assert table.read().collect() == [("a", 1)]
 
@@ -71,12 +67,12 @@ def test_the_feature_store_survives_repeats_and_a_merge_that_dies(
 ):
     monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 2)
     tables = Tables(spark, awkward.folder)
-    first, second, third = (tables.feed.where(F.col("record_id") % 3 == i) for i in range(3))
+    first, second, third = (tables.feed.where(F.day("received_at") % 3 == i) for i in range(3))
     store = FeatureStore(spark, str(tmp_path), awkward.model.top_games)
     store.create(tables.log)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "create_marker", die)
+        crash_before_commit(patch)
         store.merge(first)
     assert_same_table(store.read(), run_sql(awkward.folder, definition("user_game_hours")))
 

@@ -16,12 +16,11 @@ from playstrata.cli import jobs
 from playstrata.definitions import definition
 from playstrata.functions.times import week_start
 from playstrata.schema import PREDICTION_COLUMNS
-from playstrata.sources import files
 from playstrata.streaming import centroids, feed, requests
 from playstrata.streaming.pace import Pace
 from playstrata.streaming.retraining import DriftPolicy, retrain_on_drift
 from tests import brute_force, edge_data
-from tests.helpers import assert_same_table, run_sql, write_rows
+from tests.helpers import assert_same_table, crash_before_commit, run_sql, write_rows
 
 SOURCES = {
     "score_request_stream": "profile_requests",
@@ -49,13 +48,6 @@ class Inbox:
         write_rows(self.path / f"{len(list(self.path.iterdir()))}.parquet", self.table, rows)
 
 
-def crash_before_commit(patch) -> None:
-    def die(*_):
-        raise OSError("the writer died")
-
-    patch.setattr(files, "create_marker", die)
-
-
 def crash_after_batch(patch) -> None:
     """Let a batch do all its writing, and fail before Spark records it as done."""
     for_each_batch = DataStreamWriter.foreachBatch
@@ -128,8 +120,9 @@ def test_a_new_model_leaves_earlier_answers_alone(spark, awkward_data, tmp_path)
 
 def test_records_land_in_the_folder_of_their_own_date(spark, awkward_data, tmp_path):
     landed = feed.stream_append_feed(spark, awkward_data, tmp_path)
-    folders = {path.name for path in (tmp_path / "log").iterdir() if path.is_dir()}
+    folders = {path.name for path in (tmp_path / "log").glob("log_date=*")}
     assert folders == {f"log_date={row.log_date}" for row in landed.collect()}
+    assert spark.read.parquet(f"{tmp_path}/log").count() == landed.count()
 
 
 def adapted_centroids(truth) -> np.ndarray:
