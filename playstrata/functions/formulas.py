@@ -51,7 +51,8 @@ def yeo_johnson(column: str, power: float) -> str:
     """The Yeo-Johnson transform (Yeo and Johnson, Biometrika 87(4), 2000)."""
     above = _power_curve(column, power, sign=1)
     below = _power_curve(f"-{column}", 2 - power, sign=-1)
-    return f"if({column} >= 0D, {above}, {below})"
+    # Most title columns hold 0, which needs no power.
+    return f"if({column} > 0D, {above}, if({column} < 0D, {below}, 0D))"
 
 
 def z_score(column: str, power: float, mean: float, scale: float) -> str:

@@ -109,25 +109,27 @@ def assignment_sums(batches: Batches, runs: Sequence[tuple]) -> Batches:
 
 
 def nearest_targets(probes: pa.Table, targets: pa.Table) -> pa.Table:
-    """Pair each probe with the ``wanted`` targets whose ``place`` is nearest to its ``point``."""
-    probe_rows, target_rows, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    if len(probes) and len(targets):
+    """Add ``found`` to each probe: the ``wanted`` targets whose ``place`` is nearest its ``point``.
+
+    The probes of a group without targets are left out.
+    """
+    wanted = np.minimum(probes["wanted"].to_numpy(), len(targets))
+    asked, matches, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    if wanted.any():
         origins, places = _list_matrix(probes["point"]), _list_matrix(targets["place"])
-        wanted = np.minimum(probes["wanted"].to_numpy(), len(places))
         for count in np.unique(wanted):
             alike = np.flatnonzero(wanted == count)
             for chunk in np.array_split(alike, len(alike) * len(places) // CHUNK_CELLS + 1):
-                scores = distance_scores(origins[chunk], places)
-                found = scores.argpartition(count - 1, axis=1)[:, :count].ravel()
-                asking = chunk.repeat(count)
-                probe_rows.append(asking)
-                target_rows.append(found)
-                distances.append(np.linalg.norm(origins[asking] - places[found], axis=1))
-    return (
-        probes.take(np.concatenate(probe_rows))
-        .append_column("target", targets["target"].take(np.concatenate(target_rows)))
-        .append_column("distance", pa.array(np.concatenate(distances)))
-    )
+                nearest = _smallest_per_row(distance_scores(origins[chunk], places), count)
+                gaps = origins[chunk, None] - places[nearest]
+                asked.append(chunk)
+                matches.append(nearest.ravel())
+                distances.append(np.linalg.norm(gaps, axis=2).ravel())
+    asked = np.concatenate(asked)
+    matched = targets["target"].combine_chunks().take(np.concatenate(matches))
+    pairs = pa.StructArray.from_arrays([np.concatenate(distances), matched], ["distance", "target"])
+    offsets = np.append(0, wanted[asked].cumsum()).astype(np.int32)
+    return probes.take(asked).append_column("found", pa.ListArray.from_arrays(offsets, pairs))
 
 
 def count_tile(tile: pa.Table, width: int, k: int, min_shared: int) -> pa.Table:
@@ -155,6 +157,12 @@ def count_tile(tile: pa.Table, width: int, k: int, min_shared: int) -> pa.Table:
     return pa.table(list(np.hstack(parts)), names=["title_id", "other_id", "shared_players"])
 
 
+def _smallest_per_row(scores: np.ndarray, count: int) -> np.ndarray:
+    if count == 1:
+        return scores.argmin(axis=1, keepdims=True)
+    return scores.argpartition(count - 1, axis=1)[:, :count]
+
+
 def _pair_counts(left: pa.ChunkedArray, right: pa.ChunkedArray, width: int) -> np.ndarray:
     """The product of two sparse 0/1 matrices whose rows are given as lists of positions."""
     left, right = left.combine_chunks(), right.combine_chunks()

@@ -9,9 +9,9 @@ under any distribution, and the work grows as ``n log n``.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from playstrata.functions import kernels
 from playstrata.functions.numeric import stable_random
@@ -24,7 +24,7 @@ PROBED_CELLS = 24
 
 CELL_SIZE = 256
 MIN_FANOUT = 32
-MAX_FANOUT = 1024
+MAX_FANOUT = 4096
 PROBES_PER_GROUP = 8192
 
 
@@ -41,35 +41,27 @@ def nearest_neighbours(
     ``probed_cells`` makes it less likely that a nearer candidate is missed. With fewer than
     ``CELL_SIZE * MIN_FANOUT`` distinct candidate points, none is.
     """
-    point = F.array(*columns).alias("point")
+    point, everywhere = F.array(*columns).alias("point"), F.lit(0).cast("bigint").alias("cell")
     # Of candidates with equal points, only the k lowest ids can ever be anybody's neighbours.
     sites = materialize(
         top_rows_per_group(candidates, columns, ["user_id"], k)
         .groupBy(*columns)
         .agg(F.collect_list(F.struct("user_id", "persona_id")).alias("members"))
-        .select("members", point)
+        .select("members", point, everywhere)
+    )
+    visits = seeds.select(F.col("user_id").alias("seed"), point, everywhere)
+
+    rates = _pivot_rates(sites.count())
+    for rate in rates:
+        # Upper cells are far larger, so fewer of them cover a seed's surroundings.
+        width = probed_cells if rate == rates[-1] else math.ceil(probed_cells / 2)
+        sites, visits = _subdivide(sites, visits, rate, width)
+
+    matches = (
+        _search_cells(visits.withColumn("wanted", F.lit(k)), sites, target=F.col("members"))
+        .select("seed", F.inline("found"))
+        .select("seed", "distance", F.inline("target"))
     )
-    is_site = F.col("members").isNotNull()
-    placed = sites.unionByName(
-        seeds.select(F.col("user_id").alias("seed"), point), allowMissingColumns=True
-    ).withColumn("cell", F.lit(0).cast("bigint"))
-
-    for level, rate in enumerate(_pivot_rates(sites.count())):
-        # Pivots of one level are pivots of the next too, so no cell is ever without one.
-        pivots = placed.where(is_site & (stable_random("pivots", "point") < rate))
-        routes = _search_cells(
-            placed.withColumn("wanted", F.when(is_site, 1).otherwise(probed_cells)),
-            pivots.select("cell", "point", F.xxhash64("point").alias("target")),
-        )
-        if level:
-            nearest_first = ["distance", "target"]
-            routes = top_rows_per_group(routes, ["seed", "point"], nearest_first, probed_cells)
-        placed = materialize(routes.selectExpr("members", "point", "seed", "target AS cell"))
-
-    matches = _search_cells(
-        placed.where(~is_site).select("seed", "cell", "point", F.lit(k).alias("wanted")),
-        placed.where(is_site).select("cell", "point", F.col("members").alias("target")),
-    ).select("seed", "distance", F.inline("target"))
     return top_rows_per_group(matches, ["seed"], ["distance", "user_id"], k).select(
         F.col("seed").alias("user_id"),
         "rank",
@@ -88,21 +80,49 @@ def _pivot_rates(n_sites: int) -> list[float]:
     return [n_cells ** (level / levels) / n_sites for level in range(1, levels + 1)]
 
 
-def _search_cells(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each probe with the ``target`` and ``distance`` of the ``wanted`` nearest in its cell.
+def _subdivide(
+    sites: DataFrame, visits: DataFrame, rate: float, width: int
+) -> tuple[DataFrame, DataFrame]:
+    """Go down one level: each site to its nearest pivot, each seed to its ``width`` nearest."""
+    # Pivots of one level are pivots of the next too, so no cell is ever without one.
+    pivots = sites.where(stable_random("pivots", "point") < rate)
+    probes = sites.withColumn("wanted", F.lit(1)).unionByName(
+        visits.withColumn("wanted", F.lit(width)), allowMissingColumns=True
+    )
+    routes = materialize(_search_cells(probes, pivots, target=F.xxhash64("point")))
+
+    is_site = F.col("members").isNotNull()
+    # A seed brings at most ``width`` pivots from each of the few cells that it visited.
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, width)
+    chosen = routes.where(~is_site).groupBy("seed").agg(F.first("point"), nearest["target"])
+    return (
+        routes.where(is_site).selectExpr("members", "point", "found[0].target AS cell"),
+        materialize(chosen.toDF("seed", "point", "cell")).withColumn("cell", F.explode("cell")),
+    )
+
 
-    The probes of a much-visited cell are split into shards, each with a copy of its few targets.
+def _search_cells(probes: DataFrame, sites: DataFrame, target: Column) -> DataFrame:
+    """Add ``found``: distance and ``target`` of the ``wanted`` nearest sites in a probe's cell.
+
+    The probes of a much-visited cell are split into shards, each with a copy of its few sites.
     """
-    visits = probes.groupBy("cell").count()
-    loads = materialize(visits.withColumn("shards", F.ceil(F.col("count") / PROBES_PER_GROUP)))
+    loads = materialize(
+        probes.groupBy("cell")
+        .count()
+        .withColumn("shards", F.ceil(F.col("count") / PROBES_PER_GROUP))
+    )
     asking = attach(probes, loads, "cell", "count").withColumn(
         "shard", F.pmod(F.xxhash64("seed", "point"), "shards")
     )
     # Both sides come from one table, and a cogroup needs their columns to be told apart.
-    copies = attach(targets, loads, "cell", "count").selectExpr(
-        "cell AS home", "point AS place", "target", "explode(sequence(0L, shards - 1)) AS copy"
+    copies = attach(sites, loads, "cell", "count").select(
+        F.col("cell").alias("home"),
+        F.col("point").alias("place"),
+        target.alias("target"),
+        F.expr("explode(sequence(0L, shards - 1))").alias("copy"),
     )
-    result = StructType([*asking.schema, targets.schema["target"]]).add("distance", "double")
+    pair = StructType().add("distance", "double").add("target", copies.schema["target"].dataType)
+    result = StructType([*asking.schema]).add("found", ArrayType(pair))
     return (
         asking.groupBy("cell", "shard")
         .cogroup(copies.groupBy("home", "copy"))

@@ -14,7 +14,7 @@ TOP_PARTNERS = 10
 MIN_SHARED_PLAYERS = 3
 
 TITLES_PER_BLOCK = 1024
-ENTRIES_PER_SHARD = 1_000_000
+ENTRIES_PER_SHARD = 4_000_000
 
 
 def play_rates(log: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def _tiles(entries: DataFrame) -> DataFrame:
 
     The players of a tile are split into as many shards as its busier block needs.
     """
-    shelves = entries.groupBy("user_id", "block", "shards").agg(
+    # A player has one entry per title at most, so one shuffle can serve the grouping and the join.
+    by_player = entries.repartition("user_id")
+    shelves = by_player.groupBy("user_id", "block", "shards").agg(
         F.collect_list((F.col("id") % TITLES_PER_BLOCK).cast("smallint"))
     )
     left = shelves.toDF("user_id", "left_block", "left_shards", "left")
