@@ -21,6 +21,12 @@ def received_date() -> Column:
     return F.col("received_at").cast("date")
 
 
+def received_in_week(monday: date) -> Column:
+    """Whether a row first arrived in the week. As a plain range, this reaches the Parquet scan."""
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (monday, monday + timedelta(weeks=1)))
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+
+
 def week_start(day: date) -> date:
     """The Monday of the day's week."""
     return day - timedelta(days=day.weekday())

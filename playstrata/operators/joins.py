@@ -1,6 +1,7 @@
-"""A many-to-one join that stays balanced when one key holds much of the table."""
+"""Joins that stay cheap when one key holds much of a table, or one side dwarfs the other."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from playstrata.sources.workspace import materialize
 # A key is hot when it would fill more than this part of an average shuffle partition.
 HOT_SHARE_OF_PARTITION = 0.25
 
+# A Bloom filter of this many 64-bit words lets about 5% of other keys through at ten million keys.
+FILTER_WORDS = 1 << 20
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, key: str, row_count: str, how: str = "inner"
@@ -29,6 +33,20 @@ def attach(
     return _salted_join(rows, lookup, key, row_count, total_rows or 0, how)
 
 
+def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``stored`` whose ``keys`` occur in ``batch``, and a few others.
+
+    ``stored`` is scanned but not shuffled: what is broadcast is a Bloom filter of at most
+    ``FILTER_WORDS`` rows, however large the batch. The keys must have the same types in both.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (40, 46, 52)))
+    sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return stored.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

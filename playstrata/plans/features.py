@@ -1,11 +1,9 @@
 """Jobs that roll the log up into per-player features, and keep those features current."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstrata.functions.times import received_date, week_start
+from playstrata.functions.times import received_date, received_in_week, week_start
 from playstrata.operators import features, profiles
 from playstrata.operators.features import DEFAULT_TOP_GAMES
 from playstrata.operators.log import is_play, purchased_titles
@@ -109,5 +107,5 @@ def merge_feed_features(spark: SparkSession, data: Data, output: str | None = No
         store.create(job.log)
     days = job.feed.select(received_date()).distinct().collect()
     for monday in sorted({week_start(day) for (day,) in days}):
-        store.merge(job.feed.where(received_date().between(monday, monday + timedelta(days=6))))
+        store.merge(job.feed.where(received_in_week(monday)))
     return store.read()

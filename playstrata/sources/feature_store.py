@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.operators import features
-from playstrata.operators.log import purchased_titles, typed_feed
+from playstrata.operators.joins import narrow
+from playstrata.operators.log import is_purchase, purchased_titles, typed_feed
 from playstrata.schema import COUNT_MEASURES, RECORD_SCHEMA, feature_columns
 from playstrata.sources.files import child
 from playstrata.sources.landing import LandingTable
@@ -75,7 +76,7 @@ class FeatureStore:
             return
         owned = self._state.read(PURCHASE_SCHEMA, "purchases")
         bought = purchased_titles(fresh)
-        repeated = owned.join(bought, PURCHASE_KEYS, "left_semi")
+        repeated = narrow(owned, fresh.where(is_purchase()), PURCHASE_KEYS)
         added = with_version(bought.join(repeated, PURCHASE_KEYS, "left_anti"), version)
 
         compact = self._state.needs_full_version()
@@ -94,7 +95,7 @@ class FeatureStore:
         return current.where(features.has_played()).drop("version")
 
     def changed_in(self, version: int) -> DataFrame:
-        """The features of the players whom the latest version, given by its number, changed."""
+        """The features of the players whom the latest version, given by its number, wrote."""
         changed = self._stored_rows().where(F.col("version") == version)
         return changed.where(features.has_played()).drop("version")
 
@@ -106,9 +107,8 @@ class FeatureStore:
         return self._state.read(", ".join(["user_id bigint", *columns]), "features")
 
     def _updated_rows(self, fresh: DataFrame, added_purchases: DataFrame) -> DataFrame:
-        users = fresh.select("user_id").distinct()
         parts = (
-            newest_per_key(self._stored_rows().join(users, "user_id", "left_semi"), ["user_id"])
+            newest_per_key(narrow(self._stored_rows(), fresh, ["user_id"]), ["user_id"])
             .unionByName(features.play_totals(fresh, self.titles), allowMissingColumns=True)
             .unionByName(features.purchase_totals(added_purchases), allowMissingColumns=True)
         )

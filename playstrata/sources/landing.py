@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstrata.operators.joins import narrow
 from playstrata.sources import files
 from playstrata.sources.workspace import cached, read_parquet
 
@@ -69,9 +70,7 @@ class LandingTable:
         with cached(deliveries.distinct()) as distinct:
             days = sorted(day for (day,) in distinct.select(self.day).distinct().collect())
             attempted = self._note_attempt(batch, days)
-            # Narrowing the stored ids to the batch's lets a small batch be broadcast, so that the
-            # stored ones are scanned but not shuffled.
-            known = self._stored(days).select(self.key).join(distinct, self.key, "left_semi")
+            known = narrow(self._stored(days), distinct, [self.key])
             fresh = self.prepare(distinct.join(known, self.key, "left_anti"))
             marked = fresh.withColumn("batch", F.lit(batch).cast("bigint"))
             writer = marked.hint("rebalance", self.day).write.options(**COMMIT_PER_TASK)

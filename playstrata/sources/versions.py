@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playstrata.operators.joins import narrow
 from playstrata.sources import files
 from playstrata.sources.workspace import read_parquet
 
@@ -102,15 +103,15 @@ class KeyedTable:
 
         ``within`` is a condition on key columns that all ``amounts`` meet. It prunes the scan.
         """
-        stored = self.read(matching=amounts.select(*self.keys)).where(within)
+        stored = self.read(covering=amounts).where(within)
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
         self.upsert(stored.unionByName(amounts).groupBy(*self.keys).agg(*sums), version)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those equal to it in the key columns it has."""
+    def read(self, covering: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``covering``, most rows whose key it lacks are left out early."""
         rows = self.folder.read(self.ddl)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if covering is not None:
+            rows = narrow(rows, covering, self.keys)
         return newest_per_key(rows, self.keys).drop("version")
 
 

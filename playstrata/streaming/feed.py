@@ -97,8 +97,7 @@ def stream_player_personas(
         version = batch + 1
         store.merge(deliveries, version)
         changed = store.changed_in(version)
-        known = personas.read(matching=changed.select("user_id"))
-        first_labels = known.select("user_id", "first_persona_id")
+        first_labels = personas.read(covering=changed).select("user_id", "first_persona_id")
         relabelled = scoring.label(changed, model).join(first_labels, "user_id", "left")
         personas.upsert(relabelled, version)
 

@@ -43,6 +43,14 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark):
             assert ("SortMergeJoin" in plan) == is_shuffled
 
 
+def test_narrowing_keeps_every_match_and_few_others_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 100)
+    narrowed = joins.narrow(spark.range(100_000), spark.range(0, 100_000, 100), ["id"])
+    assert narrowed.where("id % 100 = 0").count() == 1000
+    assert 1000 < narrowed.count() < 10_000
+    assert "hashpartitioning(id" not in physical_plan(narrowed)
+
+
 def test_one_group_is_ranked_by_many_tasks(spark, as_if_large):
     ranked = ranking.with_global_rank(spark.range(50_000), [F.desc("id")])
     assert ranked.where("rank + id <> 50000").isEmpty()

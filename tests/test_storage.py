@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playstrata.definitions import definition
+from playstrata.operators import joins
 from playstrata.plans.scoring import score_profiles
 from playstrata.sources import versions, workspace
 from playstrata.sources.feature_store import FeatureStore
@@ -66,6 +67,7 @@ def test_the_feature_store_survives_repeats_and_a_merge_that_dies(
     spark, awkward, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 2)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     tables = Tables(spark, awkward.folder)
     first, second, third = (tables.feed.where(F.day("received_at") % 3 == i) for i in range(3))
     store = FeatureStore(spark, str(tmp_path), awkward.model.top_games)
