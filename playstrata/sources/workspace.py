@@ -41,7 +41,8 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, for use by several later steps."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, so that the result can be joined to its source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -40,3 +40,9 @@ def test_job_matches_its_definition(runs, empty_data, job):
     table, plan = outcomes[job].result()
     assert_same_table(table, run_sql(folder, definition(job)))
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("job", ["label_plays", "starter_title_offers"])
+def test_jobs_do_not_depend_on_adaptive_execution(spark, awkward_data, job):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_table(jobs()[job](spark, awkward_data), run_sql(awkward_data, definition(job)))
