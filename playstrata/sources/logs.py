@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.operators.log import hours, typed_log
-from playstrata.schema import LINE_SCHEMA, LOG_COLUMNS
+from playstrata.schema import LINE_SCHEMA, LOG_COLUMNS, RAW_LOG_COLUMNS
 from playstrata.sources import files
 
 CSV_SCHEMA = "user_id string, game_name string, behavior string, value string, extra string"
@@ -25,9 +25,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
     Unreadable CSV lines are left out; the ingest job is the one that sets them aside.
     """
-    if not files.holds_parquet(spark, path):
-        return good_rows(parse_lines(read_lines(spark, path)))
-    return typed_log(spark.read.parquet(path))
+    return typed_log(read_raw_log(spark, path))
+
+
+def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
+    """The five columns of a Parquet log or of good CSV lines, with each value as it was written."""
+    if files.holds_parquet(spark, path):
+        return spark.read.parquet(path)
+    return parse_lines(read_lines(spark, path)).where("is_good").select(*RAW_LOG_COLUMNS)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, na_values: Sequence[str] = ()) -> DataFrame:
-    """Add the typed log columns and ``is_good`` to every line that is not empty.
+    """Add the log's columns, ``hours`` and ``is_good`` to every line that is not empty.
 
     A good line has five fields, no unclosed quote, and a user that is empty or a 64-bit integer.
     Empty fields are null. Other text is kept as written unless ``na_values`` lists it as missing.
@@ -53,9 +58,9 @@ def parse_lines(lines: DataFrame, na_values: Sequence[str] = ()) -> DataFrame:
     # Filters cannot be pushed through a generator, so later ones do not repeat the parse.
     split = lines.where(text != "").withColumn("fields", F.explode(F.array(parsed)))
 
-    user, title, behavior, value = (
+    user, title, behavior, value, extra = (
         F.when(~F.col("fields")[name].isin("", *na_values), F.col("fields")[name])
-        for name in ("user_id", "game_name", "behavior", "value")
+        for name in RAW_LOG_COLUMNS
     )
     user_id = F.when(user.rlike(INTEGER), user.try_cast("bigint"))
     return split.select(
@@ -64,6 +69,8 @@ def parse_lines(lines: DataFrame, na_values: Sequence[str] = ()) -> DataFrame:
         user_id.alias("user_id"),
         title.alias("game_name"),
         behavior.alias("behavior"),
+        value.alias("value"),
+        extra.alias("extra"),
         hours(value).alias("hours"),
     )
 

@@ -69,7 +69,7 @@ class Tables:
 
     @cached_property
     def raw_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.inputs.path("log"))
+        return logs.read_raw_log(self.spark, self.inputs.path("log"))
 
     @cached_property
     def log(self) -> DataFrame:

@@ -2,5 +2,5 @@
 
 A job keeps its checkpoint and its tables under ``output``. By default it works through what has
 arrived, stops, and returns its result table; run again on the same ``output``, it carries on from
-there. Results do not depend on arrival order, on how rows are cut into batches, or on restarts.
+there. No row is lost or doubled, whatever the arrival order, the batching or the restarts.
 """

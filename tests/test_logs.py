@@ -11,7 +11,7 @@ from playstrata.operators import features, franchises
 from playstrata.operators.log import typed_log
 from playstrata.personas import CASUAL, DEFAULT_CATALOGUE, SPECIALIST
 from playstrata.plans.features import user_features
-from playstrata.plans.logs import ingest_log_csv, read_log_csv
+from playstrata.plans.logs import ingest_log_csv, log_quality_report, read_log_csv
 from playstrata.sources.logs import read_log
 from playstrata.sources.workspace import small_table
 from tests.helpers import assert_same_rows, write_rows
@@ -78,6 +78,14 @@ def test_columns_beyond_the_played_titles_are_zero(spark, csv_path):
     assert table.select("game_07", "game_19").distinct().collect() == [(0.0, 0.0)]
 
 
+def test_the_quality_of_a_csv_log(spark, csv_path):
+    assert sorted(log_quality_report(spark, Inputs(log=csv_path)).collect()) == [
+        ("other", 1, 0, 0, 0, 0, 0),
+        ("play", 11, 1, 1, 1, 0, 0),
+        ("purchase", 9, 0, 0, 0, 0, 1),
+    ]
+
+
 def test_franchise_figures(spark, csv_path):
     log = read_log(spark, csv_path)
     labels = [(1, SPECIALIST), (5, SPECIALIST), (2, CASUAL), (4, CASUAL)]
