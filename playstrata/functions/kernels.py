@@ -108,6 +108,31 @@ def assignment_sums(batches: Batches, runs: Sequence[tuple]) -> Batches:
         )
 
 
+def lowest_tickets(batches: Batches, draws: Sequence[tuple]) -> Batches:
+    """A partition's entries to several weighted draws, each ``(two random keys, size)``.
+
+    Rows are ``group, weight, coordinates..., hash``. The points with the lowest tickets win
+    (Efraimidis and Spirakis, 2006). Tickets of kind 0 follow the mass of the points, and those of
+    kind 1 their outliers.
+    """
+    leaders = {}
+    for group, weights, rows in _weighted_groups(batches):
+        points, hashes = rows[:, :-1], rows[:, -1].copy().view(np.uint64)
+        odds = weights, weights * np.maximum(np.square(points).sum(axis=1), CANCELLATION_NOISE)
+        for draw, (keys, size) in enumerate(draws):
+            for kind, key in enumerate(keys):
+                tickets = -np.log(_uniform(hashes, key)) / odds[kind]
+                best = tickets.argpartition(min(size, len(tickets)) - 1)[:size]
+                entries = np.column_stack([tickets[best], points[best]])
+                entries = np.vstack([entries, leaders.get((group, draw, kind), entries[:0])])
+                leaders[group, draw, kind] = entries[entries[:, 0].argsort()[:size]]
+    if leaders:
+        contests = np.repeat(list(leaders), [len(entries) for entries in leaders.values()], axis=0)
+        entries = np.vstack(list(leaders.values()))
+        columns = [*contests.T, entries[:, 0], _lists(entries[:, 1:])]
+        yield pa.record_batch(columns, names=["group", "draw", "kind", "ticket", "point"])
+
+
 def nearest_targets(probes: pa.Table, targets: pa.Table) -> pa.Table:
     """Add ``found`` to each probe: the ``wanted`` targets whose ``place`` is nearest its ``point``.
 
@@ -157,6 +182,11 @@ def count_tile(tile: pa.Table, width: int, k: int, min_shared: int) -> pa.Table:
     return pa.table(list(np.hstack(parts)), names=["title_id", "other_id", "shared_players"])
 
 
+def _uniform(hashes: np.ndarray, key: np.uint64) -> np.ndarray:
+    """A number in (0, 1) per hash, by multiply-shift hashing with a random key."""
+    return ((hashes * (key | 1) >> 12) + 0.5) / 2.0**52
+
+
 def _smallest_per_row(scores: np.ndarray, count: int) -> np.ndarray:
     if count == 1:
         return scores.argmin(axis=1, keepdims=True)

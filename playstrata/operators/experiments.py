@@ -45,7 +45,7 @@ def compare_cluster_counts(
 ) -> DataFrame:
     """Cost and Calinski-Harabasz ``separation`` of k-means for each possible cluster count."""
     with kmeans.point_cloud(points, columns) as cloud:
-        possible = [count for count in counts if cloud.supports(count)]
+        possible = [count for count in counts if cloud.supports(kmeans.Goal(count))]
         outcomes = cloud.cluster([kmeans.Goal(count) for count in possible])
     rows = []
     for count, outcome in zip(possible, outcomes):
@@ -166,12 +166,8 @@ def split_personas(
     """
     with kmeans.point_cloud(points, columns, group="persona_id") as cloud:
         counts = range(1, n_subsegments + 1)
-        outcomes = cloud.cluster(
-            [
-                kmeans.Goal(max(n for n in counts if cloud.supports(n, persona)), group=persona)
-                for persona in cloud.groups
-            ]
-        )
+        options = [[kmeans.Goal(n, group=persona) for n in counts] for persona in cloud.groups]
+        outcomes = cloud.cluster([max(filter(cloud.supports, goals)) for goals in options])
     distances = F.lit(None).cast("array<double>")
     for outcome in outcomes:
         own = scoring.squared_distances(outcome.centroids)

@@ -3,21 +3,20 @@
 Fitting 20 starts one after another costs hundreds of passes. Here they share all of theirs:
 
 1. Equal points are merged into one weighted row.
-2. As in k-means|| (Bahmani et al., VLDB 2012), a weighted draw picks a bounded set of anchors,
-   and one pass replaces each anchor by the mean and weight of all points nearest to it.
-3. Every start is seeded by k-means++ on those anchors.
-4. Lloyd's iteration runs on all points. Each pass advances every run that has not settled and
-   could still win if it kept its present rate of progress for all remaining iterations.
+2. As in k-means|| (Bahmani et al., VLDB 2012), every start draws its own bounded set of anchors.
+   One pass makes all draws, and another replaces each anchor by the mean and weight of all points
+   nearest to it.
+3. Every start is seeded by k-means++ on its anchors.
+4. Lloyd's iteration runs on all points. Each pass advances every run that has not yet settled.
 
 Runs may differ in seed, in cluster count and in the group of points they work on.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions import formulas, kernels
-from playstrata.functions.numeric import stable_random
 from playstrata.operators.ranking import top_rows_per_group
 from playstrata.sources.workspace import cached, materialize
 
@@ -34,7 +32,7 @@ DEFAULT_STARTS = 20
 DEFAULT_SEED = 42
 MAX_ITERATIONS = 300
 
-ANCHORS_PER_DRAW = 384
+MIN_ANCHORS_PER_DRAW = 48
 WHOLE_TABLE = 0
 
 # Up to this many partial sums are collected as they are; more are merged by a shuffle first.
@@ -46,6 +44,18 @@ MOVED_TOLERANCE = 1e-3
 STEP_TOLERANCE = 1e-4
 
 SUMS_SCHEMA = "run bigint, cluster bigint, sums array<double>"
+TICKET_SCHEMA = "group bigint, draw bigint, kind bigint, ticket double, point array<double>"
+
+
+class Draw(NamedTuple):
+    """The random choice of anchors that one start of one seed makes."""
+
+    seed: int
+    start: int
+    size: int
+
+    def random(self) -> np.random.Generator:
+        return np.random.default_rng([self.seed, self.start])
 
 
 class Goal(NamedTuple):
@@ -56,6 +66,11 @@ class Goal(NamedTuple):
     seed: int = DEFAULT_SEED
     group: int = WHOLE_TABLE
 
+    @property
+    def draws(self) -> list[Draw]:
+        size = max(MIN_ANCHORS_PER_DRAW, 2 * self.n_clusters)
+        return [Draw(self.seed, start, size) for start in range(self.starts)]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -92,48 +107,51 @@ class Clustering:
 class PointCloud:
     """Distinct points with their weights, cached on the executors. See ``point_cloud``."""
 
-    def __init__(self, weighted: DataFrame, partitions: int, columns: Sequence[str], seed: int):
+    def __init__(self, weighted: DataFrame, partitions: int, columns: Sequence[str]):
         self._weighted = weighted
         self._partitions = partitions
         self._columns = list(columns)
-        self._seed = seed
+        # Per draw and group, weighted points that stand for all of the group.
+        self._anchors: dict[Draw, dict[int, tuple[np.ndarray, np.ndarray]]] = {}
 
     @property
     def groups(self) -> list[int]:
-        return sorted(self._anchors)
+        return sorted(group for (group,) in self._weighted.select("group").distinct().collect())
 
-    def supports(self, n_clusters: int, group: int = WHOLE_TABLE) -> bool:
-        """Whether the group has enough distinct points for that many clusters."""
-        if n_clusters > ANCHORS_PER_DRAW:
-            raise ValueError(f"at most {ANCHORS_PER_DRAW} clusters are supported")
-        return group in self._anchors and len(self._anchors[group][0]) >= n_clusters
+    def supports(self, goal: Goal) -> bool:
+        """Whether the goal's group has enough distinct points for its clusters."""
+        self._draw_anchors(goal.draws)
+        cells = (self._anchors[draw].get(goal.group) for draw in goal.draws)
+        return all(anchors and len(anchors[0]) >= goal.n_clusters for anchors in cells)
 
     def cluster(self, goals: Sequence[Goal]) -> list[Clustering]:
         """For each goal, the cheapest of its runs that leaves no cluster empty."""
-        starts = [(goal, centroids) for goal in goals for centroids in self._starts(goal)]
-        runs = self._assign([(goal.group, centroids, None) for goal, centroids in starts])
-        gains = [math.inf] * len(runs)
-
-        def leader(goal: Goal) -> Clustering:
-            rivals = [run for (other, _), run in zip(starts, runs) if other == goal]
-            return min(rivals, key=lambda run: (not run.sizes.all(), run.cost))
-
-        for remaining in range(MAX_ITERATIONS, 0, -1):
-            to_beat = {goal: leader(goal).cost for goal in goals}
-            racing = [
-                i
-                for i, ((goal, _), run) in enumerate(zip(starts, runs))
-                if not run.is_settled and run.cost - remaining * gains[i] <= to_beat[goal]
-            ]
-            if not racing:
-                break
-            for i, run in zip(racing, self._step([runs[i] for i in racing])):
-                runs[i], gains[i] = run, max(runs[i].cost - run.cost, 0.0)
-
-        winners = [leader(goal) for goal in goals]
-        if not all(winner.sizes.all() for winner in winners):
+        complete = [[run for run in runs if run.sizes.all()] for runs in self.run_starts(goals)]
+        if not all(complete):
             raise ValueError("every start left a cluster empty")
-        return winners
+        return [min(runs, key=lambda run: run.cost) for runs in complete]
+
+    def run_starts(self, goals: Sequence[Goal]) -> list[list[Clustering]]:
+        """For each goal, all its starts, each run until it settles or has had ``MAX_ITERATIONS``."""
+        self._draw_anchors([draw for goal in goals for draw in goal.draws])
+        runs = self._assign([(g.group, start, None) for g in goals for start in self.starts(g)])
+        for _ in range(MAX_ITERATIONS):
+            moving = [i for i, run in enumerate(runs) if not run.is_settled]
+            if not moving:
+                break
+            for i, run in zip(moving, self._step([runs[i] for i in moving])):
+                runs[i] = run
+        in_order = iter(runs)
+        return [[next(in_order) for _ in range(goal.starts)] for goal in goals]
+
+    def starts(self, goal: Goal) -> list[np.ndarray]:
+        """The centroids that each of the goal's starts sets out from."""
+        if not self.supports(goal):
+            raise ValueError(f"{goal.n_clusters} clusters need as many distinct points")
+        return [
+            _seed_centroids(*self._anchors[draw][goal.group], goal.n_clusters, draw.random())
+            for draw in goal.draws
+        ]
 
     def refine(self, centroids: Sequence[Sequence[float]]) -> Clustering:
         """Run Lloyd's iteration from given centroids until no point changes its cluster."""
@@ -161,46 +179,33 @@ class PointCloud:
             totals[run][cluster] += sums
         return [_outcome(group, centroids, t) for (group, centroids, _), t in zip(runs, totals)]
 
-    @cached_property
-    def _anchors(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per group, up to ``2 * ANCHORS_PER_DRAW`` weighted points that stand for all of it."""
-        drawn = defaultdict(set)
-        for group, *point in self._draw().collect():
-            drawn[group].add(tuple(point))
-        cells = self._assign([(g, np.array(sorted(points)), None) for g, points in drawn.items()])
-        return {c.group: (c.member_means[c.sizes > 0], c.sizes[c.sizes > 0]) for c in cells}
-
-    def _draw(self) -> DataFrame:
-        """Two draws per group: one follows the mass of the points, the other their outliers.
-
-        In a draw, the points with the lowest tickets win (Efraimidis and Spirakis, 2006).
-        """
-        remoteness = formulas.total([f"{column} * {column}" for column in self._columns])
+    def _draw_anchors(self, wanted: Sequence[Draw]) -> None:
+        """Make those of the draws that are not yet made, for all groups, in two passes."""
+        draws = sorted(set(wanted) - set(self._anchors))
+        if not draws:
+            return
+        lots = [(draw.random().integers(2**64, size=2, dtype=np.uint64), draw.size) for draw in draws]
         # Hashing single-precision coordinates hides last-bit noise from the order of summation.
-        coarse = F.array(*self._columns).cast("array<float>")
-        luck = stable_random(f"anchors {self._seed}", "draw", coarse)
-        tickets = self._weighted.selectExpr(
-            "*", f"posexplode(array(weight, weight * ({remoteness}))) AS (draw, odds)"
-        ).withColumn("ticket", F.try_divide(-F.log(luck), "odds"))
-        order = [F.asc_nulls_last("ticket")]
-        winners = top_rows_per_group(tickets, ["group", "draw"], order, ANCHORS_PER_DRAW)
-        return winners.select("group", *self._columns)
-
-    def _starts(self, goal: Goal) -> list[np.ndarray]:
-        """The goal's starting centroids. Starts that coincide are run only once."""
-        if not self.supports(goal.n_clusters, goal.group):
-            raise ValueError(f"{goal.n_clusters} clusters need as many distinct points")
-        points, weights = self._anchors[goal.group]
-        starts = {}
-        for random in np.random.default_rng(goal.seed).spawn(goal.starts):
-            centroids = _seed_centroids(points, weights, goal.n_clusters, random)
-            starts.setdefault(np.unique(centroids, axis=0).tobytes(), centroids)
-        return list(starts.values())
+        identity = F.xxhash64(F.array(*self._columns).cast("array<float>"))
+        tickets = self._weighted.select("*", identity).mapInArrow(
+            partial(kernels.lowest_tickets, draws=lots), TICKET_SCHEMA
+        )
+        most = max(draw.size for draw in draws)
+        winners = top_rows_per_group(tickets, ["group", "draw", "kind"], ["ticket", "point"], most)
+
+        drawn = defaultdict(set)
+        for row in winners.toArrow().to_pylist():
+            if row["rank"] <= draws[row["draw"]].size:
+                drawn[draws[row["draw"]], row["group"]].add(tuple(row["point"]))
+        cells = self._assign([(g, np.array(sorted(points)), None) for (_, g), points in drawn.items()])
+        self._anchors |= {draw: {} for draw in draws}
+        for (draw, group), cell in zip(drawn, cells):
+            self._anchors[draw][group] = cell.member_means[cell.sizes > 0], cell.sizes[cell.sizes > 0]
 
 
 @contextmanager
 def point_cloud(
-    points: DataFrame, columns: Sequence[str], group: str | None = None, seed: int = DEFAULT_SEED
+    points: DataFrame, columns: Sequence[str], group: str | None = None
 ) -> Iterator[PointCloud]:
     """Prepare ``columns`` of ``points`` for clustering, per integer ``group`` if one is named."""
     key = F.col(group) if group else F.lit(WHOLE_TABLE)
@@ -211,7 +216,7 @@ def point_cloud(
     )
     partitions = weighted.rdd.getNumPartitions()
     with cached(weighted):
-        yield PointCloud(weighted, partitions, columns, seed)
+        yield PointCloud(weighted, partitions, columns)
 
 
 def _outcome(group: int, centroids: np.ndarray, totals: np.ndarray) -> Clustering:

@@ -91,7 +91,7 @@ def fit_features(
     z_scores = scoring.scale_features(features, lambdas, moments.means, moments.scales)
     points = scoring.project(z_scores, components.loadings)
     point_columns = schema.point_columns(len(components.loadings))
-    with kmeans.point_cloud(points, point_columns, seed=settings.seed) as cloud:
+    with kmeans.point_cloud(points, point_columns) as cloud:
         [best] = cloud.cluster([kmeans.Goal(settings.n_clusters, settings.starts, settings.seed)])
 
     unnamed = SegmentationModel(

@@ -88,7 +88,7 @@ def kmeans_fit(
     """
     job = Context(spark, data)
     points = job.stored_points
-    with kmeans.point_cloud(points, job.model.point_columns, seed=seed) as cloud:
+    with kmeans.point_cloud(points, job.model.point_columns) as cloud:
         [best] = cloud.cluster([kmeans.Goal(n_clusters, starts, seed)])
     centroids = _centroid_table(spark, best).withColumn("cost", F.lit(best.cost)).coalesce(1)
     write_table(centroids, child(output_folder(spark, output, "kmeans_fit"), "centroids"))

@@ -145,6 +145,19 @@ def test_clustering_finds_a_few_outliers_however_the_rows_are_partitioned(spark,
     assert outcomes[0].total_scatter == pytest.approx(len(matrix) * matrix.var(axis=0).sum())
 
 
+def test_every_start_has_its_own_draw_and_runs_until_it_settles(spark):
+    random = np.random.default_rng(3)
+    matrix = random.normal(size=(3000, 3)) + 4 * random.integers(2, size=(3000, 3))
+    goal = kmeans.Goal()
+    with kmeans.point_cloud(frame_of(spark, matrix), ["x0", "x1", "x2"]) as cloud:
+        starts = cloud.starts(goal) + cloud.starts(goal._replace(seed=43))
+        [runs], [best] = cloud.run_starts([goal]), cloud.cluster([goal])
+    assert len({np.unique(start, axis=0).tobytes() for start in starts}) == 40
+    assert len(runs) == 20 and all(run.is_settled for run in runs)
+    assert best.cost == pytest.approx(min(run.cost for run in runs), rel=1e-12)
+    assert best.cost < max(run.cost for run in runs)
+
+
 def test_naming_multiplies_medians_and_breaks_ties_low(spark):
     ddl = "raw_cluster int, median_total_hours int, median_purchased int, median_max_hours int"
     rows = [(4, 900, 1, 900), (3, 100, 20, 5), (2, 10, 30, 5), (1, 10, 30, 900), (0, 1, 1, 1)]
