@@ -47,17 +47,27 @@ def position_of_minimum(column: str) -> str:
     return f"cast(array_position({column}, array_min({column})) - 1 AS int)"
 
 
-def yeo_johnson(column: str, power: float) -> str:
-    """The Yeo-Johnson transform (Yeo and Johnson, Biometrika 87(4), 2000)."""
+def yeo_johnson(column: str, power: float, origin: float = 0.0) -> str:
+    """The Yeo-Johnson transform (Yeo and Johnson, Biometrika 87(4), 2000), seen from ``origin``.
+
+    Another origin shifts and scales all values alike, which leaves z-scores as they are. It keeps
+    the values near it finite and apart under a power that would overflow or flatten them.
+    """
     above = _power_curve(column, power, sign=1)
     below = _power_curve(f"-{column}", 2 - power, sign=-1)
-    # Most title columns hold 0, which needs no power.
-    return f"if({column} > 0D, {above}, if({column} < 0D, {below}, 0D))"
+    if not origin:
+        # Most title columns hold 0, which needs no power.
+        return f"if({column} > 0D, {above}, if({column} < 0D, {below}, 0D))"
+    sign, exponent, far_side = (1, power, below) if origin > 0 else (-1, 2 - power, above)
+    reach, unit = f"{number(sign)} * {column}", number(1 + abs(origin))
+    near_side = _power_curve(f"((1D + greatest({reach}, 0D)) / {unit} - 1D)", exponent, sign)
+    return f"({near_side} + if({reach} < 0D, {far_side} * pow({unit}, {number(-exponent)}), 0D))"
 
 
-def z_score(column: str, power: float, mean: float, scale: float) -> str:
+def z_score(column: str, power: float, origin: float, mean: float, scale: float) -> str:
+    value = yeo_johnson(column, power, origin)
     # Features are never null. Telling Spark so drops a null check from every term built on this.
-    return f"coalesce(({yeo_johnson(column, power)} - {number(mean)}) * {number(1 / scale)}, 0D)"
+    return f"coalesce(({value} - {number(mean)}) * {number(1 / scale)}, 0D)"
 
 
 def _power_curve(value: str, power: float, sign: int) -> str:

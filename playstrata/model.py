@@ -18,7 +18,8 @@ class SegmentationModel:
 
     A feature becomes a z-score through its Yeo-Johnson ``lambda``, ``mean`` and ``scale``. The
     z-scores times ``components`` give a point, the nearest of ``centroids`` is its raw cluster,
-    and ``cluster_personas`` maps raw clusters to persona ids.
+    and ``cluster_personas`` maps raw clusters to persona ids. ``origins`` are the values from which
+    the transforms are measured; left out, they are all 0, which gives the plain transform.
 
     Instances are always usable: building one from parts that do not fit raises
     ``UnusableModelError``.
@@ -31,15 +32,18 @@ class SegmentationModel:
     components: Sequence[Sequence[float]]
     centroids: Sequence[Sequence[float]]
     cluster_personas: Sequence[int]
+    origins: Sequence[float] = ()
 
     def __post_init__(self) -> None:
-        empty = [name for name, values in vars(self).items() if not values]
+        empty = [name for name, values in vars(self).items() if not values and name != "origins"]
         if empty:
             raise UnusableModelError(f"the model is not fitted: it has no {', '.join(empty)}")
 
         n_features = len(self.feature_columns)
+        object.__setattr__(self, "origins", self.origins or [0.0] * n_features)
         for name, lists, length in (
             ("lambdas", [self.lambdas], n_features),
+            ("origins", [self.origins], n_features),
             ("means", [self.means], n_features),
             ("scales", [self.scales], n_features),
             ("every component", self.components, n_features),

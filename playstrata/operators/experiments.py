@@ -72,8 +72,8 @@ def sweep_settings(
 
     columns = schema.feature_columns(len(leaders))
     features = materialize(player_features(log, [title.game_name for title in leaders]))
-    lambdas = [fit.usable_lambda for fit in power.fit_lambdas(features, columns)]
-    correlation = pca.moments(power.transformed(features, columns, lambdas)).correlation
+    lambdas, _, origins = zip(*power.fit_lambdas(features, columns))
+    correlation = pca.moments(power.transformed(features, columns, lambdas, origins)).correlation
 
     rows = []
     for size in vocabulary_sizes:

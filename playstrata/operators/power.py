@@ -27,9 +27,8 @@ CANDIDATES_PER_PASS = 33
 POLYNOMIAL_TOLERANCE = 1e-10
 NARROWEST_RANGE = 1e-6
 
-# Outside this range of ``rate * s``, the transform's values all look alike or overflow if squared.
-SMALLEST_EXPONENT = -28
-LARGEST_EXPONENT = 320
+# While ``rate * s`` peaks this close to 0, the plain transform is precise and needs no origin.
+PLAIN_EXPONENT = 8
 
 CANDIDATE_SCHEMA = """
     position int, slot int, rate_up double, rate_down double, origin double, damping double
@@ -37,14 +36,14 @@ CANDIDATE_SCHEMA = """
 
 
 class PowerFit(NamedTuple):
-    """A feature's best lambda, and the nearest one whose transformed values doubles can hold.
+    """A feature's best lambda, and the value from which to measure its transform.
 
-    The two differ only for a feature that is the same non-zero number for nearly all players.
+    The origin is 0 unless the feature is close to one non-zero number for nearly all players.
     """
 
-    power_lambda: float
-    log_likelihood: float | None
-    usable_lambda: float
+    power_lambda: float = 1.0
+    log_likelihood: float | None = None
+    origin: float = 0.0
 
 
 def fit_lambdas(features: DataFrame, columns: Sequence[str]) -> list[PowerFit]:
@@ -58,7 +57,7 @@ def fit_lambdas(features: DataFrame, columns: Sequence[str]) -> list[PowerFit]:
         .agg(F.count("*").alias("copies"))
         .selectExpr("position", "copies", "signum(value) * log1p(abs(value)) AS s")
     )
-    fits = [PowerFit(1.0, None, 1.0)] * len(columns)
+    fits = [PowerFit()] * len(columns)
     with cached(histogram):
         searches = {}
         for extent in _extents(histogram):
@@ -74,11 +73,15 @@ def fit_lambdas(features: DataFrame, columns: Sequence[str]) -> list[PowerFit]:
     return fits
 
 
-def transformed(features: DataFrame, columns: Sequence[str], lambdas: Sequence[float]) -> DataFrame:
-    """The Yeo-Johnson values of ``columns``, under the same names."""
-    return features.selectExpr(
-        *[f"{formulas.yeo_johnson(c, power)} AS {c}" for c, power in zip(columns, lambdas)]
-    )
+def transformed(
+    features: DataFrame,
+    columns: Sequence[str],
+    lambdas: Sequence[float],
+    origins: Sequence[float] = (),
+) -> DataFrame:
+    """The Yeo-Johnson values of ``columns``, under the same names. Origins default to 0."""
+    values = map(formulas.yeo_johnson, columns, lambdas, origins or [0.0] * len(columns))
+    return features.selectExpr(*[f"{value} AS {name}" for name, value in zip(columns, values)])
 
 
 def centres_and_scales(values: DataFrame) -> DataFrame:
@@ -157,12 +160,11 @@ class _Search:
 
     def _result(self, node: float, height: float) -> PowerFit:
         best, low, high = self._candidate(node).power, self.extent.low, self.extent.high
-        floor, ceiling = -math.inf, math.inf
-        if low:
-            floor = SMALLEST_EXPONENT / low if low > 0 else 2 + LARGEST_EXPONENT / low
-        if high:
-            ceiling = LARGEST_EXPONENT / high if high > 0 else 2 + SMALLEST_EXPONENT / high
-        return PowerFit(best, float(height) * self.extent.rows, min(max(best, floor), ceiling))
+        # Where the transform is steepest within the data, values measured from there stay small.
+        places = low, high, min(max(0.0, low), high)
+        exponent, s = max(((best if s >= 0 else best - 2) * s, s) for s in places)
+        origin = math.copysign(math.expm1(abs(s)), s) if abs(exponent) > PLAIN_EXPONENT else 0.0
+        return PowerFit(best, float(height) * self.extent.rows, origin)
 
     def _candidate(self, node: float) -> _Candidate:
         power = 1 + math.sinh(node) / self.spread

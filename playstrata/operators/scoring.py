@@ -24,11 +24,15 @@ Matrix = Sequence[Sequence[float]]
 
 
 def scale_features(
-    features: DataFrame, lambdas: Sequence[float], means: Sequence[float], scales: Sequence[float]
+    features: DataFrame,
+    lambdas: Sequence[float],
+    origins: Sequence[float],
+    means: Sequence[float],
+    scales: Sequence[float],
 ) -> DataFrame:
     """Add ``z_00``, ``z_01``, ...: the features, corrected for skew and standardised."""
     inputs = schema.feature_columns(len(lambdas) - len(schema.MEASURES))
-    scores = map(formulas.z_score, inputs, lambdas, means, scales)
+    scores = map(formulas.z_score, inputs, lambdas, origins, means, scales)
     return _add_columns(features, schema.z_columns(len(lambdas)), scores)
 
 
@@ -66,7 +70,7 @@ def coordinate_rows(features: DataFrame, model: SegmentationModel) -> DataFrame:
 
 
 def with_z_scores(features: DataFrame, model: SegmentationModel) -> DataFrame:
-    return scale_features(features, model.lambdas, model.means, model.scales)
+    return scale_features(features, model.lambdas, model.origins, model.means, model.scales)
 
 
 def with_points(features: DataFrame, model: SegmentationModel) -> DataFrame:

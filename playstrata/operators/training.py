@@ -78,17 +78,17 @@ def fit_features(
         raise ValueError("there is nothing to train on: the log has no play with a title")
     columns = schema.feature_columns(len(titles))
     if correct_skew:
-        lambdas = [fit.usable_lambda for fit in power.fit_lambdas(features, columns)]
+        lambdas, _, origins = map(list, zip(*power.fit_lambdas(features, columns)))
     else:
-        lambdas = [1.0] * len(columns)
+        lambdas, origins = [1.0] * len(columns), [0.0] * len(columns)
 
     # The covariance of standardised features is their correlation, so one pass serves both steps.
-    moments = pca.moments(power.transformed(features, columns, lambdas))
+    moments = pca.moments(power.transformed(features, columns, lambdas, origins))
     components = pca.principal_components(moments.correlation, settings.variance_target)
     if not len(components.loadings):
         raise ValueError(f"{settings.n_clusters} clusters need as many distinct points")
 
-    z_scores = scoring.scale_features(features, lambdas, moments.means, moments.scales)
+    z_scores = scoring.scale_features(features, lambdas, origins, moments.means, moments.scales)
     points = scoring.project(z_scores, components.loadings)
     point_columns = schema.point_columns(len(components.loadings))
     with kmeans.point_cloud(points, point_columns) as cloud:
@@ -97,6 +97,7 @@ def fit_features(
     unnamed = SegmentationModel(
         top_games=list(titles),
         lambdas=lambdas,
+        origins=origins,
         means=moments.means.tolist(),
         scales=moments.scales.tolist(),
         components=components.loadings.tolist(),

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstrata.model import SegmentationModel
 from playstrata.operators import kmeans, naming, pca, power, scoring
 from playstrata.plans.context import Context
 from playstrata.sources.files import child
@@ -33,17 +34,16 @@ def power_fit(spark: SparkSession, data: Data) -> DataFrame:
 def standardize_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Learn every feature's mean and deviation after the saved model's skew correction."""
     job = Context(spark, data)
-    values = power.transformed(job.features, job.model.feature_columns, job.model.lambdas)
-    return power.centres_and_scales(values)
+    return power.centres_and_scales(_corrected(job.features, job.model))
 
 
 def standardize(spark: SparkSession, data: Data) -> DataFrame:
     """Give every player z-scores under the saved lambdas, centred and scaled on today's players."""
     job = Context(spark, data)
     model, features = job.model, materialize(job.features)
-    moments = pca.moments(power.transformed(features, model.feature_columns, model.lambdas))
-    z_scores = scoring.scale_features(features, model.lambdas, moments.means, moments.scales)
-    return z_scores.select("user_id", *model.z_columns)
+    moments = pca.moments(_corrected(features, model))
+    rescaled = replace(model, means=moments.means.tolist(), scales=moments.scales.tolist())
+    return scoring.with_z_scores(features, rescaled).select("user_id", *model.z_columns)
 
 
 def power_transform(spark: SparkSession, data: Data) -> DataFrame:
@@ -132,6 +132,10 @@ def persona_map(spark: SparkSession, data: Data) -> DataFrame:
     return small_table(spark, rows, f"{profiles.schema.toDDL()}, persona_id int")
 
 
+def _corrected(features: DataFrame, model: SegmentationModel) -> DataFrame:
+    return power.transformed(features, model.feature_columns, model.lambdas, model.origins)
+
+
 def _centroid_table(spark: SparkSession, clustering: kmeans.Clustering) -> DataFrame:
     rows = [
         (cluster, component, coordinate, int(clustering.sizes[cluster]))

@@ -73,7 +73,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 
 def from_registry_row(entry: Row) -> SegmentationModel:
     _require_kind(entry.kind)
-    return SegmentationModel(**{name: entry[name] for name in PARAMETERS})
+    return SegmentationModel(**{name: entry[name] for name in PARAMETERS if name in entry})
 
 
 def parameter_rows(model: SegmentationModel) -> Iterator[tuple]:

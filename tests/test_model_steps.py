@@ -43,7 +43,7 @@ def test_lambdas_of_extreme_columns(spark):
     fits = power.fit_lambdas(frame, frame.columns)
 
     assert fits[1].power_lambda < -5000 and fits[2].power_lambda > 500
-    assert fits[-1] == (1.0, None, 1.0)
+    assert fits[-1] == (1.0, None, 0.0)
     for x, fit in zip(matrix.T[:-1], fits):
         assert fit.power_lambda == pytest.approx(brute_force.best_lambda(x), rel=1e-6, abs=1e-7)
         assert fit.log_likelihood == pytest.approx(brute_force.log_likelihood(x, fit.power_lambda))
@@ -51,14 +51,25 @@ def test_lambdas_of_extreme_columns(spark):
     assert [fit.power_lambda for fit in doubled] == pytest.approx([f.power_lambda for f in fits])
 
 
-def test_a_nearly_constant_feature_gets_a_lambda_that_keeps_its_values_apart(spark):
-    usual, rare = np.array([1.0, 1.0, -1.0, -1.0]), np.array([0.5, 2.0, -0.5, -2.0])
+def test_a_nearly_constant_feature_keeps_its_values_apart_under_its_true_lambda(spark):
+    usual, rare = np.array([1.0, 1, 1, -1, -1, -1]), np.array([0.5, 2, -0.5, -0.5, -2, 0.5])
     frame = frame_of(spark, np.vstack([rare, *[usual] * 1999]))
-    fits = power.fit_lambdas(frame, frame.columns)
-    assert all(abs(fit.power_lambda) > 1000 for fit in fits)
-
-    values = power.transformed(frame, frame.columns, [fit.usable_lambda for fit in fits])
-    assert np.abs(pca.moments(values).correlation) == pytest.approx(np.ones((4, 4)), abs=0.01)
+    lambdas, _, origins = zip(*power.fit_lambdas(frame, frame.columns))
+    assert min(map(abs, lambdas)) > 1000
+
+    values = power.transformed(frame, frame.columns, lambdas, origins)
+    side = np.sign(rare - usual)
+    assert pca.moments(values).correlation == pytest.approx(np.outer(side, side))
+
+
+@pytest.mark.parametrize("origin", [-3, 0.5])
+def test_an_origin_leaves_z_scores_as_they_are(spark, origin):
+    x, lambdas = np.array([-40, -1, -1e-3, 0, 1e-3, 1, 7, 90]), [-4, 0, 1e-9, 0.7, 2, 5]
+    frame = frame_of(spark, np.column_stack([x] * 6))
+    shifted = np.array(power.transformed(frame, frame.columns, lambdas, [origin] * 6).collect())
+    plain = brute_force.transform(np.column_stack([x] * 6), lambdas)
+    found, expected = ((y - y.mean(axis=0)) / y.std(axis=0) for y in (shifted, plain))
+    assert found == pytest.approx(expected)
 
 
 def test_a_feature_that_is_not_finite_is_refused(spark):

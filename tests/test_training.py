@@ -10,6 +10,7 @@ from playstrata import Inputs, UnusableModelError, load_model, save_model
 from playstrata.cli import build_parser, jobs, main
 from playstrata.definitions import definition
 from playstrata.ml import PlayerSegmentation
+from playstrata.operators.scoring import with_z_scores
 from playstrata.operators.training import TrainingSettings, fit_log
 from playstrata.personas import DEFAULT_CATALOGUE
 from playstrata.plans import scoring, training
@@ -89,6 +90,24 @@ def test_train_segmentation(spark, truth, tmp_path):
     assert rescored.persona_id.tolist() == players.persona_id.tolist()
 
 
+def test_a_log_of_nearly_only_single_plays_keeps_the_likeliest_lambdas(spark, tmp_path):
+    plays = [(u, 2 if u % 100 < 3 else 1) for u in range(2000)]
+    rows = [(u, f"T{(u + n) % 3}", "play", 1.0 + u % 41) for u, count in plays for n in range(count)]
+    fit = fit_log(make_log(spark, rows))
+
+    matrix = by_user(fit.features).drop(columns="user_id").to_numpy(float)
+    varies = matrix.std(axis=0) > 0
+    # For a column of two values, the share p being the higher, the likelihood peaks here.
+    expected = -1 / (0.03 * np.log(3 / 2))
+    assert fit.model.lambdas[3] == pytest.approx(expected, rel=1e-5) and expected < -80
+    z_scores = by_user(with_z_scores(fit.features, fit.model))[fit.model.z_columns].to_numpy()
+    assert z_scores.mean(axis=0) == pytest.approx(0, abs=1e-9)
+    assert z_scores.var(axis=0) == pytest.approx(varies.astype(float))
+
+    save_model(spark, fit.model, tmp_path)
+    assert load_model(spark, tmp_path) == fit.model
+
+
 def test_reports_can_start_from_scored_players_without_a_model(spark, awkward_data, tmp_path):
     scoring.score_log(spark, awkward_data, tmp_path)
     inputs = Inputs(awkward_data, players=tmp_path / "players", model=tmp_path / "absent")
