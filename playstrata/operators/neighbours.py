@@ -3,7 +3,8 @@
 Candidates are divided into cells around pivots drawn from themselves, and cells are divided again
 until they hold a few hundred points. A seed follows its nearest pivots down and is compared only
 with the candidates in the cells it reaches. Dense regions get more pivots, so cells stay small
-under any distribution, and the work grows as ``n log n``.
+under any distribution. The more cells there are, the more of them a seed probes, and the work grows
+as ``n log n``.
 """
 
 import math
@@ -20,10 +21,10 @@ from playstrata.operators.ranking import top_rows_per_group
 from playstrata.sources.workspace import materialize
 
 NEIGHBOURS = 5
-PROBED_CELLS = 24
+PROBES_PER_DOUBLING = 5.0
 
 CELL_SIZE = 256
-MIN_FANOUT = 32
+MIN_CELLS = 32
 MAX_FANOUT = 4096
 PROBES_PER_GROUP = 8192
 
@@ -33,13 +34,13 @@ def nearest_neighbours(
     candidates: DataFrame,
     columns: Sequence[str],
     k: int = NEIGHBOURS,
-    probed_cells: int = PROBED_CELLS,
+    probes_per_doubling: float = PROBES_PER_DOUBLING,
 ) -> DataFrame:
     """For each seed, ``k`` candidates near it in ``columns``, nearest first, ties to the lower id.
 
-    Both inputs have ``user_id``, and candidates also ``persona_id``. Distances are exact; raising
-    ``probed_cells`` makes it less likely that a nearer candidate is missed. With fewer than
-    ``CELL_SIZE * MIN_FANOUT`` distinct candidate points, none is.
+    Both inputs have ``user_id``, and candidates also ``persona_id``. Distances are exact. A seed
+    probes ``probes_per_doubling`` times the binary logarithm of the number of cells, and raising
+    that makes it less likely that a nearer candidate is missed.
     """
     point, everywhere = F.array(*columns).alias("point"), F.lit(0).cast("bigint").alias("cell")
     # Of candidates with equal points, only the k lowest ids can ever be anybody's neighbours.
@@ -51,7 +52,10 @@ def nearest_neighbours(
     )
     visits = seeds.select(F.col("user_id").alias("seed"), point, everywhere)
 
-    rates = _pivot_rates(sites.count())
+    n_sites = max(sites.count(), 1)
+    n_cells = max(n_sites / CELL_SIZE, MIN_CELLS)
+    probed_cells = max(math.ceil(probes_per_doubling * math.log2(n_cells)), k)
+    rates = _pivot_rates(n_sites, n_cells)
     for rate in rates:
         # Upper cells are far larger, so fewer of them cover a seed's surroundings.
         width = probed_cells if rate == rates[-1] else math.ceil(probed_cells / 2)
@@ -71,11 +75,8 @@ def nearest_neighbours(
     )
 
 
-def _pivot_rates(n_sites: int) -> list[float]:
+def _pivot_rates(n_sites: int, n_cells: float) -> list[float]:
     """For each level of cells, the share of the sites that serve as pivots."""
-    n_cells = n_sites / CELL_SIZE
-    if n_cells < MIN_FANOUT:
-        return []
     levels = math.ceil(math.log(n_cells, MAX_FANOUT))
     return [n_cells ** (level / levels) / n_sites for level in range(1, levels + 1)]
 

@@ -31,9 +31,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
+def all_scales() -> Path:
+    """The folder that holds realistic tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests on realistic tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(all_scales) -> str:
     """A folder with realistic tables: about 700 players."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(all_scales / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from playstrata.operators import neighbours, titles
 from playstrata.operators.audiences import with_control_group
 from playstrata.personas import DEFAULT_CATALOGUE
 from playstrata.plans import audiences
+from playstrata.plans.context import Context
 from playstrata.plans.titles import titles_played_together
 from playstrata.sources.workspace import small_table
 from tests.helpers import assert_same_table, by_user, run_sql
@@ -56,6 +57,23 @@ def test_lookalikes_among_few_players_are_exact(spark, truth):
     assert rows == expected
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_lookalikes_are_as_near_as_promised_at_any_size(spark, all_scales, scale):
+    job = Context(spark, str(all_scales / scale))
+    players = by_user(job.stored_points).set_index("user_id")
+    found = audiences.lookalike_players(spark, job.inputs).toArrow().to_pandas()
+    distances = found.pivot(index="user_id", columns="rank", values="distance")
+    assert distances.index.tolist() == players.index[players.persona_id == 0].tolist()
+
+    points = players[job.model.point_columns]
+    others = points[players.persona_id != 0].to_numpy()
+    close = [
+        row <= 1.1 * np.sort(np.linalg.norm(others - points.loc[seed].to_numpy(), axis=1))[:5]
+        for seed, row in distances.head(200).iterrows()
+    ]
+    assert np.mean(close) >= 0.9
+
+
 @pytest.mark.parametrize("levels", [1, 2])
 def test_lookalikes_among_many_players_are_nearly_exact(spark, as_if_large, monkeypatch, levels):
     monkeypatch.setattr(neighbours, "CELL_SIZE", 20)
