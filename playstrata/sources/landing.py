@@ -3,13 +3,16 @@
 A watermark would drop late rows, and deduplicating without one would keep every id in the state
 store for ever. Instead, the landed table itself remembers the ids. Copies of a row share their
 date, so a batch is checked only against the ids in the date folders it touches.
+
+A sender's clock can name any year, also one that Python's dates cannot hold. Dates are therefore
+handled as the text that Spark makes of them.
 """
 
 from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.operators.joins import narrow
@@ -25,7 +28,11 @@ class Landed(NamedTuple):
     """The rows that a batch delivered for the first time, and the dates that it touched."""
 
     rows: DataFrame
-    days: list[date]
+    days: list[str]
+
+    def touched(self, day: str) -> Column:
+        """Whether the date in column ``day`` is one of the batch's."""
+        return F.col(day).isin([F.lit(text).cast("date") for text in self.days])
 
 
 class LandingTable:
@@ -51,15 +58,15 @@ class LandingTable:
         self.day = day
         self.prepare = prepare
 
-    def days(self) -> list[date]:
-        """The dates that have rows, oldest first."""
+    def days(self) -> list[str]:
+        """The dates that have rows. Those with a four-digit year are in order."""
         prefix = f"{self.day}="
         names = files.list_names(self.spark, self.path)
-        return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The landed rows, of all dates or only of ``days``."""
-        return self._stored(self.days() if days is None else days).drop("batch")
+        return self._stored(self.days() if days is None else map(str, days)).drop("batch")
 
     def insert(self, deliveries: DataFrame, batch: int) -> Landed:
         """Prepare and append the rows whose key is new, marked with the number of their ``batch``.
@@ -68,7 +75,8 @@ class LandingTable:
         of the batch, including those that the failed attempt had landed.
         """
         with cached(deliveries.distinct()) as distinct:
-            days = sorted(day for (day,) in distinct.select(self.day).distinct().collect())
+            counts = dict(distinct.groupBy(F.col(self.day).cast("string")).count().collect())
+            days = sorted(counts)
             attempted = self._note_attempt(batch, days)
             known = narrow(self._stored(days), distinct, [self.key])
             fresh = self.prepare(distinct.join(known, self.key, "left_anti"))
@@ -78,7 +86,7 @@ class LandingTable:
         rows = self._stored(attempted).where(F.col("batch") == batch)
         return Landed(rows.drop("batch"), attempted)
 
-    def _note_attempt(self, batch: int, days: list[date]) -> list[date]:
+    def _note_attempt(self, batch: int, days: list[str]) -> list[str]:
         """Record the span of dates that a batch is about to write to; return all it ever tried.
 
         A failed attempt may have landed other rows under the same number, on other dates.
@@ -87,13 +95,13 @@ class LandingTable:
         spans = files.list_names(self.spark, notes)
         tried = set(days)
         for span in spans:
-            first, last = map(date.fromisoformat, span.split("_"))
+            first, last = span.split("_")
             tried.update(day for day in self.days() if first <= day <= last)
         if days and (span := f"{days[0]}_{days[-1]}") not in spans:
             files.create_marker(self.spark, files.child(notes, span))
         return sorted(tried)
 
-    def _stored(self, days: Iterable[date]) -> DataFrame:
+    def _stored(self, days: Iterable[str]) -> DataFrame:
         present = sorted(set(days) & set(self.days()))
         folders = [files.child(self.path, f"{self.day}={day}") for day in present]
         return read_parquet(self.spark, folders, f"{self.ddl}, batch bigint", basePath=self.path)

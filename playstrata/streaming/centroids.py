@@ -89,7 +89,7 @@ class _CentroidTracker:
             return
         # A week is always worked out from all its points, so it may arrive in any number of parts.
         state = self.state_before(week_start(oldest))
-        for week, days in groupby(self.points.days(), week_start):
+        for week, days in groupby(map(date.fromisoformat, self.points.days()), week_start):
             if week >= week_start(oldest):
                 state = self._absorb(state, self.points.read(days))
                 self._save(week, state)

@@ -58,9 +58,9 @@ def stream_daily_top_games(
     ranking = KeyedTable(spark, child(output, "ranking"), RANKING_SCHEMA, ["log_date", "rank"])
 
     def rank_batch(deliveries: DataFrame, batch: int) -> None:
-        fresh, days = seen.insert(deliveries, batch)
-        touched = F.col("log_date").isin(days)
-        added = fresh.groupBy(*totals.keys).agg(
+        landed = seen.insert(deliveries, batch)
+        touched = landed.touched("log_date")
+        added = landed.rows.groupBy(*totals.keys).agg(
             F.sum("hours").alias("total_hours"), F.count("*").alias("plays")
         )
         totals.add(added, batch, within=touched)

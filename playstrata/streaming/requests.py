@@ -127,7 +127,7 @@ def stream_request_traffic(
             "request_date",
             F.hour(request_time()).alias("request_hour"),
             F.coalesce("persona_id", F.lit(NO_PERSONA)).alias("outcome"),
-            F.expr(f"received_at > sent_at + {LATE_AFTER}").alias("is_late"),
+            F.expr(f"sent_at < received_at - {LATE_AFTER}").alias("is_late"),
         )
 
     output = output_folder(spark, output, "stream_request_traffic")
@@ -136,11 +136,11 @@ def stream_request_traffic(
     traffic = KeyedTable(spark, child(output, "traffic"), TRAFFIC_SCHEMA, TRAFFIC_KEYS)
 
     def count_batch(deliveries: DataFrame, batch: int) -> None:
-        fresh, days = seen.insert(deliveries, batch)
-        counts = fresh.groupBy(*TRAFFIC_KEYS).agg(
+        landed = seen.insert(deliveries, batch)
+        counts = landed.rows.groupBy(*TRAFFIC_KEYS).agg(
             F.count("*").alias("requests"), F.count_if("is_late").alias("late_requests")
         )
-        traffic.add(counts, batch, within=F.col("request_date").isin(days))
+        traffic.add(counts, batch, within=landed.touched("request_date"))
 
     stream = tables.request_stream(pace.files_per_batch)
     dated = stream.withColumn("request_date", request_time().cast("date"))

@@ -50,7 +50,7 @@ def test_landing_completes_a_batch_that_was_written_in_part(spark, tmp_path):
     landed = table.insert(small_table(spark, [(1, monday), (2, monday), (3, tuesday)], ddl), 1)
 
     assert sorted(landed.rows.collect()) == [(2, monday), (3, tuesday)]
-    assert table.read().count() == 3 and table.days() == [monday, tuesday]
+    assert table.read().count() == 3 and table.days() == [str(monday), str(tuesday)]
     assert all(f"day={tuesday}" in path for path in table.read([tuesday]).inputFiles())
 
 

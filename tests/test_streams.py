@@ -125,6 +125,41 @@ def test_records_land_in_the_folder_of_their_own_date(spark, awkward_data, tmp_p
     assert spark.read.parquet(f"{tmp_path}/log").count() == landed.count()
 
 
+@pytest.mark.parametrize(
+    "name, day",
+    [
+        ("stream_append_feed", "log_date"),
+        ("stream_daily_top_games", "log_date"),
+        ("stream_request_traffic", "request_date"),
+    ],
+)
+def test_any_timestamp_lands_under_its_own_date(spark, awkward_data, tmp_path, monkeypatch, name, day):
+    # Made-up broken clocks, in microseconds. The first read milliseconds as seconds.
+    clocks = {
+        1_772_496_000_000 * 10**6: "+58138-03-01",
+        2**63 - 1: "+294247-01-10",
+        -(10**17): "-1199-02-15",
+        0: "1970-01-01",
+    }
+    inbox = Inbox(tmp_path, awkward_data, SOURCES[name])
+    rows = [
+        (i, 1, "Alpha", "play", "2", clock, edge_data.START)
+        if day == "log_date"
+        else (i, 1, clock, edge_data.START, edge_data.body())
+        for i, clock in enumerate(clocks)
+    ]
+    inbox.deliver(rows)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
+        crash_after_batch(patch)
+        jobs()[name](spark, inbox.inputs, inbox.output)
+    inbox.deliver(rows)
+
+    result = jobs()[name](spark, inbox.inputs, inbox.output)
+    times = next((count for count in ("plays", "requests") if count in result.columns), "1")
+    found = result.selectExpr(f"string({day})", times).collect()
+    assert sorted(found) == sorted((text, 1) for text in clocks.values())
+
+
 def adapted_centroids(truth) -> np.ndarray:
     """Rows of cluster, component, coordinate and weight after all weeks."""
     model, arrivals = truth.model, []
