@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # A cast alone would also accept "NaN", "Infinity", "2d", "1f" and hexadecimal floats.
 NUMERAL = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
+# A numeral's sign, integer digits from the first that is not 0, fraction digits and exponent.
+NUMERAL_PARTS = r"\A *([+-]?)0*+([0-9]*+)\.?([0-9]*+)[eE]?([+-]?[0-9]*+)"
+BIGINT_DIGITS = 19
+
 
 def numeral(text: Column) -> Column:
     """The value of a finite decimal numeral in ASCII digits, or null for any other text."""
@@ -16,15 +20,19 @@ def numeral(text: Column) -> Column:
 
 
 def whole_number(text: Column, value: Column) -> Column:
-    """A numeral as a bigint if it is whole, at least 0 and fits 64 bits; otherwise null.
+    """A numeral as a bigint if it is whole and fits 64 bits; otherwise null.
 
-    ``value`` is ``numeral(text)``. From 2**52 on, a double has no room for a fraction and soon
-    none for odd numbers, so there the digits are read again as a decimal.
+    ``value`` is ``numeral(text)``. The digits decide, since a double would round a fraction away.
     """
-    exact = text.try_cast("decimal(38,19)")
-    return F.when(
-        (value >= 0) & (value < 2.0**52), F.when(value == F.rint(value), value.try_cast("bigint"))
-    ).when(value.between(0, 2.0**63), F.when(exact % 1 == 0, exact.try_cast("bigint")))
+    sign, integer, fraction, exponent = (F.regexp_extract(text, NUMERAL_PARTS, n) for n in (1, 2, 3, 4))
+    zero, written = F.lit("0"), F.concat(integer, fraction)
+    digits = F.trim(written, zero)
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    zeros = shift + F.length(integer) - F.length(F.rtrim(written, zero))
+    plain = F.when(digits == "", zero).when(
+        zeros.between(0, BIGINT_DIGITS), F.concat(sign, digits, F.repeat(zero, zeros.try_cast("int")))
+    )
+    return F.when(value.isNotNull(), F.coalesce(text.try_cast("bigint"), plain.try_cast("bigint")))
 
 
 def round_half_even(number: Column, decimals: int) -> Column:

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from playstrata import Inputs
+from playstrata.functions import strict_json
 from playstrata.operators import profiles
 from playstrata.operators.requests import label_requests, validate_requests
 from playstrata.plans.scoring import score_profiles, validate_profiles
@@ -60,6 +61,39 @@ def test_hostile_bodies_get_a_verdict_and_fail_no_task(spark):
     assert [row.errors for row in checked.select("errors").collect()] == list(verdicts.values())
 
 
+def test_counts_are_judged_by_their_digits_and_no_body_is_too_large(spark):
+    # Made-up bodies beyond what a double or Spark's parser can hold.
+    def with_member(name: str, text: str) -> str:
+        return f'{edge_data.body()[:-1]}, "{name}": {text}}}'
+
+    deep = "[" * 20_000 + "]" * 20_000
+    counts = {
+        **dict.fromkeys(["3.00000000000000001", "4503599627370497.5", "1e-400", "9.3e18"]),
+        "9007199254740993.0": 2**53 + 1,
+        "0.9223372036854775807e19": 2**63 - 1,
+        "1200e-2": 12,
+        "0.05E+3": 50,
+        "-0.0e99999999999": 0,
+    }
+    verdicts = {
+        with_member("games_purchased", quote + text + quote): (
+            ("games_purchased", None) if count is None else ("", count)
+        )
+        for text, count in counts.items()
+        for quote in ("", '"')
+    } | {
+        with_member("note", deep): ("", 4),
+        with_member("note", "9" * 1100): ("", 4),
+        with_member("note", deep.replace("[]", "[,]")): ("body", None),
+        with_member("max_play_hours", deep): ("max_play_hours", None),
+        with_member(TITLE_HOURS, f'{{"a": {deep}}}'): (TITLE_HOURS, None),
+        edge_data.body({"t" * 60_000: 2.5}): ("", 4),
+    }
+    checked = validate_requests(small_table(spark, zip(verdicts), "body string")).collect()
+    assert [(row.errors, row.games_purchased) for row in checked] == list(verdicts.values())
+    assert checked[-1][TITLE_HOURS] == [("t" * 60_000, 2.5)]
+
+
 def test_a_profile_gets_the_persona_of_the_player_it_describes(spark, awkward):
     titles = awkward.model.top_games
     rows = [
@@ -94,8 +128,20 @@ def test_validated_profiles_can_be_scored_in_bulk(spark, awkward, tmp_path):
     )
 
 
-def test_scoring_requests_needs_no_shuffle_no_python_and_one_parse(spark, awkward):
+def test_scoring_requests_needs_no_shuffle_and_one_parse(spark, awkward):
     labelled = label_requests(Tables(spark, awkward.folder).requests, awkward.model)
     plan = physical_plan(labelled.where("is_valid"))
-    assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+    assert "Exchange" not in plan and plan.count("Python") == plan.count("read_exactly") == 1
     assert plan.count("from_json(StructField(parts") == 1
+
+
+def test_no_ordinary_body_is_sent_to_python(spark, awkward, monkeypatch):
+    read_members = strict_json.read_members
+
+    def read_nothing(bodies, *names):
+        if bodies.null_count < len(bodies):
+            raise AssertionError(bodies.drop_null())
+        return read_members(bodies, *names)
+
+    monkeypatch.setattr(strict_json, "read_members", read_nothing)
+    assert validate_requests(Tables(spark, awkward.folder).requests).collect()
