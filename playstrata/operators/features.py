@@ -6,12 +6,13 @@ by user, so a very busy account never fills a task and the join needs no further
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.titles import title_position
-from playstrata.operators.log import has_title, has_user, is_play, purchased_titles
+from playstrata.operators.log import has_title, has_user, is_play, is_purchase, purchased_titles
 from playstrata.operators.ranking import top_rows
 from playstrata.schema import title_columns
 
@@ -78,6 +79,40 @@ def merge_rules(n_titles: int) -> dict[str, str]:
     return {"max_play_hours": "max(max_play_hours)"} | {name: f"sum({name})" for name in added}
 
 
+def record_totals(records: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """What each feed record, in a table or a stream, adds to its user's totals.
+
+    A play carries its ``record_id`` and a purchase its ``game_name``: each counts once per user.
+    """
+    hours = F.when(is_play(), F.col("hours"))
+    counting = records.where(has_user() & (is_play() | is_purchase() & has_title()))
+    return counting.withColumn("position", title_position(titles)).select(
+        "user_id",
+        F.when(is_play(), F.col("record_id")).alias("record_id"),
+        F.when(is_purchase(), F.col("game_name")).alias("game_name"),
+        hours.alias("total_play_hours"),
+        hours.alias("max_play_hours"),
+        is_play().cast("bigint").alias("unique_games_played"),
+        is_purchase().cast("bigint").alias("games_purchased"),
+        *[
+            F.when(F.col("position") == position, hours).alias(column)
+            for position, column in enumerate(title_columns(len(titles)), start=1)
+        ],
+    )
+
+
+def stack_totals(*parts: DataFrame) -> DataFrame:
+    """All rows of several tables of totals, with null for the totals that one of them lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def merged_rows(totals: DataFrame, n_titles: int, carried: Sequence[str] = ()) -> DataFrame:
+    """Each user's feature row from all their ``totals``, and the one value of ``carried`` columns."""
+    rules = merge_rules(n_titles) | {name: f"max({name})" for name in carried}
+    merged = totals.groupBy("user_id").agg(*[F.expr(rule).alias(n) for n, rule in rules.items()])
+    return feature_rows(merged, n_titles, ["user_id", *carried])
+
+
 def feature_rows(totals: DataFrame, n_titles: int, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """``keys`` and the feature columns, from play and purchase totals that may be null."""
     plays, purchased = "coalesce(unique_games_played, 0L)", "coalesce(games_purchased, 0L)"

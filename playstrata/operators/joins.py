@@ -11,8 +11,10 @@ from playstrata.sources.workspace import materialize
 # A key is hot when it would fill more than this part of an average shuffle partition.
 HOT_SHARE_OF_PARTITION = 0.25
 
-# A Bloom filter of this many 64-bit words lets about 5% of other keys through at ten million keys.
-FILTER_WORDS = 1 << 20
+# A Bloom filter has a 64-bit word per four keys, which lets about 1% of other keys through. At its
+# largest, it lets about 10% through with a hundred million keys.
+KEYS_PER_WORD = 4
+FILTER_WORDS = 1 << 23
 
 
 def attach(
@@ -33,14 +35,19 @@ def attach(
     return _salted_join(rows, lookup, key, row_count, total_rows or 0, how)
 
 
-def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
+) -> DataFrame:
     """All rows of ``stored`` whose ``keys`` occur in ``batch``, and a few others.
 
-    ``stored`` is scanned but not shuffled: what is broadcast is a Bloom filter of at most
-    ``FILTER_WORDS`` rows, however large the batch. The keys must have the same types in both.
+    ``stored`` is scanned but not shuffled: what is broadcast is a Bloom filter sized for the batch,
+    of at most ``FILTER_WORDS`` rows. The batch is counted unless ``batch_rows`` says about how
+    large it is. The keys must have the same types in both.
     """
+    batch_rows = batch.count() if batch_rows is None else batch_rows
+    words = min(batch_rows // KEYS_PER_WORD + 1, FILTER_WORDS)
     digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    word = F.expr(f"pmod({digest}, {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (40, 46, 52)))
     sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)

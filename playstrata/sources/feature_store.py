@@ -4,11 +4,15 @@ Beside the features it keeps the titles each user has purchased, so that a repea
 not counted, and the merged records, so that a repeated delivery is not. Users who have only
 purchased are stored too, and show from their first play on. A merge writes only the users it
 changes, and publishes their features and purchases together.
+
+Both are sorted by user and stored in short Parquet pages, so a small batch reads only the pages of
+its own users. A large batch touches most pages anyway; it scans them, and shuffles only the rows
+that pass a Bloom filter of its keys.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.operators import features
@@ -18,12 +22,17 @@ from playstrata.schema import COUNT_MEASURES, RECORD_SCHEMA, feature_columns
 from playstrata.sources.files import child
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.versions import VersionedFolder, newest_per_key, with_version
-from playstrata.sources.workspace import small_table, write_table
+from playstrata.sources.workspace import small_table
 
 PURCHASE_KEYS = ["user_id", "game_name"]
 PURCHASE_SCHEMA = "user_id bigint, game_name string"
 TITLE_SCHEMA = "rank int, game_name string"
 
+SHORT_PAGES = {"parquet.page.row.count.limit": "100"}
+
+# Up to this many users of a batch are named to the Parquet reader.
+MAX_SOUGHT_USERS = 512
+
 
 class FeatureStore:
     """The features of all players for a fixed list of titles."""
@@ -49,69 +58,83 @@ class FeatureStore:
         """Fill a new store from a typed log, as version 0."""
         if self._state.versions():
             raise FileExistsError(f"there already is a feature store at {self._state.path}")
-        with self._layout.commit(self._layout.next_number(), is_full=True) as path:
+        with self._layout.commit(self._layout.next_number()) as path:
             layout = small_table(self.spark, enumerate(self.titles, 1), TITLE_SCHEMA)
             layout.coalesce(1).write.parquet(path)
-        with self._state.commit(0, is_full=True) as path:
-            owned = write_table(with_version(purchased_titles(log), 0), child(path, "purchases"))
+        with self._state.commit(0) as path:
+            owned = _write_by_user(with_version(purchased_titles(log), 0), child(path, "purchases"))
             plays = features.play_totals(log, self.titles)
             totals = plays.join(features.purchase_totals(owned), "user_id", "full")
             rows = features.feature_rows(totals, len(self.titles))
-            with_version(rows, 0).write.parquet(child(path, "features"))
+            _write_by_user(with_version(rows, 0), child(path, "features"))
 
-    def merge(self, deliveries: DataFrame, version: int | None = None) -> None:
-        """Take in a batch of feed rows, completely or not at all.
+    def merge(self, deliveries: DataFrame) -> None:
+        """``merge_records`` for rows as the feed delivers them."""
+        self.merge_records(typed_feed(deliveries))
 
-        Records that were merged before are ignored, and so is a ``version`` that is already stored.
-        """
-        upcoming = self._state.next_number()
-        if not upcoming:
+    def merge_records(self, records: DataFrame) -> None:
+        """Take in typed records, completely or not at all. Those merged before are ignored."""
+        version = self._state.next_number()
+        if not version:
             raise RuntimeError("the feature store must be created before records are merged")
-        version = upcoming if version is None else version
-        if version < upcoming:
+        fresh = self._records.insert(records, version).rows
+        size = fresh.count()
+        if not size:
             return
-
-        fresh = self._records.insert(typed_feed(deliveries), version).rows
-        if fresh.isEmpty():
-            return
-        owned = self._state.read(PURCHASE_SCHEMA, "purchases")
-        bought = purchased_titles(fresh)
-        repeated = narrow(owned, fresh.where(is_purchase()), PURCHASE_KEYS)
-        added = with_version(bought.join(repeated, PURCHASE_KEYS, "left_anti"), version)
-
-        compact = self._state.needs_full_version()
-        with self._state.commit(version, is_full=compact) as path:
-            purchases = owned.unionByName(added) if compact else added
-            written = write_table(purchases, child(path, "purchases"))
-            rows = self._updated_rows(fresh, written.where(F.col("version") == version))
+        sought = _of_these_users(fresh)
+        owned = self._state.read(PURCHASE_SCHEMA, "purchases").where(sought)
+        repeated = narrow(owned, fresh.where(is_purchase()), PURCHASE_KEYS, size)
+        added = purchased_titles(fresh).join(repeated, PURCHASE_KEYS, "left_anti")
+        stored = self._state.read(self._feature_schema, "features").where(sought)
+        known = newest_per_key(narrow(stored, fresh, ["user_id"], size), ["user_id"])
+
+        kind, absorbed = self._state.next_write()
+        with self._state.commit(version, kind) as path:
+            older = self._state.read(PURCHASE_SCHEMA, "purchases", versions=absorbed)
+            purchases = older.unionByName(with_version(added, version))
+            written = _write_by_user(purchases, child(path, "purchases"))
+            rows = self._updated_rows(known, fresh, written.where(F.col("version") == version))
             rows = with_version(rows, version)
-            if compact:
-                rows = newest_per_key(self._stored_rows().unionByName(rows), ["user_id"])
-            rows.write.parquet(child(path, "features"))
+            if absorbed:
+                older = self._state.read(self._feature_schema, "features", versions=absorbed)
+                rows = newest_per_key(older.unionByName(rows), ["user_id"])
+            _write_by_user(rows, child(path, "features"))
 
     def read(self) -> DataFrame:
         """The current features of every player."""
-        current = newest_per_key(self._stored_rows(), ["user_id"])
+        current = newest_per_key(self._state.read(self._feature_schema, "features"), ["user_id"])
         return current.where(features.has_played()).drop("version")
 
-    def changed_in(self, version: int) -> DataFrame:
-        """The features of the players whom the latest version, given by its number, wrote."""
-        changed = self._stored_rows().where(F.col("version") == version)
-        return changed.where(features.has_played()).drop("version")
+    def opening_streams(self) -> tuple[DataFrame, DataFrame]:
+        """The features and the purchases of version 0, as streams that deliver them once."""
+        path = self._state.versions()[0].path
+        return (
+            self.spark.readStream.schema(self._feature_schema).parquet(child(path, "features")),
+            self.spark.readStream.schema(PURCHASE_SCHEMA).parquet(child(path, "purchases")),
+        )
 
-    def _stored_rows(self) -> DataFrame:
+    @property
+    def _feature_schema(self) -> str:
         columns = [
             f"{name} {'bigint' if name in COUNT_MEASURES else 'double'}"
             for name in feature_columns(len(self.titles))
         ]
-        return self._state.read(", ".join(["user_id bigint", *columns]), "features")
+        return ", ".join(["user_id bigint", *columns])
 
-    def _updated_rows(self, fresh: DataFrame, added_purchases: DataFrame) -> DataFrame:
-        parts = (
-            newest_per_key(narrow(self._stored_rows(), fresh, ["user_id"]), ["user_id"])
-            .unionByName(features.play_totals(fresh, self.titles), allowMissingColumns=True)
-            .unionByName(features.purchase_totals(added_purchases), allowMissingColumns=True)
-        )
-        rules = features.merge_rules(len(self.titles))
-        totals = parts.groupBy("user_id").agg(*[F.expr(r).alias(name) for name, r in rules.items()])
-        return features.feature_rows(totals, len(self.titles))
+    def _updated_rows(self, known: DataFrame, fresh: DataFrame, added: DataFrame) -> DataFrame:
+        parts = known, features.play_totals(fresh, self.titles), features.purchase_totals(added)
+        return features.merged_rows(features.stack_totals(*parts), len(self.titles))
+
+
+def _of_these_users(records: DataFrame) -> Column:
+    """A condition that all users of the records meet, and that Parquet can skip pages by."""
+    users = records.select("user_id").dropna().distinct().take(MAX_SOUGHT_USERS + 1)
+    if len(users) > MAX_SOUGHT_USERS:
+        return F.lit(True)
+    # Of an IN list, the reader would use only the least and the greatest value.
+    return F.expr(" OR ".join(["false", *(f"user_id = {user}L" for (user,) in users)]))
+
+
+def _write_by_user(rows: DataFrame, path: str) -> DataFrame:
+    rows.orderBy("user_id").write.options(**SHORT_PAGES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

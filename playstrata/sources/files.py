@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    store, location = _resolve(spark, folder)
+    return store.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     store, location = _resolve(spark, path)

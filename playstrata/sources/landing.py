@@ -78,7 +78,7 @@ class LandingTable:
             counts = dict(distinct.groupBy(F.col(self.day).cast("string")).count().collect())
             days = sorted(counts)
             attempted = self._note_attempt(batch, days)
-            known = narrow(self._stored(days), distinct, [self.key])
+            known = narrow(self._stored(days), distinct, [self.key], sum(counts.values()))
             fresh = self.prepare(distinct.join(known, self.key, "left_anti"))
             marked = fresh.withColumn("batch", F.lit(batch).cast("bigint"))
             writer = marked.hint("rebalance", self.day).write.options(**COMMIT_PER_TASK)

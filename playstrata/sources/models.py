@@ -43,7 +43,7 @@ def save_model(spark: SparkSession, model: SegmentationModel, path: str) -> None
     """
     folder = VersionedFolder(spark, path)
     table = small_table(spark, [(KIND, *row) for row in parameter_rows(model)], STORED_SCHEMA)
-    with folder.commit(folder.next_number(), is_full=True) as version:
+    with folder.commit(folder.next_number()) as version:
         table.coalesce(1).write.partitionBy("parameter").parquet(version)
 
 

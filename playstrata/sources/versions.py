@@ -20,18 +20,31 @@ from playstrata.sources.workspace import read_parquet
 
 COMMITS = "_commits"
 
-# Readers merge at most this many versions: after that, a writer stores the whole table again.
+# A version holds the whole table, all changes since the last such version, or the latest changes.
+FULL, MERGED, CHANGES = "full", "merged", "changes"
+
+# Readers merge at most this many versions: after that, a writer merges the changes into one.
 MAX_LIVE_VERSIONS = 16
 
+# The whole table is written again only when the changes have grown to this share of its bytes.
+REWRITE_SHARE = 0.5
+
 
 class Version(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     path: str
 
 
+class Write(NamedTuple):
+    """The kind of the next version, and the versions whose rows it has to carry over."""
+
+    kind: str
+    absorbs: list[Version]
+
+
 class VersionedFolder:
-    """A folder of versions, each either the full content or the changes since the one before."""
+    """A folder of versions, each either the full content or changes to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,31 +55,37 @@ class VersionedFolder:
         found = []
         for name in files.list_names(self.spark, files.child(self.path, COMMITS)):
             number, kind, _ = name.split("-")
-            found.append(Version(int(number), kind == "full", files.child(self.path, name)))
+            found.append(Version(int(number), kind, files.child(self.path, name)))
         return found
 
     def live_versions(self) -> list[Version]:
         """The last full version and the changes after it. Older ones are no longer read."""
-        versions = self.versions()
-        start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        live = []
+        for version in self.versions():
+            live = {FULL: [], MERGED: live[:1], CHANGES: live}[version.kind] + [version]
+        return live
 
     def next_number(self) -> int:
         versions = self.versions()
         return versions[-1].number + 1 if versions else 0
 
-    def needs_full_version(self) -> bool:
-        return len(self.live_versions()) >= MAX_LIVE_VERSIONS
-
-    def read(self, ddl: str, *part: str) -> DataFrame:
-        """The rows, with their ``version``, of all live versions or of a subfolder of each."""
-        paths = [files.child(version.path, *part) for version in self.live_versions()]
+    def next_write(self) -> Write:
+        live = self.live_versions()
+        if len(live) < MAX_LIVE_VERSIONS:
+            return Write(CHANGES if live else FULL, [])
+        base, *changes = (files.size(self.spark, version.path) for version in live)
+        return Write(FULL, live) if sum(changes) >= REWRITE_SHARE * base else Write(MERGED, live[1:])
+
+    def read(self, ddl: str, *part: str, versions: Sequence[Version] | None = None) -> DataFrame:
+        """The rows, with their ``version``, of the live or the given versions or of their subfolders."""
+        versions = self.live_versions() if versions is None else versions
+        paths = [files.child(version.path, *part) for version in versions]
         return read_parquet(self.spark, paths, f"{ddl}, version bigint")
 
     @contextmanager
-    def commit(self, number: int, is_full: bool) -> Iterator[str]:
+    def commit(self, number: int, kind: str = FULL) -> Iterator[str]:
         """Yield a new folder to write to, and publish it if the block succeeds."""
-        name = f"{number:012d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}"
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         yield files.child(self.path, name)
         files.create_marker(self.spark, files.child(self.path, COMMITS, name))
 
@@ -92,10 +111,11 @@ class KeyedTable:
         if version < upcoming:
             return
         rows = with_version(rows.to(StructType.fromDDL(self.ddl)), version)
-        compact = self.folder.needs_full_version()
-        if compact:
-            rows = newest_per_key(self.folder.read(self.ddl).unionByName(rows), self.keys)
-        with self.folder.commit(version, is_full=compact or upcoming == 0) as path:
+        kind, absorbed = self.folder.next_write()
+        if absorbed:
+            older = self.folder.read(self.ddl, versions=absorbed)
+            rows = newest_per_key(older.unionByName(rows), self.keys)
+        with self.folder.commit(version, kind) as path:
             rows.write.parquet(path)
 
     def add(self, amounts: DataFrame, version: int, within: Column) -> None:

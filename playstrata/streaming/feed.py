@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstrata.operators import scoring
+from playstrata.operators import features, scoring
 from playstrata.operators.features import DEFAULT_TOP_GAMES
 from playstrata.operators.log import has_title, is_play, typed_feed
 from playstrata.operators.ranking import top_rows_per_group
@@ -78,8 +78,10 @@ def stream_player_personas(
 ) -> DataFrame:
     """Keep ``personas``: every player's persona over the log and all records that have arrived.
 
-    The log is read on the first start only. After that, a batch relabels just the players it has
-    records of. ``first_persona_id`` is the label from the log alone, null for later players.
+    The log is read on the first start only, and its totals open the stream. Spark's keyed state
+    then holds each user's totals and what has counted toward them, so a batch looks up, relabels
+    and writes just the players it has records of. Records may be any time late, so none of that
+    state expires. ``first_persona_id`` is the label from the log alone, null for later players.
     """
     tables = Tables(spark, data)
     model = tables.model
@@ -89,18 +91,21 @@ def stream_player_personas(
 
     if not store.exists():
         store.create(tables.log)
-    if not personas.exists():
-        initial = scoring.label(store.changed_in(0), model)
-        personas.upsert(initial.withColumn("first_persona_id", F.col("persona_id")), 0)
-
-    def relabel_batch(deliveries: DataFrame, batch: int) -> None:
-        version = batch + 1
-        store.merge(deliveries, version)
-        changed = store.changed_in(version)
-        first_labels = personas.read(covering=changed).select("user_id", "first_persona_id")
-        relabelled = scoring.label(changed, model).join(first_labels, "user_id", "left")
-        personas.upsert(relabelled, version)
-
-    feed = tables.feed_stream(pace.files_per_batch)
-    pace.run(feed.writeStream.foreachBatch(relabel_batch), output)
+    opening, owned = store.opening_streams()
+    first_persona = F.when(features.has_played(), F.col("persona_id"))
+    opening = scoring.label(opening, model).withColumn("first_persona_id", first_persona)
+    records = typed_feed(tables.feed_stream(pace.files_per_batch))
+    totals = features.stack_totals(
+        opening.drop("games_purchased"),
+        owned.withColumn("games_purchased", F.lit(1)),
+        features.record_totals(records, model.top_games),
+    ).dropDuplicates(["user_id", "record_id", "game_name"])
+    rows = features.merged_rows(totals, len(model.top_games), carried=["first_persona_id"])
+    labelled = scoring.label(rows.where(features.has_played()), model)
+
+    def store_batch(changed: DataFrame, _: int) -> None:
+        # A replayed batch is written again, not skipped: only consuming it updates Spark's state.
+        personas.upsert(changed)
+
+    pace.run(labelled.writeStream.outputMode("update").foreachBatch(store_batch), output)
     return personas.read()

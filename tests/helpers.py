@@ -1,5 +1,6 @@
 """Writing input tables, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
@@ -67,6 +68,38 @@ def changed_settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_rows_read(spark: SparkSession, folder: Path):
+    """Keep an event log for a block. Afterwards, the yielded function sums the rows scanned."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    folder.mkdir()
+    settings = context.getConf()
+    for setting in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(setting, "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings,
+        context.hadoopConfiguration(),
+    )
+
+    def rows_read() -> int:
+        events = map(json.loads, (folder / "events").read_bytes().splitlines())
+        tasks = filter(None, (event.get("Task Metrics") for event in events))
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield rows_read
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+
+
 def crash_before_commit(patch: pytest.MonkeyPatch) -> None:
     """Make every writer die when it has written a version and is about to publish it."""
     create_marker = files.create_marker

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from playstrata.definitions import definition
 from playstrata.operators import joins
 from playstrata.plans.scoring import score_profiles
+from playstrata.schema import RECORD_SCHEMA
 from playstrata.sources import versions, workspace
 from playstrata.sources.feature_store import FeatureStore
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.tables import Tables
 from playstrata.sources.versions import KeyedTable
 from playstrata.sources.workspace import small_table
-from tests.helpers import assert_same_table, crash_before_commit, run_sql
+from tests.helpers import assert_same_table, counting_rows_read, crash_before_commit, run_sql
 
 COUNTS = "key string, n bigint"
 
@@ -32,6 +33,38 @@ def test_upserts_replace_rows_skip_replays_and_get_compacted(spark, tmp_path, mo
     assert [version.number for version in table.folder.live_versions()] == [3, 4]
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 3)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "0L AS n"))
+    for version in range(1, 5):
+        table.upsert(small_table(spark, [("0", version), (str(version), 9)], COUNTS))
+    assert [version[:2] for version in table.folder.live_versions()] == [
+        (0, versions.FULL),
+        (3, versions.MERGED),
+        (4, versions.CHANGES),
+    ]
+    assert dict(table.read().where("n > 0").collect()) == {"0": 4} | dict.fromkeys("1234", 9)
+    assert table.read().count() == 50_000
+
+
+def test_a_small_merge_reads_a_small_part_of_the_store(spark, tmp_path):
+    log = spark.range(400_000).selectExpr(
+        "id div 4 AS user_id",
+        "string(id % 4) AS game_name",
+        "if(id % 4 = 0, 'play', 'purchase') AS behavior",
+        "1D AS hours",
+    )
+    store = FeatureStore(spark, str(tmp_path / "store"), ["0"])
+    store.create(log)
+    today = date(2026, 3, 2)
+    records = [(n, 997 * n, "0", ("play", "purchase")[n % 2], 2.0, today, today) for n in range(100)]
+    with counting_rows_read(spark, tmp_path / "events") as rows_read:
+        store.merge_records(small_table(spark, records, RECORD_SCHEMA))
+    assert 0 < rows_read() < 40_000
+    assert store.read().agg(F.sum("game_00"), F.sum("games_purchased")).first() == (100_100, 300_050)
+
+
 def test_an_upsert_that_dies_is_invisible(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
     table.upsert(small_table(spark, [("a", 1)], COUNTS))

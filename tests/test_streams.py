@@ -20,7 +20,13 @@ from playstrata.streaming import centroids, feed, requests
 from playstrata.streaming.pace import Pace
 from playstrata.streaming.retraining import DriftPolicy, retrain_on_drift
 from tests import brute_force, edge_data
-from tests.helpers import assert_same_table, crash_before_commit, run_sql, write_rows
+from tests.helpers import (
+    assert_same_table,
+    counting_rows_read,
+    crash_before_commit,
+    run_sql,
+    write_rows,
+)
 
 SOURCES = {
     "score_request_stream": "profile_requests",
@@ -118,6 +124,16 @@ def test_a_new_model_leaves_earlier_answers_alone(spark, awkward_data, tmp_path)
     assert {row for row in after if row.model_name != "current"} == set(before)
 
 
+def test_a_small_batch_of_the_persona_stream_reads_only_itself(spark, awkward_data, tmp_path):
+    inbox = Inbox(tmp_path, awkward_data, "activity_feed")
+    feed.stream_player_personas(spark, inbox.inputs, inbox.output)
+    inbox.deliver(inbox.rows[:20])
+    with counting_rows_read(spark, tmp_path / "events") as rows_read:
+        feed.stream_player_personas(spark, inbox.inputs, inbox.output)
+    # The records, and the stored list of titles that is checked at each start.
+    assert 0 < rows_read() <= 20 + 20
+
+
 def test_records_land_in_the_folder_of_their_own_date(spark, awkward_data, tmp_path):
     landed = feed.stream_append_feed(spark, awkward_data, tmp_path)
     folders = {path.name for path in (tmp_path / "log").glob("log_date=*")}
