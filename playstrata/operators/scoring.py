@@ -89,18 +89,23 @@ def label_players(log: DataFrame, model: SegmentationModel) -> DataFrame:
 
 
 def label_with_each(log: DataFrame, models: Mapping[str, SegmentationModel]) -> DataFrame:
-    """Every player with a ``<name>_persona_id`` per model, from a single roll-up of the log.
-
-    The feature columns of the result are those of the last model.
-    """
+    """Every player with a ``<name>_persona_id`` per model, from a single roll-up of the log."""
     titles = list(dict.fromkeys(title for model in models.values() for title in model.top_games))
-    hours_column = {title: f"_hours_{position}" for position, title in enumerate(titles)}
-    players = player_features(log, titles).toDF("user_id", *schema.MEASURES, *hours_column.values())
+    return label_features_with_each(player_features(log, titles), titles, models)
+
+
+def label_features_with_each(
+    features: DataFrame, titles: Sequence[str], models: Mapping[str, SegmentationModel]
+) -> DataFrame:
+    """Add a ``<name>_persona_id`` per model to feature rows whose ``titles`` include all models'."""
+    aside = {column: f"_{column}" for column in schema.title_columns(len(titles))}
+    hours = dict(zip(titles, map(F.col, aside.values())))
+    players = features.withColumnsRenamed(aside)
     for name, model in models.items():
-        own = dict(zip(schema.title_columns(len(model.top_games)), model.top_games))
-        features = players.withColumns({c: F.col(hours_column[title]) for c, title in own.items()})
-        players = label(features, model).withColumnRenamed("persona_id", f"{name}_persona_id")
-    return players.drop("raw_cluster", *hours_column.values())
+        own = dict(zip(schema.title_columns(len(model.top_games)), map(hours.get, model.top_games)))
+        labelled = label(players.withColumns(own), model).drop("raw_cluster", *own)
+        players = labelled.withColumnRenamed("persona_id", f"{name}_persona_id")
+    return players.withColumnsRenamed({hidden: column for column, hidden in aside.items()})
 
 
 def label_plays(

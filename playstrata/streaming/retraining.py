@@ -1,8 +1,9 @@
 """Replacing the model when the players have drifted away from it."""
 
+import hashlib
+import json
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from playstrata.model import SegmentationModel
 from playstrata.operators import drift, features, scoring, training
 from playstrata.operators.log import typed_feed, with_records
 from playstrata.operators.training import DEFAULT_SETTINGS, TrainingSettings
-from playstrata.schema import RECORD_SCHEMA
+from playstrata.schema import RECORD_SCHEMA, feature_columns
+from playstrata.sources.feature_store import FeatureStore
 from playstrata.sources.files import child
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.models import load_model, save_model
@@ -28,6 +30,8 @@ CHECK_SCHEMA = """
     mean_shift double, new_title_share double, retrained boolean,
     serving_score double, challenger_score double, promoted boolean
 """
+DAILY_SCHEMA = "received_date date, records bigint"
+TITLE_HOURS_SCHEMA = "game_name string, total_hours double"
 
 
 class Check(NamedTuple):
@@ -49,7 +53,7 @@ class Check(NamedTuple):
 class DriftPolicy:
     """When to look for drift, when to retrain, and when a new model is good enough to serve.
 
-    A check reads the whole log, so there is one per week, and another only if the feed has since
+    A check looks at every player, so there is one per week, and another only if the feed has since
     grown by ``recheck_growth``. Players have drifted if some feature's mean has moved by more than
     ``max_mean_shift`` deviations, or more than ``max_new_title_share`` of the top titles are new.
     A challenger must explain ``min_gain`` more of the held-out players' variance to be promoted.
@@ -86,10 +90,14 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Watch the feed, retrain when the players drift, and serve the new model if it is better.
 
-    The players are checked as of each week in which records arrived. On drift, a challenger is
-    trained from scratch without a held-out share of the players, and both models are scored on
-    that share. ``serving`` always holds the model to score with, starting with the given one;
-    ``challengers`` keeps every trained model. Returns the decision log, kept in ``checks``.
+    The players are checked as of each week in which records arrived. The log is rolled up once per
+    list of titles and the records are merged into that, so a check without drift does not read it.
+
+    On drift, a challenger is trained from scratch without a held-out share of the players, and
+    both models are scored on that share and on the titles of both. A winner is trained again on
+    all players before it serves. ``serving`` always holds the model to score with, starting with
+    the given one, and ``challengers`` keeps the outcome of every retraining. Returns the decision
+    log, kept in ``checks``.
     """
     tables = Tables(spark, data)
     output = output_folder(spark, output, "retrain_on_drift")
@@ -115,6 +123,9 @@ class _DriftWatch:
             self.spark, child(output, "records"), RECORD_SCHEMA, "record_id", "received_date"
         )
         self.checks = KeyedTable(self.spark, child(output, "checks"), CHECK_SCHEMA, ["check_no"])
+        self.daily = KeyedTable(self.spark, child(output, "daily"), DAILY_SCHEMA, ["received_date"])
+        # How many records of each day the feature store in use is known to hold.
+        self.merged: dict[date, int] = {}
         done = sorted(map(Check._make, collect_small(self.checks.read(), "the decision log")))
         self.last_check = done[-1] if done else None
         self.serving = self._latest_model([check for check in done if check.promoted])
@@ -130,24 +141,32 @@ class _DriftWatch:
             save_model(self.spark, self.serving, path)
 
     def take_batch(self, deliveries: DataFrame, batch: int) -> None:
-        self.records.insert(deliveries, batch)
-        daily = dict(self.records.read().groupBy("received_date").count().collect())
+        landed = self.records.insert(deliveries, batch)
+        arrivals = landed.rows.groupBy("received_date").agg(F.count("*").alias("records"))
+        self.daily.add(arrivals, batch, within=landed.touched("received_date"))
+        daily = dict(self.daily.read().collect())
         for week in sorted(set(map(week_start, daily))):
-            days = [day for day in daily if week_start(day) <= week]
-            count = sum(daily[day] for day in days)
-            if self.policy.is_due(self.last_check, week, count):
-                self._check(week, count, self.records.read(days))
-
-    def _check(self, week: date, count: int, records: DataFrame) -> None:
-        log, titles = with_records(self.tables.log, records), self._top_titles(records)
-        players, mean_shift = drift.largest_mean_shift(
-            features.player_features(log, self.baseline.top_games), self.baseline
-        )
+            so_far = {day: count for day, count in daily.items() if week_start(day) <= week}
+            if self.policy.is_due(self.last_check, week, sum(so_far.values())):
+                self._check(week, so_far)
+
+    def _check(self, week: date, daily: dict[date, int]) -> None:
+        store = self._baseline_store()
+        grown = [day for day, count in daily.items() if self.merged.get(day) != count]
+        store.merge_records(self.records.read(grown))
+        self.merged = daily
+        players, mean_shift = drift.largest_mean_shift(store.read(), self.baseline)
+
+        records = self.records.read(daily)
+        titles = self._top_titles(records)
         new_title_share = len(set(titles) - set(self.baseline.top_games)) / max(len(titles), 1)
         number = self.last_check.check_no + 1 if self.last_check else 1
-        check = Check(number, week, count, players, mean_shift, new_title_share)
+        check = Check(number, week, sum(daily.values()), players, mean_shift, new_title_share)
         if self.policy.has_drifted(check):
-            check = self._challenge(check, log, titles)
+            check, self.baseline = self._challenge(check, records, titles)
+            save_model(self.spark, self.baseline, self._challenger_path(check))
+            self._baseline_store()
+            self.merged = {}
 
         self.checks.upsert(small_table(self.spark, [check], CHECK_SCHEMA).coalesce(1))
         self.last_check = check
@@ -155,31 +174,47 @@ class _DriftWatch:
             self.serving = self.baseline
             self.publish()
 
-    def _challenge(self, check: Check, log: DataFrame, titles: list[str]) -> Check:
+    def _challenge(
+        self, check: Check, records: DataFrame, titles: list[str]
+    ) -> tuple[Check, SegmentationModel]:
+        compared = list(dict.fromkeys([*titles, *self.serving.top_games]))
+        log = with_records(self.tables.log, records)
+        players = materialize(features.player_features(log, compared))
+        own_features = players.select("user_id", *feature_columns(len(titles)))
         held_out = stable_random("holdout", "user_id") < self.policy.holdout_share
-        challenger = training.fit_log(log.where(~held_out), self.settings, titles).model
-        save_model(self.spark, challenger, self._challenger_path(check))
-        self.baseline = challenger
+        challenger = training.fit_features(own_features.where(~held_out), titles, self.settings).model
 
         rivals = {"serving": self.serving, "challenger": challenger}
         serving_score, challenger_score = drift.variance_explained(
-            scoring.label_with_each(log.where(held_out), rivals),
+            scoring.label_features_with_each(players.where(held_out), compared, rivals),
             [f"{name}_persona_id" for name in rivals],
-            challenger.feature_columns,
+            feature_columns(len(compared)),
         )
-        return check._replace(
+        check = check._replace(
             retrained=True,
             serving_score=serving_score,
             challenger_score=challenger_score,
             promoted=challenger_score >= serving_score + self.policy.min_gain,
         )
-
-    @cached_property
-    def _log_title_hours(self) -> DataFrame:
-        return materialize(features.game_totals(self.tables.log))
+        if check.promoted:
+            challenger = training.fit_features(own_features, titles, self.settings).model
+        return check, challenger
+
+    def _baseline_store(self) -> FeatureStore:
+        """The features for the baseline's titles, rolled up from the log if they are new."""
+        titles = self.baseline.top_games
+        name = hashlib.sha256(json.dumps(titles).encode()).hexdigest()[:16]
+        store = FeatureStore(self.spark, child(self.output, "features", name), titles)
+        if not store.exists():
+            store.create(self.tables.log)
+        return store
 
     def _top_titles(self, records: DataFrame) -> list[str]:
-        both = self._log_title_hours.union(features.game_totals(records))
+        path = child(self.output, "log_title_hours")
+        of_log = KeyedTable(self.spark, path, TITLE_HOURS_SCHEMA, ["game_name"])
+        if not of_log.exists():
+            of_log.upsert(features.game_totals(self.tables.log))
+        both = of_log.read().union(features.game_totals(records))
         totals = both.groupBy("game_name").agg(F.sum("total_hours").alias("total_hours"))
         return features.titles_by_rank(features.rank_titles(totals, self.settings.n_top_games))
 

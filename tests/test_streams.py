@@ -231,12 +231,29 @@ def test_drift_leads_to_one_retraining_and_a_better_model_in_service(spark, awkw
 
     assert [(c.retrained, c.promoted) for c in checks] == [(0, 0), (1, 1), (0, 0)]
     assert checks[1].challenger_score > checks[1].serving_score
-    assert "Hit 2.0" in load_model(spark, inbox.output / "serving").top_games
+    serving = load_model(spark, inbox.output / "serving")
+    assert "Hit 2.0" in serving.top_games
+
+    # Only a model that was fitted on every player centres all of them.
+    records = [row[1:5] for row in spark.read.parquet(str(inbox.path)).collect()]
+    _, matrix = brute_force.features(awkward.log + records, serving.top_games)
+    assert brute_force.z_scores(matrix, serving).mean(axis=0) == pytest.approx(0, abs=1e-9)
 
     drifting_feed(inbox)
     assert sorted(retrain_on_drift(spark, inbox.inputs, inbox.output).collect()) == checks
 
 
+def test_a_check_without_drift_does_not_read_the_log(spark, awkward, tmp_path):
+    inbox = Inbox(tmp_path, awkward.folder, "activity_feed")
+    without_log = replace(inbox.inputs, log=tmp_path / "absent")
+    for week, inputs in enumerate([inbox.inputs, without_log]):
+        at = edge_data.START + timedelta(weeks=week)
+        inbox.deliver([(week, 10**6 + week, "Alpha", "play", "1", at, at)])
+        checks = sorted(retrain_on_drift(spark, inputs, inbox.output).collect())
+    found = [(c.records, c.players - len(awkward.users), c.retrained) for c in checks]
+    assert found == [(1, 1, False), (2, 2, False)]
+
+
 def test_a_challenger_that_is_not_better_enough_stays_out_of_service(spark, awkward, tmp_path):
     inbox = Inbox(tmp_path, awkward.folder, "activity_feed")
     drifting_feed(inbox)
