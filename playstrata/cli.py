@@ -6,6 +6,7 @@ Every job is a subcommand, and its keyword arguments are its options.
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -71,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     paths.add_argument("--data", dest="folder", help="folder with tables under the standard names")
     for name, standard in STANDARD_NAMES.items():
         paths.add_argument(_flag(name), metavar="PATH", help=f"default: FOLDER/{standard}")
-    paths.add_argument("--model-name", default=Inputs.model_name, help="row of a model registry")
+    paths.add_argument("--model-name", default=Inputs.model_name, help="registry row or version")
     paths.add_argument("--players", metavar="PATH", help="labelled players written by score_log")
     run = shared.add_argument_group("run")
     run.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -98,6 +99,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Returns 1, with a message, if an input is missing or cannot be used."""
     arguments = vars(build_parser().parse_args(argv))
     job = jobs()[arguments["job"]]
+    logging.basicConfig(format="playstrata: %(message)s")
+    logging.getLogger("playstrata").setLevel(logging.INFO)
     try:
         options = {
             option.name: _fill(type(option.default), arguments)

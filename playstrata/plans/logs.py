@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstrata.operators import log
 from playstrata.schema import LOG_COLUMNS, PLAY
 from playstrata.sources.files import child
-from playstrata.sources.logs import good_rows, parse_lines
+from playstrata.sources.logs import good_rows, parse_lines, require_good_line
 from playstrata.sources.tables import Data, Tables
 from playstrata.sources.workspace import output_folder, write_table
 
@@ -37,7 +37,7 @@ def ingest_log_csv(
 
 def read_log_csv(spark: SparkSession, data: Data, na_values: Sequence[str] = ()) -> DataFrame:
     """Read the good lines of headerless CSV exports as a typed log, without writing anything."""
-    return good_rows(parse_lines(Tables(spark, data).csv_lines, na_values))
+    return good_rows(require_good_line(parse_lines(Tables(spark, data).csv_lines, na_values)))
 
 
 def normalize_log(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,18 +1,15 @@
 """Jobs that train whole models and manage saved ones."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from playstrata.model import UnusableModelError
 from playstrata.operators import persona_reports, scoring, training
-from playstrata.operators.log import feed_records, with_records
+from playstrata.operators.log import feed_records, typed_log, with_records
+from playstrata.operators.requests import label_requests
 from playstrata.operators.training import DEFAULT_SETTINGS, TrainingSettings
 from playstrata.sources import models
-from playstrata.sources.files import child
-from playstrata.sources.logs import good_rows, parse_lines
+from playstrata.sources.logs import load_good_lines
 from playstrata.sources.tables import Data, Tables
-from playstrata.sources.workspace import collect_small, output_folder, small_table, stage
+from playstrata.sources.workspace import output_folder, small_table
 
 SUMMARY_SCHEMA = """
     log_rows bigint, players bigint, n_features int, n_components int,
@@ -28,14 +25,33 @@ def train_from_csv(
 ) -> DataFrame:
     """Train on headerless CSV exports, save the model at ``output`` and summarise the fit.
 
-    Unreadable lines are left out. A missing input is an error, and nothing is saved.
+    Without ``output``, the model goes where scoring jobs look by default. Unreadable lines are
+    counted and left out. A missing input, or one without a good line, is an error and saves nothing.
     """
-    log = stage(good_rows(parse_lines(Tables(spark, data).csv_lines)))
+    log = typed_log(load_good_lines(Tables(spark, data).csv_lines))
     fit = training.fit_log(log, settings)
-    models.save_model(spark, fit.model, output_folder(spark, output, "train_from_csv"))
+    models.save_model(spark, fit.model, output or models.default_model_path(spark))
     return _summary(log, fit)
 
 
+def train_and_serve(
+    spark: SparkSession, data: Data, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Make a first run: train on CSV exports, then label their players and answer all requests.
+
+    The model is saved to the default location and loaded from there, as later scoring jobs will
+    load it. A row's ``source`` is ``log`` or ``request``, and an invalid request has no persona.
+    """
+    tables, path = Tables(spark, data), models.default_model_path(spark)
+    requests = tables.requests.select("request_id", "body").distinct()
+    fit = training.fit_log(typed_log(load_good_lines(tables.csv_lines)), settings)
+    model = models.load_model(spark, path, models.save_model(spark, fit.model, path))
+    players, answers = scoring.label(fit.features, model), label_requests(requests, model)
+    return players.selectExpr("'log' AS source", "user_id AS subject_id", "persona_id").union(
+        answers.selectExpr("'request'", "request_id", "persona_id")
+    )
+
+
 def train_segmentation(
     spark: SparkSession,
     data: Data,
@@ -44,10 +60,11 @@ def train_segmentation(
 ) -> DataFrame:
     """Train on the log, save the model at ``output`` and give every player's cluster and persona.
 
-    The players are labelled by the model as it was read back from storage.
+    Without ``output``, the model goes where scoring jobs look by default. The players are labelled
+    by the model as it was read back from storage.
     """
     fit = training.fit_log(Tables(spark, data).log, settings)
-    output = output_folder(spark, output, "train_segmentation")
+    output = output or models.default_model_path(spark)
     models.save_model(spark, fit.model, output)
     labelled = scoring.label(fit.features, models.load_model(spark, output))
     return labelled.select("user_id", "raw_cluster", "persona_id")
@@ -95,22 +112,12 @@ def retrain_frozen_vocabulary(
 def save_and_load_models(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Publish a registry's models as queryable tables, and list every number as it reads back.
 
-    Each usable model is saved as ``model-<name>``. Any other gives one ``rejected`` row.
+    A model that is not usable gives one ``rejected`` row. Any other can afterwards be loaded from
+    ``output`` by its name.
     """
     registry = models.read_registry(spark, Tables(spark, data).inputs.path("model"))
     output = output_folder(spark, output, "save_and_load_models")
-    listing = []
-    for entry in collect_small(registry, "the model registry"):
-        try:
-            model = models.from_registry_row(entry)
-        except UnusableModelError:
-            listing.append((entry.model_name, "rejected", 0, 0, None, None))
-            continue
-        path = child(output, "model-" + quote(entry.model_name, safe=""))
-        models.save_model(spark, model, path)
-        loaded = models.load_model(spark, path)
-        listing.extend((entry.model_name, *row) for row in models.parameter_rows(loaded))
-    return small_table(spark, listing, f"model_name string, {models.PARAMETER_SCHEMA}")
+    return models.publish_registry(registry, output).drop("kind")
 
 
 def _summary(log: DataFrame, fit: training.Fit) -> DataFrame:

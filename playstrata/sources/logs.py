@@ -1,13 +1,17 @@
 """Reading activity logs: headerless CSV exports, raw Parquet and ingested tables."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.operators.log import hours, typed_log
 from playstrata.schema import LINE_SCHEMA, LOG_COLUMNS, RAW_LOG_COLUMNS
 from playstrata.sources import files
+from playstrata.sources.workspace import stage
+
+logger = logging.getLogger(__name__)
 
 CSV_SCHEMA = "user_id string, game_name string, behavior string, value string, extra string"
 
@@ -23,7 +27,7 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The typed log at ``path``: CSV files, a raw five-column table or an ingested table.
 
-    Unreadable CSV lines are left out; the ingest job is the one that sets them aside.
+    Unreadable CSV lines are counted and left out; the ingest job is the one that sets them aside.
     """
     return typed_log(read_raw_log(spark, path))
 
@@ -31,8 +35,33 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
     """The five columns of a Parquet log or of good CSV lines, with each value as it was written."""
     if files.holds_parquet(spark, path):
-        return spark.read.parquet(path)
-    return parse_lines(read_lines(spark, path)).where("is_good").select(*RAW_LOG_COLUMNS)
+        table = spark.read.parquet(path)
+        return load_good_lines(table) if "line_text" in table.columns else table
+    return load_good_lines(read_lines(spark, path))
+
+
+def load_good_lines(lines: DataFrame) -> DataFrame:
+    """Parse CSV lines once into a staged raw log, and report how many were loaded and left out.
+
+    Raises ``ValueError`` if there are lines but none is good.
+    """
+    seen = Observation()
+    counted = lines.observe(seen, F.count("*").alias("lines"))
+    raw = stage(parse_lines(counted).where("is_good").select(*RAW_LOG_COLUMNS))
+    loaded = raw.count()
+    if not loaded:
+        require_good_line(parse_lines(lines))
+    left_out = seen.get.get("lines", 0) - loaded
+    level = logging.WARNING if left_out else logging.INFO
+    logger.log(level, "loaded %d log lines and left out %d", loaded, left_out)
+    return raw
+
+
+def require_good_line(parsed: DataFrame) -> DataFrame:
+    """Refuse parsed lines of which none is good: they are not a log, rather than an empty one."""
+    if parsed.where("is_good").isEmpty() and not parsed.isEmpty():
+        raise ValueError(f"no line of the log has the five fields {', '.join(RAW_LOG_COLUMNS)}")
+    return parsed
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,26 +1,36 @@
 """Saving and loading models.
 
 A model is stored as Parquet with one folder per parameter and one row per number, so any engine
-can query it. Models can also be loaded from a registry: a table with one named model per row.
+can query it. Models can also be loaded from a registry, a table with one named model per row, and
+a whole registry can be published in the stored layout.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.model import SegmentationModel, UnusableModelError
+from playstrata.schema import MEASURES
 from playstrata.sources import files
 from playstrata.sources.versions import VersionedFolder
-from playstrata.sources.workspace import collect_small, small_table
+from playstrata.sources.workspace import collect_small, lasting_folder, small_table, write_table
+
+logger = logging.getLogger(__name__)
 
 KIND = "segmentation"
 CURRENT = "current"
 PREVIOUS = "previous"
+REJECTED = "rejected"
+
+# Marks a version that holds a published registry and not a single model.
+BY_NAME = "_by_name"
 
 PARAMETERS = tuple(field.name for field in fields(SegmentationModel))
+VECTORS = ("lambdas", "means", "scales", "cluster_personas")
 MATRICES = ("components", "centroids")
 MAX_MODEL_NUMBERS = 2_000_000
 
@@ -35,48 +45,119 @@ REGISTRY_SCHEMA = """
 """
 
 
-def save_model(spark: SparkSession, model: SegmentationModel, path: str) -> None:
-    """Store a model at ``path``, where it replaces any earlier one.
+def default_model_path(spark: SparkSession) -> str:
+    """Where training saves and scoring looks if they are given no path, the same in every run."""
+    return files.child(lasting_folder(spark), "playstrata", "model")
+
+
+def save_model(spark: SparkSession, model: SegmentationModel, path: str) -> str:
+    """Store a model at ``path``, where it replaces any earlier one. Returns its version's name.
 
     The replacement is atomic: readers get the old model until the new one is complete, and the
     old files stay for rollback.
     """
     folder = VersionedFolder(spark, path)
-    table = small_table(spark, [(KIND, *row) for row in parameter_rows(model)], STORED_SCHEMA)
+    table = small_table(spark, [(KIND, *row) for row in _parameter_rows(model)], STORED_SCHEMA)
     with folder.commit(folder.next_number()) as version:
         table.coalesce(1).write.partitionBy("parameter").parquet(version)
+    logger.info("saved the model at %s as %s", path, _version_name(version))
+    return _version_name(version)
+
+
+def publish_registry(registry: DataFrame, path: str) -> DataFrame:
+    """Store all models of a registry at ``path``, in place of any earlier ones, and read them back.
+
+    A model that is not usable is stored as the one parameter ``rejected``.
+    """
+    numbers = [
+        F.expr("transform(top_games, (title, i) -> struct('top_games', i, 0, title, NULL))"),
+        *[_listed(name, f"transform({name}, number -> array(number))") for name in VECTORS],
+        *[_listed(name, name) for name in MATRICES],
+    ]
+    refusal = F.expr(f"array(struct('{REJECTED}', 0, 0, NULL, NULL))")
+    *numbers, refusal = (rows.cast(f"array<struct<{PARAMETER_SCHEMA}>>") for rows in [*numbers, refusal])
+    rows = F.inline(F.when(_is_usable(), F.concat(*numbers)).otherwise(refusal))
+
+    folder = VersionedFolder(registry.sparkSession, path)
+    with folder.commit(folder.next_number()) as version:
+        stored = write_table(registry.select("model_name", "kind", rows), version, ["parameter"])
+        files.create_marker(registry.sparkSession, files.child(version, BY_NAME))
+    return stored
 
 
 def load_model(spark: SparkSession, path: str, name: str = CURRENT) -> SegmentationModel:
-    """Load the model saved at ``path``, or the one called ``name`` if the path is a registry.
+    """Load the model called ``name`` from a registry, published or not, or from a saved model.
 
-    Raises ``FileNotFoundError`` if there is none, and ``UnusableModelError`` if the artifact is
-    unfitted, incomplete or of another kind.
+    The names of a saved model are ``current``, ``previous`` for the one that it replaced, and
+    those that ``save_model`` returned. Raises ``FileNotFoundError`` if there is no such model, and
+    ``UnusableModelError`` if the artifact is unfitted, incomplete or of another kind.
     """
-    saved = VersionedFolder(spark, path).live_versions()
-    if saved:
-        stored = spark.read.schema(STORED_SCHEMA).parquet(saved[-1].path).coalesce(1)
-        return _from_parameter_rows(collect_small(stored, f"model {path}", MAX_MODEL_NUMBERS))
+    return load_named_model(spark, path, name)[1]
+
+
+def load_named_model(spark: SparkSession, path: str, name: str) -> tuple[str, SegmentationModel]:
+    """``load_model``, preceded by the model's name in a registry or else that of its version."""
+    saved = [version.path for version in VersionedFolder(spark, path).versions()]
+    if not saved:
+        return name, _load_from_registry(spark, path, name)
+    reader = spark.read.schema(f"model_name string, {STORED_SCHEMA}")
+    named = dict(zip([CURRENT, PREVIOUS], reversed(saved))) | {_version_name(v): v for v in saved}
+    if files.exists(spark, files.child(saved[-1], BY_NAME)):
+        stored = reader.parquet(saved[-1]).where(F.col("model_name") == name)
+    elif name in named:
+        name, stored = _version_name(named[name]), reader.parquet(named[name])
+        stored = stored.where(F.col("model_name").isNull())
+    else:
+        raise _no_such_model(path, name)
+    rows = collect_small(stored.coalesce(1), f"model {path}", MAX_MODEL_NUMBERS)
+    if not rows:
+        raise _no_such_model(path, name)
+    return name, _from_parameter_rows(rows)
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(str(path))
+
+
+def _load_from_registry(spark: SparkSession, path: str, name: str) -> SegmentationModel:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no model at {path}; train one first")
     if not files.holds_parquet(spark, path):
         raise UnusableModelError(f"{path} is neither a saved model nor a model registry")
     entry = read_registry(spark, path).where(F.col("model_name") == name).first()
     if entry is None:
-        raise FileNotFoundError(f"no model called {name!r} at {path}")
-    return from_registry_row(entry)
+        raise _no_such_model(path, name)
+    _require_kind(entry.kind)
+    return SegmentationModel(**{part: entry[part] for part in PARAMETERS if part in entry})
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(str(path))
+def _is_usable() -> Column:
+    """Whether a registry row would make a ``SegmentationModel``."""
 
+    def fits(numbers: str, length: str) -> str:
+        finite = f"forall({numbers}, number -> abs(number) < double('Infinity'))"
+        return f"size({numbers}) = {length} AND {finite}"
 
-def from_registry_row(entry: Row) -> SegmentationModel:
-    _require_kind(entry.kind)
-    return SegmentationModel(**{name: entry[name] for name in PARAMETERS if name in entry})
+    n_features = f"size(top_games) + {len(MEASURES)}"
+    conditions = [
+        f"kind = '{KIND}'",
+        *[f"size({name}) > 0" for name in ("top_games", *MATRICES)],
+        *[fits(name, n_features) for name in ("lambdas", "means", "scales")],
+        f"forall(components, component -> {fits('component', n_features)})",
+        f"forall(centroids, centroid -> {fits('centroid', 'size(components)')})",
+        fits("cluster_personas", "size(centroids)"),
+        "array_min(scales) > 0",
+    ]
+    return F.expr(" AND ".join(conditions))
 
 
-def parameter_rows(model: SegmentationModel) -> Iterator[tuple]:
+def _listed(parameter: str, matrix: str) -> Column:
+    """Each number of a matrix as a struct of ``PARAMETER_SCHEMA``."""
+    row = f"struct('{parameter}', i, j, NULL, amount)"
+    return F.expr(f"flatten(transform({matrix}, (line, i) -> transform(line, (amount, j) -> {row})))")
+
+
+def _parameter_rows(model: SegmentationModel) -> Iterator[tuple]:
     """The model as rows of ``PARAMETER_SCHEMA``."""
     for name in PARAMETERS:
         for outer, entry in enumerate(getattr(model, name)):
@@ -91,6 +172,8 @@ def _from_parameter_rows(rows: list[Row]) -> SegmentationModel:
     entries = defaultdict(lambda: defaultdict(list))
     for row in rows:
         _require_kind(row.kind)
+        if row.parameter == REJECTED:
+            raise UnusableModelError("the model was rejected as unfitted or incomplete")
     for row in sorted(rows, key=lambda row: (row.outer_index, row.inner_index)):
         value = row.game_name if row.parameter == "top_games" else row.amount
         entries[row.parameter][row.outer_index].append(value)
@@ -102,6 +185,15 @@ def _from_parameter_rows(rows: list[Row]) -> SegmentationModel:
     return SegmentationModel(**parts)
 
 
+def _version_name(version_path: str) -> str:
+    number, _, token = version_path.rpartition("/")[2].split("-")
+    return f"v{int(number)}-{token[:8]}"
+
+
+def _no_such_model(path: str, name: str) -> FileNotFoundError:
+    return FileNotFoundError(f"no model called {name!r} at {path}")
+
+
 def _require_kind(kind: str | None) -> None:
     if kind != KIND:
         raise UnusableModelError(f"expected a {KIND} model, found an artifact of kind {kind!r}")

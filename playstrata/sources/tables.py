@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstrata import schema
 from playstrata.model import SegmentationModel
+from playstrata.operators.log import typed_log
 from playstrata.personas import DEFAULT_CATALOGUE, Catalogue, Persona
 from playstrata.session import tune
 from playstrata.sources import files, logs, models
@@ -31,7 +32,8 @@ STANDARD_NAMES = {
 class Inputs:
     """Input paths. One that is left out is looked for in ``folder`` under its standard name.
 
-    ``model`` is a saved model or a registry table, in which case ``model_name`` picks the row.
+    ``model`` is a saved model or a registry table, of which ``model_name`` picks the version or the
+    row. If the folder has none either, it is the one that training saves when given no path.
     ``players`` is a table written by ``score_log``. Reports that are given one start from it
     instead of labelling the log again; it has no standard name.
     """
@@ -73,7 +75,7 @@ class Tables:
 
     @cached_property
     def log(self) -> DataFrame:
-        return logs.read_log(self.spark, self.inputs.path("log"))
+        return typed_log(self.raw_log)
 
     @cached_property
     def csv_lines(self) -> DataFrame:
@@ -92,18 +94,26 @@ class Tables:
         return self._read("profiles", schema.PROFILE_SCHEMA)
 
     @cached_property
+    def model_path(self) -> str:
+        return self._find("model") or models.default_model_path(self.spark)
+
+    @cached_property
+    def named_model(self) -> tuple[str, SegmentationModel]:
+        return models.load_named_model(self.spark, self.model_path, self.inputs.model_name)
+
+    @property
     def model(self) -> SegmentationModel:
-        return models.load_model(self.spark, self.inputs.path("model"), self.inputs.model_name)
+        return self.named_model[1]
 
     @cached_property
     def previous_model(self) -> SegmentationModel:
-        return models.load_model(self.spark, self.inputs.path("previous_model"), models.PREVIOUS)
+        path = self._find("previous_model") or self.model_path
+        return models.load_model(self.spark, path, models.PREVIOUS)
 
     @cached_property
     def catalogue(self) -> Catalogue:
         """The personas table, or the standard catalogue if the inputs include none."""
-        in_folder = self.inputs.folder and files.exists(self.spark, self.inputs.path("personas"))
-        if not (self.inputs.personas or in_folder):
+        if not self._find("personas"):
             return DEFAULT_CATALOGUE
         rows = collect_small(self._read("personas", schema.PERSONA_SCHEMA), "the personas table")
         return {code: Persona(name, action) for code, name, action in sorted(rows)}
@@ -120,6 +130,13 @@ class Tables:
     def request_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return self._stream("requests", schema.REQUEST_SCHEMA, files_per_batch)
 
+    def _find(self, name: str) -> str | None:
+        """The path of an optional input, if it is given or the folder has it."""
+        if getattr(self.inputs, name):
+            return self.inputs.path(name)
+        in_folder = self.inputs.folder and files.exists(self.spark, self.inputs.path(name))
+        return self.inputs.path(name) if in_folder else None
+
     def _read(self, name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(self.inputs.path(name))
 

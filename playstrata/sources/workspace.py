@@ -31,6 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A folder that the next run finds too: the shared one, or else a local session's warehouse."""
+    if is_local(spark) and not spark.conf.get(CHECKPOINT_SETTING, None):
+        return spark.conf.get("spark.sql.warehouse.dir")
+    return shared_folder(spark)
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """``output`` if given, else a new folder for this run inside the shared folder."""
     if output:

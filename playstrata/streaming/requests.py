@@ -58,16 +58,17 @@ def answer_requests_once(
 ) -> DataFrame:
     """Keep one answer per request in ``answers``, with the name of the model that gave it.
 
+    That is its name in a registry, or else the name of its saved version.
     To deploy another model, stop the job and start it again with that model. Earlier answers stay
     as they are, even if their request is delivered again afterwards.
     """
     tables = Tables(spark, data)
-    model = tables.model
+    model_name, model = tables.named_model
 
     def answer(requests: DataFrame) -> DataFrame:
         return label_requests(requests, model).select(
             "request_id",
-            F.lit(tables.inputs.model_name).alias("model_name"),
+            F.lit(model_name).alias("model_name"),
             "is_valid",
             F.col("persona_id").alias("assigned_cluster"),
             "received_date",

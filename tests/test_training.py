@@ -14,8 +14,10 @@ from playstrata.operators.scoring import with_z_scores
 from playstrata.operators.training import TrainingSettings, fit_log
 from playstrata.personas import DEFAULT_CATALOGUE
 from playstrata.plans import scoring, training
-from tests import brute_force
-from tests.helpers import assert_same_table, by_user, make_log, run_sql
+from playstrata.schema import MEASURES
+from playstrata.sources.models import default_model_path
+from tests import brute_force, edge_data
+from tests.helpers import assert_same_table, by_user, make_log, run_sql, write_tables
 
 
 def planted_log() -> list[tuple]:
@@ -62,6 +64,36 @@ def test_the_command_line_reports_a_missing_input_and_saves_nothing(spark, tmp_p
     assert not (tmp_path / "model").exists()
 
 
+def test_training_and_scoring_share_a_default_model_that_bad_input_leaves_alone(
+    spark, tmp_path, caplog, capsys
+):
+    log, narrow_log = tmp_path / "log.csv", tmp_path / "four_columns.csv"
+    log.write_text("cut,short\n" + "".join("{},{},{},{},0\n".format(*r) for r in planted_log()))
+    narrow_log.write_text("1,Alpha,play,2.5\n")
+    assert main(["train_from_csv", "--csv", str(log)]) == 0
+    assert "loaded 10900 log lines and left out 1" in caplog.text
+    assert f"saved the model at {default_model_path(spark)}" in caplog.text
+
+    for job, option in (("train_from_csv", "--csv"), ("read_log_csv", "--csv"), ("score_log", "--log")):
+        assert main([job, option, str(narrow_log)]) == 1
+        assert "five fields" in capsys.readouterr().err
+    players = by_user(scoring.score_log(spark.newSession(), Inputs(log=log)))
+    assert len(players) == 400 and (players.persona_id == players.user_id // 100).all()
+
+
+def test_a_first_run_labels_players_and_requests_alike(spark, tmp_path):
+    lines = [(n, "log.csv", "{},{},{},{},0".format(*row)) for n, row in enumerate(planted_log())]
+    like_user_300 = edge_data.body({"T40": 2}, **dict(zip(MEASURES, [2, 2, 2, 1, 1, 1])))
+    bodies = [(1, like_user_300), (1, like_user_300), (2, "{}")]
+    requests = [(n, None, None, edge_data.START, body) for n, body in bodies]
+    folder = write_tables(tmp_path, log_lines=lines, profile_requests=requests)
+    assert sorted(training.train_and_serve(spark, folder).collect()) == [
+        *[("log", user, user // 100) for user in range(400)],
+        ("request", 1, 3),
+        ("request", 2, None),
+    ]
+
+
 def test_every_job_is_a_subcommand():
     parser = build_parser()
     assert all(parser.parse_args([name]).job == name for name in jobs())
@@ -161,6 +193,36 @@ def test_saving_again_replaces_the_model(spark, awkward, tmp_path):
         assert load_model(spark, tmp_path) == model
 
 
+def test_earlier_versions_of_a_saved_model_are_found_by_name(spark, awkward, tmp_path):
+    older = load_model(spark, f"{awkward.folder}/saved_models.parquet", "previous")
+    first = save_model(spark, older, tmp_path)
+    for name in ("previous", "nonsense"):
+        with pytest.raises(FileNotFoundError, match="no model called"):
+            load_model(spark, tmp_path, name)
+    second = save_model(spark, awkward.model, tmp_path)
+    assert load_model(spark, tmp_path, "previous") == load_model(spark, tmp_path, first) == older
+
+    inputs = Inputs(log=f"{awkward.folder}/activity_log.parquet", model=tmp_path)
+    moves = jobs()["persona_migration"](spark, inputs)
+    assert_same_table(moves, run_sql(awkward.folder, definition("persona_migration")))
+    answers = jobs()["answer_requests_once"](spark, Inputs(awkward.folder, model=tmp_path))
+    assert {row.model_name for row in answers.collect()} == {second}
+
+
+def test_a_registry_is_published_by_spark_alone_and_loads_again(spark, awkward, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        for way_to_fetch in ("collect", "toArrow", "toLocalIterator"):
+            patch.setattr(type(spark.range(0)), way_to_fetch, None)
+        for _ in range(2):
+            training.save_and_load_models(spark, awkward.folder, tmp_path)
+    for name in ("current", "previous", "a/b c*"):
+        original = load_model(spark, f"{awkward.folder}/saved_models.parquet", name)
+        assert load_model(spark, tmp_path, name) == original
+    for name, message in (("draft", "rejected"), ("prices", "pricing"), ("other", "no model called")):
+        with pytest.raises((UnusableModelError, FileNotFoundError), match=message):
+            load_model(spark, tmp_path, name)
+
+
 def test_loading_explains_what_is_wrong(spark, awkward, tmp_path):
     registry = f"{awkward.folder}/saved_models.parquet"
     (tmp_path / "notes.txt").write_text("not a model")
