@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+REGEX_SYNTAX = frozenset(r"\.^$*+?()[]{}|")
+
 
 def title_position(titles: Sequence[str]) -> Column:
     """The position, from 1, of ``game_name`` in ``titles``; 0 if it is null or not listed."""
@@ -15,7 +17,10 @@ def title_position(titles: Sequence[str]) -> Column:
 
 def in_franchise(pattern: str) -> Column:
     """Whether the regular expression occurs in ``game_name``; false for an untitled row."""
-    return F.col("game_name").isNotNull() & F.col("game_name").rlike(pattern)
+    title = F.col("game_name")
+    # A search for plain text is faster, and reaches the Parquet scan.
+    is_plain = not REGEX_SYNTAX.intersection(pattern)
+    return title.isNotNull() & (title.contains(pattern) if is_plain else title.rlike(pattern))
 
 
 def franchises_of_title(patterns: Mapping[str, str]) -> Column:

@@ -45,11 +45,15 @@ def titles_by_rank(ranked: DataFrame) -> list[str]:
 
 
 def play_totals(
-    log: DataFrame, titles: Sequence[str] = (), keys: Sequence[str] = ("user_id",)
+    log: DataFrame,
+    titles: Sequence[str] = (),
+    keys: Sequence[str] = ("user_id",),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """The parts of the play features that can be merged across batches, per ``keys``.
 
-    ``unique_games_played`` counts play rows, so a repeated or untitled play counts too.
+    ``unique_games_played`` counts play rows, so a repeated or untitled play counts too. ``also``
+    are further aggregates of the plays.
     """
     title_hours = [
         F.expr(f"sum(if(position = {position}, hours, 0D)) AS {column}")
@@ -64,6 +68,7 @@ def play_totals(
             F.max("hours").alias("max_play_hours"),
             F.count("*").alias("unique_games_played"),
             *title_hours,
+            *also,
         )
     )
 

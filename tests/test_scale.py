@@ -8,11 +8,14 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playstrata import Inputs
 from playstrata.functions.numeric import doubling_band, round_half_even
 from playstrata.operators import joins, medians, ranking
 from playstrata.plans.context import Context
+from playstrata.plans.franchise_reports import franchise_report
+from playstrata.schema import RAW_LOG_COLUMNS
 from playstrata.sources.workspace import small_table
-from tests.helpers import assert_same_rows, changed_settings, physical_plan
+from tests.helpers import assert_same_rows, changed_settings, counting_rows_read, physical_plan
 
 
 def largest_task_share(frame) -> float:
@@ -88,6 +91,19 @@ def test_labelling_prunes_the_scan_and_shuffles_only_aggregates(spark, sample_da
     assert len(shuffled) == 3 and all("HashAggregate" in line for line in shuffled)
 
 
+@pytest.mark.parametrize("form, scans", [("parquet", 3), ("csv", 5)])
+def test_the_franchise_report_scans_the_log_three_times(spark, awkward_data, tmp_path, form, scans):
+    # CSV is first parsed once into a staged table, whose rows are counted from its footers.
+    log = spark.range(200_000).selectExpr(
+        "id % 7", "concat('Saga ', id % 3)", "if(id % 2 = 0, 'play', 'purchase')", "'1'", "'0'"
+    )
+    log.toDF(*RAW_LOG_COLUMNS).write.save(str(tmp_path / "log"), form)
+    inputs = Inputs(awkward_data, log=tmp_path / "log")
+    with counting_rows_read(spark, tmp_path / "events") as rows_read:
+        franchise_report(spark, inputs, pattern="Saga 1").collect()
+    assert round(rows_read() / 200_000) == scans
+
+
 def test_bands_are_exact_next_to_powers_of_two(spark):
     cases = [(-5.0, 0), (0.0, 0)]
     for exponent in range(0, 1024, 3):
