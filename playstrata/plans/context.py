@@ -1,5 +1,6 @@
 """The starting points that most jobs share."""
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,15 @@ from playstrata.schema import MEASURES
 from playstrata.sources.tables import Tables
 from playstrata.sources.workspace import materialize
 
-# The franchise and annual series that the franchise jobs report on unless told otherwise.
-DEFAULT_FRANCHISE = "Quillball Steward"
+FRANCHISE_VARIABLE = "PLAYSTRATA_FRANCHISE"
+
+
+def chosen_franchise(given: str | None) -> str:
+    """The pattern or series that a job was given, or else the one that the environment names."""
+    franchise = os.environ.get(FRANCHISE_VARIABLE) if given is None else given
+    if franchise is None:
+        raise ValueError(f"name the franchise to report on, or set {FRANCHISE_VARIABLE}")
+    return franchise
 
 
 class Context(Tables):

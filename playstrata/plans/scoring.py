@@ -34,7 +34,8 @@ def persona_lookup(spark: SparkSession, data: Data) -> DataFrame:
 
 def persona_members(spark: SparkSession, data: Data, persona_id: int = SPECIALIST) -> DataFrame:
     """List one persona's players with their measures."""
-    return Context(spark, data).stored_players.where(F.col("persona_id") == persona_id)
+    members = Context(spark, data).players.where(F.col("persona_id") == persona_id)
+    return members.select("user_id", *MEASURES, "persona_id")
 
 
 def label_plays(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

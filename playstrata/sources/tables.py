@@ -10,7 +10,6 @@ from playstrata import schema
 from playstrata.model import SegmentationModel
 from playstrata.operators.log import typed_log
 from playstrata.personas import DEFAULT_CATALOGUE, Catalogue, Persona
-from playstrata.session import tune
 from playstrata.sources import files, logs, models
 from playstrata.sources.workspace import collect_small
 
@@ -66,7 +65,7 @@ class Tables:
     """The inputs of one job run. Each is opened when first used, and only once."""
 
     def __init__(self, spark: SparkSession, data: Data):
-        self.spark = tune(spark)
+        self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(folder=data)
 
     @cached_property

@@ -70,7 +70,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return a reader of what was written."""
     frame.write.parquet(path, partitionBy=list(partition_by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    # Only partition columns change their place.
+    return written.select(*frame.columns) if partition_by else written
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], ddl: str, **options: str) -> DataFrame:

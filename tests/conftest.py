@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from playstrata import build_session
+from playstrata.plans.context import FRANCHISE_VARIABLE
 from tests import edge_data
 from tests.brute_force import Truth
 from tests.helpers import AS_IF_LARGE, changed_settings
@@ -31,6 +32,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def usual_franchise():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(FRANCHISE_VARIABLE, edge_data.SERIES)
+        yield
+
+
 @pytest.fixture(scope="session")
 def all_scales() -> Path:
     """The folder that holds realistic tables at several scales."""

@@ -10,7 +10,9 @@ from playstrata import Inputs
 from playstrata.operators import features, franchises
 from playstrata.operators.log import typed_log
 from playstrata.personas import CASUAL, DEFAULT_CATALOGUE, SPECIALIST
+from playstrata.plans.context import FRANCHISE_VARIABLE
 from playstrata.plans.features import user_features
+from playstrata.plans.franchise_reports import franchise_reach
 from playstrata.plans.logs import ingest_log_csv, log_quality_report, read_log_csv
 from playstrata.sources.logs import read_log
 from playstrata.sources.workspace import small_table
@@ -104,6 +106,20 @@ def test_franchise_figures(spark, csv_path):
     assert others.collect() == [(1, "Alpha", 7.5, 2)]
 
 
+def test_a_franchise_must_be_named(spark, csv_path, monkeypatch):
+    monkeypatch.delenv(FRANCHISE_VARIABLE)
+    assert franchise_reach(spark, Inputs(log=csv_path), "^Sag[a]").collect() == [(2, 50.0)]
+    with pytest.raises(ValueError, match="name the franchise"):
+        franchise_reach(spark, Inputs(log=csv_path))
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, csv_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert user_features(session, Inputs(log=csv_path)).count() == 4
+    assert session.conf.getAll == before
+
+
 def test_ingest_accounts_for_every_line(spark, tmp_path):
     # The second file's lines are corrupted on purpose for this test.
     bad = ["user,title,kind,value,x", '7,"cut', "7,Alpha,play,1", "7,a,play,1,07,a,play,1,0"]
