@@ -110,7 +110,8 @@ def with_site_posteriors(rows: DataFrame) -> DataFrame:
     host_sums = hosts.selectExpr("host", "paths", "n AS host_n", "good AS host_good")
     sites = stage(attach(paths, host_sums, "host", "paths").drop("host", "squares"))
     host_strength = _prior_strength(hosts, F.lit(n or 0), F.lit(total or 0.0), variance)
-    path_strength = _prior_strength(sites, F.col("host_n"), F.col("host_good"), variance)
+    within_hosts = variance * host_strength / (host_strength + 1)
+    path_strength = _prior_strength(sites, F.col("host_n"), F.col("host_good"), within_hosts)
 
     def posterior(n: str, total: str, prior: Column | float, strength: float) -> Column:
         others = F.col(n) - good.isNotNull().cast("int")
@@ -205,8 +206,8 @@ def _prior_strength(
     ``1 / (s + 1)``. It shows in how much more the groups' means scatter than chance explains.
     """
     n = F.col("n")
-    scatter = n * F.pow(F.col("good") / n - parent_good / parent_n, 2)
-    freedom = 1 - n / parent_n
+    scatter = n * F.pow(F.col("good") / n - F.try_divide(parent_good, parent_n), 2)
+    freedom = 1 - F.try_divide(n, parent_n)
     excess, capacity = (
         groups.where(n > 0)
         .agg(F.sum(scatter - variance * freedom), F.sum(variance * freedom * (n - 1)))
