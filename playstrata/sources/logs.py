@@ -36,7 +36,8 @@ def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
     """The five columns of a Parquet log or of good CSV lines, with each value as it was written."""
     if files.holds_parquet(spark, path):
         table = spark.read.parquet(path)
-        return load_good_lines(table) if "line_text" in table.columns else table
+        is_unparsed = "line_text" in table.columns and "behavior" not in table.columns
+        return load_good_lines(table) if is_unparsed else table
     return load_good_lines(read_lines(spark, path))
 
 
