@@ -24,14 +24,14 @@ def whole_number(text: Column, value: Column) -> Column:
 
     ``value`` is ``numeral(text)``. The digits decide, since a double would round a fraction away.
     """
-    sign, integer, fraction, exponent = (F.regexp_extract(text, NUMERAL_PARTS, n) for n in (1, 2, 3, 4))
+    parts = (F.regexp_extract(text, NUMERAL_PARTS, group) for group in (1, 2, 3, 4))
+    sign, integer, fraction, exponent = parts
     zero, written = F.lit("0"), F.concat(integer, fraction)
     digits = F.trim(written, zero)
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
     zeros = shift + F.length(integer) - F.length(F.rtrim(written, zero))
-    plain = F.when(digits == "", zero).when(
-        zeros.between(0, BIGINT_DIGITS), F.concat(sign, digits, F.repeat(zero, zeros.try_cast("int")))
-    )
+    spelled_out = F.concat(sign, digits, F.left(F.lit("0" * BIGINT_DIGITS), zeros.try_cast("int")))
+    plain = F.when(digits == "", zero).when(zeros.between(0, BIGINT_DIGITS), spelled_out)
     return F.when(value.isNotNull(), F.coalesce(text.try_cast("bigint"), plain.try_cast("bigint")))
 
 

@@ -18,8 +18,8 @@ def later_outcomes(log: DataFrame, records: DataFrame) -> DataFrame:
     """
     keys = ["user_id", "game_name"]
     records = records.where(has_user())
-    before = libraries(narrow(log.where(has_user()), records, keys)).select(
-        *keys, F.col("is_purchased").alias("was_purchased"), F.col("is_started").alias("was_started")
+    before = libraries(narrow(log.where(has_user()), records, keys)).selectExpr(
+        *keys, "is_purchased AS was_bought", "is_started AS was_started"
     )
     titles = (
         libraries(records)
@@ -27,10 +27,8 @@ def later_outcomes(log: DataFrame, records: DataFrame) -> DataFrame:
         .fillna(False)
         .groupBy("user_id")
         .agg(
-            F.expr("count_if(is_purchased AND NOT was_purchased)").alias("new_purchases"),
-            F.expr("count_if(is_started AND was_purchased AND NOT was_started)").alias(
-                "backlog_started"
-            ),
+            F.expr("count_if(is_purchased AND NOT was_bought) AS new_purchases"),
+            F.expr("count_if(is_started AND was_bought AND NOT was_started) AS backlog_started"),
         )
     )
     hours = play_totals(records).select("user_id", F.col("total_play_hours").alias("play_hours"))

@@ -112,7 +112,7 @@ def stack_totals(*parts: DataFrame) -> DataFrame:
 
 
 def merged_rows(totals: DataFrame, n_titles: int, carried: Sequence[str] = ()) -> DataFrame:
-    """Each user's feature row from all their ``totals``, and the one value of ``carried`` columns."""
+    """Each user's feature row from their ``totals``, and their one value of each ``carried``."""
     rules = merge_rules(n_titles) | {name: f"max({name})" for name in carried}
     merged = totals.groupBy("user_id").agg(*[F.expr(rule).alias(n) for n, rule in rules.items()])
     return feature_rows(merged, n_titles, ["user_id", *carried])

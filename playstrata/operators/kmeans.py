@@ -132,7 +132,7 @@ class PointCloud:
         return [min(runs, key=lambda run: run.cost) for runs in complete]
 
     def run_starts(self, goals: Sequence[Goal]) -> list[list[Clustering]]:
-        """For each goal, all its starts, each run until it settles or has had ``MAX_ITERATIONS``."""
+        """For each goal, all its starts, run until they settle or reach ``MAX_ITERATIONS``."""
         self._draw_anchors([draw for goal in goals for draw in goal.draws])
         runs = self._assign([(g.group, start, None) for g in goals for start in self.starts(g)])
         for _ in range(MAX_ITERATIONS):
@@ -184,7 +184,7 @@ class PointCloud:
         draws = sorted(set(wanted) - set(self._anchors))
         if not draws:
             return
-        lots = [(draw.random().integers(2**64, size=2, dtype=np.uint64), draw.size) for draw in draws]
+        lots = [(d.random().integers(2**64, size=2, dtype=np.uint64), d.size) for d in draws]
         # Hashing single-precision coordinates hides last-bit noise from the order of summation.
         identity = F.xxhash64(F.array(*self._columns).cast("array<float>"))
         tickets = self._weighted.select("*", identity).mapInArrow(
@@ -197,10 +197,11 @@ class PointCloud:
         for row in winners.toArrow().to_pylist():
             if row["rank"] <= draws[row["draw"]].size:
                 drawn[draws[row["draw"]], row["group"]].add(tuple(row["point"]))
-        cells = self._assign([(g, np.array(sorted(points)), None) for (_, g), points in drawn.items()])
+        runs = [(group, np.array(sorted(points)), None) for (_, group), points in drawn.items()]
         self._anchors |= {draw: {} for draw in draws}
-        for (draw, group), cell in zip(drawn, cells):
-            self._anchors[draw][group] = cell.member_means[cell.sizes > 0], cell.sizes[cell.sizes > 0]
+        for (draw, group), cell in zip(drawn, self._assign(runs)):
+            filled = cell.sizes > 0
+            self._anchors[draw][group] = cell.member_means[filled], cell.sizes[filled]
 
 
 @contextmanager

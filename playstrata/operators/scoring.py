@@ -97,7 +97,7 @@ def label_with_each(log: DataFrame, models: Mapping[str, SegmentationModel]) ->
 def label_features_with_each(
     features: DataFrame, titles: Sequence[str], models: Mapping[str, SegmentationModel]
 ) -> DataFrame:
-    """Add a ``<name>_persona_id`` per model to feature rows whose ``titles`` include all models'."""
+    """Add a ``<name>_persona_id`` per model to features whose ``titles`` include all theirs."""
     aside = {column: f"_{column}" for column in schema.title_columns(len(titles))}
     hours = dict(zip(titles, map(F.col, aside.values())))
     players = features.withColumnsRenamed(aside)

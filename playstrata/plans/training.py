@@ -26,7 +26,8 @@ def train_from_csv(
     """Train on headerless CSV exports, save the model at ``output`` and summarise the fit.
 
     Without ``output``, the model goes where scoring jobs look by default. Unreadable lines are
-    counted and left out. A missing input, or one without a good line, is an error and saves nothing.
+    counted and left out. An input that is missing or has no good line is an error, and nothing
+    is saved.
     """
     log = typed_log(load_good_lines(Tables(spark, data).csv_lines))
     fit = training.fit_log(log, settings)

@@ -74,9 +74,10 @@ def publish_registry(registry: DataFrame, path: str) -> DataFrame:
         *[_listed(name, f"transform({name}, number -> array(number))") for name in VECTORS],
         *[_listed(name, name) for name in MATRICES],
     ]
-    refusal = F.expr(f"array(struct('{REJECTED}', 0, 0, NULL, NULL))")
-    *numbers, refusal = (rows.cast(f"array<struct<{PARAMETER_SCHEMA}>>") for rows in [*numbers, refusal])
-    rows = F.inline(F.when(_is_usable(), F.concat(*numbers)).otherwise(refusal))
+    as_rows = f"array<struct<{PARAMETER_SCHEMA}>>"
+    refusal = F.expr(f"array(struct('{REJECTED}', 0, 0, NULL, NULL))").cast(as_rows)
+    listing = F.concat(*(part.cast(as_rows) for part in numbers))
+    rows = F.inline(F.when(_is_usable(), listing).otherwise(refusal))
 
     folder = VersionedFolder(registry.sparkSession, path)
     with folder.commit(folder.next_number()) as version:
@@ -153,8 +154,8 @@ def _is_usable() -> Column:
 
 def _listed(parameter: str, matrix: str) -> Column:
     """Each number of a matrix as a struct of ``PARAMETER_SCHEMA``."""
-    row = f"struct('{parameter}', i, j, NULL, amount)"
-    return F.expr(f"flatten(transform({matrix}, (line, i) -> transform(line, (amount, j) -> {row})))")
+    rows = f"transform(line, (amount, j) -> struct('{parameter}', i, j, NULL, amount))"
+    return F.expr(f"flatten(transform({matrix}, (line, i) -> {rows}))")
 
 
 def _parameter_rows(model: SegmentationModel) -> Iterator[tuple]:

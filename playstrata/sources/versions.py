@@ -74,10 +74,11 @@ class VersionedFolder:
         if len(live) < MAX_LIVE_VERSIONS:
             return Write(CHANGES if live else FULL, [])
         base, *changes = (files.size(self.spark, version.path) for version in live)
-        return Write(FULL, live) if sum(changes) >= REWRITE_SHARE * base else Write(MERGED, live[1:])
+        is_outgrown = sum(changes) >= REWRITE_SHARE * base
+        return Write(FULL, live) if is_outgrown else Write(MERGED, live[1:])
 
     def read(self, ddl: str, *part: str, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The rows, with their ``version``, of the live or the given versions or of their subfolders."""
+        """The rows, with their ``version``, in folder ``part`` of the given or live versions."""
         versions = self.live_versions() if versions is None else versions
         paths = [files.child(version.path, *part) for version in versions]
         return read_parquet(self.spark, paths, f"{ddl}, version bigint")

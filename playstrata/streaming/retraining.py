@@ -180,9 +180,9 @@ class _DriftWatch:
         compared = list(dict.fromkeys([*titles, *self.serving.top_games]))
         log = with_records(self.tables.log, records)
         players = materialize(features.player_features(log, compared))
-        own_features = players.select("user_id", *feature_columns(len(titles)))
+        own = players.select("user_id", *feature_columns(len(titles)))
         held_out = stable_random("holdout", "user_id") < self.policy.holdout_share
-        challenger = training.fit_features(own_features.where(~held_out), titles, self.settings).model
+        challenger = training.fit_features(own.where(~held_out), titles, self.settings).model
 
         rivals = {"serving": self.serving, "challenger": challenger}
         serving_score, challenger_score = drift.variance_explained(
@@ -197,7 +197,7 @@ class _DriftWatch:
             promoted=challenger_score >= serving_score + self.policy.min_gain,
         )
         if check.promoted:
-            challenger = training.fit_features(own_features, titles, self.settings).model
+            challenger = training.fit_features(own, titles, self.settings).model
         return check, challenger
 
     def _baseline_store(self) -> FeatureStore:

@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -55,6 +57,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+STAGES_BETWEEN_LOSSES = 2
+
 
 @contextmanager
 def changed_settings(spark: SparkSession, values: dict[str, str]):
@@ -100,6 +104,35 @@ def counting_rows_read(spark: SparkSession, folder: Path):
         listener.stop()
 
 
+@contextmanager
+def losing_executors(spark: SparkSession):
+    """Keep making Spark forget all that the local executor holds, as it does when one dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = spark.sparkContext.statusTracker()
+    finished, struck = threading.Event(), []
+
+    def strike_running_stages():
+        while not finished.wait(0.002):
+            newest = max(tracker.getActiveStageIds(), default=-1)
+            if newest >= max(struck, default=0) + STAGES_BETWEEN_LOSSES:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                for rdd in spark._jsc.getPersistentRDDs():
+                    environment.blockManager().master().removeRdd(rdd, False)
+                struck.append(newest)
+
+    saboteur = threading.Thread(target=strike_running_stages)
+    saboteur.start()
+    try:
+        # With more tasks than cores, some of a struck stage have yet to fetch their input.
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": str(3 * os.cpu_count())}):
+            yield
+    finally:
+        finished.set()
+        saboteur.join()
+    stages = filter(None, map(tracker.getStageInfo, struck))
+    assert any(stage.currentAttemptId for stage in stages), "no stage had to be run again"
+
+
 def crash_before_commit(patch: pytest.MonkeyPatch) -> None:
     """Make every writer die when it has written a version and is about to publish it."""
     create_marker = files.create_marker

@@ -57,12 +57,13 @@ def test_a_small_merge_reads_a_small_part_of_the_store(spark, tmp_path):
     )
     store = FeatureStore(spark, str(tmp_path / "store"), ["0"])
     store.create(log)
-    today = date(2026, 3, 2)
-    records = [(n, 997 * n, "0", ("play", "purchase")[n % 2], 2.0, today, today) for n in range(100)]
+    day = date(2026, 3, 2)
+    records = [(n, 997 * n, "0", ("play", "purchase")[n % 2], 2.0, day, day) for n in range(100)]
     with counting_rows_read(spark, tmp_path / "events") as rows_read:
         store.merge_records(small_table(spark, records, RECORD_SCHEMA))
     assert 0 < rows_read() < 40_000
-    assert store.read().agg(F.sum("game_00"), F.sum("games_purchased")).first() == (100_100, 300_050)
+    totals = store.read().agg(F.sum("game_00"), F.sum("games_purchased"))
+    assert totals.first() == (100_100, 300_050)
 
 
 def test_an_upsert_that_dies_is_invisible(spark, tmp_path, monkeypatch):

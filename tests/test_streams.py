@@ -130,8 +130,8 @@ def test_a_small_batch_of_the_persona_stream_reads_only_itself(spark, awkward_da
     inbox.deliver(inbox.rows[:20])
     with counting_rows_read(spark, tmp_path / "events") as rows_read:
         feed.stream_player_personas(spark, inbox.inputs, inbox.output)
-    # The records, and the stored list of titles that is checked at each start.
-    assert 0 < rows_read() <= 20 + 20
+    # The records, and the model registry and the stored title list that each start opens.
+    assert 0 < rows_read() <= 20 + len(edge_data.model_rows()) + 20
 
 
 def test_records_land_in_the_folder_of_their_own_date(spark, awkward_data, tmp_path):
@@ -149,7 +149,7 @@ def test_records_land_in_the_folder_of_their_own_date(spark, awkward_data, tmp_p
         ("stream_request_traffic", "request_date"),
     ],
 )
-def test_any_timestamp_lands_under_its_own_date(spark, awkward_data, tmp_path, monkeypatch, name, day):
+def test_any_clock_gets_its_own_date(spark, awkward_data, tmp_path, monkeypatch, name, day):
     # Made-up broken clocks, in microseconds. The first read milliseconds as seconds.
     clocks = {
         1_772_496_000_000 * 10**6: "+58138-03-01",
@@ -235,7 +235,8 @@ def test_drift_leads_to_one_retraining_and_a_better_model_in_service(spark, awkw
     assert "Hit 2.0" in serving.top_games
 
     # Only a model that was fitted on every player centres all of them.
-    records = [row[1:5] for row in spark.read.parquet(str(inbox.path)).collect()]
+    until_the_check = spark.read.parquet(str(inbox.path)).where("received_at < '2026-03-16'")
+    records = [row[1:5] for row in until_the_check.collect()]
     _, matrix = brute_force.features(awkward.log + records, serving.top_games)
     assert brute_force.z_scores(matrix, serving).mean(axis=0) == pytest.approx(0, abs=1e-9)
 

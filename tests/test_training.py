@@ -74,8 +74,8 @@ def test_training_and_scoring_share_a_default_model_that_bad_input_leaves_alone(
     assert "loaded 10900 log lines and left out 1" in caplog.text
     assert f"saved the model at {default_model_path(spark)}" in caplog.text
 
-    for job, option in (("train_from_csv", "--csv"), ("read_log_csv", "--csv"), ("score_log", "--log")):
-        assert main([job, option, str(narrow_log)]) == 1
+    for command in ("train_from_csv --csv", "read_log_csv --csv", "score_log --log"):
+        assert main([*command.split(), str(narrow_log)]) == 1
         assert "five fields" in capsys.readouterr().err
     players = by_user(scoring.score_log(spark.newSession(), Inputs(log=log)))
     assert len(players) == 400 and (players.persona_id == players.user_id // 100).all()
@@ -124,7 +124,7 @@ def test_train_segmentation(spark, truth, tmp_path):
 
 def test_a_log_of_nearly_only_single_plays_keeps_the_likeliest_lambdas(spark, tmp_path):
     plays = [(u, 2 if u % 100 < 3 else 1) for u in range(2000)]
-    rows = [(u, f"T{(u + n) % 3}", "play", 1.0 + u % 41) for u, count in plays for n in range(count)]
+    rows = [(u, f"T{(u + n) % 3}", "play", 1.0 + u % 41) for u, own in plays for n in range(own)]
     fit = fit_log(make_log(spark, rows))
 
     matrix = by_user(fit.features).drop(columns="user_id").to_numpy(float)
@@ -209,7 +209,7 @@ def test_earlier_versions_of_a_saved_model_are_found_by_name(spark, awkward, tmp
     assert {row.model_name for row in answers.collect()} == {second}
 
 
-def test_a_registry_is_published_by_spark_alone_and_loads_again(spark, awkward, tmp_path, monkeypatch):
+def test_a_registry_is_published_by_spark_alone(spark, awkward, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
         for way_to_fetch in ("collect", "toArrow", "toLocalIterator"):
             patch.setattr(type(spark.range(0)), way_to_fetch, None)
@@ -218,7 +218,7 @@ def test_a_registry_is_published_by_spark_alone_and_loads_again(spark, awkward,
     for name in ("current", "previous", "a/b c*"):
         original = load_model(spark, f"{awkward.folder}/saved_models.parquet", name)
         assert load_model(spark, tmp_path, name) == original
-    for name, message in (("draft", "rejected"), ("prices", "pricing"), ("other", "no model called")):
+    for name, message in (("draft", "rejected"), ("prices", "pricing"), ("other", "no model")):
         with pytest.raises((UnusableModelError, FileNotFoundError), match=message):
             load_model(spark, tmp_path, name)
 

@@ -15,8 +15,8 @@ from tests import edge_data
 from tests.helpers import assert_same_rows, write_tables
 
 MODELS = [
-    (name, "segmentation", ["A"], [1] * 7, [0] * 7, [1] * 7, [[1] + [0] * 6], centroids, [0, 1, 2, 3])
-    for name, centroids in [
+    (name, "segmentation", ["A"], [1] * 7, [0] * 7, [1] * 7, [[1] + [0] * 6], centres, [0, 1, 2, 3])
+    for name, centres in [
         ("current", [[1000], [100], [10], [0]]),
         ("previous", [[1000], [100], [30], [0]]),
     ]
@@ -81,8 +81,9 @@ def test_starter_title_offers(run):
 
 
 def test_unplayed_backlog(run):
-    log = [buy(1, title) for title in ("A", "B", "B", "C", None)] + [play(1, "A", 9), play(1, "B", 0)]
-    log += [play(None, "C", 3), buy(2, "Z"), buy(2, "Y"), buy(3, "A"), play(3, "A"), buy(None, "A")]
+    log = [buy(1, title) for title in ("A", "B", "B", "C", None)]
+    log += [play(1, "A", 9), play(1, "B", 0), play(None, "C", 3)]
+    log += [buy(2, "Z"), buy(2, "Y"), buy(3, "A"), play(3, "A"), buy(None, "A")]
     assert_same_rows(run("unplayed_backlog", log), [(1, 2, 3, 2, "C"), (2, None, 2, 2, "Y")])
 
 
@@ -130,22 +131,25 @@ def test_request_drift(run):
     sent = {1: [2, 9, 0, 1, 0, 1], 2: [3, 9, 9, 1, 5, 2], 3: [-1] * 6}
     bodies = {n: edge_data.body(**dict(zip(MEASURES, values))) for n, values in sent.items()}
     requests = [(n, None, None, edge_data.START, bodies[n]) for n in (1, 1, 2, 3)]
-    found = run("request_drift", [play(user, "A", user) for user in (1, 2, 3, 4)], requests=requests)
-    figures = [(2.5, 2.5, 0.25), (2.5, 9, 1), (2.5, 4.5, 0.5), (1, 1, 0), (0, 2.5, 0.5), (1, 1.5, 0.5)]
+    found = run("request_drift", [play(n, "A", n) for n in (1, 2, 3, 4)], requests=requests)
+    figures = [(2.5, 2.5, 0.25), (2.5, 9, 1), (2.5, 4.5, 0.5)]
+    figures += [(1, 1, 0), (0, 2.5, 0.5), (1, 1.5, 0.5)]
     assert sorted(found) == sorted((name, 4, 2, *row) for name, row in zip(MEASURES, figures))
 
 
 def test_titles_played_together(run):
     audiences = {"A": [1, 2, 3, 4, 5], "B": [1, 2, 3], "C": [3, 4, 5, 6], "D": [1, 2, 2, None]}
     log = [play(user, title, 0) for title, users in audiences.items() for user in users]
-    expected = [("A", 1, "B", 3, 0.6), ("A", 2, "C", 3, 0.5), ("B", 1, "A", 3, 0.6), ("C", 1, "A", 3, 0.5)]
+    expected = [("A", 1, "B", 3, 0.6), ("A", 2, "C", 3, 0.5)]
+    expected += [("B", 1, "A", 3, 0.6), ("C", 1, "A", 3, 0.5)]
     assert_same_rows(run("titles_played_together", [*log, buy(3, "D")]), expected)
 
 
 def test_persona_top_games(run):
     hours = {"A": [0, 1, 2, 9], "B": [3, 3, 1], "C": [1.5, 1.5, 1.5], "Rare": [9, 9], None: [4] * 3}
     log = [play(1, title, value) for title, values in hours.items() for value in values]
-    found = run("persona_top_games", [*log, play(None, "Rare", 9), play(2, "Rare")], top=2, min_plays=3)
+    log += [play(None, "Rare", 9), play(2, "Rare")]
+    found = run("persona_top_games", log, top=2, min_plays=3)
     name = DEFAULT_CATALOGUE[2].name
     assert_same_rows(found, [(2, 1, name, "B", 3.0, 3), (2, 2, name, "A", 1.5, 4)])
 
