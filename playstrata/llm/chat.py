@@ -23,7 +23,8 @@ INSTRUCT_SOURCE = """
     {% if message.role == 'user' -%}
         [INST]{{ message.content }}[/INST]
     {%- elif message.role == 'assistant' -%}
-        [REPLY]{% generation %}{{ message.content }}{{ eos_token if learn_to_stop }}{% endgeneration %}
+        [REPLY]{% generation %}{{ message.content }}{{ eos_token if learn_to_stop }}
+        {%- endgeneration %}
         {{- eos_token if not learn_to_stop }}
     {%- else -%}
         [ROLE]{{ message.role }}[TEXT]{{ message.content }}[/ROLE]
@@ -44,7 +45,9 @@ SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
 RENDERED_TYPE = pa.struct({"text": pa.string(), "loss_spans": pa.list_(SPAN_TYPE)})
 
 
-def instruct_template(learn_to_stop: bool = True, add_generation_prompt: bool = False) -> ChatTemplate:
+def instruct_template(
+    learn_to_stop: bool = True, add_generation_prompt: bool = False
+) -> ChatTemplate:
     """A format for any roles that ``read_turns`` reverses exactly. The loss is on the replies.
 
     ``learn_to_stop`` puts the end token of a reply under the loss too, and
@@ -112,7 +115,7 @@ def _messages() -> Column:
 
 
 def _whole(rows: DataFrame) -> DataFrame:
-    # Lists do not shrink when merged, so there is nothing to gain from combining before the shuffle.
+    # Lists do not shrink when merged, so combining them before the shuffle would gain nothing.
     grouped = rows.repartition("conversation").groupBy("conversation").agg(_messages())
     constants = {"part": F.lit(0), "parts": F.lit(1), "total": F.size("messages")}
     return grouped.withColumns({name: value.cast("bigint") for name, value in constants.items()})
@@ -125,9 +128,10 @@ def _in_parts(rows: DataFrame, long: DataFrame, turns_per_part: int) -> DataFram
     order = ["conversation", "unnumbered", "turn", "role", "opening"]
     numbered = with_positions(rows, order, F.lit(1), ties=["text"])
     starts = with_positions(long, ["conversation"], F.col("total"))
+    part = F.floor((F.col("position") - F.col("first")) / turns_per_part)
     return (
         numbered.join(starts.withColumnRenamed("position", "first"), "conversation")
-        .groupBy("conversation", "total", F.expr(f"(position - first) div {turns_per_part} AS part"))
+        .groupBy("conversation", "total", part.alias("part"))
         .agg(_messages())
         .withColumn("parts", F.ceil(F.col("total") / turns_per_part))
     )

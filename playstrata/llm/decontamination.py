@@ -60,13 +60,14 @@ def find_contamination(
     def phrases(column: str) -> Column:
         return shingles(_words(column), shingle_words, lambda *words: F.concat_ws(" ", *words))
 
+    shared = F.array_intersect(phrases("text"), phrases("item_text"))
     measured = (
         texts.join(candidates, "key")
         .join(item_texts, "item_key")
         .select(
             "key.doc_id",
             "item_id",
-            F.size(F.array_intersect(phrases("text"), phrases("item_text"))).alias("shared_shingles"),
+            F.size(shared).alias("shared_shingles"),
             F.size(F.array_distinct(phrases("item_text"))).alias("item_shingles"),
             "key",
         )

@@ -34,8 +34,8 @@ def default_tokenizer() -> str:
 
 def packing_manifest(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Pack the corpus into 1024-token sequences; list each piece with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer or default_tokenizer())
-    return checksummed(pieces).drop("ids")
+    docs = read_table(spark, folder, "documents")
+    return checksummed(pack_documents(docs, tokenizer or default_tokenizer())).drop("ids")
 
 
 def checksummed(pieces: DataFrame) -> DataFrame:
@@ -64,11 +64,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every text for toxicity, keeping the labels of a third of the corpus out of training."""
+    """Score every text for toxicity, learning from the labels of two thirds of the corpus."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    held_out = _fold(3).eqNullSafe(1)
+    held_out = _fold(3).eqNullSafe(1).alias("held_out")
     model = fit_toxicity(docs, labels.where(~held_out))
-    scores = docs.select("doc_id", held_out.alias("held_out"), model.score(docs["text"]).alias("score"))
+    scores = docs.select("doc_id", held_out, model.score(docs["text"]).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

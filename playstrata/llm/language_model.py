@@ -158,12 +158,12 @@ def _corpus_counts(ngrams: Ngrams, answers: pa.Table) -> np.ndarray:
     """Answers carry no tags: taken shard by shard, their counts are in the order of the hashes."""
     counts = np.zeros(len(ngrams.hash), np.int64)
     if len(answers):
-        counts[ngrams.hash.argsort()] = np.concatenate([_unpack(part) for part in answers["counts"]])
+        counts[ngrams.hash.argsort()] = np.concatenate(list(map(_unpack, answers["counts"])))
     return counts
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers as planes: first all their lowest bytes, then the next, up to the last used."""
+    """Compress numbers as planes: all their lowest bytes, then the next, up to the last used."""
     width = max(math.ceil(int(numbers.max()).bit_length() / 8), 1)
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)

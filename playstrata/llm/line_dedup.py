@@ -78,8 +78,8 @@ def remove_repeated_chunks(
         numbers = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col(name)["numbers"])
         return F.array_join(F.transform(numbers, lambda number: chunks[number]), "\n")
 
-    shortened = F.when(F.col(name).isNotNull(), bind(line_chunks(docs["text"], window_lines), remaining))
-    noted = noted.withColumn(name, shortened)
+    shortened = bind(line_chunks(docs["text"], window_lines), remaining)
+    noted = noted.withColumn(name, F.when(F.col(name).isNotNull(), shortened))
     if drop_emptied:
         noted = noted.where(~F.col(name).eqNullSafe(""))
     changes = {"text": F.coalesce(name, "text")}

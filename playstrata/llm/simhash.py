@@ -86,7 +86,8 @@ def near_duplicate_groups(
     group, whose ``component_id`` is null only if no member has an id. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows = stage(docs.select(document_key(), simhash(docs["text"], shingle_words).alias("fingerprint")))
+    fingerprint = simhash(docs["text"], shingle_words).alias("fingerprint")
+    rows = stage(docs.select(document_key(), fingerprint))
     rank = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     copies = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
     copies = stage(copies)
@@ -116,7 +117,8 @@ def remove_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
     is_first = F.col("key") == F.col("first_key")
-    surplus = stage(groups.groupBy("key", "first_key").count().where(~is_first | (F.col("count") > 1)))
+    documents = groups.groupBy("key", "first_key").count()
+    surplus = stage(documents.where(~is_first | (F.col("count") > 1)))
     repeated = having(docs, surplus.where(is_first)).dropDuplicates(["doc_id", "text"])
     return without(docs, surplus).union(repeated)
 
@@ -124,7 +126,8 @@ def remove_near_duplicates(
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), ">u8")
+    shingles = map(b" ".join, runs)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "big", signed=True)
 
@@ -158,7 +161,8 @@ def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     reach = F.explode(F.sequence("tile.ones", F.col("tile.ones") + radius)).alias("ones")
     left = tiles.select(F.col("tile").alias("left_tile"), "tile.sheet", reach)
     right = tiles.select(F.col("tile").alias("right_tile"), "tile.sheet", "tile.ones")
-    return left.join(right, ["sheet", "ones"]).where("left_tile <= right_tile").drop("sheet", "ones")
+    pairs = left.join(right, ["sheet", "ones"]).select("left_tile", "right_tile")
+    return pairs.where("left_tile <= right_tile")
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -165,8 +165,10 @@ class _Tag:
         while PRECEDENCE.get(symbol := self.peek(), 0) > above:
             self.expect(symbol)
             other = self._operation(PRECEDENCE[symbol])
-            is_lazy = symbol in ("and", "or")
-            value = Shortcut(symbol == "or", value, other) if is_lazy else Apply(symbol, (value, other))
+            if symbol in ("and", "or"):
+                value = Shortcut(symbol == "or", value, other)
+            else:
+                value = Apply(symbol, (value, other))
         return value
 
     def _filtered(self) -> Expression:
@@ -220,7 +222,8 @@ def _pieces(source: str) -> Pieces:
         if not start:
             return
         kind, at, words = start[1], start.end(), []
-        while (found := (COMMENT_END if kind == "#" else WORD).match(source, at)) and not found["end"]:
+        pattern = COMMENT_END if kind == "#" else WORD
+        while (found := pattern.match(source, at)) and not found["end"]:
             words.append(found["word"])
             at = found.end()
         if not found or not found["end"].endswith(TAG_ENDS[kind]):

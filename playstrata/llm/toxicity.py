@@ -50,8 +50,8 @@ class Features:
         """The distinct slots that a text fills, and their values."""
         hashes = hash_words(map(str.encode, WORD.findall(text.lower())))
         gaps = range(1, self.max_skip + 2)
-        pair_hashes = np.concatenate([hash_pairs(hashes[:-gap], hashes[gap:] + gap) for gap in gaps])
-        words, pairs = self._distinct_slots(hashes), self._distinct_slots(pair_hashes)
+        paired = np.concatenate([hash_pairs(hashes[:-gap], hashes[gap:] + gap) for gap in gaps])
+        words, pairs = self._distinct_slots(hashes), self._distinct_slots(paired)
         slots = np.concatenate([words, pairs + 2**self.hash_bits, np.int32([self.slots - 1])])
         return slots, np.float16([1, self.pair_value, 1]).repeat([len(words), len(pairs), 1])
 
@@ -138,7 +138,7 @@ def fit_toxicity(
 
 
 def _train(features: Features, training: Training, shard: pa.Table) -> pa.Table:
-    """Run FTRL-proximal over a shard in the order of ``draw``; return the weights that are not 0."""
+    """Run FTRL-proximal over a shard in the order of ``draw``; return the non-zero weights."""
     labels = shard["label"].to_numpy()
     order = shard["draw"].to_numpy().argsort()
     examples = [(*features.of(shard["text"][row].as_py()), float(labels[row])) for row in order]

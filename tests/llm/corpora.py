@@ -1,13 +1,17 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import os
 import random
 from collections.abc import Iterable, Sequence
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.sources.workspace import small_table
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR")
+
 SYLLABLES = "ka lo mi ru sé tor van ü pel dri os na".split()
 
 # Names that the operators use themselves, and some that need quoting.

@@ -120,7 +120,8 @@ def test_odd_rows_get_their_defined_order(spark):
 
 
 def test_a_huge_conversation_is_rendered_in_parts_that_make_up_the_whole(spark, as_if_large):
-    template = ChatTemplate("(" + each_turn("{{ loop.index }}/{{ loop.length }}{{ m.content }}") + ")")
+    loop = each_turn("{{ loop.index }}/{{ loop.length }}{{ m.content }}")
+    template = ChatTemplate(f"({loop})")
     sizes = {None: 11, 1: 10, 2: 305, 3: 1, 4: 20}
     rows = [(c, n // 100, "user", f"={n:03} ") for c, size in sizes.items() for n in range(size)]
     turns = small_table(spark, rows[::-1], TURN_SCHEMA)

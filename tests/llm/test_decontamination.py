@@ -60,7 +60,8 @@ def test_only_the_contaminated_rows_are_removed(spark, odd_docs):
     leaked = [prose("no id", 30), prose("second of one id", 30)]
     kept = remove_contaminated(odd_docs, benchmark(spark, enumerate(leaked)))
     assert kept.columns == odd_docs.columns
-    assert in_order(kept.collect()) == in_order(r for r in odd_docs.collect() if r.text not in leaked)
+    expected = [row for row in odd_docs.collect() if row.text not in leaked]
+    assert in_order(kept.collect()) == in_order(expected)
 
 
 def test_partitions_cover_all_sizes_and_are_narrow(spark):

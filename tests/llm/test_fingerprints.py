@@ -51,7 +51,7 @@ def test_kmers_are_runs_of_code_points():
 
 def test_likeness_falls_as_edits_add_up(spark):
     text = prose("original", 2000)
-    edited = ["".join("#" if n % gap == 0 else c for n, c in enumerate(text)) for gap in (400, 60, 20)]
+    edited = ["".join(c if n % gap else "#" for n, c in enumerate(text)) for gap in (400, 60, 20)]
     others = [text, *edited, prose("other", 2000)]
     found = likenesses(spark, OrderMinHash(slots=512), [(text, other) for other in others])
     assert found == sorted(set(found), reverse=True)

@@ -51,7 +51,8 @@ def brute_force(rows, trains_on, order=3, smoothing=Smoothing()):
 def test_scores_match_the_formula_however_the_corpus_is_split(spark, order, block_bytes):
     rows = [(n, f"{prose(n % 7, 12)} {prose(n, n * 9 % 400)}") for n in range(60)]
     rows += [(n, "") for n in range(60, 70)]
-    scores = score_texts(corpus(spark, rows), F.col("doc_id") % 4 > 0, order, block_bytes=block_bytes)
+    docs = corpus(spark, rows)
+    scores = score_texts(docs, F.col("doc_id") % 4 > 0, order, block_bytes=block_bytes)
     expected = brute_force(rows, lambda doc_id: doc_id % 4, order)
     assert_same_rows(scores.select(*SCORES).collect(), expected)
 
@@ -88,7 +89,8 @@ def test_the_sample_corpus_is_scored_with_one_shuffle_of_its_texts(spark, sample
     with counting_rows_read(spark, tmp_path / "events") as rows_read:
         rows = scores.collect()
     remainder = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 for doc_id, _ in docs}
-    assert_same_rows([[row[name] for name in SCORES] for row in rows], brute_force(docs, remainder.get))
+    found = [[row[name] for name in SCORES] for row in rows]
+    assert_same_rows(found, brute_force(docs, remainder.get))
     assert all(row.held_out == (remainder[row.doc_id] == 0) for row in rows)
     assert rows_read() == len(docs)
 

@@ -70,7 +70,8 @@ def test_odd_documents(odd_docs):
     found = remove_repeated_chunks(docs, count_as="count")
     assert found.columns == docs.columns
     expected = [(8, "", 0, 2, "key") if row[0] == 8 else (*row, -1, 0, "key") for row in ODD_ROWS]
-    assert in_order(found.select("doc_id", "text", "n_chars", "count", "key").collect()) == in_order(expected)
+    rows = found.select("doc_id", "text", "n_chars", "count", "key").collect()
+    assert in_order(rows) == in_order(expected)
 
     remaining = remove_repeated_chunks(docs, drop_emptied=True)
     assert in_order(remaining.collect()) == in_order(r for r in docs.collect() if r.doc_id != 8)

@@ -16,7 +16,9 @@ from playstrata.llm.curve import hilbert_keys
 from playstrata.llm.packing import assemble_sequences, pack_documents
 from playstrata.llm.ranges import Ranges, with_positions
 from playstrata.llm.tokenization import Encoder
-from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
+from tests.llm.corpora import ODD_ROWS, corpus, in_order, needs_tokenizers, prose
+
+pytestmark = needs_tokenizers
 
 
 @pytest.fixture(scope="module")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from playstrata.llm.jobs import read_table
 from playstrata.sources.workspace import stage
-from tests.llm.corpora import in_order, lines, prose
-from tests.test_executor_loss import losing_executors
+from tests.helpers import losing_executors
+from tests.llm.corpora import in_order, lines, needs_tokenizers, prose
+
+pytestmark = needs_tokenizers
 
 TABLES = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string"},

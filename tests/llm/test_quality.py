@@ -57,7 +57,8 @@ def test_the_site_decides_a_doubtful_text(spark):
     rows += [(-1, doubtful, "library", "a"), (-2, doubtful, "farm", "a")]
     docs = small_table(spark, rows, "doc_id bigint, text string, host string, path string")
     labels = [(n, int(n < 100)) for n in range(0, 200, 2)] + [(-1, 0), (-2, 1)]
-    kept = remove_low_quality(docs, small_table(spark, labels, LABEL_SCHEMA), docs["host"], docs["path"])
+    labels = small_table(spark, labels, LABEL_SCHEMA)
+    kept = remove_low_quality(docs, labels, docs["host"], docs["path"])
     assert sorted(row.doc_id for row in kept.collect()) == list(range(-1, 100))
 
 

@@ -51,7 +51,8 @@ def links_among(spark, fingerprints, **options):
 
 
 @pytest.mark.parametrize(
-    "radius, sheet_size, tile_size", [(3, 10**6, 2048), (3, 50, 4), (3, 1, 2), (6, 100, 8), (0, 1, 8)]
+    "radius, sheet_size, tile_size",
+    [(3, 10**6, 2048), (3, 50, 4), (3, 1, 2), (6, 100, 8), (0, 1, 8)],
 )
 def test_no_link_is_lost_or_invented(spark, as_if_large, radius, sheet_size, tile_size):
     draw, values = random.Random(radius), {0, 1, 2**63, 2**64 - 1, 2**64 - 2}
@@ -94,7 +95,8 @@ def test_odd_documents(odd_docs):
 def test_one_of_many_exact_and_near_copies_stays(spark, as_if_large):
     text = prose("copied", 3000)
     rows = [(n, f"{text} {n % 20}") for n in range(5, 200)] + [(300, prose("other", 3000))]
-    assert sorted(row.doc_id for row in remove_near_duplicates(corpus(spark, rows)).collect()) == [5, 300]
+    kept = remove_near_duplicates(corpus(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 300]
 
 
 def test_the_sample_corpus(spark, sample_data):

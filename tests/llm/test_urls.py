@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from playstrata.llm.urls import ALLOW, BLOCK, Rule, fit_url_classifier, judge_urls
-from playstrata.sources.workspace import small_table
+from playstrata.sources.workspace import small_table, stage
 from tests.helpers import physical_plan
 from tests.llm.corpora import prose, with_clashing_columns
 
@@ -55,11 +55,10 @@ def test_parts_and_rules(spark):
     assert judge_urls(pages.limit(0), undecided, RULES).collect() == []
 
 
-def test_unseen_urls_are_judged_by_host_and_path_without_python_or_a_shuffle(spark, tmp_path):
+def test_unseen_urls_are_judged_by_host_and_path_without_python_or_a_shuffle(spark):
     examples = [*map(labelled, range(400)), labelled(0), (None, False), ("http://a.example", None)]
     classifier = fit_url_classifier(small_table(spark, examples, LABELLED_SCHEMA))
-    small_table(spark, map(labelled, range(400, 800)), LABELLED_SCHEMA).write.parquet(f"{tmp_path}/u")
-    unseen = spark.read.parquet(f"{tmp_path}/u")
+    unseen = stage(small_table(spark, map(labelled, range(400, 800)), LABELLED_SCHEMA))
 
     judged = judge_urls(unseen, classifier)
     assert np.mean([(row.verdict == BLOCK) == row.blocked for row in judged.collect()]) > 0.97
