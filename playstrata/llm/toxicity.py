@@ -64,14 +64,17 @@ class Features:
 class Training:
     """A coordinate's rate is ``alpha / (beta + sqrt(its summed squared gradients))``.
 
+    Toxic examples are the rarer ones, and each counts as ``toxic_weight`` others.
+
     At most ``max_rows`` labelled documents are used, in shards of about ``shard_bytes`` of text.
     """
 
-    alpha: float = 3.0
+    alpha: float = 6.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 10.0
     l2: float = 0.01
-    epochs: int = 5
+    toxic_weight: float = 3.0
+    epochs: int = 6
     max_rows: int = 50_000
     shard_bytes: int = 16 << 20
 
@@ -147,7 +150,9 @@ def _train(features: Features, training: Training, shard: pa.Table) -> pa.Table:
         for slots, values, label in examples:
             pull, before = pulls[slots], squares[slots]
             weights = _proximal_weights(training, pull, before)
-            gradient = (_probability(weights, values) - label) * values.astype(np.float32)
+            score = _probability(weights, values)
+            error = (1 - label) * score - training.toxic_weight * label * (1 - score)
+            gradient = error * values.astype(np.float32)
             squares[slots] = after = before + gradient**2
             slowdown = (np.sqrt(after) - np.sqrt(before)) / training.alpha
             pulls[slots] = pull + gradient - slowdown * weights
