@@ -52,32 +52,18 @@ def find_contamination(
     """
     if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
         raise ValueError("need a threshold in (0, 1] and a miss rate in [0, 1)")
-    item_texts = items.select("item_id", F.col("text").alias("item_text")).distinct()
-    item_texts = stage(item_texts.withColumn("item_key", F.xxhash64("item_text")))
+    phrases = shingles(_words(), shingle_words, lambda *words: F.concat_ws(" ", *words))
+    phrases = F.array_distinct(phrases)
+    described = {"item_key": F.xxhash64("text"), "item_shingles": F.size(phrases).cast("bigint")}
+    items = stage(items.select("item_id", "text").distinct().withColumns(described))
     texts = docs.select(document_key(), "text")
-    candidates = stage(_candidates(texts, item_texts, threshold, shingle_words, miss_rate))
-
-    def phrases(column: str) -> Column:
-        return shingles(_words(column), shingle_words, lambda *words: F.concat_ws(" ", *words))
-
-    shared = F.array_intersect(phrases("text"), phrases("item_text"))
-    measured = (
-        texts.join(candidates, "key")
-        .join(item_texts, "item_key")
-        .select(
-            "key.doc_id",
-            "item_id",
-            F.size(shared).alias("shared_shingles"),
-            F.size(F.array_distinct(phrases("item_text"))).alias("item_shingles"),
-            "key",
-        )
-    )
-    # Staged, or Spark would copy the shingling into the filter and do it twice.
+    candidates = stage(_candidates(texts, items, threshold, shingle_words, miss_rate))
+    containment = F.try_divide("shared_shingles", "item_shingles").alias("containment")
     return (
-        stage(measured)
-        .withColumn("containment", F.try_divide("shared_shingles", "item_shingles"))
+        _shared_shingles(candidates, texts, items, phrases)
+        .join(items, "item_key")
+        .select("key.doc_id", "item_id", "shared_shingles", "item_shingles", containment, "key")
         .where(F.col("containment") >= threshold)
-        .distinct()
     )
 
 
@@ -103,10 +89,10 @@ def _candidates(
     texts: DataFrame, items: DataFrame, threshold: float, shingle_words: int, miss_rate: float
 ) -> DataFrame:
     """Each document ``key`` and ``item_key`` whose signatures meet at the depth tuned for them."""
-
-    def ascending_hashes(column: str) -> Column:
-        hashes = shingles(_words(column), shingle_words, F.xxhash64)
-        return F.sort_array(F.array_distinct(hashes)).alias("hashes")
+    hashes = shingles(_words(), shingle_words, F.xxhash64)
+    ascending = F.sort_array(F.array_distinct(hashes)).alias("hashes")
+    least, greatest = size_partition(F.size("hashes"))
+    bound = F.col("size_bound")
 
     def needed(size: Column) -> Column:
         # The margin keeps a product such as 0.8 * 15 from being rounded up to 13.
@@ -115,26 +101,44 @@ def _candidates(
     def signature(length: Column) -> Column:
         return F.posexplode(F.slice("hashes", 1, length.cast("int"))).alias("rank", "min_hash")
 
-    least, greatest = size_partition(F.size("hashes"))
-    item_signatures = items.select("item_key", ascending_hashes("item_text")).select(
-        "item_key",
-        (1 - F.pow(miss_rate, 1 / needed(least))).alias("depth"),
-        signature(greatest - needed(greatest) + 1),
+    depth = (1 - F.pow(miss_rate, 1 / needed(least))).alias("depth")
+    item_signatures = stage(
+        items.select("item_key", ascending)
+        .select("*", depth, greatest.alias("size_bound"))
+        .select("item_key", "depth", signature(bound - needed(bound) + 1))
+        .drop("rank")
+        .distinct()
     )
-    item_signatures = stage(item_signatures.drop("rank").distinct())
-    deepest = item_signatures.agg(F.max("depth")).first()[0] or 0.0
-
-    signatures = texts.select("key", ascending_hashes("text")).select(
-        "key", greatest.alias("size_bound"), signature(F.ceil(greatest * deepest))
+    deepest, size = item_signatures.agg(F.zeroifnull(F.max("depth")), F.count("*")).first()
+    signatures = (
+        texts.select("key", ascending)
+        .withColumn("size_bound", greatest)
+        .select("key", bound, signature(F.ceil(bound * deepest)))
     )
     return (
-        narrow(signatures, item_signatures, ["min_hash"])
+        narrow(signatures, item_signatures, ["min_hash"], size)
         .join(item_signatures, "min_hash")
-        .where(F.col("rank") < F.col("depth") * F.col("size_bound"))
+        .where(F.col("rank") < F.col("depth") * bound)
         .select("key", "item_key")
         .distinct()
     )
 
 
-def _words(column: str) -> Column:
-    return F.regexp_extract_all(F.lower(or_empty(column)), F.lit(WORD), 0)
+def _shared_shingles(
+    candidates: DataFrame, texts: DataFrame, items: DataFrame, phrases: Column
+) -> DataFrame:
+    """Count each candidate's ``shared_shingles``, reading a document once for all its items."""
+    phrase = F.explode(phrases).alias("phrase")
+    of_items = stage(items.select("item_key", phrase).distinct())
+    suspects = texts.join(candidates, "key", "left_semi")
+    present = narrow(suspects.select("key", phrase), of_items, ["phrase"])
+    return (
+        candidates.join(of_items, "item_key")
+        .join(present, ["key", "phrase"], "left_semi")
+        .groupBy("key", "item_key")
+        .agg(F.count("*").alias("shared_shingles"))
+    )
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)

@@ -42,8 +42,10 @@ def repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFr
     """
     chunk = F.col("chunk")
     numbered = F.posexplode(line_chunks(or_empty("text"), window_lines)).alias("number", "chunk")
+    # The key is made first. Beside a generator, it would hash the whole text once per chunk.
     chunks = (
-        docs.select(document_key(), numbered)
+        docs.select(document_key(), "text")
+        .select("key", numbered)
         .where(chunk.contains("\n") & chunk.rlike(r"\S"))
         .withColumn("digest", F.xxhash64(chunk))
     )

@@ -56,6 +56,12 @@ def test_odd_documents_and_odd_items(spark, odd_docs):
     assert in_order(found.select(*FOUND).collect()) == brute_force(ODD_ROWS, items)
 
 
+def test_a_document_that_quotes_a_whole_large_benchmark(spark):
+    items = [(n, prose(n, 20)) for n in range(10_000)]
+    dump = corpus(spark, [(1, "\n".join(text for _, text in items))])
+    assert find_contamination(dump, benchmark(spark, items)).count() == len(items)
+
+
 def test_only_the_contaminated_rows_are_removed(spark, odd_docs):
     leaked = [prose("no id", 30), prose("second of one id", 30)]
     kept = remove_contaminated(odd_docs, benchmark(spark, enumerate(leaked)))

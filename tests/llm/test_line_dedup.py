@@ -59,6 +59,12 @@ def test_a_passage_is_removed_at_any_offset_and_own_lines_stay(spark, as_if_larg
         assert len(set(left) & set(passage)) <= 10
 
 
+def test_a_copy_of_a_text_of_very_many_lines_is_emptied(spark):
+    text = "\n".join(f"line {n} of a text of about ten megabytes in all" for n in range(200_000))
+    found = remove_repeated_chunks(corpus(spark, [(1, text), (2, text)]), count_as="removed")
+    assert sorted(found.collect()) == [(1, text, 0), (2, "", 200_000)]
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup.F, "xxhash64", lambda *_: F.lit(0).cast("bigint"))
     rows = [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")]
