@@ -38,7 +38,14 @@ def attach(
 def narrow(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
 ) -> DataFrame:
-    """All rows of ``stored`` whose ``keys`` occur in ``batch``, and a few others.
+    """All rows of ``stored`` whose ``keys`` occur in ``batch``, and a few others. See ``sift``."""
+    return sift(stored, batch, keys, batch_rows)[0]
+
+
+def sift(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Part ``stored`` into the rows whose ``keys`` may occur in ``batch`` and those whose do not.
 
     ``stored`` is scanned but not shuffled: what is broadcast is a Bloom filter sized for the batch,
     of at most ``FILTER_WORDS`` rows. The batch is counted unless ``batch_rows`` says about how
@@ -50,8 +57,8 @@ def narrow(
     word = F.expr(f"pmod({digest}, {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (40, 46, 52)))
     sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return stored.join(F.broadcast(sieve), passes, "left_semi")
+    passes = (word == sieve["_word"]) & (bits.bitwiseAND(sieve["_bits"]) == bits)
+    return tuple(stored.join(F.broadcast(sieve), passes, how) for how in ("left_semi", "left_anti"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -54,6 +54,14 @@ def test_narrowing_keeps_every_match_and_few_others_without_a_shuffle(spark, mon
     assert "hashpartitioning(id" not in physical_plan(narrowed)
 
 
+def test_sifting_parts_all_rows_by_a_filter_sized_for_the_batch(spark):
+    for step in (1000, 10):
+        maybe, surely_not = joins.sift(spark.range(100_000), spark.range(0, 100_000, step), ["id"])
+        assert surely_not.where(f"id % {step} = 0").isEmpty()
+        assert maybe.count() + surely_not.count() == 100_000
+        assert maybe.count() - 100_000 / step < 2000
+
+
 def test_one_group_is_ranked_by_many_tasks(spark, as_if_large):
     ranked = ranking.with_global_rank(spark.range(50_000), [F.desc("id")])
     assert ranked.where("rank + id <> 50000").isEmpty()
