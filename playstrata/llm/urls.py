@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.llm.corpus import or_empty
@@ -39,22 +39,19 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """One weight for each of the ``BUCKETS``, so the model has the same size whatever it learned."""
+    """One weight for each of the ``BUCKETS``, so the model's size never depends on the data."""
 
     weights: Sequence[float]
     intercept: float
 
     def score(self, url: Column) -> Column:
         """The probability that a URL should be blocked."""
-        return self.probability(url_features(url))
-
-    def probability(self, features: Column) -> Column:
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
 
         def add(total: Column, feature: Column) -> Column:
             return total + weights[feature["bucket"]] * feature["value"]
 
-        return 1 / (1 + F.exp(-F.aggregate(features, F.lit(self.intercept), add)))
+        return _logistic(F.aggregate(url_features(url), F.lit(self.intercept), add))
 
 
 def url_host(url: Column) -> Column:
@@ -73,7 +70,8 @@ def url_features(url: Column) -> Column:
 
     The two are scaled separately, so that a long path cannot drown out the host.
     """
-    return F.concat(_ngrams("host", url_host(url), 1.0), _ngrams("path", url_path(url), PATH_WEIGHT))
+    host, path = url_host(url), url_path(url)
+    return F.concat(_ngrams("host", host, 1.0), _ngrams("path", path, PATH_WEIGHT))
 
 
 def fit_url_classifier(
@@ -81,26 +79,34 @@ def fit_url_classifier(
 ) -> UrlClassifier:
     """Learn from a table of ``url`` and boolean ``blocked``, by AdaGrad on full gradients.
 
-    Each step is one aggregation over all examples that returns at most ``BUCKETS`` rows. Rows
-    without a label are ignored, and a repeated URL is one example with its mean label. Without
-    any example, every URL scores 0.5.
+    The weights are a table of at most ``BUCKETS`` rows, which each step joins to all examples and
+    aggregates anew. Rows without a label are ignored, and a repeated URL is one example with its
+    mean label. Without any example, every URL scores 0.5.
     """
     label = F.avg(F.col("blocked").cast("double")).alias("label")
     examples = labelled.groupBy("url").agg(label).dropna(subset="label")
-    examples = stage(examples.select(url_features(F.col("url")).alias("features"), "label"))
+    features = url_features(F.col("url")).alias("features")
+    examples = stage(examples.select(F.xxhash64("url").alias("example"), "label", features))
     rows, blocked = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     intercept = math.log((blocked + 1) / (rows - blocked + 1))
 
-    weights, squares = [0.0] * BUCKETS, [0.0] * BUCKETS
+    terms = examples.select("example", "label", F.inline("features"))
+    log_odds = intercept + F.expr("sum(weight * value)").over(Window.partitionBy("example"))
+    gradient = F.expr("sum(error * value)") + ridge * F.col("weight")
+    squares = F.col("squares") + gradient**2
+    stepped = F.col("weight") - rate * gradient / (1 + F.sqrt(squares))
+    model = terms.selectExpr("bucket", "0D AS weight", "0D AS squares").distinct()
     for _ in range(steps):
-        error = UrlClassifier(weights, intercept).probability(F.col("features")) - F.col("label")
-        terms = examples.withColumn("error", error).select("error", F.inline("features"))
-        slopes = terms.groupBy("bucket").agg(F.sum(F.col("error") * F.col("value")))
-        for bucket, slope in slopes.collect():
-            gradient = slope + ridge * weights[bucket]
-            squares[bucket] += gradient**2
-            weights[bucket] -= rate * gradient / (1 + math.sqrt(squares[bucket]))
-    return UrlClassifier(tuple(weights), intercept)
+        updated = (
+            terms.join(F.broadcast(model), "bucket")
+            .withColumn("error", _logistic(log_odds) - F.col("label"))
+            .groupBy(*model.columns)
+            .agg(stepped, squares)
+            .drop("weight", "squares")
+        )
+        model = stage(updated.toDF(*model.columns).coalesce(1))
+    weights = dict(model.select("bucket", "weight").collect())
+    return UrlClassifier(tuple(weights.get(bucket, 0.0) for bucket in range(BUCKETS)), intercept)
 
 
 def judge_urls(
@@ -130,9 +136,12 @@ def judge_urls(
     learned = F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW)
     url = F.col("url")
     parts = {"host": url_host(url), "path": url_path(url), "score": classifier.score(url)}
-    return pages.withColumns(parts).withColumns(
-        {"rule": F.concat(best["host"], best["path"]), "verdict": F.coalesce(best["verdict"], learned)}
-    )
+    rule, verdict = F.concat(best["host"], best["path"]), F.coalesce(best["verdict"], learned)
+    return pages.withColumns(parts).withColumns({"rule": rule, "verdict": verdict})
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _ngrams(part: str, text: Column, weight: float) -> Column:
