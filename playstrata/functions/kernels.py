@@ -117,6 +117,7 @@ def lowest_tickets(batches: Batches, draws: Sequence[tuple]) -> Batches:
     """
     leaders = {}
     for group, weights, rows in _weighted_groups(batches):
+        # The hash arrives rounded to a double, whose bits are just as good a hash.
         points, hashes = rows[:, :-1], rows[:, -1].copy().view(np.uint64)
         odds = weights, weights * np.maximum(np.square(points).sum(axis=1), CANCELLATION_NOISE)
         for draw, (keys, size) in enumerate(draws):
