@@ -1,6 +1,7 @@
 """What all operators on documents share: their identity, and ways to attach findings to them.
 
 A corpus is a DataFrame with ``doc_id`` and ``text``. It may have other columns of any name.
+Operators scan it several times, so it should be read from storage.
 """
 
 from itertools import count
@@ -8,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstrata.operators.joins import sift
 from playstrata.sources.workspace import stage
 
 
@@ -33,12 +35,19 @@ def unused_name(frame: DataFrame) -> str:
 
 def having(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is in ``keys``."""
-    return _match(docs, keys, "left_semi")
+    return _join_affected(docs, keys.select("key"), unused_name(docs), "left_semi")[0]
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``keys``."""
-    return _match(docs, keys, "left_anti")
+    cleared, others = _join_affected(docs, keys.select("key"), unused_name(docs), "left_anti")
+    return others.union(cleared)
+
+
+def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the one row of ``notes`` with the document's ``key``, or null."""
+    noted, others = _join_affected(docs, notes, name, "left")
+    return others.unionByName(noted, allowMissingColumns=True)
 
 
 def bounded_sample(frame: DataFrame, key: str, max_rows: int) -> DataFrame:
@@ -65,8 +74,12 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, max_rows: in
     return one_per_id.select("row.*")
 
 
-def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    name = unused_name(docs)
-    # Staged keys have a known size, so Spark leaves the texts in place whenever they are few.
-    staged = stage(keys.select(F.col("key").alias(name)))
-    return docs.join(staged, document_key() == F.col(name), how)
+def _join_affected(
+    docs: DataFrame, notes: DataFrame, name: str, how: str
+) -> tuple[DataFrame, DataFrame]:
+    """Join the documents that may have a note. Also return the others, whose texts never move."""
+    notes = stage(notes)
+    keyed, keys = docs.withColumn(name, document_key()), notes.select(F.col("key").alias(name))
+    affected, others = (rows.drop(name) for rows in sift(keyed, keys, [name]))
+    packed = notes.select(F.struct("*").alias(name)).hint("merge")
+    return affected.join(packed, document_key() == F.col(name)["key"], how), others

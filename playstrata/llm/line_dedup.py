@@ -10,7 +10,7 @@ with their own surroundings, and then stay.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.llm.corpus import document_key, or_empty, unused_name
+from playstrata.llm.corpus import document_key, or_empty, unused_name, with_note
 from playstrata.llm.shingles import bind
 from playstrata.operators.joins import narrow
 from playstrata.sources.workspace import stage
@@ -73,8 +73,7 @@ def remove_repeated_chunks(
     """
     name = unused_name(docs)
     repeats = repeated_chunks(docs, window_lines).groupBy("key")
-    notes = repeats.agg(F.struct("key", F.collect_set("number").alias("numbers")).alias(name))
-    noted = docs.join(stage(notes.select(name)), document_key() == F.col(name)["key"], "left")
+    noted = with_note(docs, repeats.agg(F.collect_set("number").alias("numbers")), name)
 
     def remaining(chunks: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col(name)["numbers"])

@@ -18,7 +18,7 @@ SYLLABLES = "ka lo mi ru sé tor van ü pel dri os na".split()
 CLASHING_NAMES = """
     key _note0 _NOTE1 a b block chunk conversation count digest doc_tokens draw fingerprint first
     hashes host ids item_id keep label length number part path position range_id rank rows rule
-    score site start total trained traits verdict with.dot
+    score site start total trained traits verdict _word _bits with.dot
 """.split()
 
 
