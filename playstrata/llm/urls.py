@@ -104,7 +104,7 @@ def fit_url_classifier(
             .agg(stepped, squares)
             .drop("weight", "squares")
         )
-        model = stage(updated.toDF(*model.columns).coalesce(1))
+        model = stage(updated.toDF(*model.columns).repartition(1))
     weights = dict(model.select("bucket", "weight").collect())
     return UrlClassifier(tuple(weights.get(bucket, 0.0) for bucket in range(BUCKETS)), intercept)
 
