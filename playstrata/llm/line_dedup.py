@@ -1,13 +1,17 @@
 """Removing runs of lines that repeat anywhere in the corpus, by content-defined chunking.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is lower
-than both of its neighbours. A boundary thus depends on a few nearby lines only: a passage is cut
-in the same places wherever it is pasted, and an edit disturbs just the chunks around it. Chunks
-have three lines on average. The lines at either end of a shared passage can fall into a chunk
-with their own surroundings, and then stay.
+A rolling hash runs over the hashes of a text's lines and chooses the boundaries in two ways:
+
+* Where the hash of two neighbouring lines occurs only once in the corpus, no repeated chunk can
+  hold both. Cutting there frees even a short passage from the text that it was pasted into.
+* The runs that remain are cut wherever the hash is lower than both of its neighbours, into chunks
+  of three lines on average. Runs that only overlap are thus cut in the same places.
+
+Neither depends on a line's position, so an edit disturbs just the chunks around it. A paragraph
+that was never wrapped is one very long line, and is compared as a chunk of its own as well.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.llm.corpus import document_key, or_empty, unused_name, with_note
@@ -16,70 +20,82 @@ from playstrata.operators.joins import narrow
 from playstrata.sources.workspace import stage
 
 WINDOW_LINES = 2
+PARAGRAPH_WORDS = 50
 
 
-def line_chunks(text: Column, window_lines: int = WINDOW_LINES) -> Column:
-    """A text's chunks in order. Joined by line feeds, they give the text again.
+def line_chunks(lines: Column, window_lines: int = WINDOW_LINES) -> Column:
+    """The chunks of an array of lines: each one's ``first`` and ``last`` line, and the ``chunk``.
 
-    Every chunk has at least two lines, unless the whole text has only one.
+    Every chunk has at least two lines, unless there is only one. Joined by line feeds, the chunks
+    give the same text as the lines.
     """
     if not 1 <= window_lines <= 64:
         raise ValueError("the rolling window must have 1 to 64 lines")
 
-    def chunks(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = bind(hashes, lambda row: _rolling_hashes(row, window_lines))
-        return bind(bind(rolling, _chunk_ends), lambda ends: _join_lines(lines, ends))
+    def chunks(row: Column) -> Column:
+        ends = bind(_rolling_hashes(row, window_lines), _chunk_ends)
+        return bind(ends, lambda known_ends: _join_lines(row, known_ends))
 
-    return bind(F.split(text, "\n"), chunks)
+    return bind(lines, chunks)
 
 
-def repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """The document ``key`` and chunk ``number`` of every multi-line chunk that occurred before.
+def repeated_chunks(
+    docs: DataFrame,
+    window_lines: int = WINDOW_LINES,
+    paragraph_words: int | None = PARAGRAPH_WORDS,
+) -> DataFrame:
+    """The document ``key`` and the ``first`` and ``last`` line of each chunk that occurred before.
 
-    Hashes only narrow the search; two chunks are the same if their bytes are. Both steps are
-    aggregations, so a chunk that fills a third of the corpus is combined before it is shuffled.
+    Hashes only narrow the search; two chunks are the same if their bytes are. Lines, their pairs
+    and chunks meet in aggregations only, so one that fills a third of the corpus is combined
+    before it is shuffled.
     """
-    chunk = F.col("chunk")
-    numbered = F.posexplode(line_chunks(or_empty("text"), window_lines)).alias("number", "chunk")
-    # The key is made first. Beside a generator, it would hash the whole text once per chunk.
+    suspects = stage(_suspect_lines(docs))
+    numbers = [(F.col("start") + F.col(end)).alias(end) for end in ("first", "last")]
     chunks = (
-        docs.select(document_key(), "text")
-        .select("key", numbered)
-        .where(chunk.contains("\n") & chunk.rlike(r"\S"))
-        .withColumn("digest", F.xxhash64(chunk))
+        _shared_runs(suspects)
+        .select("key", "start", F.inline(line_chunks(F.col("lines"), window_lines)))
+        .where(_has_words(F.col("chunk")))
+        .select("key", *numbers, "chunk")
     )
-    shared = stage(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    suspects = stage(narrow(chunks, shared, ["digest"]).select("key", "number", "chunk"))
-    firsts = suspects.groupBy("chunk").agg(F.min(F.struct("key", "number")).alias("first"))
-    return suspects.drop("chunk").join(firsts.select("first.*"), ["key", "number"], "left_anti")
+    if paragraph_words is not None:
+        is_paragraph = F.col("line").rlike(rf"\A\s*+(?:\S++\s++){{{paragraph_words}}}\S")
+        chunks = chunks.union(suspects.where(is_paragraph).select("key", "at", "at", "line"))
+    # The chunks are used twice in one plan, in which Spark shuffles their lines once.
+    places = chunks.drop("chunk")
+    earliest = chunks.groupBy("chunk").agg(F.min(F.struct(*places.columns)).alias("place"))
+    return places.exceptAll(earliest.select("place.*"))
 
 
 def remove_repeated_chunks(
     docs: DataFrame,
     window_lines: int = WINDOW_LINES,
+    paragraph_words: int | None = PARAGRAPH_WORDS,
     drop_emptied: bool = False,
     count_as: str | None = None,
 ) -> DataFrame:
     """``docs`` with every multi-line chunk kept only where it first occurs.
 
-    First means in the lowest ``doc_id``, nulls before numbers, and then earliest in the text.
-    ``n_chars``, if present, is recounted for changed texts. ``count_as`` names a column to set to
-    the number of lines removed. ``drop_emptied`` leaves out the documents that lost every line.
+    So is every line of more than ``paragraph_words`` words, unless that is ``None``. First means
+    in the lowest ``doc_id``, nulls before numbers, and then earliest in the text. ``n_chars``, if
+    present, is recounted for changed texts. ``count_as`` names a column to set to the number of
+    lines removed. A text that loses all its words becomes empty, or goes if ``drop_emptied``.
 
-    Null, empty and one-line texts, and chunks of white space alone, stay as they are. Texts of any
-    length are read whole. Rows equal in id and text are one document and get the same result.
-    Other columns pass through, and an empty table stays empty.
+    Null and empty texts, shorter single lines and chunks of white space alone stay as they are.
+    Texts of any length are read whole. Rows equal in id and text are one document and get the same
+    result. Other columns pass through, and an empty table stays empty.
     """
     name = unused_name(docs)
-    repeats = repeated_chunks(docs, window_lines).groupBy("key")
-    noted = with_note(docs, repeats.agg(F.collect_set("number").alias("numbers")), name)
+    repeats = repeated_chunks(docs, window_lines, paragraph_words).groupBy("key")
+    repeated_lines = F.flatten(F.collect_set(F.sequence("first", "last"))).alias("numbers")
+    noted = with_note(docs, repeats.agg(repeated_lines), name)
 
-    def remaining(chunks: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col(name)["numbers"])
-        return F.array_join(F.transform(numbers, lambda number: chunks[number]), "\n")
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(name)["numbers"])
+        text = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+        return bind(text, lambda rest: F.when(_has_words(rest), rest).otherwise(""))
 
-    shortened = bind(line_chunks(docs["text"], window_lines), remaining)
+    shortened = bind(F.split(docs["text"], "\n"), remaining)
     noted = noted.withColumn(name, F.when(F.col(name).isNotNull(), shortened))
     if drop_emptied:
         noted = noted.where(~F.col(name).eqNullSafe(""))
@@ -92,17 +108,82 @@ def remove_repeated_chunks(
     return noted.withColumns(changes).drop(name)
 
 
-def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
+def _suspect_lines(docs: DataFrame) -> DataFrame:
+    """Every ``line`` that occurs twice, and a few others, with its place ``key`` and ``at``.
+
+    ``seam`` is the rolling hash of the line and the one before it.
+    """
+
+    def with_seams(row: Column) -> Column:
+        return F.zip_with(
+            row,
+            _rolling_hashes(row, 2),
+            lambda line, seam: F.struct(line.alias("line"), seam.alias("seam")),
+        )
+
+    # The key is made first. Beside a generator, it would hash the whole text once per line.
+    texts = docs.select(document_key(), F.split(or_empty("text"), "\n").alias("lines"))
+    digests = texts.select(F.explode(_line_hashes(F.col("lines"))).alias("digest"))
+    repeated = stage(digests.groupBy("digest").count().where("count > 1").select("digest"))
+    lines = texts.select("key", F.posexplode(bind(F.col("lines"), with_seams)).alias("at", "entry"))
+    lines = lines.select("key", "at", "entry.*").withColumn("digest", F.xxhash64("line"))
+    return narrow(lines, repeated, ["digest"]).drop("digest")
+
+
+def _shared_runs(suspects: DataFrame) -> DataFrame:
+    """The longest runs of several ``lines`` whose seams all occur elsewhere too.
+
+    ``start`` is the number of a run's first line. Blank lines at its ends do not belong to it.
+    """
+    at, line, place = F.col("at"), F.col("line"), F.struct("key", "at")
+    cuts = (
+        suspects.groupBy("seam")
+        .agg(F.min(place).alias("place"), F.max(place).alias("last_place"))
+        .where("place = last_place")
+        .select("place.*", F.lit(True).alias("is_cut"))
+    )
+    # One shuffle by document serves both aggregations and the window.
+    marked = (
+        suspects.drop("seam")
+        .unionByName(cuts, allowMissingColumns=True)
+        .repartition("key")
+        .groupBy("key", "at")
+        .agg(F.max(line).alias("line"), (F.count("is_cut") > 0).alias("is_cut"))
+    )
+    in_text = Window.partitionBy("key").orderBy("at")
+    opens_run = F.col("is_cut") | ~F.lag(at).over(in_text).eqNullSafe(at - 1)
+    worded = F.when(_has_words(line), at)
+    return (
+        marked.withColumn("run", F.max(F.when(opens_run, at)).over(in_text))
+        .groupBy("key", "run")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(at, line)))["line"].alias("lines"),
+            F.min(worded).alias("start"),
+            F.max(worded).alias("stop"),
+        )
+        .where("start < stop")
+        .selectExpr("key", "start", "slice(lines, start - run + 1, stop - start + 1) AS lines")
+    )
+
+
+def _line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
+def _rolling_hashes(lines: Column, window_lines: int) -> Column:
     """For each line, the cyclic polynomial hash of the window that ends with it."""
 
-    def window_hash(newest: Column, at: Column) -> Column:
-        for age in range(1, window_lines):
-            older = F.zeroifnull(F.get(hashes, at - age))
-            rotated = F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age))
-            newest = newest.bitwiseXOR(rotated)
-        return newest
+    def roll(hashes: Column) -> Column:
+        def window_hash(newest: Column, at: Column) -> Column:
+            for age in range(1, window_lines):
+                older = F.zeroifnull(F.get(hashes, at - age))
+                rotated = F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age))
+                newest = newest.bitwiseXOR(rotated)
+            return newest
+
+        return F.transform(hashes, window_hash)
 
-    return F.transform(hashes, window_hash)
+    return bind(_line_hashes(lines), roll)
 
 
 def _chunk_ends(rolling: Column) -> Column:
@@ -118,12 +199,17 @@ def _chunk_ends(rolling: Column) -> Column:
 
 def _join_lines(lines: Column, ends: Column) -> Column:
     def chunk(end: Column, number: Column) -> Column:
-        span = F.sequence(F.zeroifnull(F.get(ends, number - 1)), end - 1)
-        return F.array_join(F.transform(span, lambda at: lines[at]), "\n")
+        first, last = F.zeroifnull(F.get(ends, number - 1)), end - 1
+        text = F.array_join(F.transform(F.sequence(first, last), lambda at: lines[at]), "\n")
+        return F.struct(first.alias("first"), last.alias("last"), text.alias("chunk"))
 
     return F.transform(ends, chunk)
 
 
+def _has_words(text: Column) -> Column:
+    return text.rlike(r"\S")
+
+
 def _line_count(text: Column) -> Column:
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return (line_feeds + (text != "").cast("int")).cast("bigint")

@@ -1,12 +1,16 @@
 """Chunks resist shifts, and a repeated one stays only where it first occurs."""
 
+import random
+from collections import Counter
+from itertools import accumulate, pairwise, product
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from playstrata.llm import jobs, line_dedup
 from playstrata.llm.line_dedup import line_chunks, remove_repeated_chunks
-from tests.llm.corpora import ODD_ROWS, corpus, in_order, lines
+from tests.llm.corpora import ODD_ROWS, corpus, in_order, lines, prose
 
 
 def chunks_of(text, window=2):
@@ -25,26 +29,72 @@ def chunks_of(text, window=2):
     return ["\n".join(rows[start:end]) for start, end in zip([0, *cuts], [*cuts, None])]
 
 
+def spans_of(rows, pair_counts):
+    """The line ranges that are compared: the chunks of shared runs, and paragraphs."""
+    cuts = [n for n, pair in enumerate(pairwise(rows), 1) if pair_counts[pair] == 1]
+    for start, end in pairwise([0, *cuts, len(rows)]):
+        worded = [n for n in range(start, end) if rows[n].strip()]
+        if len(worded) > 1:
+            chunks = chunks_of("\n".join(rows[worded[0] : worded[-1] + 1]))
+            sizes = (chunk.count("\n") + 1 for chunk in chunks)
+            yield from pairwise(accumulate(sizes, initial=worded[0]))
+    yield from ((n, n + 1) for n, row in enumerate(rows) if len(row.encode().split()) > 50)
+
+
 def brute_force(rows):
+    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
+    pair_counts = Counter(pair for _, text in texts for pair in pairwise(text))
     seen = set()
-    for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in chunks_of(text):
-            if chunk not in seen or "\n" not in chunk or not chunk.strip():
-                kept.append(chunk)
+    for doc_id, text in texts:
+        removed = set()
+        for start, end in spans_of(text, pair_counts):
+            chunk = "\n".join(text[start:end])
+            if chunk in seen and chunk.strip():
+                removed.update(range(start, end))
             seen.add(chunk)
-        yield doc_id, "\n".join(kept)
+        rest = "\n".join(line for n, line in enumerate(text) if n not in removed)
+        yield doc_id, "" if removed and not rest.strip() else rest
 
 
 @pytest.mark.parametrize("window", [1, 2, 5])
 def test_chunks_are_those_of_a_rolling_hash(odd_docs, window):
-    chunked = odd_docs.select("text", line_chunks(F.col("text"), window)).dropna(subset="text")
-    for text, chunks in chunked.collect():
+    chunked = odd_docs.select("text", line_chunks(F.split("text", "\n"), window)["chunk"])
+    for text, chunks in chunked.dropna(subset="text").collect():
         assert chunks == chunks_of(text, window)
         assert "\n".join(chunks) == text
         assert len(chunks) == 1 or all("\n" in chunk for chunk in chunks)
 
 
+def test_short_passages_and_paragraphs_go_whole(spark):
+    passages = [lines(size, size) for size in range(2, 7)] + [[prose("paragraph", 51)]]
+    rows, expected = [], []
+    for passage, copy in product(passages, range(4)):
+        n = len(rows)
+        head, tail = lines(("head", n), copy), lines(("tail", n), 3 - copy)
+        rows.append((n, "\n".join(head + passage + tail)))
+        expected.append((n, "\n".join(head + tail)) if copy else rows[-1])
+    assert sorted(remove_repeated_chunks(corpus(spark, rows)).collect()) == expected
+
+
+def test_single_lines_stay_even_between_blank_ones(spark):
+    def texts(line):
+        return [f"{prose((line, n), 9)}\n\n{line}\n\n{prose((n, line), 9)}" for n in range(3)]
+
+    rows = list(enumerate(texts("A heading") + texts(prose("sentence", 50))))
+    assert sorted(remove_repeated_chunks(corpus(spark, rows)).collect()) == rows
+    rows = list(enumerate(texts(prose("paragraph", 80))))
+    found = remove_repeated_chunks(corpus(spark, rows), paragraph_words=None)
+    assert sorted(found.collect()) == rows
+
+
+def test_tangled_repeats_match_brute_force_and_lose_no_line(spark):
+    draw, pool = random.Random(0), [*lines("pool", 30), prose("paragraph", 60), "", " "]
+    rows = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 12)))) for n in range(200)]
+    found = sorted(remove_repeated_chunks(corpus(spark, rows)).collect())
+    assert found == list(brute_force(rows)) != rows
+    assert {line for _, text in found for line in text.split("\n")} == set(pool)
+
+
 def test_a_passage_is_removed_at_any_offset_and_own_lines_stay(spark, as_if_large):
     passage = lines("shared", 40)
     own = {n: (lines(("head", n), n), lines(("tail", n), 3)) for n in range(12)}
@@ -54,9 +104,7 @@ def test_a_passage_is_removed_at_any_offset_and_own_lines_stay(spark, as_if_larg
     assert found == list(brute_force(rows))
     assert found[0] == rows[0] and found[-2:] == rows[-2:]
     for n, text in found[1:12]:
-        left = text.split("\n")
-        assert [line for line in left if line not in passage] == own[n][0] + own[n][1]
-        assert len(set(left) & set(passage)) <= 10
+        assert text.split("\n") == own[n][0] + own[n][1]
 
 
 def test_a_copy_of_a_text_of_very_many_lines_is_emptied(spark):
