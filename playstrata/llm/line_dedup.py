@@ -64,7 +64,7 @@ def repeated_chunks(
     # The chunks are used twice in one plan, in which Spark shuffles their lines once.
     places = chunks.drop("chunk")
     earliest = chunks.groupBy("chunk").agg(F.min(F.struct(*places.columns)).alias("place"))
-    return places.exceptAll(earliest.select("place.*"))
+    return places.distinct().exceptAll(earliest.select("place.*"))
 
 
 def remove_repeated_chunks(

@@ -87,6 +87,13 @@ def test_single_lines_stay_even_between_blank_ones(spark):
     assert sorted(found.collect()) == rows
 
 
+def test_a_repeated_row_keeps_its_paragraph(spark):
+    paragraph = prose("paragraph", 60)
+    rows = [(1, paragraph), (1, paragraph), (2, paragraph), (2, paragraph)]
+    found = sorted(remove_repeated_chunks(corpus(spark, rows)).collect())
+    assert found == [*rows[:2], (2, ""), (2, "")]
+
+
 def test_tangled_repeats_match_brute_force_and_lose_no_line(spark):
     draw, pool = random.Random(0), [*lines("pool", 30), prose("paragraph", 60), "", " "]
     rows = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 12)))) for n in range(200)]
