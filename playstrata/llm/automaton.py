@@ -16,11 +16,12 @@ LANE_TOKENS = 256
 
 
 class Smoothing(NamedTuple):
-    """Interpolated Witten-Bell smoothing on top of additively smoothed single tokens.
+    """Interpolated smoothing, in Witten and Bell's form, on top of additively smoothed tokens.
 
     A history ``h`` seen ``c`` times gives a token ``(count(h, token) + s * p) / (c + s)``, where
-    ``p`` is what the next shorter history gives. ``s = novelty * c ** growth`` stands for the
-    number of different tokens that follow ``h``, which Heaps' law estimates from ``c``.
+    ``p`` is what the next shorter history gives. Where Witten and Bell count the different tokens
+    that follow ``h``, ``s`` is the power law ``novelty * c ** growth``. It exceeds ``c`` for rare
+    histories, which therefore lean mostly on the shorter one.
     """
 
     pseudo_count: float = 0.1
