@@ -127,10 +127,13 @@ def _candidates(
 def _shared_shingles(
     candidates: DataFrame, texts: DataFrame, items: DataFrame, phrases: Column
 ) -> DataFrame:
-    """Count each candidate's ``shared_shingles``, reading a document once for all its items."""
+    """Count each candidate's ``shared_shingles``, reading a document once for all its items.
+
+    No text is shuffled, however many candidates there are; only shingles that may be an item's are.
+    """
     phrase = F.explode(phrases).alias("phrase")
     of_items = stage(items.select("item_key", phrase).distinct())
-    suspects = texts.join(candidates, "key", "left_semi")
+    suspects = narrow(texts, candidates, ["key"])
     present = narrow(suspects.select("key", phrase), of_items, ["phrase"])
     return (
         candidates.join(of_items, "item_key")
