@@ -70,6 +70,14 @@ def test_only_the_contaminated_rows_are_removed(spark, odd_docs):
     assert in_order(kept.collect()) == in_order(expected)
 
 
+def test_no_text_is_shuffled_when_candidates_outgrow_a_broadcast(
+    spark, sample_data, as_if_large, capsys
+):
+    jobs.benchmark_leaks(spark, sample_data).explain("formatted")
+    shuffled = regex.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_partitions_cover_all_sizes_and_are_narrow(spark):
     bounds = spark.range(1, 3000).select("id", *size_partition(F.col("id"))).collect()
     assert all(least <= size <= greatest < 1.25 * least for size, least, greatest in bounds)
