@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from playstrata.sources.workspace import stage
 
+STEPS_PER_HASH = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another, a ``root`` shared by exactly the nodes it can reach.
 
     ``links`` has the undirected links ``(a, b)``. In each step every node merges into the one with
-    the lowest hash among itself and its neighbours, under a fresh hash. This shrinks any graph by
-    a constant factor in expectation, so the work is linear and the steps are logarithmic in its
-    size (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    the lowest hash among itself and its neighbours. Under a fresh hash, this shrinks any graph by
+    a constant factor in expectation, so the steps are logarithmic in its size (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). Each hash is kept for a few steps, in
+    which the lowest node goes on absorbing all its neighbours. A group of near copies is only a
+    few links across, and is thus done in a few steps however large it is.
 
     Neighbours are combined before they are shuffled, and each join reads staged tables, so that
     adaptive execution can split the partition of a node with very many links.
@@ -24,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         if links.isEmpty():
             break
-        merges.append(stage(_lowest_neighbours(links, seed=step)))
+        merges.append(stage(_lowest_neighbours(links, seed=step // STEPS_PER_HASH)))
         links = stage(_simple(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
     roots = merges.pop() if merges else links.toDF("node", "root")
     for earlier in reversed(merges):
