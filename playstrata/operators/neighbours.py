@@ -5,14 +5,20 @@ until they hold a few hundred points. A seed follows its nearest pivots down and
 with the candidates in the cells it reaches. Dense regions get more pivots, so cells stay small
 under any distribution. The more cells there are, the more of them a seed probes, and the work grows
 as ``n log n``.
+
+The pivots are a sample of about ``MAX_CELLS`` points at most, so every task has them and finds the
+cells of its rows without a shuffle. Nearby cells form a block, which one task searches. A seed
+travels once to each of the few blocks that hold its cells, and brings ``k`` matches back from it.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from playstrata.functions import kernels
 from playstrata.functions.numeric import stable_random
@@ -23,10 +29,17 @@ from playstrata.sources.workspace import materialize
 NEIGHBOURS = 5
 PROBES_PER_DOUBLING = 5.0
 
+# Beyond ``MAX_CELLS * CELL_SIZE`` distinct candidates, cells grow instead of multiplying.
 CELL_SIZE = 256
 MIN_CELLS = 32
+MAX_CELLS = 1 << 17
 MAX_FANOUT = 4096
-PROBES_PER_GROUP = 8192
+
+CELLS_PER_BLOCK = 512
+MIN_BLOCKS = 8
+
+# As many as a block has points, so that the copies of a block weigh no more than its visitors.
+PROBES_PER_GROUP = CELLS_PER_BLOCK * CELL_SIZE
 
 
 def nearest_neighbours(
@@ -42,30 +55,31 @@ def nearest_neighbours(
     probes ``probes_per_doubling`` times the binary logarithm of the number of cells, and raising
     that makes it less likely that a nearer candidate is missed.
     """
-    point, everywhere = F.array(*columns).alias("point"), F.lit(0).cast("bigint").alias("cell")
+    point = F.array(*columns).cast("array<double>").alias("point")
+    members = F.collect_list(F.struct("user_id", "persona_id")).over(Window.partitionBy(*columns))
     # Of candidates with equal points, only the k lowest ids can ever be anybody's neighbours.
     sites = materialize(
         top_rows_per_group(candidates, columns, ["user_id"], k)
-        .groupBy(*columns)
-        .agg(F.collect_list(F.struct("user_id", "persona_id")).alias("members"))
-        .select("members", point, everywhere)
+        .withColumn("members", members)
+        .where(F.col("rank") == 1)
+        .select(F.col("user_id").alias("lowest_id"), "members", point)
     )
-    visits = seeds.select(F.col("user_id").alias("seed"), point, everywhere)
 
     n_sites = max(sites.count(), 1)
-    n_cells = max(n_sites / CELL_SIZE, MIN_CELLS)
+    n_cells = min(max(n_sites / CELL_SIZE, MIN_CELLS), MAX_CELLS)
     probed_cells = max(math.ceil(probes_per_doubling * math.log2(n_cells)), k)
-    rates = _pivot_rates(n_sites, n_cells)
-    for rate in rates:
-        # Upper cells are far larger, so fewer of them cover a seed's surroundings.
-        width = probed_cells if rate == rates[-1] else math.ceil(probed_cells / 2)
-        sites, visits = _subdivide(sites, visits, rate, width)
-
-    matches = (
-        _search_cells(visits.withColumn("wanted", F.lit(k)), sites, target=F.col("members"))
-        .select("seed", F.inline("found"))
-        .select("seed", "distance", F.inline("target"))
-    )
+    block_size = min(math.ceil(n_cells / MIN_BLOCKS), CELLS_PER_BLOCK)
+    levels = _pivot_levels(sites, _pivot_rates(n_sites, n_cells), block_size)
+
+    # Upper cells are far larger, so fewer of them cover a seed's surroundings.
+    widths = [math.ceil(probed_cells / 2)] * (len(levels) - 1) + [probed_cells]
+    probes = seeds.select(F.col("user_id").alias("seed"), point)
+    matches = _search_blocks(
+        materialize(probes.withColumn("cells", _nearest_cells(levels, widths))),
+        sites.withColumn("cell", _nearest_cells(levels, [1] * len(levels))[0]),
+        block_size,
+        k,
+    ).select("seed", "distance", F.inline("members"))
     return top_rows_per_group(matches, ["seed"], ["distance", "user_id"], k).select(
         F.col("seed").alias("user_id"),
         "rank",
@@ -81,51 +95,74 @@ def _pivot_rates(n_sites: int, n_cells: float) -> list[float]:
     return [n_cells ** (level / levels) / n_sites for level in range(1, levels + 1)]
 
 
-def _subdivide(
-    sites: DataFrame, visits: DataFrame, rate: float, width: int
-) -> tuple[DataFrame, DataFrame]:
-    """Go down one level: each site to its nearest pivot, each seed to its ``width`` nearest."""
-    # Pivots of one level are pivots of the next too, so no cell is ever without one.
-    pivots = sites.where(stable_random("pivots", "point") < rate)
-    probes = sites.withColumn("wanted", F.lit(1)).unionByName(
-        visits.withColumn("wanted", F.lit(width)), allowMissingColumns=True
-    )
-    routes = materialize(_search_cells(probes, pivots, target=F.xxhash64("point")))
+def _pivot_levels(sites: DataFrame, rates: Sequence[float], block_size: int) -> list[tuple]:
+    """Per level, its pivots and the upper cell that each lies in. A cell is its pivot's row."""
+    lots = sites.select(stable_random("pivots", "point").alias("lot"), "point")
+    drawn = lots.where(F.col("lot") < rates[-1]).toArrow().sort_by("lot")
+    if not len(drawn):
+        return []
+    points, levels = np.stack(drawn["point"].to_numpy()), []
+    for rate in rates:
+        # Pivots of one level are pivots of the next too, so no cell is ever without one.
+        pivots = points[: max(np.searchsorted(drawn["lot"].to_numpy(), rate), 1)]
+        pivots = _in_blocks(pivots, block_size)
+        levels.append((pivots, kernels.descend(pivots, levels, [1] * len(levels))[:, 0]))
+    return levels
 
-    is_site = F.col("members").isNotNull()
-    # A seed brings at most ``width`` pivots from each of the few cells that it visited.
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, width)
-    chosen = routes.where(~is_site).groupBy("seed").agg(F.first("point"), nearest["target"])
-    return (
-        routes.where(is_site).selectExpr("members", "point", "found[0].target AS cell"),
-        materialize(chosen.toDF("seed", "point", "cell")).withColumn("cell", F.explode("cell")),
-    )
 
+def _in_blocks(pivots: np.ndarray, block_size: int) -> np.ndarray:
+    """The pivots, halved along their widest spread until each run of ``block_size`` lies close."""
+    if len(pivots) <= block_size:
+        return pivots
+    finite = np.nan_to_num(pivots.astype(np.float32)).astype(float)
+    centred = finite - finite.mean(axis=0)
+    widest = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+    middle = math.ceil(len(pivots) / block_size) // 2 * block_size
+    halves = np.split(pivots[np.argsort(centred @ widest)], [middle])
+    return np.vstack([_in_blocks(half, block_size) for half in halves])
 
-def _search_cells(probes: DataFrame, sites: DataFrame, target: Column) -> DataFrame:
-    """Add ``found``: distance and ``target`` of the ``wanted`` nearest sites in a probe's cell.
 
-    The probes of a much-visited cell are split into shards, each with a copy of its few sites.
+def _nearest_cells(levels: Sequence[tuple], widths: Sequence[int]) -> Column:
+    """The cells that ``point`` reaches by following each level's ``widths`` nearest pivots."""
+
+    @F.arrow_udf("array<int>")
+    def route(points: pa.Array) -> pa.Array:
+        return kernels.nearest_cells(points, levels, widths)
+
+    # Otherwise Spark would route every row again for each filter that it derives from a join.
+    return route.asNondeterministic()("point")
+
+
+def _search_blocks(probes: DataFrame, sites: DataFrame, block_size: int, k: int) -> DataFrame:
+    """Per seed and block, ``members`` and ``distance`` of the ``k`` nearest sites in its ``cells``.
+
+    The visits to a much-visited block are split into shards, each with a copy of its sites.
     """
+    blocks = f"array_distinct(transform(cells, cell -> cell div {block_size}))"
+    visits = probes.selectExpr("*", f"explode({blocks}) AS block").withColumn(
+        "cells", F.expr(f"filter(cells, cell -> cell div {block_size} = block)")
+    )
     loads = materialize(
-        probes.groupBy("cell")
+        visits.groupBy("block")
         .count()
         .withColumn("shards", F.ceil(F.col("count") / PROBES_PER_GROUP))
     )
-    asking = attach(probes, loads, "cell", "count").withColumn(
-        "shard", F.pmod(F.xxhash64("seed", "point"), "shards")
+    asking = attach(visits, loads, "block", "count").withColumn(
+        "shard", F.pmod(F.xxhash64("seed"), "shards")
     )
+    sites = sites.selectExpr("*", f"cell div {block_size} AS block")
     # Both sides come from one table, and a cogroup needs their columns to be told apart.
-    copies = attach(sites, loads, "cell", "count").select(
-        F.col("cell").alias("home"),
-        F.col("point").alias("place"),
-        target.alias("target"),
+    copies = attach(sites, loads, "block", "count").select(
+        F.col("block").alias("home"),
         F.expr("explode(sequence(0L, shards - 1))").alias("copy"),
+        F.col("point").alias("place"),
+        "cell",
+        "lowest_id",
+        "members",
     )
-    pair = StructType().add("distance", "double").add("target", copies.schema["target"].dataType)
-    result = StructType([*asking.schema]).add("found", ArrayType(pair))
+    result = StructType([probes.schema["seed"], sites.schema["members"]]).add("distance", "double")
     return (
-        asking.groupBy("cell", "shard")
+        asking.groupBy("block", "shard")
         .cogroup(copies.groupBy("home", "copy"))
-        .applyInArrow(kernels.nearest_targets, result)
+        .applyInArrow(lambda visitors, block: kernels.nearest_sites(visitors, block, k), result)
     )

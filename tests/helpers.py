@@ -73,8 +73,8 @@ def changed_settings(spark: SparkSession, values: dict[str, str]):
 
 
 @contextmanager
-def counting_rows_read(spark: SparkSession, folder: Path):
-    """Keep an event log for a block. Afterwards, the yielded function sums the rows scanned."""
+def summing_task_metric(spark: SparkSession, folder: Path, group: str, metric: str):
+    """Keep an event log for a block. Afterwards, the yielded function sums a metric of tasks."""
     jvm, context = spark._jvm, spark._jsc.sc()
     folder.mkdir()
     settings = context.getConf()
@@ -88,22 +88,30 @@ def counting_rows_read(spark: SparkSession, folder: Path):
         context.hadoopConfiguration(),
     )
 
-    def rows_read() -> int:
+    def total() -> int:
         events = map(json.loads, (folder / "events").read_bytes().splitlines())
         tasks = filter(None, (event.get("Task Metrics") for event in events))
-        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        return sum(task[group][metric] for task in tasks)
 
     context.listenerBus().waitUntilEmpty()
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield rows_read
+        yield total
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
 
 
+def counting_rows_read(spark: SparkSession, folder: Path):
+    return summing_task_metric(spark, folder, "Input Metrics", "Records Read")
+
+
+def counting_rows_shuffled(spark: SparkSession, folder: Path):
+    return summing_task_metric(spark, folder, "Shuffle Write Metrics", "Shuffle Records Written")
+
+
 @contextmanager
 def losing_executors(spark: SparkSession):
     """Keep making Spark forget all that the local executor holds, as it does when one dies."""

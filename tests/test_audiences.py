@@ -14,7 +14,7 @@ from playstrata.plans import audiences
 from playstrata.plans.context import Context
 from playstrata.plans.titles import titles_played_together
 from playstrata.sources.workspace import small_table
-from tests.helpers import assert_same_table, by_user, run_sql
+from tests.helpers import assert_same_table, by_user, counting_rows_shuffled, run_sql
 
 AXES = ["a", "b", "c", "d", "e", "f"]
 
@@ -95,6 +95,26 @@ def test_lookalikes_among_many_players_are_nearly_exact(spark, as_if_large, monk
     assert (rows[400:, :, 4] <= 1.1 * np.sort(distances)[400:, :5]).mean() >= 0.97
 
 
+@pytest.mark.parametrize("fanout", [1024, 32])
+def test_a_seed_is_not_shuffled_once_per_probed_cell(spark, tmp_path, monkeypatch, fanout):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 10)
+    monkeypatch.setattr(neighbours, "MAX_FANOUT", fanout)
+    origins, places = np.random.default_rng(0).normal(size=(2, 3000, 6))
+    seeds, others = players_at(spark, origins, first_id=10**6), players_at(spark, places)
+    with counting_rows_shuffled(spark, tmp_path / "events") as rows_shuffled:
+        found = neighbours.nearest_neighbours(seeds, others, AXES, k=1).collect()
+    assert len(found) == len(origins)
+    # Each seed probes 42 cells.
+    assert rows_shuffled() < 20 * len(origins)
+
+
+def test_equally_distant_candidates_in_different_cells_go_by_id(spark):
+    seeds = players_at(spark, np.zeros((1, 6)), 100)
+    others = players_at(spark, np.vstack([np.eye(6), -np.eye(6)]))
+    found = sorted(neighbours.nearest_neighbours(seeds, others, AXES, k=2).collect())
+    assert found == [(100, 1, 0, 1, 1.0), (100, 2, 1, 1, 1.0)]
+
+
 @pytest.mark.parametrize("candidates", [0, 2])
 def test_fewer_candidates_than_wanted_are_all_returned(spark, candidates):
     seeds, others = players_at(spark, np.eye(6), 100), players_at(spark, np.ones((candidates, 6)))
