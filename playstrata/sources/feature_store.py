@@ -1,13 +1,13 @@
 """A stored feature table that takes in new records without reading the log again.
 
-Beside the features it keeps the titles each user has purchased, so that a repeated purchase is
-not counted, and the merged records, so that a repeated delivery is not. Users who have only
-purchased are stored too, and show from their first play on. A merge writes only the users it
-changes, and publishes their features and purchases together.
-
-Both are sorted by user and stored in short Parquet pages, so a small batch reads only the pages of
-its own users. A large batch touches most pages anyway; it scans them, and shuffles only the rows
-that pass a Bloom filter of its keys.
+A user has one row. Beside the features it lists the titles they have purchased, so that a repeated
+purchase is not counted. The merged records are kept too, so that a repeated delivery is not. Users
+who have only purchased are stored, and show from their first play on. A merge writes only the users
+it changes.
+
+A seekable store is sorted by user and has short Parquet pages, so a small batch reads only the
+pages of its own users. A large batch touches most pages anyway; it scans them, and shuffles only
+the rows that pass a Bloom filter of its keys.
 """
 
 from collections.abc import Sequence
@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from playstrata.operators import features
 from playstrata.operators.joins import narrow
-from playstrata.operators.log import is_purchase, purchased_titles, typed_feed
+from playstrata.operators.log import typed_feed
 from playstrata.schema import COUNT_MEASURES, RECORD_SCHEMA, feature_columns
 from playstrata.sources.files import child
 from playstrata.sources.landing import LandingTable
-from playstrata.sources.versions import VersionedFolder, newest_per_key, with_version
+from playstrata.sources.versions import Version, VersionedFolder, newest_per_key, with_version
 from playstrata.sources.workspace import small_table
 
-PURCHASE_KEYS = ["user_id", "game_name"]
-PURCHASE_SCHEMA = "user_id bigint, game_name string"
 TITLE_SCHEMA = "rank int, game_name string"
 
 SHORT_PAGES = {"parquet.page.row.count.limit": "100"}
@@ -35,11 +33,17 @@ MAX_SOUGHT_USERS = 512
 
 
 class FeatureStore:
-    """The features of all players for a fixed list of titles."""
+    """The features of all players for a fixed list of titles.
 
-    def __init__(self, spark: SparkSession, path: str, titles: Sequence[str]):
+    Being ``seekable`` costs a sort at every write, which a job that reads all rows can do without.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, titles: Sequence[str], seekable: bool = True
+    ):
         self.spark = spark
         self.titles = list(titles)
+        self.seekable = seekable
         self._state = VersionedFolder(spark, child(path, "state"))
         self._layout = VersionedFolder(spark, child(path, "titles"))
         self._records = LandingTable(
@@ -50,10 +54,16 @@ class FeatureStore:
         """Whether the store has been created. One that is for other titles is an error."""
         if not self._state.versions():
             return False
-        if features.titles_by_rank(self._layout.read(TITLE_SCHEMA)) != self.titles:
+        if self.stored_titles() != self.titles:
             raise ValueError("the stored features are for other titles; use a new folder")
         return True
 
+    def stored_titles(self) -> list[str]:
+        """The titles that the store was created for; none if it has not been created."""
+        if not self._state.versions():
+            return []
+        return features.titles_by_rank(self._layout.read(TITLE_SCHEMA))
+
     def create(self, log: DataFrame) -> None:
         """Fill a new store from a typed log, as version 0."""
         if self._state.versions():
@@ -62,18 +72,21 @@ class FeatureStore:
             layout = small_table(self.spark, enumerate(self.titles, 1), TITLE_SCHEMA)
             layout.coalesce(1).write.parquet(path)
         with self._state.commit(0) as path:
-            owned = _write_by_user(with_version(purchased_titles(log), 0), child(path, "purchases"))
             plays = features.play_totals(log, self.titles)
-            totals = plays.join(features.purchase_totals(owned), "user_id", "full")
-            rows = features.feature_rows(totals, len(self.titles))
-            _write_by_user(with_version(rows, 0), child(path, "features"))
+            totals = plays.join(features.purchase_lists(log), "user_id", "full")
+            totals = features.with_purchase_count(totals)
+            rows = features.feature_rows(totals, len(self.titles), ["user_id", "purchased"])
+            self._write(with_version(rows, 0), path)
 
     def merge(self, deliveries: DataFrame) -> None:
         """``merge_records`` for rows as the feed delivers them."""
         self.merge_records(typed_feed(deliveries))
 
-    def merge_records(self, records: DataFrame) -> None:
-        """Take in typed records, completely or not at all. Those merged before are ignored."""
+    def merge_records(self, records: DataFrame, among: DataFrame | None = None) -> None:
+        """Take in typed records, completely or not at all. Those merged before are ignored.
+
+        Their users are looked up in the store, or in ``among`` if that has all their stored rows.
+        """
         version = self._state.next_number()
         if not version:
             raise RuntimeError("the feature store must be created before records are merged")
@@ -81,50 +94,54 @@ class FeatureStore:
         size = fresh.count()
         if not size:
             return
-        sought = _of_these_users(fresh)
-        owned = self._state.read(PURCHASE_SCHEMA, "purchases").where(sought)
-        repeated = narrow(owned, fresh.where(is_purchase()), PURCHASE_KEYS, size)
-        added = purchased_titles(fresh).join(repeated, PURCHASE_KEYS, "left_anti")
-        stored = self._state.read(self._feature_schema, "features").where(sought)
+        stored = self._rows().where(_of_these_users(fresh)) if among is None else among
         known = newest_per_key(narrow(stored, fresh, ["user_id"], size), ["user_id"])
+        rows = with_version(self._updated_rows(known, fresh), version)
 
         kind, absorbed = self._state.next_write()
+        if absorbed:
+            rows = newest_per_key(self._rows(absorbed).unionByName(rows), ["user_id"])
         with self._state.commit(version, kind) as path:
-            older = self._state.read(PURCHASE_SCHEMA, "purchases", versions=absorbed)
-            purchases = older.unionByName(with_version(added, version))
-            written = _write_by_user(purchases, child(path, "purchases"))
-            rows = self._updated_rows(known, fresh, written.where(F.col("version") == version))
-            rows = with_version(rows, version)
-            if absorbed:
-                older = self._state.read(self._feature_schema, "features", versions=absorbed)
-                rows = newest_per_key(older.unionByName(rows), ["user_id"])
-            _write_by_user(rows, child(path, "features"))
+            self._write(rows, path)
 
     def read(self) -> DataFrame:
         """The current features of every player."""
-        current = newest_per_key(self._state.read(self._feature_schema, "features"), ["user_id"])
-        return current.where(features.has_played()).drop("version")
-
-    def opening_streams(self) -> tuple[DataFrame, DataFrame]:
-        """The features and the purchases of version 0, as streams that deliver them once."""
-        path = self._state.versions()[0].path
-        return (
-            self.spark.readStream.schema(self._feature_schema).parquet(child(path, "features")),
-            self.spark.readStream.schema(PURCHASE_SCHEMA).parquet(child(path, "purchases")),
-        )
+        return _players(self._current(self._rows()))
+
+    def opening_stream(self) -> DataFrame:
+        """The features and ``purchased`` of version 0, as a stream that delivers them once."""
+        path = child(self._state.versions()[0].path, "users")
+        return self.spark.readStream.schema(self._row_schema).parquet(path)
 
     @property
-    def _feature_schema(self) -> str:
+    def _row_schema(self) -> str:
         columns = [
             f"{name} {'bigint' if name in COUNT_MEASURES else 'double'}"
             for name in feature_columns(len(self.titles))
         ]
-        return ", ".join(["user_id bigint", *columns])
+        return ", ".join(["user_id bigint", "purchased array<string>", *columns])
+
+    def _rows(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        return self._state.read(self._row_schema, "users", versions=versions)
 
-    def _updated_rows(self, known: DataFrame, fresh: DataFrame, added: DataFrame) -> DataFrame:
-        parts = known, features.play_totals(fresh, self.titles), features.purchase_totals(added)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        has_changes = len(self._state.live_versions()) > 1
+        return newest_per_key(rows, ["user_id"]) if has_changes else rows
+
+    def _updated_rows(self, known: DataFrame, fresh: DataFrame) -> DataFrame:
+        parts = known, features.play_totals(fresh, self.titles), features.purchase_lists(fresh)
         return features.merged_rows(features.stack_totals(*parts), len(self.titles))
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write
+        if self.seekable:
+            writer = rows.orderBy("user_id").write.options(**SHORT_PAGES)
+        writer.parquet(child(path, "users"))
+
+
+def _players(rows: DataFrame) -> DataFrame:
+    return rows.where(features.has_played()).drop("purchased", "version")
+
 
 def _of_these_users(records: DataFrame) -> Column:
     """A condition that all users of the records meet, and that Parquet can skip pages by."""
@@ -133,8 +150,3 @@ def _of_these_users(records: DataFrame) -> Column:
         return F.lit(True)
     # Of an IN list, the reader would use only the least and the greatest value.
     return F.expr(" OR ".join(["false", *(f"user_id = {user}L" for (user,) in users)]))
-
-
-def _write_by_user(rows: DataFrame, path: str) -> DataFrame:
-    rows.orderBy("user_id").write.options(**SHORT_PAGES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -79,27 +79,27 @@ def stream_player_personas(
     """Keep ``personas``: every player's persona over the log and all records that have arrived.
 
     The log is read on the first start only, and its totals open the stream. Spark's keyed state
-    then holds each user's totals and what has counted toward them, so a batch looks up, relabels
-    and writes just the players it has records of. Records may be any time late, so none of that
-    state expires. ``first_persona_id`` is the label from the log alone, null for later players.
+    then holds a row per user, with their totals and purchased titles, and the keys of the records
+    that have counted. A batch looks up, relabels and writes just the players it has records of.
+    Records may be any time late, so none of that state expires. ``first_persona_id`` is the label
+    from the log alone, null for later players.
     """
     tables = Tables(spark, data)
     model = tables.model
     output = output_folder(spark, output, "stream_player_personas")
-    store = FeatureStore(spark, child(output, "features"), model.top_games)
+    store = FeatureStore(spark, child(output, "features"), model.top_games, seekable=False)
     personas = KeyedTable(spark, child(output, "personas"), PERSONA_TABLE_SCHEMA, ["user_id"])
 
     if not store.exists():
         store.create(tables.log)
-    opening, owned = store.opening_streams()
     first_persona = F.when(features.has_played(), F.col("persona_id"))
-    opening = scoring.label(opening, model).withColumn("first_persona_id", first_persona)
+    opening = scoring.label(store.opening_stream(), model)
     records = typed_feed(tables.feed_stream(pace.files_per_batch))
+    added = features.record_totals(records, model.top_games)
     totals = features.stack_totals(
-        opening.drop("games_purchased"),
-        owned.withColumn("games_purchased", F.lit(1)),
-        features.record_totals(records, model.top_games),
-    ).dropDuplicates(["user_id", "record_id", "game_name"])
+        opening.withColumn("first_persona_id", first_persona),
+        added.dropDuplicates(["user_id", "record_id", "game_name"]),
+    )
     rows = features.merged_rows(totals, len(model.top_games), carried=["first_persona_id"])
     labelled = scoring.label(rows.where(features.has_played()), model)
 

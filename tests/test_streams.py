@@ -134,6 +134,20 @@ def test_a_small_batch_of_the_persona_stream_reads_only_itself(spark, awkward_da
     assert 0 < rows_read() <= 20 + len(edge_data.model_rows()) + 20
 
 
+def test_the_purchases_of_the_log_take_no_state_rows_of_their_own(spark, awkward_data, tmp_path):
+    log = [(user, f"Title {n}", "purchase", "1.0", "0") for user in range(10) for n in range(50)]
+    inbox = Inbox(tmp_path, awkward_data, "activity_feed")
+    inputs = replace(inbox.inputs, log=write_rows(tmp_path / "log.parquet", "activity_log", log))
+    records = [("Title 0", "purchase"), ("New", "purchase"), ("New", "purchase"), ("New", "play")]
+    inbox.deliver((i, 3, *record, "2", None, edge_data.START) for i, record in enumerate(records))
+
+    [player] = feed.stream_player_personas(spark, inputs, inbox.output).collect()
+
+    assert player[:4] == (3, 2.0, 1, 51)
+    state = spark.read.format("statestore").option("path", str(inbox.output / "checkpoint"))
+    assert sorted(state.option("operatorId", n).load().count() for n in range(2)) == [3, 10]
+
+
 def test_records_land_in_the_folder_of_their_own_date(spark, awkward_data, tmp_path):
     landed = feed.stream_append_feed(spark, awkward_data, tmp_path)
     folders = {path.name for path in (tmp_path / "log").glob("log_date=*")}
