@@ -7,7 +7,7 @@ it changes.
 
 A seekable store is sorted by user and has short Parquet pages, so a small batch reads only the
 pages of its own users. A large batch touches most pages anyway; it scans them, and shuffles only
-the rows that pass a Bloom filter of its keys.
+the rows that pass a Bloom filter of its keys. A ``Backlog`` shares that scan among several merges.
 """
 
 from collections.abc import Sequence
@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.operators import features
-from playstrata.operators.joins import narrow
+from playstrata.operators.joins import narrow, sift
 from playstrata.operators.log import typed_feed
 from playstrata.schema import COUNT_MEASURES, RECORD_SCHEMA, feature_columns
 from playstrata.sources.files import child
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.versions import Version, VersionedFolder, newest_per_key, with_version
-from playstrata.sources.workspace import small_table
+from playstrata.sources.workspace import materialize, small_table, stage
 
 TITLE_SCHEMA = "rank int, game_name string"
 
@@ -139,6 +139,37 @@ class FeatureStore:
         writer.parquet(child(path, "users"))
 
 
+class Backlog:
+    """Typed records that are merged step by step, with a look at the players after each step.
+
+    The stored rows of their users are set aside once, and a step reads those alone. ``resting``
+    has the features of the other players. Nothing else may write to the store meanwhile.
+    """
+
+    def __init__(self, store: FeatureStore, records: DataFrame):
+        self._store = store
+        self._records = records
+        self._since = store._state.next_number()
+        users = materialize(records.select("user_id").distinct())
+        active, resting = sift(store._rows(), users, ["user_id"])
+        self._set_aside = stage(active)
+        self.resting = _players(store._current(resting))
+
+    def merge(self, condition: Column) -> None:
+        """Merge those of the records that meet the condition into the store."""
+        self._store.merge_records(self._records.where(condition), among=self._rows())
+
+    def read(self) -> DataFrame:
+        """The current features of all players who are not ``resting``."""
+        return _players(newest_per_key(self._rows(), ["user_id"]))
+
+    def _rows(self) -> DataFrame:
+        later = [v for v in self._store._state.live_versions() if v.number >= self._since]
+        # A version that absorbed earlier ones also holds rows of resting players.
+        changed = self._store._rows(later).where(F.col("version") >= self._since)
+        return self._set_aside.unionByName(changed)
+
+
 def _players(rows: DataFrame) -> DataFrame:
     return rows.where(features.has_played()).drop("purchased", "version")
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -13,11 +14,11 @@ from playstrata.functions.numeric import stable_random
 from playstrata.functions.times import week_start
 from playstrata.model import SegmentationModel
 from playstrata.operators import drift, features, scoring, training
-from playstrata.operators.log import typed_feed, with_records
+from playstrata.operators.log import typed_feed
 from playstrata.operators.training import DEFAULT_SETTINGS, TrainingSettings
 from playstrata.schema import RECORD_SCHEMA, feature_columns
-from playstrata.sources.feature_store import FeatureStore
-from playstrata.sources.files import child
+from playstrata.sources.feature_store import Backlog, FeatureStore
+from playstrata.sources.files import child, list_names
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.models import load_model, save_model
 from playstrata.sources.tables import Data, Tables
@@ -90,8 +91,10 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Watch the feed, retrain when the players drift, and serve the new model if it is better.
 
-    The players are checked as of each week in which records arrived. The log is rolled up once per
-    list of titles and the records are merged into that, so a check without drift does not read it.
+    The players are checked as of each week in which records arrived. The log is rolled up for the
+    model's titles and the most played ones, and the records are merged into that. It is read again
+    only if a retraining needs yet another title. The weeks of one batch share the work on the
+    players who have no record in any of them.
 
     On drift, a challenger is trained from scratch without a held-out share of the players, and
     both models are scored on that share and on the titles of both. A winner is trained again on
@@ -124,8 +127,14 @@ class _DriftWatch:
         )
         self.checks = KeyedTable(self.spark, child(output, "checks"), CHECK_SCHEMA, ["check_no"])
         self.daily = KeyedTable(self.spark, child(output, "daily"), DAILY_SCHEMA, ["received_date"])
-        # How many records of each day the feature store in use is known to hold.
+        self.store: FeatureStore | None = None
+        # How many records of each day have arrived, and how many the store is known to hold.
+        self.arrived: dict[date, int] = {}
         self.merged: dict[date, int] = {}
+        # What the checks of one batch share: the records that the store lacks, and the baseline's
+        # z-scores of the players without any.
+        self.backlog: Backlog | None = None
+        self.resting_sums: list[float] = []
         done = sorted(map(Check._make, collect_small(self.checks.read(), "the decision log")))
         self.last_check = done[-1] if done else None
         self.serving = self._latest_model([check for check in done if check.promoted])
@@ -144,29 +153,27 @@ class _DriftWatch:
         landed = self.records.insert(deliveries, batch)
         arrivals = landed.rows.groupBy("received_date").agg(F.count("*").alias("records"))
         self.daily.add(arrivals, batch, within=landed.touched("received_date"))
-        daily = dict(self.daily.read().collect())
+        self.arrived = daily = dict(self.daily.read().collect())
+        self.backlog = None
         for week in sorted(set(map(week_start, daily))):
             so_far = {day: count for day, count in daily.items() if week_start(day) <= week}
             if self.policy.is_due(self.last_check, week, sum(so_far.values())):
                 self._check(week, so_far)
 
     def _check(self, week: date, daily: dict[date, int]) -> None:
-        store = self._baseline_store()
-        grown = [day for day, count in daily.items() if self.merged.get(day) != count]
-        store.merge_records(self.records.read(grown))
-        self.merged = daily
-        players, mean_shift = drift.largest_mean_shift(store.read(), self.baseline)
+        titles = self._top_titles(self.records.read(daily))
+        compared = list(dict.fromkeys([*titles, *self.serving.top_games]))
+        self._merge(daily, self.baseline.top_games, spare=compared)
+        players, mean_shift = self._mean_shift()
 
-        records = self.records.read(daily)
-        titles = self._top_titles(records)
         new_title_share = len(set(titles) - set(self.baseline.top_games)) / max(len(titles), 1)
         number = self.last_check.check_no + 1 if self.last_check else 1
         check = Check(number, week, sum(daily.values()), players, mean_shift, new_title_share)
         if self.policy.has_drifted(check):
-            check, self.baseline = self._challenge(check, records, titles)
+            self._merge(daily, compared)
+            check, self.baseline = self._challenge(check, titles, compared)
             save_model(self.spark, self.baseline, self._challenger_path(check))
-            self._baseline_store()
-            self.merged = {}
+            self.resting_sums = []
 
         self.checks.upsert(small_table(self.spark, [check], CHECK_SCHEMA).coalesce(1))
         self.last_check = check
@@ -174,12 +181,16 @@ class _DriftWatch:
             self.serving = self.baseline
             self.publish()
 
+    def _mean_shift(self) -> tuple[int, float]:
+        active, resting = self._players(self.baseline.top_games)
+        self.resting_sums = self.resting_sums or drift.z_score_sums(resting, self.baseline)
+        return drift.largest_mean_shift(active, self.baseline, self.resting_sums)
+
     def _challenge(
-        self, check: Check, records: DataFrame, titles: list[str]
+        self, check: Check, titles: list[str], compared: list[str]
     ) -> tuple[Check, SegmentationModel]:
-        compared = list(dict.fromkeys([*titles, *self.serving.top_games]))
-        log = with_records(self.tables.log, records)
-        players = materialize(features.player_features(log, compared))
+        active, resting = self._players(compared)
+        players = materialize(resting.union(active))
         own = players.select("user_id", *feature_columns(len(titles)))
         held_out = stable_random("holdout", "user_id") < self.policy.holdout_share
         challenger = training.fit_features(own.where(~held_out), titles, self.settings).model
@@ -200,13 +211,38 @@ class _DriftWatch:
             challenger = training.fit_features(own, titles, self.settings).model
         return check, challenger
 
-    def _baseline_store(self) -> FeatureStore:
-        """The features for the baseline's titles, rolled up from the log if they are new."""
-        titles = self.baseline.top_games
+    def _players(self, titles: Sequence[str]) -> list[DataFrame]:
+        """The features for ``titles`` of the backlog's active players, and of its resting ones."""
+        parts = self.backlog.read(), self.backlog.resting
+        return [features.for_titles(rows, self.store.titles, titles) for rows in parts]
+
+    def _merge(
+        self, daily: dict[date, int], titles: Sequence[str], spare: Sequence[str] = ()
+    ) -> None:
+        """Make ``store`` one that has ``titles`` and the records of the days in ``daily``."""
+        if self.store is None or not set(titles) <= set(self.store.titles):
+            self.store, self.merged, self.backlog = self._store_with(titles, spare), {}, None
+        if self.backlog is None:
+            self.backlog = Backlog(self.store, self.records.read(self._grown(self.arrived)))
+            self.resting_sums = []
+        if grown := [F.lit(str(day)).cast("date") for day in self._grown(daily)]:
+            self.backlog.merge(F.col("received_date").isin(grown))
+        self.merged = daily
+
+    def _grown(self, daily: dict[date, int]) -> list[date]:
+        return [day for day, count in daily.items() if self.merged.get(day) != count]
+
+    def _store_with(self, titles: Sequence[str], spare: Sequence[str]) -> FeatureStore:
+        """A store that has ``titles``. If none has, the log is rolled up, for ``spare`` too."""
+        folder = child(self.output, "features")
+        for name in list_names(self.spark, folder):
+            stored = FeatureStore(self.spark, child(folder, name), titles).stored_titles()
+            if set(titles) <= set(stored):
+                return FeatureStore(self.spark, child(folder, name), stored, seekable=False)
+        titles = list(dict.fromkeys([*titles, *spare]))
         name = hashlib.sha256(json.dumps(titles).encode()).hexdigest()[:16]
-        store = FeatureStore(self.spark, child(self.output, "features", name), titles)
-        if not store.exists():
-            store.create(self.tables.log)
+        store = FeatureStore(self.spark, child(folder, name), titles, seekable=False)
+        store.create(self.tables.log)
         return store
 
     def _top_titles(self, records: DataFrame) -> list[str]:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from playstrata.definitions import definition
 from playstrata.operators import joins
+from playstrata.operators.log import typed_feed
 from playstrata.plans.scoring import score_profiles
 from playstrata.schema import RECORD_SCHEMA
 from playstrata.sources import versions, workspace
-from playstrata.sources.feature_store import FeatureStore
+from playstrata.sources.feature_store import Backlog, FeatureStore
 from playstrata.sources.landing import LandingTable
 from playstrata.sources.tables import Tables
 from playstrata.sources.versions import KeyedTable
@@ -119,6 +120,21 @@ def test_the_feature_store_survives_repeats_and_a_merge_that_dies(
         FeatureStore(spark, str(tmp_path), awkward.model.top_games[::-1]).exists()
 
 
+def test_a_backlog_keeps_every_player_once_across_a_rewrite(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 2)
+    monkeypatch.setattr(versions, "REWRITE_SHARE", 0)
+    tables = Tables(spark, awkward.folder)
+    store = FeatureStore(spark, str(tmp_path), awkward.model.top_games, seekable=False)
+    store.create(tables.log)
+    backlog = Backlog(store, typed_feed(tables.feed))
+    for step in range(2):
+        backlog.merge(F.day("received_date") % 2 == step)
+
+    expected = run_sql(awkward.folder, definition("merge_feed_features"))
+    assert_same_table(backlog.read().union(backlog.resting), expected)
+    assert_same_table(store.read(), expected)
+
+
 def test_a_job_never_overwrites_its_output(spark, awkward_data, tmp_path):
     first = score_profiles(spark, awkward_data, tmp_path)
     with pytest.raises(AnalysisException, match="already exists"):

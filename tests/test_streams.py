@@ -269,6 +269,38 @@ def test_a_check_without_drift_does_not_read_the_log(spark, awkward, tmp_path):
     assert found == [(1, 1, False), (2, 2, False)]
 
 
+def test_the_weeks_of_a_batch_share_their_reading_of_resting_players(spark, awkward, tmp_path):
+    log = [(user, "Alpha", "play", str(user % 9), "0") for user in range(20_000)]
+    inbox = Inbox(tmp_path, awkward.folder, "activity_feed")
+    inputs = replace(inbox.inputs, log=write_rows(tmp_path / "log.parquet", "activity_log", log))
+    records = [(7, "Alpha", "play", "50"), (-1, "Alpha", "play", "3"), (7, "Hit", "purchase", "1")]
+    weeks = [edge_data.START + timedelta(weeks=week) for week in range(3)]
+    inbox.deliver((i, *record, None, weeks[i]) for i, record in enumerate(records))
+    tolerant = DriftPolicy(max_mean_shift=np.inf, max_new_title_share=1.0)
+    with counting_rows_read(spark, tmp_path / "events") as rows_read:
+        checks = sorted(retrain_on_drift(spark, inputs, inbox.output, tolerant).collect())
+
+    # Three scans of the log and two of the store, however many weeks there are.
+    assert rows_read() < 6 * len(log)
+    assert [check.players for check in checks] == [20_000, 20_001, 20_001]
+    for n, check in enumerate(checks, 1):
+        rows = [row[:4] for row in log] + records[:n]
+        _, matrix = brute_force.features(rows, awkward.model.top_games)
+        means = brute_force.z_scores(matrix, awkward.model).mean(axis=0)
+        assert check.mean_shift == pytest.approx(np.abs(means).max(), rel=1e-9)
+
+
+def test_a_retraining_on_titles_already_rolled_up_does_not_read_the_log(spark, awkward, tmp_path):
+    inbox = Inbox(tmp_path, awkward.folder, "activity_feed")
+    without_log = replace(inbox.inputs, log=tmp_path / "absent")
+    for week, (inputs, tolerance) in enumerate([(inbox.inputs, np.inf), (without_log, 0.0)]):
+        at = edge_data.START + timedelta(weeks=week)
+        inbox.deliver([(week, 10**6 + week, "Alpha", "play", "1", at, at)])
+        policy = DriftPolicy(max_mean_shift=tolerance, max_new_title_share=1.0, min_gain=1.0)
+        checks = sorted(retrain_on_drift(spark, inputs, inbox.output, policy).collect())
+    assert [check.retrained for check in checks] == [False, True]
+
+
 def test_a_challenger_that_is_not_better_enough_stays_out_of_service(spark, awkward, tmp_path):
     inbox = Inbox(tmp_path, awkward.folder, "activity_feed")
     drifting_feed(inbox)
